@@ -1,0 +1,12 @@
+SELECT *
+FROM (
+    VALUES
+    ('init', 1, 1, NULL),
+    ('bronze', 2, 1,
+        (SELECT count(*) FROM accepted_customers) + (SELECT count(*) FROM accepted_products)
+        + (SELECT count(*) FROM accepted_orders) + (SELECT count(*) FROM accepted_events)),
+    ('silver', 3, 1, (SELECT count(*) FROM sales)),
+    ('gold', 4, 2,
+        (SELECT count(*) FROM daily_mart) + (SELECT count(*) FROM customer_mart)
+        + (SELECT count(*) FROM product_mart))
+) AS stages (stage, position, attempts, rows_stored)
