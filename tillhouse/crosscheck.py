@@ -2,7 +2,8 @@
 
 Each statement is a `.sql` file beside the code that it describes. It reads the raw exports as
 views and may use the shared definitions, such as `sales` and `valid_events`. To apply those to
-changed inputs, it shadows a view and repeats them there with `$definitions`.
+changed inputs, it shadows a view and repeats them there with `$definitions`. `$changed_exports`
+stands for the exports with their change logs applied.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from string import Template
 def with_definitions(statement: str) -> str:
     """Make a statement self-contained by putting the shared definitions in front of it."""
     whole = Template(f"$definitions\nSELECT * FROM (\n{statement}\n)")
-    return whole.substitute(definitions=_read("plans/shared_definitions"))
+    return whole.substitute(
+        definitions=_read("plans/shared_definitions"),
+        changed_exports=_read("maintenance/changed_exports"),
+    )
 
 
 def crosscheck_sql(name: str) -> str:

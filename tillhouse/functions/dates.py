@@ -30,6 +30,12 @@ def real_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def time_text(time: ColumnOrName) -> Column:
+    """The inverse of `real_time`."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (epoch + F.unix_seconds(time) * F.expr("INTERVAL 1 SECOND")).cast("string")
+
+
 def time_slot(time: ColumnOrName, seconds: int) -> Column:
     """The number of the slot that holds the time, with slots of a given length since 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -19,3 +19,13 @@ def lookup(facts: DataFrame, records: DataFrame, *keys: str, how: str = "inner")
     joined = facts.join(records.withColumnsRenamed(matched), same_keys, how)
     renewed = {key: F.coalesce(key, other) for key, other in matched.items()}
     return joined.withColumns(renewed).drop(*matched.values())
+
+
+def in_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The stored rows that lie between the least and the greatest wanted value of a column.
+
+    Put this before a join on an id that rises over time. The bounds reach the Parquet scan as
+    literals, which lets it skip the files of older ids by their statistics.
+    """
+    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))

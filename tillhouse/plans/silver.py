@@ -50,32 +50,30 @@ _HALF_A_CENT = 0.005
 
 def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Paid rows whose customer and product exist and have a name; no other rule is applied."""
-    paid = computed_once(
-        orders.where(F.col("status") == PAID).select(*ORDERS),
-        order_date=real_date("order_date"),
-        total_amount=to_cents("total_amount"),
-    )
-    buyers = customers.where(F.isnotnull("customer_name"))
-    buyers = buyers.withColumn("registration_date", real_date("registration_date"))
-    catalogue = products.where(F.isnotnull("product_name"))
-    catalogue = catalogue.withColumn("base_price", to_cents("base_price"))
-    enriched = lookup(lookup(paid, buyers, "customer_id"), catalogue, "product_id")
-    return enriched.select(*SALES.columns)
+    return _with_records(_paid_rows(orders), customers, products)
 
 
 def build_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The enriched rows that keep all bronze and silver rules, from raw or bronze inputs."""
-    enriched = enrich(
-        bronze.accepted("orders", orders),
-        bronze.accepted("customers", customers),
-        bronze.accepted("products", products),
+    return match_sales(sound_paid_rows(orders), customers, products)
+
+
+def sound_paid_rows(orders: DataFrame) -> DataFrame:
+    """The typed order rows that only need an accepted customer and product to be sales."""
+    paid = _paid_rows(bronze.accepted("orders", orders))
+    return narrowed(faultless(paid, row_faults(RULES, DATASET)))
+
+
+def match_sales(sound_paid: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Join sound paid rows to their accepted customer and product."""
+    return _with_records(
+        sound_paid, bronze.accepted("customers", customers), bronze.accepted("products", products)
     )
-    return narrowed(faultless(enriched, row_faults(RULES, DATASET)))
 
 
-def narrowed(enriched: DataFrame) -> DataFrame:
+def narrowed(paid: DataFrame) -> DataFrame:
     """Quantities in their stored type. Rules come first, as one that overflows becomes null."""
-    return enriched.withColumn("quantity", F.col("quantity").try_cast("int"))
+    return paid.withColumn("quantity", F.col("quantity").try_cast("int"))
 
 
 def sales_of(exports: Exports) -> DataFrame:
@@ -189,6 +187,23 @@ def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return Lake.scratch(spark).store(ORDER_QUARANTINE, faulty_orders(**inputs))
 
 
+def _paid_rows(orders: DataFrame) -> DataFrame:
+    return computed_once(
+        orders.where(F.col("status") == PAID).select(*ORDERS),
+        order_date=real_date("order_date"),
+        total_amount=to_cents("total_amount"),
+    )
+
+
+def _with_records(paid: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    buyers = customers.where(F.isnotnull("customer_name"))
+    buyers = buyers.withColumn("registration_date", real_date("registration_date"))
+    catalogue = products.where(F.isnotnull("product_name"))
+    catalogue = catalogue.withColumn("base_price", to_cents("base_price"))
+    enriched = lookup(lookup(paid, buyers, "customer_id"), catalogue, "product_id")
+    return enriched.select(*SALES.columns)
+
+
 def _write_days(lake: Lake, sales: DataFrame, keep_other_days: bool) -> Written:
     """Writing no rows replaces no day, so the write doubles as the check for emptiness."""
     written = lake.overwrite_present(SALES, sales)
