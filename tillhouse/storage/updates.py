@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -55,15 +55,19 @@ class Update:
         }
         return staged
 
-    def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Stage the rows in place of all stored rows with the given keys.
+    def merge(
+        self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Stage, in place of the stored rows with the given keys, what `revise` makes of them.
 
         The table's partitioning, if any, must follow from the key columns. Only partitions that
         hold one of the keys are rewritten.
         """
         partitions = table.partitions_of(keys)
-        others = self.lake.read_or_empty(table, partitions).join(keys, keys.columns, "left_anti")
-        self.replace(table, others.unionByName(rows.select(*table.columns)), partitions)
+        stored = self.lake.read(table, partitions)
+        revised = revise(stored.join(keys, keys.columns, "left_semi")).select(*table.columns)
+        others = stored.join(keys, keys.columns, "left_anti")
+        self.replace(table, others.unionByName(revised), partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Stage additional rows as finished files, which publishing only has to move."""
