@@ -58,6 +58,12 @@ def predict_churn(lake: Lake, sales: DataFrame, events: DataFrame, cutoff: date)
     return scored.select("customer_id", "churned", "risk")
 
 
+def score_churn(lake: Lake, sales: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
+    """The risk of the buyers at any cutoff under the saved model, without training."""
+    buyers = snapshots(sales, events, cutoff)
+    return with_risk(ModelStore(lake, MODEL).load(), buyers).select("customer_id", "risk")
+
+
 def customer_churn_risk(
     spark: SparkSession, source_dir: str, cutoff: date = date(2024, 3, 1)
 ) -> DataFrame:

@@ -61,6 +61,14 @@ def predict_losses(
     return scored.select("order_id", "order_date", "lost", "risk")
 
 
+def score_losses(
+    lake: Lake, orders: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date
+) -> DataFrame:
+    """The risk of the orders from any cutoff on under the saved model, without training."""
+    new = order_features(orders, customers, products, cutoff).where(~F.col("is_past"))
+    return with_risk(ModelStore(lake, MODEL).load(), new).select("order_id", "order_date", "risk")
+
+
 def order_loss_risk(
     spark: SparkSession, source_dir: str, cutoff: date = date(2024, 3, 1)
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import DAILY_SALES
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.serving import DEFAULT_DATABASE, CatalogServing, Serving
+from tillhouse.storage.table import Table
 from tillhouse.storage.updates import writing
 
 
-def refresh(lake: Lake, serving: Serving) -> None:
-    """Replace every serving table's content with its gold mart. Safe to repeat."""
+def refresh(lake: Lake, serving: Serving, marts: Collection[Table] = tuple(gold.MARTS)) -> None:
+    """Replace the content of the serving tables with their gold marts. Safe to repeat."""
     with writing(lake):
-        for mart in gold.MARTS:
+        for mart in marts:
             serving.load(mart, lake.read(mart))
 
 

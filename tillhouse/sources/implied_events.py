@@ -10,8 +10,8 @@ from tillhouse.functions.dates import MINUTE, plus_seconds, real_date, utc_midni
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import CART, EVENTS, PAID, PURCHASE, VIEW
 
-# The steps of order n: event type, event id relative to 3n, and minutes relative to the order.
-_STEPS = ((VIEW, -2, -8), (CART, -1, -4), (PURCHASE, 0, 0))
+# The steps of order n: event type, how far its id lies below 3n, and minutes before the order.
+_STEPS = ((VIEW, 2, 8), (CART, 1, 4), (PURCHASE, 0, 0))
 
 
 def implied_events(orders: DataFrame) -> DataFrame:
@@ -21,15 +21,15 @@ def implied_events(orders: DataFrame) -> DataFrame:
     """
     placed = computed_once(orders, placed_at=utc_midnight(real_date("order_date")))
     placed = placed.where(F.isnotnull("order_id") & F.isnotnull("placed_at"))
-    # Adding 2n to n plus the offset overflows only where the event id itself does not fit.
+    # In the form 2n + (n - k), an id overflows only if it really does not fit.
     doubled = F.try_multiply("order_id", F.lit(2))
     steps = [
         F.struct(
-            F.try_add(doubled, F.try_add("order_id", F.lit(id_offset))).alias("event_id"),
-            plus_seconds("placed_at", minutes * MINUTE).alias("event_time"),
+            F.try_add(doubled, F.try_subtract("order_id", F.lit(below))).alias("event_id"),
+            plus_seconds("placed_at", -minutes * MINUTE).alias("event_time"),
             F.lit(event_type).alias("event_type"),
         )
-        for event_type, id_offset, minutes in _STEPS
+        for event_type, below, minutes in _STEPS
     ]
     events = placed.select("customer_id", "product_id", "status", F.inline(F.array(*steps)))
     happened = (F.col("event_type") != PURCHASE) | (F.col("status") == PAID)
