@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -18,16 +18,15 @@ _DATE_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def real_date(text: ColumnOrName) -> Column:
-    """The day that the text names, or null unless it is exactly yyyy-MM-dd and exists."""
-    text = as_column(text)
-    return F.when(text.rlike(_DATE_FORM), text.try_cast("date"))
+def real_date(column: str) -> Column:
+    """The day that a text column names, or null unless it is exactly yyyy-MM-dd and exists."""
+    return F.expr(f"if({column} RLIKE r'{_DATE_FORM}', try_cast({column} AS date), NULL)")
 
 
-def real_time(text: ColumnOrName) -> Column:
-    """The UTC second that the text names, or null unless it is exactly yyyy-MM-dd HH:mm:ss."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def real_time(column: str) -> Column:
+    """The UTC second that a text column names, or null unless it is exactly yyyy-MM-dd HH:mm:ss."""
+    in_utc = f"try_cast({column} || 'Z' AS timestamp)"
+    return F.expr(f"if({column} RLIKE r'{_TIME_FORM}', {in_utc}, NULL)")
 
 
 def time_text(time: ColumnOrName) -> Column:

@@ -32,7 +32,7 @@ class Report:
         return next((rule for rule, count in self.violations.items() if count), None)
 
     def enforce(self) -> None:
-        """Fail with the message of the first broken rule."""
+        """Log every broken rule, and fail with the message of the first."""
         for rule, count in self.violations.items():
             if count:
                 log.info("%s (%d violations)", rule.message, count)
@@ -40,7 +40,7 @@ class Report:
             raise QualityError(self.first_broken.message)
 
     def findings(self, spark: SparkSession) -> DataFrame:
-        """One row per rule."""
+        """One row per rule. Only broken rules have a message, and only the first stops the run."""
         rows = [
             (
                 position,
@@ -61,8 +61,8 @@ def check(datasets: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Report:
     counts, by_dataset = [], {}
     for number, rule in enumerate(rules):
         if isinstance(rule, ForeignKey):
-            total = F.sum("row_count").alias("count")
-            counts.append(orphans(datasets, rule).agg(F.lit(number).alias("rule"), total))
+            missing = orphans(datasets, rule)
+            counts.append(missing.selectExpr(f"{number} AS rule", "sum(row_count) AS violations"))
         else:
             by_dataset.setdefault(rule.dataset, {})[number] = rule
     counts += [_count_in_one_pass(datasets[name], own) for name, own in by_dataset.items()]
@@ -73,7 +73,7 @@ def check(datasets: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Report:
 def gate(lake: Lake, stage: str, datasets: Mapping[str, DataFrame], rules: Sequence[Rule]) -> None:
     """Check a stage's rules, store the report whatever it says, and stop if one is broken."""
     report = check(datasets, rules)
-    lake.overwrite(GATE_REPORTS[stage], report.findings(lake.spark).hint("rebalance"))
+    lake.overwrite(GATE_REPORTS[stage], report.findings(lake.spark))
     report.enforce()
 
 
@@ -87,20 +87,20 @@ def orphans(datasets: Mapping[str, DataFrame], rule: ForeignKey) -> DataFrame:
 
     Rows are counted before the join, so a hot or null key reaches it as a single row.
     """
-    used = datasets[rule.dataset].groupBy(F.col(rule.column).alias("missing_id"))
-    known = datasets[rule.parent].select(F.col(rule.parent_column).alias("missing_id"))
+    used = datasets[rule.dataset].selectExpr(f"{rule.column} AS missing_id").groupBy("missing_id")
+    known = datasets[rule.parent].selectExpr(f"{rule.parent_column} AS missing_id")
     return used.agg(F.count("*").alias("row_count")).join(known, "missing_id", "left_anti")
 
 
 def _count_in_one_pass(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     if all(isinstance(rule, NotEmpty) for rule in rules.values()):
         rows = rows.limit(1)  # One row settles it.
-    is_empty = (F.count("*") == 0).cast("bigint")
-    counts = [
-        F.struct(
-            F.lit(number).alias("rule"),
-            (is_empty if isinstance(rule, NotEmpty) else F.count_if(rule.broken())).alias("count"),
-        )
-        for number, rule in rules.items()
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counts = ", ".join(f"{number}, {_violations(rule)}" for number, rule in rules.items())
+    counted = rows.selectExpr(f"map({counts}) AS counts")
+    return counted.selectExpr("explode(counts) AS (rule, violations)")
+
+
+def _violations(rule: Rule) -> str:
+    if isinstance(rule, NotEmpty):
+        return "CAST(count(*) = 0 AS bigint)"
+    return f"count_if({rule.broken_if})"

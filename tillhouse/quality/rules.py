@@ -1,4 +1,8 @@
-"""Quality rules as data. The same rule can stop a run or only set a row aside."""
+"""Quality rules as data. The same rule can stop a run or only set a row aside.
+
+A rule names its dataset and column, the message with which it stops a job, and, if a single row can
+break it, the reason under which that row is quarantined and the SQL condition that finds it.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,17 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, any_of, as_column
-
-Faults = Mapping[str, Column]  # By reason, a never-null condition that says a row has that fault.
+# By reason, a SQL condition that says a row has that fault. No condition is ever null.
+Faults = Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class NotEmpty:
+    """The dataset has at least one row."""
+
     dataset: str
     kind: ClassVar[str] = "not_empty"
     column: ClassVar[str] = ""
@@ -27,7 +32,7 @@ class NotEmpty:
 
 @dataclass(frozen=True)
 class NoNulls:
-    """Empty text and NaN are values."""
+    """Every row has a value in the column. Empty text and NaN are values."""
 
     dataset: str
     column: str
@@ -41,13 +46,14 @@ class NoNulls:
     def reason(self) -> str:
         return f"null_{self.column}"
 
-    def broken(self) -> Column:
-        return F.isnull(self.column)
+    @property
+    def broken_if(self) -> str:
+        return f"{self.column} IS NULL"
 
 
 @dataclass(frozen=True)
 class Positive:
-    """Null and NaN pass."""
+    """No value of the column is zero or less. Null and NaN pass."""
 
     dataset: str
     column: str
@@ -61,7 +67,8 @@ class Positive:
     def reason(self) -> str:
         return f"nonpositive_{self.column}"
 
-    def broken(self) -> Column:
+    @property
+    def broken_if(self) -> str:
         return nonpositive(self.column)
 
 
@@ -87,33 +94,37 @@ Rule = NotEmpty | RowRule | ForeignKey
 
 
 def no_nulls(dataset: str, *columns: str) -> list[Rule]:
+    """One `NoNulls` rule per column."""
     return [NoNulls(dataset, column) for column in columns]
 
 
 def positive(dataset: str, *columns: str) -> list[Rule]:
+    """One `Positive` rule per column."""
     return [Positive(dataset, column) for column in columns]
 
 
+def nonpositive(column: str) -> str:
+    """The condition that a column holds zero or less; false, not null, for a null."""
+    return f"({column} IS NOT NULL AND {column} <= 0)"
+
+
 def row_faults(rules: Iterable[Rule], dataset: str) -> Faults:
     """The ways in which a single row of a dataset can break its rules."""
     own = (rule for rule in rules if isinstance(rule, RowRule) and rule.dataset == dataset)
-    return {rule.reason: rule.broken() for rule in own}
-
-
-def nonpositive(number: ColumnOrName) -> Column:
-    number = as_column(number)
-    return number.isNotNull() & (number <= 0)
+    return {rule.reason: rule.broken_if for rule in own}
 
 
-def reasons(faults: Faults) -> Column:
-    """All of a row's faults, in the given order, joined by commas."""
-    return F.concat_ws(",", *(F.when(fault, reason) for reason, fault in faults.items()))
+def any_fault(faults: Faults) -> str:
+    """The condition that a row has at least one of the faults."""
+    return f"({' OR '.join(faults.values()) or 'false'})"
 
 
 def faultless(rows: DataFrame, faults: Faults) -> DataFrame:
-    return rows.where(~any_of(faults.values()))
+    """The rows that have none of the faults."""
+    return rows.where(f"NOT {any_fault(faults)}")
 
 
 def faulty(rows: DataFrame, faults: Faults) -> DataFrame:
-    """The rows with at least one fault, and a column of their `reasons`."""
-    return rows.where(any_of(faults.values())).withColumn("reasons", reasons(faults))
+    """The other rows, with all their `reasons` in the given order, joined by commas."""
+    found = ", ".join(f"if({fault}, '{reason}', NULL)" for reason, fault in faults.items())
+    return rows.where(any_fault(faults)).withColumn("reasons", F.expr(f"concat_ws(',', {found})"))

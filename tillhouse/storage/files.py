@@ -1,91 +1,107 @@
-"""Small bookkeeping files on whichever file system Spark writes to: HDFS, object store or local."""
+"""Small bookkeeping files on whichever file system Spark writes to: HDFS, object store or local.
+
+PySpark has no file API of its own, so this is the one module that calls Hadoop's client in the JVM.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through Hadoop's file system client."""
+    """A file or folder, by its full URI. `location / name` is an entry inside it."""
 
     path: str
-    _file_system: Any
-    _path_class: Any
+    _file_system: JavaObject
 
     @staticmethod
     def of(spark: SparkSession, path: str) -> Location:
-        path_class = spark._jvm.org.apache.hadoop.fs.Path
-        given = path_class(str(path))
+        """Resolve a path as Spark's readers and writers would."""
+        given = _hadoop_path(str(path))
         file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        return Location(file_system.makeQualified(given).toString(), file_system, path_class)
+        return Location(file_system.makeQualified(given).toString(), file_system)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(f"{self.path}/{name}", self._file_system, self._path_class)
-
-    @property
-    def _hadoop_path(self) -> Any:
-        return self._path_class(self.path)
+        return Location(f"{self.path}/{name}", self._file_system)
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path)
+        return self._file_system.exists(_hadoop_path(self.path))
 
     def names(self) -> list[str]:
         """The names of the entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def parquet_files(self) -> Iterator[str]:
-        """The data files in this folder and its partition folders, as relative paths."""
-        for name in self.names():
-            if name.endswith(".parquet"):
-                yield name
-            elif "=" in name:
-                yield from (f"{name}/{file}" for file in (self / name).parquet_files())
+        entries = self._file_system.listStatus(_hadoop_path(self.path))
+        # Fetched as one text, since every Java object would cost calls of its own.
+        paths = _java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java("org.apache.commons.lang3.StringUtils").join(paths, "\0", 0, len(paths))
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def modified_at(self) -> float:
         """Seconds since 1970, by the file system's own clock."""
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+        return self._file_system.getFileStatus(_hadoop_path(self.path)).getModificationTime() / 1000
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
+        stream = self._file_system.open(_hadoop_path(self.path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._hadoop_path, True)
+        stream = self._file_system.create(_hadoop_path(self.path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def move_to(self, target: Location) -> None:
-        destination = target._hadoop_path
-        self._file_system.mkdirs(destination.getParent())
-        if not self._file_system.rename(self._hadoop_path, destination):
+        """Rename this to a path that is free, in a folder that exists."""
+        if not self._file_system.rename(_hadoop_path(self.path), _hadoop_path(target.path)):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_into(self, target: Location) -> None:
+        """Add this folder's files and partition folders to another folder.
+
+        Nothing in the target is replaced. Each file is either still here or already there, so an
+        interrupted move is finished by repeating it.
+        """
+        self._file_system.mkdirs(_hadoop_path(target.path))
+        taken = set(target.names())
+        for name in self.names():
+            if name not in taken:
+                (self / name).move_to(target / name)
+            elif "=" in name:
+                (self / name).move_into(target / name)
+
     def new_folder(self, purpose: str) -> OwnFolder:
         """Make a folder with a name that has never been used, inside this one."""
         path = f"{self.path}/{purpose}-{uuid4().hex}"
-        self._file_system.mkdirs(self._path_class(path))
-        return OwnFolder(path, self._file_system, self._path_class)
+        self._file_system.mkdirs(_hadoop_path(path))
+        return OwnFolder(path, self._file_system)
 
 
 class OwnFolder(Location):
     """A folder that `new_folder` made in this run: the only kind of path that can be removed."""
 
     def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.delete(_hadoop_path(self.path), True)
 
     def remove_on_exit(self) -> None:
-        self._file_system.deleteOnExit(self._hadoop_path)
+        self._file_system.deleteOnExit(_hadoop_path(self.path))
+
+
+def _hadoop_path(path: str) -> JavaObject:
+    return _java("org.apache.hadoop.fs.Path")(path)
+
+
+@cache
+def _java(class_name: str) -> JavaClass:
+    return getattr(SparkContext._jvm, class_name)

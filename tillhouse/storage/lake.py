@@ -39,7 +39,7 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake that lasts until the application ends."""
+        """An empty lake in the shared checkpoint folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "lake").path)
 
     @contextmanager
@@ -62,21 +62,26 @@ class Lake:
         return self.location(table).exists()
 
     def partitions(self, table: Table) -> list[str]:
+        """The names of a table's stored partitions, such as its days."""
         prefix = f"{table.partitioning.column}="
         names = self.location(table).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. If partitions are named, no other partition's files are opened."""
-        rows = self._scan(table)
-        if partitions is not None:
-            stored_value = F.col(table.partitioning.column).cast("string")
-            rows = rows.where(stored_value.isin(list(partitions)))
-        return rows.select(*table.columns)
-
-    def read_or_empty(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows. If partitions are named, no other partition is even listed."""
+        folder = self.location(table)
+        if partitions is None:
+            return self._scan(table, [folder]).select(*table.columns)
+        present = sorted(set(partitions) & set(self.partitions(table)))
+        if not present:
+            return small_frame(self.spark, [], table.columns)
+        folders = [folder / f"{table.partitioning.column}={name}" for name in present]
+        return self._scan(table, folders).select(*table.columns)
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that was never written has no rows."""
         if self.exists(table):
-            return self.read(table, partitions)
+            return self.read(table)
         return small_frame(self.spark, [], table.columns)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -84,22 +89,29 @@ class Lake:
         self.overwrite(table, rows)
         return self.read(table)
 
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add the rows to the table as new files."""
+        return self._write(table, rows, "append")
+
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> Written:
         """Make the rows the whole content of the table, or of just the named partitions."""
         if table.partitioning is None:
-            return self._write(table, rows)
+            return self._write(table, rows, "overwrite")
         stale = set(self.partitions(table))
         if partitions is not None:
             stale &= set(partitions)
-        written = self._write(table, rows)
+        written = self.overwrite_present(table, rows)
         self.empty_partitions(table, stale - set(written.partitions))
         return written
 
     def overwrite_present(self, table: Table, rows: DataFrame) -> Written:
-        """Replace the partitions that occur in the rows and leave all others as they are."""
-        return self._write(table, rows)
+        """Replace the partitions that occur in the rows and leave all others as they are.
+
+        The old rows stay until the new ones are complete.
+        """
+        return self._write(table, rows, "overwrite")
 
     def empty_partitions(self, table: Table, partitions: Collection[str]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
@@ -107,7 +119,7 @@ class Lake:
             return
         column, view = table.partitioning.column, f"emptied_{uuid4().hex}"
         nulls = ", ".join("NULL" for name in table.stored_columns if name != column)
-        self._scan(table).createTempView(view)
+        self._scan(table, [self.location(table)]).createTempView(view)
         try:
             for value in sorted(partitions):
                 self.spark.sql(
@@ -119,17 +131,17 @@ class Lake:
             self.spark.catalog.dropTempView(view)
         log.info("%s: emptied %s", table.folder, ", ".join(sorted(partitions)))
 
-    def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(ddl(table.stored_columns)).parquet(self.location(table).path)
+    def _scan(self, table: Table, folders: list[Location]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(table.stored_columns))
+        reader = reader.option("basePath", self.location(table).path)
+        return reader.parquet(*(folder.path for folder in folders))
 
-    def _write(self, table: Table, rows: DataFrame) -> Written:
-        """A partitioned table keeps its old rows until the new ones are complete."""
-        seen, measures, partition_columns = Observation(), [F.count("*").alias("rows")], []
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
+        seen, measures, partition_columns = Observation(), [F.expr("count(*) AS rows")], []
         if table.partitioning:
-            partition_columns = [table.partitioning.column]
-            values = F.collect_set(table.partitioning.column).cast("array<string>")
-            measures.append(F.sort_array(values).alias("partitions"))
-        writer = table.arrange(rows).observe(seen, *measures).write.mode("overwrite")
+            measures.append(table.partition_names())
+            partition_columns.append(table.partitioning.column)
+        writer = table.arrange(rows).observe(seen, *measures).write.mode(mode)
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns)
         writer.parquet(self.location(table).path)
         written = Written(**seen.get)

@@ -27,9 +27,15 @@ class Partitioning:
     # Set where a partition's size does not depend on the volume of trade.
     stays_small: bool = False
 
+    @property
+    def expression(self) -> str:
+        return self.derived_by or self.column
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
+    """A table in the folder LAYER/NAME of a lake. It is always read and written as declared."""
+
     layer: str
     name: str
     columns: Columns
@@ -41,36 +47,44 @@ class Table:
 
     @property
     def stored_columns(self) -> Columns:
+        """The columns together with the partition column, which readers only see if declared."""
         if self.partitioning is None:
             return self.columns
         return {**self.columns, self.partitioning.column: self.partitioning.sql_type}
 
-    def partition_value(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.expr(self.partitioning.derived_by or self.partitioning.column)
+    def partition_name(self) -> Column:
+        """The partition that a row belongs in, as text."""
+        return F.expr(f"CAST({self.partitioning.expression} AS string)")
 
-    def within(self, partitions: Collection[str]) -> Column:
-        return self.partition_value().cast("string").isin(list(partitions))
+    def partition_names(self) -> Column:
+        """An aggregate that lists the partitions of all rows, as sorted texts."""
+        values = f"collect_set({self.partitioning.expression})"
+        return F.expr(f"sort_array(CAST({values} AS array<string>)) AS partitions")
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that the rows fall in; None, meaning all of it, if there are none."""
+        """The partitions that the rows fall in; None, meaning all of it, if the table has none."""
         if self.partitioning is None:
             return None
-        values = rows.select(self.partition_value().alias("value")).distinct()
-        return sorted(text for (text,) in values.selectExpr("CAST(value AS string)").collect())
+        return rows.agg(self.partition_names()).first().partitions
+
+    def within(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of the named partitions."""
+        if not partitions:
+            return F.lit(False)
+        values = (f"CAST({name!r} AS {self.partitioning.sql_type})" for name in partitions)
+        return F.expr(f"{self.partitioning.expression} IN ({', '.join(values)})")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in stored form, distributed so that each partition gets few, large files."""
         if self.partitioning is None:
             return conform(rows, self.columns)
         column = self.partitioning.column
-        needed = [*self.columns, FILE_SLOT] if FILE_SLOT in rows.columns else list(self.columns)
-        placed = rows.select(needed).withColumn(column, self.partition_value())
-        if FILE_SLOT in needed:
-            placed = placed.repartition(column, FILE_SLOT)
-        elif self.partitioning.stays_small:
-            placed = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-        else:
-            # Rebalancing merges quiet partitions and splits a busy one over many tasks.
-            placed = placed.hint("rebalance", column)
-        return conform(placed, self.stored_columns)
+        slot = {FILE_SLOT: "bigint"} if FILE_SLOT in rows.columns else {}
+        placed = rows.withColumn(column, F.expr(self.partitioning.expression))
+        placed = conform(placed, self.stored_columns | slot)
+        if slot:
+            return placed.repartition(column, FILE_SLOT).drop(FILE_SLOT)
+        if self.partitioning.stays_small:
+            return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+        # Rebalancing merges quiet partitions and splits a busy one over many tasks.
+        return placed.hint("rebalance", column)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.session import side_by_side
 from tillhouse.storage.files import Location
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import Lake, Written
 from tillhouse.storage.layout import TABLES
 from tillhouse.storage.scratch import save_and_reopen
 from tillhouse.storage.table import Table
@@ -36,6 +36,7 @@ class Update:
     def __init__(self, lake: Lake, staging: Location) -> None:
         self.lake = lake
         self._staging = staging
+        self._additions = Lake(lake.spark, staging.path)
         self._plan: dict = {"replace": {}, "append": [], "markers": {}}
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -69,12 +70,15 @@ class Update:
         others = stored.join(keys, keys.columns, "left_anti")
         self.replace(table, others.unionByName(revised), partitions)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame) -> Written:
         """Stage additional rows as finished files, which publishing only has to move."""
-        partition_columns = [table.partitioning.column] if table.partitioning else []
-        writer = table.arrange(rows).write.partitionBy(*partition_columns)
-        writer.parquet((self._staging / table.folder).path)
+        written = self._additions.append(table, rows)
         self._plan["append"].append(table.folder)
+        return written
+
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that `append` has staged for a table."""
+        return self._additions.read(table)
 
     def mark(self, name: str, text: str) -> None:
         """Have a small file in the lake written together with the tables."""
@@ -121,7 +125,7 @@ def leftovers(lake: Lake) -> list[Location]:
 def _publish(lake: Lake, staging: Location) -> None:
     plan = json.loads((staging / _DECIDED).read_text())
     copies = [partial(_copy, lake, staging, name, **how) for name, how in plan["replace"].items()]
-    moves = [partial(_move_files, staging / name, lake.root / name) for name in plan["append"]]
+    moves = [partial((staging / name).move_into, lake.root / name) for name in plan["append"]]
     side_by_side(lake.spark, copies + moves)
     for name, text in plan["markers"].items():
         (lake.root / name).write_text(text)
@@ -133,10 +137,3 @@ def _copy(
 ) -> None:
     staged = lake.spark.read.schema(schema).parquet((staging / folder / "data").path)
     lake.overwrite(TABLES[folder], staged, partitions)
-
-
-def _move_files(staged: Location, table: Location) -> None:
-    """A file is either still staged or already in the table, so a repeat adds nothing."""
-    for file in staged.parquet_files():
-        (staged / file).move_to(table / file)
-    (table / "_SUCCESS").write_text("")
