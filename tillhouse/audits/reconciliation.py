@@ -10,7 +10,7 @@ from tillhouse.functions.dates import real_date, utc_date
 from tillhouse.functions.money import money_sum_or_zero, to_cents
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.quality.checks import QualityError
-from tillhouse.quality.rules import nonpositive, row_faults
+from tillhouse.quality.rules import any_fault, nonpositive, row_faults
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import PAID, PURCHASE
 from tillhouse.storage.lake import Lake
@@ -26,13 +26,13 @@ def order_ledger(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         amount=to_cents("total_amount"),
     )
     fates = {
-        "bronze_rejected": any_of(row_faults(bronze.RULES, "orders").values()),
-        "not_paid": F.col("status") != PAID,
-        "unmatched": any_of(silver.match_faults().values()),
-        "silver_rejected": F.isnull("day") | nonpositive("amount"),
-        "silver_rows": F.lit(True),
+        "bronze_rejected": any_fault(row_faults(bronze.RULES, "orders")),
+        "not_paid": f"status != '{PAID}'",
+        "unmatched": any_fault(silver.match_faults()),
+        "silver_rejected": f"day IS NULL OR {nonpositive('amount')}",
+        "silver_rows": "true",
     }
-    first_that_fits = F.coalesce(*(F.when(fits, fate) for fate, fits in fates.items()))
+    first_that_fits = F.coalesce(*(F.when(F.expr(fits), fate) for fate, fits in fates.items()))
     fated = rows.select(F.col("day").alias("order_date"), "amount", first_that_fits.alias("fate"))
     return fated.groupBy("order_date").agg(
         F.count("*").alias("raw_rows"),

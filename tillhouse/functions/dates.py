@@ -20,7 +20,12 @@ _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def real_date(column: str) -> Column:
     """The day that a text column names, or null unless it is exactly yyyy-MM-dd and exists."""
-    return F.expr(f"if({column} RLIKE r'{_DATE_FORM}', try_cast({column} AS date), NULL)")
+    return F.expr(real_date_sql(column))
+
+
+def real_date_sql(column: str) -> str:
+    """`real_date` as SQL, for use inside rule conditions."""
+    return f"if({column} RLIKE r'{_DATE_FORM}', try_cast({column} AS date), NULL)"
 
 
 def real_time(column: str) -> Column:

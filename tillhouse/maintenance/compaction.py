@@ -61,12 +61,12 @@ def compact_sales(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
 def _with_file_slots(rows: DataFrame, table: Table, files: dict[str, int]) -> DataFrame:
     """Deals the rows out evenly, identical ones too. The slots are staged before any shuffle."""
     files_of = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
-    slots = files_of[table.partition_value().cast("string")]
+    slots = files_of[table.partition_name()]
     return rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), slots))
 
 
 def _require_same_counts(table: Table, stored: DataFrame, staged: DataFrame) -> None:
-    partition = table.partition_value().alias("partition")
+    partition = table.partition_name().alias("partition")
     going = stored.select(partition, F.lit(-1).alias("rows"))
     coming = staged.select(partition, F.lit(1).alias("rows"))
     surplus = going.union(coming).groupBy("partition").agg(F.sum("rows").alias("rows"))

@@ -80,7 +80,7 @@ def _stage(update: Update, table: Table, closed: DataFrame) -> Row:
     """Stage a table without the closed accounts, and return what it held of them."""
     marks = closed.withColumn("closed_id", F.col("customer_id"))
     marked = lookup(update.lake.read(table), marks, "customer_id", how="left")
-    partition = table.partition_value().cast("string") if table.partitioning else F.lit("")
+    partition = table.partition_name() if table.partitioning else F.lit("")
     affected = F.when(F.isnotnull("closed_id"), partition).alias("partition")
     held = marked.groupBy("closed_id", affected).count()
     found = held.agg(

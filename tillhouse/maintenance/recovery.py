@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of
 from tillhouse.maintenance.revisions import refresh_marts
 from tillhouse.operators.changes import apply_changes
 from tillhouse.plans import silver
+from tillhouse.quality.rules import any_fault
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDERS, PAID
 from tillhouse.storage.lake import Lake
@@ -19,7 +19,7 @@ from tillhouse.storage.updates import staged_update
 
 def is_parked() -> Column:
     """Whether a quarantined row would be a sale if only its customer and product were in order."""
-    return F.col("status").eqNullSafe(PAID) & ~any_of(silver.own_faults().values())
+    return F.col("status").eqNullSafe(PAID) & ~F.expr(any_fault(silver.own_faults()))
 
 
 def retry_parked(lake: Lake, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import computed_once
-from tillhouse.functions.dates import real_date
+from tillhouse.functions.dates import real_date, real_date_sql
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import bronze
@@ -84,20 +84,19 @@ def sales_of(exports: Exports) -> DataFrame:
 def own_faults() -> Faults:
     """What can be wrong with a raw order row by itself, in the order in which it is reported."""
     required = ("order_id", "customer_id", "product_id", "order_date", "status")
-    amount = F.col("total_amount")
     return {
-        **{f"null_{column}": F.isnull(column) for column in required},
-        "bad_date": F.isnotnull("order_date") & real_date("order_date").isNull(),
+        **{f"null_{column}": f"{column} IS NULL" for column in required},
+        "bad_date": f"(order_date IS NOT NULL AND {real_date_sql('order_date')} IS NULL)",
         "nonpositive_quantity": nonpositive("quantity"),
-        "nonpositive_amount": amount.isNotNull() & (amount < _HALF_A_CENT),
+        "nonpositive_amount": f"(total_amount IS NOT NULL AND total_amount < {_HALF_A_CENT})",
     }
 
 
 def match_faults() -> Faults:
     """What can be wrong with an order row from `with_matches` besides its own faults."""
     return {
-        "unknown_customer": F.isnotnull("customer_id") & F.isnull("customer_known"),
-        "unknown_product": F.isnotnull("product_id") & F.isnull("product_known"),
+        "unknown_customer": "(customer_id IS NOT NULL AND customer_known IS NULL)",
+        "unknown_product": "(product_id IS NOT NULL AND product_known IS NULL)",
     }
 
 
