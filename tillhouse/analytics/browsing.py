@@ -46,20 +46,20 @@ def funnel(events: DataFrame, products: DataFrame) -> DataFrame:
 
     A journey starts with a customer's first view of a product on a day and lasts 24 hours. An
     event can thus only serve the journeys of its own day and the day before, and is looked up
-    under just those two. Repeated events change nothing.
+    under just those two. Steps count once per second, so the clock limits even the busiest journey.
     """
     journey = ["customer_id", "product_id", "view_date"]
     kind, time = F.col("event_type"), F.col("event_time")
     events = events.where(F.isnotnull("product_id")).withColumn("view_date", utc_date(time))
     starts = events.where(kind == VIEW).groupBy(journey).agg(F.min(time).alias("start"))
 
-    two_days = F.explode(F.array("view_date", F.date_sub("view_date", 1)))
-    steps = events.where(kind.isin(CART, PURCHASE)).withColumn("view_date", two_days)
-    steps = lookup(steps, starts, *journey).where(seconds_between("start", time).between(0, DAY))
-    outcomes = starts.unionByName(steps, allowMissingColumns=True).groupBy(journey)
-    outcomes = outcomes.agg(
-        F.min(F.when(kind == CART, time)).alias("first_cart"),
-        F.max(F.when(kind == PURCHASE, time)).alias("last_purchase"),
+    steps = events.where(kind.isin(CART, PURCHASE)).select(*journey, kind, time).distinct()
+    days = F.explode(F.array("view_date", F.date_sub("view_date", 1)))
+    steps = starts.join(steps.withColumn("view_date", days), journey, "left")
+    in_time = F.when(seconds_between("start", time).between(0, DAY), time)
+    outcomes = steps.groupBy(journey).agg(
+        F.min(F.when(kind == CART, in_time)).alias("first_cart"),
+        F.max(F.when(kind == PURCHASE, in_time)).alias("last_purchase"),
     )
     labelled = lookup(outcomes, products.select("product_id", "category"), "product_id", how="left")
     counted = labelled.groupBy("view_date", "category").agg(

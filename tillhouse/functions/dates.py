@@ -30,7 +30,8 @@ def real_date_sql(column: str) -> str:
 
 def real_time(column: str) -> Column:
     """The UTC second that a text column names, or null unless it is exactly yyyy-MM-dd HH:mm:ss."""
-    in_utc = f"try_cast({column} || 'Z' AS timestamp)"
+    # A time without a zone converts to seconds as UTC, and parses faster than one with a zone.
+    in_utc = f"timestamp_seconds(to_unix_timestamp(try_cast({column} AS timestamp_ntz)))"
     return F.expr(f"if({column} RLIKE r'{_TIME_FORM}', {in_utc}, NULL)")
 
 

@@ -26,14 +26,12 @@ def backfill(
 ) -> None:
     """Make the orders the truth about exactly these days: a day that they lack ends up empty."""
     days = [day.isoformat() for day in days_through(first_day, last_day)]
-    in_range = F.isnotnull("order_date") & F.col("order_date").isin(days)
-    corrected = (orders.where(in_range), customers, products)
+    corrected = (orders.where(F.col("order_date").isin(days)), customers, products)
     with staged_update(lake) as update:
         sales = update.replace(SALES, silver.build_sales(*corrected), days)
         refresh_marts(update, days, sales, touched=lake.read(SALES, days).unionByName(sales))
         if lake.exists(ORDER_QUARANTINE):
-            others = lake.read(ORDER_QUARANTINE).where(~in_range)
-            update.replace(ORDER_QUARANTINE, others.unionByName(silver.faulty_orders(*corrected)))
+            silver.requarantine_days(update, silver.faulty_orders(*corrected), days)
 
 
 def backfill_days(

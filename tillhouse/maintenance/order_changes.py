@@ -24,7 +24,8 @@ from tillhouse.storage.layout import (
     SALES,
     SEGMENT_CHANGES,
 )
-from tillhouse.storage.updates import staged_update
+from tillhouse.storage.table import Table
+from tillhouse.storage.updates import Update, staged_update
 
 
 def mirror_orders(lake: Lake, orders: DataFrame) -> None:
@@ -36,11 +37,7 @@ def merge_orders(lake: Lake, changes: DataFrame) -> None:
     """Merge changes into the stored orders, rewriting only the weeks that lose or gain rows."""
     with staged_update(lake) as update:
         latest = update.keep(latest_changes(changes, *ORDER_KEY))
-        stored = lake.read(MIRROR_ORDERS)
-        coming = latest.where(~is_delete()).select(stored.columns)
-        weeks = MIRROR_ORDERS.partitions_of(_superseded(stored, latest).unionByName(coming))
-        staying = lake.read(MIRROR_ORDERS, weeks).join(latest, ORDER_KEY, "left_anti")
-        update.replace(MIRROR_ORDERS, staying.unionByName(coming), weeks)
+        _supersede(update, MIRROR_ORDERS, latest, latest.where(~is_delete()))
 
 
 def revise_sales(lake: Lake, changes: DataFrame, customers: DataFrame, products: DataFrame) -> None:
@@ -53,12 +50,11 @@ def revise_sales(lake: Lake, changes: DataFrame, customers: DataFrame, products:
         touched = update.keep(_superseded(stored, latest).unionByName(coming).select(MART_KEYS))
 
         days = SALES.partitions_of(touched)
-        staying = stored.where(SALES.within(days)).join(latest, ORDER_KEY, "left_anti")
+        staying = lake.read(SALES, days).join(latest, ORDER_KEY, "left_anti")
         day_sales = update.replace(SALES, coming.unionByName(staying), days)
         refresh_marts(update, days, day_sales, touched)
         if lake.exists(ORDER_QUARANTINE):
-            others = lake.read(ORDER_QUARANTINE).join(latest, ORDER_KEY, "left_anti")
-            update.replace(ORDER_QUARANTINE, others.unionByName(silver.faulty_orders(*new_rows)))
+            _supersede(update, ORDER_QUARANTINE, latest, silver.faulty_orders(*new_rows))
 
 
 def orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,5 +81,13 @@ def customer_segments_incremental(spark: SparkSession, source_dir: str) -> DataF
     return lake.read(SEGMENT_CHANGES)
 
 
+def _supersede(update: Update, table: Table, latest: DataFrame, coming: DataFrame) -> None:
+    """Stage the coming rows in place of all rows of the changed keys, in whichever partition."""
+    lake, coming = update.lake, coming.select(*table.columns)
+    weeks = table.partitions_of(_superseded(lake.read(table), latest).unionByName(coming))
+    staying = lake.read(table, weeks).join(latest, ORDER_KEY, "left_anti")
+    update.replace(table, staying.unionByName(coming), weeks)
+
+
 def _superseded(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return in_range_of(stored, latest, "order_id").join(latest, ORDER_KEY, "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from tillhouse.maintenance.revisions import refresh_marts
 from tillhouse.operators.changes import apply_changes
 from tillhouse.plans import silver
 from tillhouse.quality.rules import any_fault
+from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDERS, PAID
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import ORDER_QUARANTINE, SALES
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.updates import staged_update
+from tillhouse.storage.updates import Update, staged_update
 
 
 def is_parked() -> Column:
@@ -28,15 +31,16 @@ def retry_parked(lake: Lake, customers: DataFrame, products: DataFrame) -> DataF
     They leave the quarantine in the same update, so a second retry adds nothing.
     """
     with staged_update(lake) as update:
-        quarantine = lake.read(ORDER_QUARANTINE)
-        retried = (quarantine.where(is_parked()).select(*ORDERS), customers, products)
-        recovered = materialize(silver.build_sales(*retried))
-        days = SALES.partitions_of(recovered)
-        if days:
-            update.append(SALES, recovered)
-            remaining = quarantine.where(~is_parked()).unionByName(silver.faulty_orders(*retried))
-            update.replace(ORDER_QUARANTINE, remaining)
-            refresh_marts(update, days, lake.read(SALES, days).unionByName(recovered), recovered)
+        parked = lake.read(ORDER_QUARANTINE).where(is_parked())
+        recovered = materialize(silver.build_sales(parked, customers, products))
+        if days := SALES.partitions_of(recovered):
+            day_sales = lake.read(SALES, days).unionByName(recovered)
+            steps = [
+                partial(update.append, SALES, recovered),
+                partial(_judge_again, update, recovered, customers, products),
+                partial(refresh_marts, update, days, day_sales, recovered),
+            ]
+            side_by_side(lake.spark, steps)
     return recovered
 
 
@@ -49,3 +53,13 @@ def orphan_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     products = apply_changes(inputs["products"], exports.read("product_changes"), "product_id")
     recovered = retry_parked(lake, customers, products)
     return recovered.select(*ORDERS, "region", "category").drop("status")
+
+
+def _judge_again(
+    update: Update, recovered: DataFrame, customers: DataFrame, products: DataFrame
+) -> None:
+    """Stage the quarantine's weeks that lose rows, keeping the parked rows that still fail."""
+    weeks = ORDER_QUARANTINE.partitions_of(recovered)
+    stored = update.lake.read(ORDER_QUARANTINE, weeks)
+    failing = silver.faulty_orders(stored.where(is_parked()), customers, products)
+    update.replace(ORDER_QUARANTINE, stored.where(~is_parked()).unionByName(failing), weeks)

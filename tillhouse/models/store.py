@@ -24,6 +24,7 @@ class ModelStore:
         model.write().overwrite().save(self._entry("model").path)
 
     def load(self) -> PipelineModel:
+        """The saved model. Unlike a freshly fitted one, it holds no reference to training data."""
         return PipelineModel.load(self._entry("model").path)
 
     def record_quality(self, measures: Mapping[str, float | None]) -> None:

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, records: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join facts to the records with the same keys; `how` is "inner" or "left".
+    """Join facts to the records with the same keys; `how` is inner, left, semi or anti.
 
     Nothing is forced into a broadcast: Spark broadcasts the records while their measured size
     allows it and shuffles both sides beyond that. Adaptive execution then splits a hot key over
-    many tasks, but only if the next step does not count on the join's partitioning. The keys are
-    therefore handed on as new columns, so that grouping by them pre-aggregates and shuffles anew.
+    many tasks, but only if the join shares its partitioning with no other step. So the keys are
+    made new columns on the way in, for records that were grouped by them, and on the way out.
     """
     matched = {key: f"matched_{key}" for key in keys}
-    same_keys = [F.col(key) == F.col(other) for key, other in matched.items()]
-    joined = facts.join(records.withColumnsRenamed(matched), same_keys, how)
+    # The greatest of a key and itself is a copy that the optimizer does not trace to its source.
+    copies = {other: F.greatest(key, key) for key, other in matched.items()}
+    same_keys = F.expr(" AND ".join(f"{key} = {other}" for key, other in matched.items()))
+    joined = facts.join(records.withColumns(copies).drop(*keys), same_keys, how)
+    if how in ("semi", "anti"):
+        return joined
     renewed = {key: F.coalesce(key, other) for key, other in matched.items()}
     return joined.withColumns(renewed).drop(*matched.values())
 

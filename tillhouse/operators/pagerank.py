@@ -57,7 +57,7 @@ def _steps(ranks: DataFrame, shares: DataFrame, constant: float) -> DataFrame:
     scores = ranks.select("node", "score")
     for _ in range(_STEPS_PER_PLAN):
         last = scores
-        sent = shares.join(last, "node").selectExpr("target AS node", "share * score AS score")
+        sent = lookup(shares, last, "node").selectExpr("target AS node", "share * score AS score")
         scores = sent.union(granted).groupBy("node").agg(F.sum("score").alias("score"))
     weights = ranks.select("node", "out_weight", "in_weight")
     return scores.join(last.toDF("node", "last_score"), "node").join(weights, "node")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillhouse.functions.columns import union_all
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import money_sum
 from tillhouse.plans import gold
+from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import DAILY_SALES
@@ -23,8 +25,7 @@ from tillhouse.storage.updates import writing
 def refresh(lake: Lake, serving: Serving, marts: Collection[Table] = tuple(gold.MARTS)) -> None:
     """Replace the content of the serving tables with their gold marts. Safe to repeat."""
     with writing(lake):
-        for mart in marts:
-            serving.load(mart, lake.read(mart))
+        side_by_side(lake.spark, (partial(serving.load, mart, lake.read(mart)) for mart in marts))
 
 
 def served_totals(serving: Serving) -> DataFrame:

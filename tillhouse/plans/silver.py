@@ -11,7 +11,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import computed_once
+from tillhouse.functions.columns import computed_once, small_frame
 from tillhouse.functions.dates import real_date, real_date_sql
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.lookup import lookup
@@ -32,7 +32,7 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDERS, PAID
 from tillhouse.storage.lake import Lake, Written
 from tillhouse.storage.layout import ORDER_QUARANTINE, SALES
-from tillhouse.storage.updates import staged_update, writing
+from tillhouse.storage.updates import Update, staged_update, writing
 
 INPUTS = ("orders", "customers", "products")
 DATASET = "silver_orders"
@@ -135,8 +135,9 @@ def load(
     with writing(lake):
         written = _write_days(lake, build_sales(orders, customers, products), keep_other_days)
         set_aside = faulty_orders(orders, customers, products)
-        if keep_other_days and lake.exists(ORDER_QUARANTINE):
-            _requarantine_days(lake, set_aside, written.partitions)
+        if keep_other_days:
+            with staged_update(lake) as update:
+                requarantine_days(update, set_aside, written.partitions)
         else:
             lake.overwrite(ORDER_QUARANTINE, set_aside)
         return written
@@ -157,6 +158,18 @@ def load_strictly(
         return _write_days(lake, narrowed(enriched), keep_other_days)
 
 
+def requarantine_days(update: Update, set_aside: DataFrame, days: Collection[str]) -> None:
+    """Stage a delivery's faulty rows, in place of those of its days and of earlier copies."""
+    new = update.keep(set_aside)
+    listed = small_frame(update.lake.spark, [(day,) for day in days], {"order_date": "string"})
+    weeks = ORDER_QUARANTINE.partitions_of(new.select("order_date").union(listed))
+    replaced = F.isnotnull("order_date") & F.col("order_date").isin(list(days))
+    old = update.lake.read(ORDER_QUARANTINE, weeks).where(~replaced)
+    whole = F.struct(*ORDERS).alias("whole")  # As fields of a struct, nulls equal each other.
+    old = lookup(old.select("*", whole), new.select(whole).distinct(), "whole", how="anti")
+    update.replace(ORDER_QUARANTINE, old.drop("whole").unionByName(new), weeks)
+
+
 def lake_with_sales(exports: Exports) -> Lake:
     """A scratch lake that holds just the silver table, for jobs that start from there."""
     lake = Lake.scratch(exports.spark)
@@ -211,13 +224,3 @@ def _write_days(lake: Lake, sales: DataFrame, keep_other_days: bool) -> Written:
     if not keep_other_days:
         lake.empty_partitions(SALES, set(lake.partitions(SALES)) - set(written.partitions))
     return written
-
-
-def _requarantine_days(lake: Lake, set_aside: DataFrame, days: Collection[str]) -> None:
-    """Add a delivery's faulty rows, in place of those of its days and of earlier copies."""
-    with staged_update(lake) as update:
-        new = update.keep(set_aside)
-        replaced = F.isnotnull("order_date") & F.col("order_date").isin(list(days))
-        old = lake.read(ORDER_QUARANTINE).where(~replaced)
-        old = old.join(new, [old[name].eqNullSafe(new[name]) for name in ORDERS], "left_anti")
-        update.replace(ORDER_QUARANTINE, old.unionByName(new))

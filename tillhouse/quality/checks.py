@@ -73,7 +73,7 @@ def check(datasets: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Report:
 def gate(lake: Lake, stage: str, datasets: Mapping[str, DataFrame], rules: Sequence[Rule]) -> None:
     """Check a stage's rules, store the report whatever it says, and stop if one is broken."""
     report = check(datasets, rules)
-    lake.overwrite(GATE_REPORTS[stage], report.findings(lake.spark))
+    lake.overwrite(GATE_REPORTS[stage], report.findings(lake.spark).coalesce(1))
     report.enforce()
 
 

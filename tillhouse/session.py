@@ -11,11 +11,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; each is applied only where the deployment leaves it open.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# How Spark executes the jobs. No result depends on these.
+TUNING = {
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle may still feed hundreds of files, one per day, so keep it on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a year of day folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+}
+# These reach further, so they apply only to sessions that the library opens itself.
+_OWN_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -25,10 +32,15 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     """Start or join a session. Master, memory and partition counts come from the deployment."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    set_where_open(spark, TUNING | _OWN_SESSION)
+    return spark
+
+
+def set_where_open(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the deployment has not decided."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import ddl
+from tillhouse.session import TUNING, set_where_open
 from tillhouse.sources.schemas import EXPORTS
 from tillhouse.storage.files import Location
 
@@ -21,6 +22,9 @@ class Exports:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_where_open(self.spark, TUNING)
+
     def read(self, dataset: str) -> DataFrame:
         """The dataset under its declared schema, so no job is spent on inferring one."""
         return self.spark.read.schema(ddl(EXPORTS[dataset])).parquet(self._locate(dataset))

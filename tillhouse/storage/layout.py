@@ -58,7 +58,7 @@ REJECTED_LIVE_EVENTS = _table("quarantine", "live_events", EVENTS | _REASONS)
 DELIVERED_ORDERS = _table(
     "bronze", "delivered_orders", ORDERS | {"channel": "string", "delivery": "string"}
 )
-ORDER_QUARANTINE = _table("quarantine", "silver_orders", ORDERS | _REASONS)
+ORDER_QUARANTINE = _table("quarantine", "silver_orders", ORDERS | _REASONS, _BY_ORDER_WEEK)
 
 # Silver: typed and enriched records.
 

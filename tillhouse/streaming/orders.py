@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.lookup import in_range_of
 from tillhouse.plans import gold, silver
+from tillhouse.session import side_by_side
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import CUSTOMER_SEGMENTS, DAILY_SALES, ORDER_QUARANTINE, SALES
 from tillhouse.storage.updates import Update
@@ -28,9 +30,12 @@ def follow_orders(
     """Validate and enrich a stream of raw orders into silver, quarantining the faulty rows."""
 
     def stage_batch(update: Update, batch: DataFrame) -> None:
-        update.append(ORDER_QUARANTINE, silver.faulty_orders(batch, customers, products))
-        sales = update.keep(silver.build_sales(batch, customers, products))
-        append_with_views(update, SALES, sales, views)
+        inputs = (batch, customers, products)
+        steps = [
+            partial(update.append, ORDER_QUARANTINE, silver.faulty_orders(*inputs)),
+            partial(append_with_views, update, SALES, silver.build_sales(*inputs), views),
+        ]
+        side_by_side(lake.spark, steps)
 
     return follow(orders, lake, "orders", stage_batch, interval)
 
@@ -43,8 +48,7 @@ class DailySalesView:
     def build(self, rows: DataFrame) -> DataFrame:
         return gold.daily_sales(rows)
 
-    def extend(self, update: Update, new: DataFrame) -> None:
-        days = SALES.partitions_of(new)
+    def extend(self, update: Update, new: DataFrame, days: Sequence[str]) -> None:
         day_sales = update.lake.read(SALES, days).unionByName(new)
         update.replace(self.table, self.build(day_sales), days)
 
@@ -57,10 +61,10 @@ class CustomerSegmentsView:
     def build(self, rows: DataFrame) -> DataFrame:
         return gold.customer_segments(rows)
 
-    def extend(self, update: Update, new: DataFrame) -> None:
+    def extend(self, update: Update, new: DataFrame, days: Sequence[str]) -> None:
         order = [*gold.CUSTOMER_GRAIN, "order_id"]
         seen = in_range_of(update.lake.read(SALES), new, "order_id")
-        unseen = new.select(order).distinct().join(seen, order, "left_anti")
+        unseen = new.select(order).subtract(seen.select(order))
         gains = unseen.withColumn("orders_count", F.lit(1)).unionByName(
             new.withColumnRenamed("total_amount", "total_spent"), allowMissingColumns=True
         )
