@@ -19,8 +19,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",

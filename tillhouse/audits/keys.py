@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import union_all
+from tillhouse.functions.dates import real_date
 from tillhouse.functions.money import MONEY, money_sum_or_zero
 from tillhouse.plans import silver
 from tillhouse.quality.checks import orphans
@@ -54,6 +55,23 @@ def repeated_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.unionByName(events, allowMissingColumns=True)
 
 
+def shared_order_ids(orders: DataFrame) -> DataFrame:
+    """Order ids whose rows name several customers or several real days."""
+    rows = orders.where(F.isnotnull("order_id")).withColumn("day", real_date("order_date"))
+    described = rows.groupBy("order_id").agg(
+        F.count("*").alias("order_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.min("day").alias("first_order_date"),
+        F.max("day").alias("last_order_date"),
+    )
+    return described.where("customers > 1 OR first_order_date < last_order_date")
+
+
+def order_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reused order ids, which make the marts' order counts disagree with each other."""
+    return shared_order_ids(Exports(spark, source_dir).read("orders"))
+
+
 def distinct_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The sales without exact repeats, which are dropped before the joins widen the rows."""
     return silver.match_sales(silver.sound_paid_rows(orders).distinct(), customers, products)

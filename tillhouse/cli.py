@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "folder of the stored layers"},
     "--database": {"default": DEFAULT_DATABASE, "help": "database of the serving tables"},
     "--jdbc-url": {"help": "serve from this external database instead of Spark's catalog"},
-    "--output": {"help": "write the whole result to this new Parquet folder, instead of showing it"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of setting it aside"},
@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "report": {"choices": list(_REPORTS)},
     "source": {"choices": ["orders", "events", "customer_changes"]},
     "model": {"choices": ["churn", "order-loss", "clusters", "forecast", "recommendations"]},
+    "saved_model": {"choices": ["churn", "order-loss", "clusters"]},
     "query": {"help": "a name listed by the queries command"},
 }
 _SERVING = ("--lake", "--database", "--jdbc-url")
@@ -246,6 +247,22 @@ def _train(job: Job) -> None:
             recommendations.recommend(lake, sales, cutoff)
 
 
+@_command("score", "saved_model", "--lake", "--cutoff", "--output", "--rows")
+def _score(job: Job) -> None:
+    """Apply a saved model to the stored layers as of a cutoff, without training."""
+    lake, cutoff, sales = job.lake, job.args.cutoff, job.lake.read(layout.SALES)
+    match job.args.saved_model:
+        case "churn":
+            scored = churn.score_churn(lake, sales, **bronze.stored(lake, "events"), cutoff=cutoff)
+        case "order-loss":
+            inputs = bronze.stored(lake, *silver.INPUTS)
+            scored = order_loss.score_losses(lake, **inputs, cutoff=cutoff)
+        case "clusters":
+            buyers = buyer_figures(sales.where(sales.order_date < cutoff))
+            scored = clusters.assign_clusters(lake, buyers)
+    job.deliver(scored)
+
+
 @_command("queries")
 def _queries(job: Job) -> None:
     """List the queries that run straight on a folder of exports."""

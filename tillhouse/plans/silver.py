@@ -48,6 +48,18 @@ RULES = [
 _HALF_A_CENT = 0.005
 
 
+def typed_customers(customers: DataFrame) -> DataFrame:
+    """Customers with a name; the registration date is a date, null if it is unreadable."""
+    named = customers.where("customer_name IS NOT NULL")
+    return named.withColumn("registration_date", real_date("registration_date"))
+
+
+def typed_products(products: DataFrame) -> DataFrame:
+    """Products with a name; the list price is exact money."""
+    named = products.where("product_name IS NOT NULL")
+    return named.withColumn("base_price", to_cents("base_price"))
+
+
 def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Paid rows whose customer and product exist and have a name; no other rule is applied."""
     return _with_records(_paid_rows(orders), customers, products)
@@ -185,6 +197,18 @@ def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read(SALES)
 
 
+def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers that a sale can have, in the types in which silver carries them."""
+    customers = Exports(spark, source_dir).read("customers")
+    return typed_customers(bronze.accepted("customers", customers))
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that a sale can have, in the types in which silver carries them."""
+    products = Exports(spark, source_dir).read("products")
+    return typed_products(bronze.accepted("products", products))
+
+
 def silver_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the strict job on unfiltered exports and report on every rule, also if it stopped."""
     lake = Lake.scratch(spark)
@@ -208,12 +232,8 @@ def _paid_rows(orders: DataFrame) -> DataFrame:
 
 
 def _with_records(paid: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    buyers = customers.where(F.isnotnull("customer_name"))
-    buyers = buyers.withColumn("registration_date", real_date("registration_date"))
-    catalogue = products.where(F.isnotnull("product_name"))
-    catalogue = catalogue.withColumn("base_price", to_cents("base_price"))
-    enriched = lookup(lookup(paid, buyers, "customer_id"), catalogue, "product_id")
-    return enriched.select(*SALES.columns)
+    bought = lookup(paid, typed_customers(customers), "customer_id")
+    return lookup(bought, typed_products(products), "product_id").select(*SALES.columns)
 
 
 def _write_days(lake: Lake, sales: DataFrame, keep_other_days: bool) -> Written:
