@@ -184,7 +184,8 @@ def test_lifetime_value_tells_who_has_left(spark):
         purchases += [(customer, CUTOFF + timedelta(weeks=week), Decimal(100)) for week in weeks]
         stayed[customer] = leaves_after > 29
     columns = {"customer_id": "bigint", "order_date": "date", "total_amount": MONEY}
-    values = lifetime_value.lifetime_values(small_frame(spark, purchases, columns)).collect()
+    sales = small_frame(spark, purchases, columns).withColumn("order_id", F.xxhash64(*columns))
+    values = lifetime_value.lifetime_values(sales).collect()
     assert sum(row.p_active for row in values) == pytest.approx(sum(stayed.values()), rel=0.05)
     assert brute_force.area_under_roc((stayed[r.customer_id], r.p_active) for r in values) > 0.95
 

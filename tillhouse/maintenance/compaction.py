@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
@@ -60,9 +63,13 @@ def compact_sales(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
 
 def _with_file_slots(rows: DataFrame, table: Table, files: dict[str, int]) -> DataFrame:
     """Deals the rows out evenly, identical ones too. The slots are staged before any shuffle."""
-    files_of = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
-    slots = files_of[table.partition_name()]
-    return rows.withColumn(FILE_SLOT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), slots))
+
+    def of_own_partition(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(values)))[table.partition_name()]
+
+    count, end = of_own_partition(files.values()), of_own_partition(accumulate(files.values()))
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
+    return rows.withColumn(FILE_SLOT, end - count + dealt)
 
 
 def _require_same_counts(table: Table, stored: DataFrame, staged: DataFrame) -> None:

@@ -24,12 +24,12 @@ HISTORY_WEEKS = 52
 
 # Counted from a customer's first week: later weeks with a purchase, the last of them, and today.
 _PATTERN = {"repeats": "int", "last_week": "int", "age": "int"}
-_OUTLOOK = {"p_active": "double", "weeks_soon": "double", "weeks_ever": "double"}
+_OUTLOOK = dict.fromkeys(("p_active", "weeks_soon", "weeks_ever", "orders_per_week"), "double")
 # The weekly chances of buying and of leaving that a customer may have.
 _BUYING = np.linspace(0.02, 0.98, 25)[:, None]
 _LEAVING = np.geomspace(0.002, 0.6, 12)[None, :]
 _FITTING_STEPS = 200
-# Spending per week is drawn towards the shop's average as if by this many more weeks.
+# Spending per week is drawn towards that of like customers as if by this many usual weeks.
 _PRIOR_WEEKS = 3
 
 
@@ -45,16 +45,21 @@ def lifetime_values(
         sales = sales.where(F.col("order_date") <= as_of)
     buyers = materialize(_histories(sales, as_of))
     recent = buyers.where(F.isnotnull("age")).groupBy(*_PATTERN)
-    histogram = sorted(recent.agg(F.count("*"), F.sum(F.col("spent") / F.col("weeks"))).collect())
-    outlook, usual_spend = [], 0.0
+    weekly = [F.sum(F.col(total) / F.col("weeks")) for total in ("spent", "orders")]
+    histogram = sorted(recent.agg(F.count("*"), *weekly).collect())
+    outlook, order_value, usual_orders = [], 0.0, 1.0
     if histogram:
-        *patterns, customers, spends = np.array(histogram, dtype=float).T
+        *patterns, customers, spends, orders = np.array(histogram, dtype=float).T
         forecasts = _forecast(*patterns, customers, (1 + yearly_discount) ** (-1 / 52))
         outlook = [(*row[:3], *values) for row, values in zip(histogram, forecasts.tolist())]
-        usual_spend = float(spends.sum() / customers.sum())
+        order_value = float(spends.sum() / (customers @ forecasts[:, -1]))
+        usual_orders = float(orders.sum() / customers.sum())
     outlook = F.broadcast(small_frame(sales.sparkSession, outlook, _PATTERN | _OUTLOOK))
 
-    spend = (F.col("spent") + _PRIOR_WEEKS * usual_spend) / (F.col("weeks") + _PRIOR_WEEKS)
+    # Evidence is counted in orders rather than weeks, so a heavy buyer is taken at their own level.
+    trust = F.col("orders") / (F.col("orders") + _PRIOR_WEEKS * usual_orders)
+    own = F.zeroifnull(F.try_divide("spent", "weeks"))
+    spend = trust * own + (1 - trust) * order_value * F.col("orders_per_week")
     valued = buyers.join(outlook, list(_PATTERN), "left").fillna(0, list(_OUTLOOK))
     return valued.select(
         "customer_id",
@@ -72,8 +77,11 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _histories(sales: DataFrame, as_of: date | None) -> DataFrame:
-    days = sales.groupBy("customer_id", "order_date")
-    days = materialize(days.agg(money_sum_or_zero("total_amount").alias("spent")))
+    days = sales.groupBy("customer_id", "order_date").agg(
+        money_sum_or_zero("total_amount").alias("spent"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    days = materialize(days)
     today = F.lit(as_of) if as_of else days.agg(F.max("order_date")).scalar()
     ago = F.floor(F.datediff(today, "order_date") / 7).cast("int")
     dated = days.withColumn("ago", F.when(ago < HISTORY_WEEKS, ago))
@@ -85,6 +93,7 @@ def _histories(sales: DataFrame, as_of: date | None) -> DataFrame:
         (F.max("ago") - F.min("ago")).alias("last_week"),
         F.max("ago").alias("age"),
         money_sum_or_zero(F.when(F.isnotnull("ago"), F.col("spent"))).alias("spent"),
+        F.sum(F.when(F.isnotnull("ago"), F.col("orders")).otherwise(0)).alias("orders"),
     )
 
 
@@ -105,14 +114,18 @@ def _forecast(
     likelihood = until_last * (still_here + gone_since)
 
     spread = _fit_spread(likelihood, customers / customers.sum())
-    active = until_last * still_here * spread / np.tensordot(likelihood, spread)[:, None, None]
+    weight = spread / np.tensordot(likelihood, spread)[:, None, None]
+    active = until_last * still_here * weight
     kept = staying * weekly_discount
     per_active_customer = (
         np.ones_like(spread),
         _BUYING * sum(staying**week for week in range(1, 5)),
         _BUYING * kept / (1 - kept),
     )
-    return np.column_stack([np.tensordot(active, value) for value in per_active_customer])
+    # If orders come at random moments, whoever buys in most weeks often buys twice in one.
+    orders_per_week = (likelihood * weight).sum(axis=2) @ (-np.log1p(-_BUYING) / _BUYING)
+    ahead = [np.tensordot(active, value) for value in per_active_customer]
+    return np.column_stack([*ahead, orders_per_week])
 
 
 def _fit_spread(likelihood: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import Columns, conform
 
-# Rows that carry this column are grouped into files by its value instead of by size.
+# Rows that carry this column, numbered from 0, are grouped into files by it instead of by size.
 FILE_SLOT = "file_slot"
 
 
@@ -79,11 +79,12 @@ class Table:
         if self.partitioning is None:
             return conform(rows, self.columns)
         column = self.partitioning.column
-        slot = {FILE_SLOT: "bigint"} if FILE_SLOT in rows.columns else {}
+        slot = {FILE_SLOT: "int"} if FILE_SLOT in rows.columns else {}
         placed = rows.withColumn(column, F.expr(self.partitioning.expression))
         placed = conform(placed, self.stored_columns | slot)
         if slot:
-            return placed.repartition(column, FILE_SLOT).drop(FILE_SLOT)
+            (last,) = rows.agg(F.max(FILE_SLOT)).first()
+            return placed.repartitionById((last or 0) + 1, FILE_SLOT).drop(FILE_SLOT)
         if self.partitioning.stays_small:
             return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
         # Rebalancing merges quiet partitions and splits a busy one over many tasks.
