@@ -22,23 +22,26 @@ TUNING = {
 }
 # These reach further, so they apply only to sessions that the library opens itself.
 _OWN_SESSION = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One run or stream batch compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from the deployment."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    set_where_open(spark, TUNING | _OWN_SESSION)
+    spark = builder.config(map={**_OWN_SESSION, **(settings or {})}).getOrCreate()
+    tune(spark)
     return spark
 
 
-def set_where_open(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the settings on which the deployment has not decided."""
-    for key, value in settings.items():
+def tune(spark: SparkSession) -> None:
+    """Apply those of the `TUNING` settings on which the deployment has not decided."""
+    for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import ddl
-from tillhouse.session import TUNING, set_where_open
+from tillhouse.session import tune
 from tillhouse.sources.schemas import EXPORTS
 from tillhouse.storage.files import Location
 
@@ -23,7 +23,7 @@ class Exports:
     folder: str
 
     def __post_init__(self) -> None:
-        set_where_open(self.spark, TUNING)
+        tune(self.spark)
 
     def read(self, dataset: str) -> DataFrame:
         """The dataset under its declared schema, so no job is spent on inferring one."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ddl, small_frame
-from tillhouse.session import TUNING, set_where_open
+from tillhouse.session import tune
 from tillhouse.storage.files import Location
 from tillhouse.storage.lock import exclusive
 from tillhouse.storage.scratch import scratch_folder
@@ -34,7 +34,7 @@ class Lake:
     """The tables below one root folder. Changes to several at once go through `staged_update`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        set_where_open(spark, TUNING)
+        tune(spark)
         self.spark = spark
         self.root = Location.of(spark, root)
         self._writing_thread: int | None = None
