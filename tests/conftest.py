@@ -13,7 +13,7 @@ from tillhouse.storage.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A plain session, in a zone with summer time to show that no result depends on the zone."""
+    """A session that retries a failed task, in a zone with summer time that must not matter."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -28,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
 
 
 @pytest.fixture

@@ -95,7 +95,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     def product(key: int) -> tuple:
         category = draw.choice(["Home", "Home", "home ", "Décor", "Décor", "", "😀", "～"])
         price = draw.choice([100.0, 100.0, 19.995, 0.001, 1e300, nan, None])
-        return key, mostly(f"Item {key % 5}", None), mostly(category, None), mostly(price, 0.0, -inf)
+        name = mostly(f"Item {key % 5}", None)
+        return key, name, mostly(category, None), mostly(price, 0.0, -inf)
 
     def order(days: list[str]) -> tuple:
         day = draw.choice(days)

@@ -8,7 +8,7 @@ from tests.compare import bag
 from tillhouse import cli
 from tillhouse.models import forecast
 from tillhouse.models.store import ModelStore
-from tillhouse.storage.layout import BRONZE, DAILY_SALES, LIVE_SESSIONS, SALES
+from tillhouse.storage.layout import BRONZE, CUSTOMER_SEGMENTS, DAILY_SALES, LIVE_SESSIONS, SALES
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +29,9 @@ def test_from_a_sample_shop_to_a_report(spark, lake, tmp_path, capsys):
     assert "Electronics" in capsys.readouterr().out
     assert succeeds(f"train forecast {stored} --cutoff 2024-06-15")
     assert ModelStore(lake, forecast.MODEL).quality()["model_error"] > 0
+    assert succeeds(f"train clusters {stored} --cutoff 2024-06-15")
+    assert succeeds(f"score clusters {stored} --cutoff 2024-07-01 --output {tmp_path}/scored")
+    assert spark.read.parquet(f"{tmp_path}/scored").count() == lake.read(CUSTOMER_SEGMENTS).count()
 
 
 def test_corrections_reach_the_serving_tables(spark, lake, odd_shop):

@@ -57,7 +57,8 @@ def test_sketches_stay_small_and_close_with_many_buyers(spark):
         "DATE '2024-03-01' AS order_date",
         "'North' AS region",
     )
-    by_category, by_day = sketches.category_buyer_sketches(sales), sketches.daily_buyer_sketches(sales)
+    by_category = sketches.category_buyer_sketches(sales)
+    by_day = sketches.daily_buyer_sketches(sales)
     (overlap,) = sketches.buyer_overlap(by_category).collect()
     assert overlap[2:] == pytest.approx((800_000, 200_000), abs=40_000)
     estimate = sketches.buyers_by_month_and_region(by_day).first()
@@ -84,7 +85,7 @@ def test_hot_keys(spark, folder):
     events = exact(folder, "SELECT customer_id, product_id FROM raw_events")
     counts = Counter(key for event in events for key in zip(("customer_id", "product_id"), event))
     found = {row[:2]: row[2] for row in rows_of(sketches.approx_hot_keys(spark, folder))}
-    hot = {key for key, count in counts.items() if key[1] is not None and count >= len(events) / 100}
+    hot = {key for key, n in counts.items() if key[1] is not None and n >= len(events) / 100}
     assert hot and hot <= set(found)
     for key, estimate in found.items():
         assert key[1] is not None and counts[key] >= len(events) / 200
@@ -99,7 +100,7 @@ def test_hot_keys_among_far_more_values_than_counters(spark):
 
 def test_duplicate_accounts(spark, folder):
     listed = exact(folder, "SELECT customer_id, region, customer_name FROM accepted_customers")
-    named = [(key, region, re.sub(" +", " ", name.lower()).strip(" ")) for key, region, name in listed]
+    named = [(*account, re.sub(" +", " ", name.lower()).strip(" ")) for *account, name in listed]
     groups = brute_force.components(
         (a, b)
         for (a, region_a, left), (b, region_b, right) in combinations(named, 2)

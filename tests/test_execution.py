@@ -13,6 +13,7 @@ from tillhouse.catalog import all_queries
 from tillhouse.operators.lookup import in_range_of, lookup
 from tillhouse.plans import bronze, gold, reports, silver
 from tillhouse.quality.checks import QualityError
+from tillhouse.session import TUNING, tune
 from tillhouse.sources.sample import SampleShop
 from tillhouse.storage.layout import SALES
 
@@ -80,6 +81,23 @@ def test_a_hot_key_is_split_even_if_it_is_grouped_by_next(spark, scattered, smal
     assert "skew=true" in executed_plan(joined.agg(F.min("value")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_hot_key_is_split_even_if_the_records_were_grouped(spark, scattered, small_tasks, how):
+    facts = spark.range(300_000, numPartitions=8)
+    facts = facts.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    records = spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count()
+    joined = lookup(facts, records, "key", how=how)
+    assert "skew=true" in executed_plan(joined.agg(*map(F.min, joined.columns)))
+
+
+def test_tuning_leaves_the_deployments_own_choices_alone(spark, configure):
+    chosen, other, _ = TUNING
+    configure({chosen: "false"})
+    spark.conf.unset(other)
+    tune(spark)
+    assert (spark.conf.get(chosen), spark.conf.get(other)) == ("false", TUNING[other])
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, lake, small_tasks):
     shop = SampleShop(spark, order_count=30_000)
     busy = F.when(F.col("order_id") % 3 == 0, "2024-07-01").otherwise(F.col("order_date"))

@@ -60,7 +60,8 @@ def test_line_amounts_are_exact_for_any_price(spark):
     draw, wide = random.Random(1), Context(prec=700)
     lines = [(0.0049999999, 1), (1.6666666666666667e-19, 3 * 10**16), (1e300, 0), (-0.335, 3)]
     lines += [(5e-324, 2**63 - 1), (1e300, 1), (19.995, -(2**63))]
-    lines += [(draw.random() * 10 ** draw.randint(-9, 9), draw.randrange(10**6)) for _ in range(300)]
+    for _ in range(300):
+        lines.append((draw.random() * 10 ** draw.randint(-9, 9), draw.randrange(10**6)))
 
     def exact(price: float, quantity: int) -> Decimal | None:
         amount = wide.multiply(Decimal(repr(price)), quantity)

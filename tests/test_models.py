@@ -147,7 +147,7 @@ def test_recommendations_equal_scoring_every_product(lake, odd_exports, scattere
     buyers = Counter(item for items in orders.values() for item in items)
     signatures, votes = {}, defaultdict(Counter)
     for customer, items in orders.items():
-        telling = sorted((-n * log1p(len(orders) / buyers[item]), item) for item, n in items.items())
+        telling = sorted((-n * log1p(len(orders) / buyers[key]), key) for key, n in items.items())
         signatures[customer] = [item for _, item in telling[: recommendations.SIGNATURES]]
         for shelf in signatures[customer]:
             votes[shelf].update(set(items) - {shelf})

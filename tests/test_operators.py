@@ -57,9 +57,11 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 
 def test_pagerank_with_a_hub_dead_ends_and_a_closed_loop(spark):
     draw = random.Random(3)
-    weights = Counter((draw.randrange(30), draw.choice([0, draw.randrange(40)])) for _ in range(150))
+    moves = [(draw.randrange(30), draw.choice([0, draw.randrange(40)])) for _ in range(150)]
+    weights = Counter(moves)
     weights |= {(50, 51): 1, (51, 50): 4, (3, 50): 1}
-    links = numbers(spark, [(*link, n) for link, n in weights.items()], "source", "target", "weight")
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = numbers(spark, rows, "source", "target", "weight")
     scores = dict(rows_of(pagerank(links, damping=0.5).select("node", "score")))
     assert scores == pytest.approx(brute_force.pagerank(weights, damping=0.5), rel=1e-8)
 

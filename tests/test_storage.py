@@ -8,15 +8,17 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.shops import data_files, local_path
 from tillhouse.functions.columns import small_frame
+from tillhouse.sources.sample import SampleShop
 from tillhouse.storage import lock, scratch, updates
 from tillhouse.storage.files import Location
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.layout import DAILY_SALES, MIRROR_PRODUCTS
+from tillhouse.storage.layout import DAILY_SALES, MIRROR_CUSTOMERS, MIRROR_PRODUCTS
 from tillhouse.storage.serving import CatalogServing, JdbcServing
 from tillhouse.storage.updates import staged_update, writing
 
@@ -68,6 +70,19 @@ def test_a_failing_write_keeps_the_old_partitions(lake, mart):
     assert turnover(lake.read(DAILY_SALES)) == [(JANUARY, 1)]
 
 
+@pytest.mark.parametrize("table", [MIRROR_PRODUCTS, MIRROR_CUSTOMERS], ids=lambda table: table.name)
+def test_tasks_that_die_halfway_and_are_retried_double_nothing(spark, lake, table):
+    def die_at_first(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("made to fail by the test")
+
+    rows = getattr(SampleShop(spark, 30_000, 30_000), table.name)()
+    written = lake.overwrite(table, rows.coalesce(2).mapInArrow(die_at_first, rows.schema))
+    assert written.rows == 30_000
+    assert bag(lake.read(table)) == bag(rows)
+
+
 def test_an_update_may_read_the_table_it_replaces(lake, mart):
     lake.overwrite(DAILY_SALES, mart(1, JANUARY, MARCH))
     with staged_update(lake) as update:
@@ -147,13 +162,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
 
 
-@pytest.fixture(params=["catalog", "jdbc"])
-def serving(request, spark, lake, tmp_path):
-    if request.param == "catalog":
-        return CatalogServing.private(lake)
-    # The Derby that comes with Spark runs inside this process, in memory.
+@pytest.fixture
+def external(spark, lake, tmp_path):
+    """The Derby that comes with Spark. It runs inside this process, in memory, without a port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return JdbcServing(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    return JdbcServing(lake, f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
+@pytest.fixture(params=["catalog", "jdbc"])
+def serving(request, lake, external):
+    return CatalogServing.private(lake) if request.param == "catalog" else external
+
+
+def test_an_external_table_is_read_whole_over_several_connections(lake, external, mart):
+    lake.overwrite(DAILY_SALES, mart(1, FEBRUARY, MARCH))
+    rows = mart(1, JANUARY, FEBRUARY, MARCH, "2024-12-24")
+    external.create()
+    external.load(DAILY_SALES, rows)
+    served = external.read(DAILY_SALES)
+    assert served.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(served) == bag(rows)
 
 
 def test_a_serving_load_replaces_everything(serving, mart, configure):

@@ -8,7 +8,8 @@ WITH newest AS (
     GROUP BY event_id
 ),
 measured AS (
-    SELECT event_time::DATE AS event_date, greatest(date_diff('second', event_time, seen), 0) AS late
+    SELECT
+        event_time::DATE AS event_date, greatest(date_diff('second', event_time, seen), 0) AS late
     FROM valid_events
     JOIN newest USING (event_id)
 )

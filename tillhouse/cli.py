@@ -41,6 +41,13 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "folder of the stored layers"},
     "--database": {"default": DEFAULT_DATABASE, "help": "database of the serving tables"},
     "--jdbc-url": {"help": "serve from this external database instead of Spark's catalog"},
+    "--table-options": {
+        "action": "append",
+        "nargs": 2,
+        "default": [],
+        "metavar": ("MART", "SQL"),
+        "help": "what the external database needs at the end of a mart's CREATE TABLE",
+    },
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
@@ -70,7 +77,7 @@ _ARGUMENTS = {
     "saved_model": {"choices": ["churn", "order-loss", "clusters"]},
     "query": {"help": "a name listed by the queries command"},
 }
-_SERVING = ("--lake", "--database", "--jdbc-url")
+_SERVING = ("--lake", "--database", "--jdbc-url", "--table-options")
 
 
 class Job:
@@ -101,7 +108,8 @@ class Job:
             return CatalogServing(self.lake, self.args.database)
         login = {key: os.getenv(f"TILLHOUSE_JDBC_{key.upper()}") for key in ("user", "password")}
         login = {key: value for key, value in login.items() if value}
-        return JdbcServing(self.spark, self.args.jdbc_url, self.args.database, login)
+        clauses = dict(self.args.table_options)
+        return JdbcServing(self.lake, self.args.jdbc_url, self.args.database, login, clauses)
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:

@@ -1,8 +1,9 @@
 """Products that a customer has not bought yet and is likely to buy next.
 
 A customer's taste is described by their signature products: those they order most, relative to how
-common they are. Each signature has a shelf, which ranks what its customers buy, smoothed towards
-overall popularity. A product's score is its best share on one of the customer's shelves.
+common they are. Each signature has a shelf, which ranks everything that its customers buy, smoothed
+towards overall popularity. A product's score is its best share on one of the customer's shelves.
+Every purchase counts, and every product can be recommended.
 
 The work is linear in the purchases. Someone who owns b products finds their n best new ones among
 the first n + b places of these shelves and of the best sellers, so the lists are exact without
@@ -27,6 +28,7 @@ from tillhouse.storage.scratch import materialize
 
 MODEL = "product_recommendations"
 
+# The number of tastes by which the model describes a customer.
 SIGNATURES = 5
 # A shelf starts out as this many purchases, spread by overall popularity.
 PRIOR_PURCHASES = 100

@@ -95,19 +95,19 @@ def redeliver(lake: Lake, orders: DataFrame) -> Written:
 
 def inventory(lake: Lake, serving: Serving) -> DataFrame:
     """The rows and money in every dataset that a run stores, measured on the stored files."""
-    datasets = [("bronze", table, lake.read(table), None) for table in BRONZE.values()]
-    datasets.append(("silver", SALES, lake.read(SALES), "total_amount"))
+    datasets = [("bronze", table.name, lake.read(table), "NULL") for table in BRONZE.values()]
+    datasets.append(("silver", SALES.name, lake.read(SALES), "total_amount"))
     for table, mart in gold.MARTS.items():
-        datasets.append(("gold", table, lake.read(table), mart.money))
-        datasets.append(("serving", table, serving.read(table), mart.money))
+        datasets.append(("gold", table.name, lake.read(table), mart.money))
+        datasets.append(("serving", table.name, serving.read(table), mart.money))
     return union_all(
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(table.name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            (money_sum(money) if money else F.lit(None).cast(MONEY)).alias("money_total"),
+        rows.selectExpr(
+            f"'{layer}' AS layer",
+            f"'{name}' AS dataset",
+            "count(*) AS row_count",
+            f"CAST(sum({money}) AS {MONEY}) AS money_total",
         )
-        for layer, table, rows, money in datasets
+        for layer, name, rows, money in datasets
     )
 
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import conform, ddl, small_frame
 from tillhouse.functions.dates import month_key
@@ -29,6 +30,8 @@ SORT_KEYS = {
 
 
 class Serving(Protocol):
+    """A place from which the three marts are served."""
+
     def create(self) -> None:
         """Create whichever tables are missing, keeping the rows of the others."""
 
@@ -93,7 +96,7 @@ class JdbcServing:
     needs at the end of CREATE TABLE, such as its storage engine or sort key.
     """
 
-    spark: SparkSession
+    lake: Lake
     url: str
     database: str = DEFAULT_DATABASE
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -102,7 +105,8 @@ class JdbcServing:
 
     def create(self) -> None:
         for mart in SORT_KEYS:
-            self._writer(mart, small_frame(self.spark, [], mart.columns)).mode("ignore").save()
+            no_rows = small_frame(self.lake.spark, [], mart.columns)
+            self._writer(mart, no_rows).mode("ignore").save()
 
     def load(self, mart: Table, rows: DataFrame) -> None:
         order = SORT_KEYS[mart]
@@ -112,8 +116,20 @@ class JdbcServing:
         log.info("loaded %s.%s", self.database, mart.name)
 
     def read(self, mart: Table) -> DataFrame:
-        rows = self.spark.read.format("jdbc").options(**self._options(mart)).load()
-        return conform(rows, mart.columns)
+        reader = self.lake.spark.read.format("jdbc").options(**self._options(mart))
+        return conform(reader.options(**self._split(mart)).load(), mart.columns)
+
+    def _split(self, mart: Table) -> dict[str, object]:
+        """Options that spread a read over the connections, by ranges of the mart's first column.
+
+        The bounds come from gold. They only place the cuts, so rows beyond them are read too.
+        """
+        key = next(iter(mart.columns))
+        least, greatest = self.lake.read_or_empty(mart).agg(F.min(key), F.max(key)).first()
+        if least is None:
+            return {}
+        bounds = {"lowerBound": least, "upperBound": greatest}
+        return {"partitionColumn": key, "numPartitions": self.connections, **bounds}
 
     def _writer(self, mart: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(**self._options(mart))
@@ -121,4 +137,4 @@ class JdbcServing:
 
     def _options(self, mart: Table) -> dict[str, str]:
         target = {"url": self.url, "dbtable": f"{self.database}.{mart.name}"}
-        return {"batchsize": "50000", **self.options, **target}
+        return {"batchsize": "50000", "fetchsize": "50000", **self.options, **target}
