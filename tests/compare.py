@@ -55,10 +55,14 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(zip(*([_plain(cell) for cell in column] for column in table.columns)))
 
 
-def _plain(value):
+def _plain(cell: pa.Scalar):
+    try:
+        value = cell.as_py()
+    except OverflowError:
+        return cell.value  # A time beyond Python's calendar is compared in microseconds.
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
     if isinstance(value, datetime):

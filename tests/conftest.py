@@ -10,6 +10,12 @@ from tests import shops
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 
+# As on large data: nothing is broadcast, and small shuffles stay in several parts.
+SCATTERED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -48,13 +54,15 @@ def configure(spark):
 
 @pytest.fixture
 def scattered(configure):
-    """Run as on large data: nothing is broadcast, and small shuffles stay in several parts."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(SCATTERED)
+
+
+@pytest.fixture(scope="session")
+def scattered_spark(spark) -> SparkSession:
+    session = spark.newSession()
+    for key, value in SCATTERED.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -49,6 +49,16 @@ CLEAN = {
     ],
 }
 
+# The first and last real day, which source systems use for "unknown", and one that calendars skip.
+_FAR_DAYS = ("0001-01-01", "1582-10-10", "9999-12-31")
+_FAR_ORDERS = [(900, 1, item, day, 1, 10.0, "paid") for day in _FAR_DAYS for item in (101, 102)]
+_FAR_EVENTS = [
+    (900, 1, f"{day} {time}", kind, 101)
+    for day in _FAR_DAYS
+    for kind in ("view", "add_to_cart", "purchase")
+    for time in ("00:00:00", "23:59:59")
+]
+
 
 def frame(spark: SparkSession, dataset: str, rows: Iterable[tuple]) -> DataFrame:
     return small_frame(spark, rows, EXPORTS[dataset])
@@ -145,8 +155,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     return {
         "customers": customers,
         "products": [product(key) for key in [*range(101, 123), 2**40]],
-        "orders": with_repeats([order(days) for _ in range(500)]),
-        "events": with_repeats([event(number) for number in range(700)]),
+        "orders": with_repeats([order(days) for _ in range(500)]) + _FAR_ORDERS,
+        "events": with_repeats([event(number) for number in range(700)]) + _FAR_EVENTS,
         "order_redelivery": [order(["2024-03-07", "2024-03-25", "2024-04-01"]) for _ in range(60)],
         "order_changes": log([order([*days, "2024-04-02"]) for _ in range(120)], {0, 2}),
         "customer_changes": log([customer(customer_id()) for _ in range(70)] + customers[:9], {0}),

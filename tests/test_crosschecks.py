@@ -1,33 +1,68 @@
-"""Every job that has a DuckDB statement beside it returns exactly what that statement does."""
+"""Every query copes with empty exports, and returns what the DuckDB statement beside it does."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import tillhouse
 from tests.compare import assert_matches_sql
+from tests.shops import write_exports
 from tillhouse.catalog import all_queries
 from tillhouse.crosscheck import crosscheck_sql
+from tillhouse.quality.checks import QualityError
 
-PACKAGE = Path(tillhouse.__file__).parent
-SHARED = {"shared_definitions", "changed_exports"}
-STATEMENTS = sorted(
-    f"{path.parent.name}/{path.stem}" for path in PACKAGE.glob("*/*.sql") if path.stem not in SHARED
-)
+QUERIES = all_queries()
+STATEMENTS = {
+    path.stem: crosscheck_sql(f"{path.parent.name}/{path.stem}")
+    for path in sorted(Path(tillhouse.__file__).parent.glob("*/*.sql"))
+    if path.stem not in ("shared_definitions", "changed_exports")
+}
 
 
-def job_of(statement: str):
-    return all_queries()[Path(statement).name]
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of all tests that use a fixture, four at once as they mostly wait."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, folder) for name in names}
 
 
-@pytest.mark.parametrize("statement", STATEMENTS)
-def test_on_odd_rows_with_shuffled_joins(spark, odd_shop, scattered, statement):
-    assert_matches_sql(job_of(statement)(spark, odd_shop), crosscheck_sql(statement), odd_shop)
+@pytest.fixture(scope="module")
+def shared_tables(data_dir) -> str:
+    return str(data_dir / "sf0.001")
 
 
-@pytest.mark.parametrize("statement", STATEMENTS)
-def test_on_the_shared_tables(spark, data_dir, statement):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(job_of(statement)(spark, folder), crosscheck_sql(statement), folder)
+@pytest.fixture(scope="module")
+def of_shared_tables(request, spark, shared_tables):
+    return run_selected(request, spark, shared_tables)
+
+
+@pytest.fixture(scope="module")
+def of_odd_rows(request, scattered_spark, odd_shop):
+    return run_selected(request, scattered_spark, odd_shop)
+
+
+@pytest.fixture(scope="module")
+def of_nothing(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_exports(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_with_shuffled_joins(of_odd_rows, odd_shop, name):
+    assert_matches_sql(of_odd_rows[name].result(), STATEMENTS[name], odd_shop)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_shared_tables(of_shared_tables, shared_tables, name):
+    assert_matches_sql(of_shared_tables[name].result(), STATEMENTS[name], shared_tables)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_exports_give_a_result_or_a_clear_stop(of_nothing, name):
+    try:
+        of_nothing[name].result().collect()
+    except QualityError as error:
+        assert str(error).endswith(" is empty")

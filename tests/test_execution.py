@@ -8,17 +8,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import data_files, write_exports
-from tillhouse.catalog import all_queries
+from tests.shops import data_files
+from tillhouse.analytics.products import top_products
 from tillhouse.operators.lookup import in_range_of, lookup
 from tillhouse.plans import bronze, gold, reports, silver
-from tillhouse.quality.checks import QualityError
 from tillhouse.session import TUNING, tune
 from tillhouse.sources.sample import SampleShop
 from tillhouse.storage.layout import SALES
 
-QUERIES = all_queries()
-
 
 def executed_plan(frame) -> str:
     frame.collect()
@@ -91,13 +88,19 @@ def test_a_hot_key_is_split_even_if_the_records_were_grouped(spark, scattered, s
 
 
 def test_tuning_leaves_the_deployments_own_choices_alone(spark, configure):
-    chosen, other, _ = TUNING
+    chosen, other, *_ = TUNING
     configure({chosen: "false"})
     spark.conf.unset(other)
     tune(spark)
     assert (spark.conf.get(chosen), spark.conf.get(other)) == ("false", TUNING[other])
 
 
+def test_a_session_that_would_miss_hot_keys_is_warned_about(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        tune(spark)
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, lake, small_tasks):
     shop = SampleShop(spark, order_count=30_000)
     busy = F.when(F.col("order_id") % 3 == 0, "2024-07-01").otherwise(F.col("order_date"))
@@ -108,13 +111,5 @@ def test_a_busy_day_is_written_by_several_tasks(spark, lake, small_tasks):
 
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, odd_shop):
-    plan = executed_plan(QUERIES["top_products"](spark, odd_shop))
+    plan = executed_plan(top_products(spark, odd_shop))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_exports_give_a_result_or_a_clear_stop(spark, tmp_path, name):
-    try:
-        QUERIES[name](spark, write_exports(tmp_path)).collect()
-    except QualityError as error:
-        assert str(error).endswith(" is empty")

@@ -112,6 +112,7 @@ class Job:
         return JdbcServing(self.lake, self.args.jdbc_url, self.args.database, login, clauses)
 
     def deliver(self, result: DataFrame) -> None:
+        """Write the whole result if an output folder was given; otherwise show its first rows."""
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
@@ -288,6 +289,7 @@ def _query(job: Job) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--log-level", default="INFO")
     subparsers = parser.add_subparsers(dest="command", required=True)

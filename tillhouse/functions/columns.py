@@ -48,6 +48,7 @@ def computed_once(rows: DataFrame, **expressions: Column) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -55,10 +55,12 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def utc_date(time: ColumnOrName) -> Column:
+    """The day on which a time falls in UTC."""
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
 def utc_midnight(day: ColumnOrName) -> Column:
+    """The moment at which a day begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
 
 
@@ -73,4 +75,5 @@ def month_number(day: ColumnOrName) -> Column:
 
 
 def days_through(first_day: date, last_day: date) -> list[date]:
+    """The days of a range, both ends included."""
     return [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]

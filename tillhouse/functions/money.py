@@ -25,6 +25,7 @@ def or_zero(amount: ColumnOrName) -> Column:
 
 
 def money_sum_or_zero(amount: ColumnOrName) -> Column:
+    """The sum of the amounts, zero without values."""
     return or_zero(F.sum(amount))
 
 

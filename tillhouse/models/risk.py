@@ -40,6 +40,7 @@ def fit_risk(
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's probability of the outcome as `risk`."""
     return model.transform(rows).withColumn("risk", vector_to_array("probability")[1])
 
 

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelStore:
+    """One named model of a lake. Saving or recording again replaces what was there."""
+
     lake: Lake
     name: str
 
@@ -24,7 +26,7 @@ class ModelStore:
         model.write().overwrite().save(self._entry("model").path)
 
     def load(self) -> PipelineModel:
-        """The saved model. Unlike a freshly fitted one, it holds no reference to training data."""
+        """The saved model. Score with this: a fresh one drags its training summary into tasks."""
         return PipelineModel.load(self._entry("model").path)
 
     def record_quality(self, measures: Mapping[str, float | None]) -> None:

@@ -72,6 +72,7 @@ def load_strictly(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
 
 
 def stored(lake: Lake, *datasets: str) -> dict[str, DataFrame]:
+    """The named datasets as bronze holds them."""
     return {dataset: lake.read(BRONZE[dataset]) for dataset in datasets}
 
 

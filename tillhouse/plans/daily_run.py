@@ -43,18 +43,22 @@ class DailyRun:
     retry_seconds: float = 0
 
     def init(self) -> None:
+        """Create whichever serving tables are missing."""
         self.serving.create()
 
     def bronze(self) -> None:
+        """Check and store the four exports."""
         load = bronze.load_strictly if self.strict else bronze.load
         load(self.lake, self.exports.read_all(*BRONZE))
 
     def silver(self) -> None:
+        """Build the sales from bronze."""
         load = silver.load_strictly if self.strict else silver.load
         inputs = bronze.stored(self.lake, *silver.INPUTS)
         load(self.lake, **inputs, keep_other_days=self.keep_other_days)
 
     def gold(self) -> None:
+        """Build the marts from all of silver, and serve them."""
         gold.publish(self.lake, self.lake.read(SALES))
         serve.refresh(self.lake, self.serving)
 

@@ -95,6 +95,8 @@ def segmented(totals: DataFrame, bounds: Segmentation = Segmentation()) -> DataF
 
 @dataclass(frozen=True)
 class Mart:
+    """How a gold table follows from the sales."""
+
     build: Callable[[DataFrame], DataFrame]
     key: str  # Rows with one value of this column depend only on the sales with that value.
     money: str  # Adds up to the total amount of all sales.

@@ -17,6 +17,7 @@ class Journal:
         self._folder = lake.root / "_runs" / run_id
 
     def attempts(self, stage: str) -> int:
+        """How often the stage has started in this run, in any process."""
         return self._count(stage, "started")
 
     def finished(self, stage: str) -> bool:

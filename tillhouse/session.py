@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,15 +14,24 @@ T = TypeVar("T")
 
 # How Spark executes the jobs. No result depends on these.
 TUNING = {
-    # Split a hot join key even where that costs another shuffle afterwards.
+    # Split a hot join key early, and even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A small shuffle may still feed hundreds of files, one per day, so keep it on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a year of day folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
-# These reach further, so they apply only to sessions that the library opens itself.
+
+# Beyond this many shuffle partitions Spark reports average block sizes, which hide a hot key,
+# unless the following setting was made before the application started.
+_MOST_MEASURED_PARTITIONS = 2000
+_MEASURE_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These reach beyond single jobs, so they apply only to sessions that the library opens itself.
 _OWN_SESSION = {
+    _MEASURE_LARGE_BLOCKS: "5",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -44,6 +54,9 @@ def tune(spark: SparkSession) -> None:
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_MEASURED_PARTITIONS
+    if averaged and spark.conf.get(_MEASURE_LARGE_BLOCKS, None) is None:
+        warnings.warn(f"start Spark with {_MEASURE_LARGE_BLOCKS}=5, or hot keys may not be split")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

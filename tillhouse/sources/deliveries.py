@@ -17,6 +17,8 @@ from tillhouse.storage.updates import staged_update
 
 
 class Difference(NamedTuple):
+    """One way in which a column of a delivery departs from the declared schema."""
+
     delivery: str
     column_name: str
     difference: str  # missing, extra, type or position

@@ -30,6 +30,7 @@ class Exports:
         return self.spark.read.schema(ddl(EXPORTS[dataset])).parquet(self._locate(dataset))
 
     def read_all(self, *datasets: str) -> dict[str, DataFrame]:
+        """Several datasets by name, ready to be passed as keyword arguments."""
         return {dataset: self.read(dataset) for dataset in datasets}
 
     def _locate(self, dataset: str) -> str:

@@ -32,6 +32,8 @@ MOST_UNITS = 5
 
 @dataclass(frozen=True)
 class SampleShop:
+    """The four exports of a shop that keeps every quality rule."""
+
     spark: SparkSession
     customer_count: int = 500
     product_count: int = 100

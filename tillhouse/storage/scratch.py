@@ -27,6 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def save_and_reopen(rows: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
+    """Write the rows into a folder, and read them back in the given session."""
     path = (folder / "data").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
