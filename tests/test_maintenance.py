@@ -136,6 +136,17 @@ def test_parked_rows_are_recovered_exactly_once(lake, clean_inputs, raw):
     assert_marts_follow_silver(lake)
 
 
+@pytest.mark.parametrize("keep_other_days", [False, True])
+def test_a_parked_row_that_a_strict_load_brought_in_is_not_recovered_again(
+    lake, clean_inputs, raw, keep_other_days
+):
+    orders, customers, products = clean_inputs
+    silver.load(lake, orders, raw("customers", *CLEAN["customers"][:2]), products)
+    silver.load_strictly(lake, *clean_inputs, keep_other_days)
+    assert recovery.retry_parked(lake, customers, products).isEmpty()
+    assert bag(lake.read(SALES)) == bag(silver.build_sales(*clean_inputs))
+
+
 def test_erasure_leaves_no_file_with_a_closed_account(spark, lake, odd_exports, odd_inputs):
     bronze.load(lake, odd_exports.read_all(*BRONZE))
     fill(lake, *odd_inputs)

@@ -58,3 +58,27 @@ def status_mix(orders: DataFrame, products: DataFrame) -> DataFrame:
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid, cancelled and refunded raw order rows by month and category."""
     return status_mix(**Exports(spark, source_dir).read_all("orders", "products"))
+
+
+def loss_outliers(orders: DataFrame, products: DataFrame, min_z: float) -> DataFrame:
+    """Products cancelled or refunded more often than chance explains at their category's rate.
+
+    `z_score` is by how many standard deviations the lost rows exceed that expectation.
+    """
+    settled = orders.where(F.col("status").isin(*STATUS_MIX)).groupBy("product_id")
+    counted = settled.agg(
+        F.count("*").alias("order_rows"), F.count_if(F.col("status") != PAID).alias("lost_rows")
+    )
+    counted = products.select("product_id", "category").join(counted, "product_id")
+    rate = (F.sum("lost_rows") / F.sum("order_rows")).alias("category_loss_rate")
+    compared = lookup(counted, counted.groupBy("category").agg(rate), "category")
+
+    expected = F.col("order_rows") * F.col("category_loss_rate")
+    deviation = F.sqrt(expected * (1 - F.col("category_loss_rate")))
+    scored = compared.withColumn("z_score", F.try_divide(F.col("lost_rows") - expected, deviation))
+    return scored.where(F.col("z_score") >= min_z)
+
+
+def product_loss_outliers(spark: SparkSession, source_dir: str, min_z: float = 2.5) -> DataFrame:
+    """Products whose cancellations and refunds point to a fault in the product or its listing."""
+    return loss_outliers(**Exports(spark, source_dir).read_all("orders", "products"), min_z=min_z)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import small_frame, union_all
 from tillhouse.functions.text import normal_label
+from tillhouse.operators.lookup import lookup
+from tillhouse.plans import gold, silver
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.layout import BRONZE
 
@@ -73,12 +75,27 @@ def usual_spellings(labels: DataFrame) -> DataFrame:
 def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spellings that split mart groups or miss filters through case, spaces or Unicode form."""
     exports = Exports(spark, source_dir)
-    return usual_spellings(
-        union_all(
-            exports.read(dataset).select(F.lit(column), column).toDF("column_name", "label")
-            for column, dataset in LABEL_COLUMNS.items()
-        )
-    )
+    labels = (_labels(exports.read(dataset), column) for column, dataset in LABEL_COLUMNS.items())
+    return usual_spellings(union_all(labels))
+
+
+def respelled(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with every variant in a label column replaced by its usual spelling."""
+    usual = usual_spellings(_labels(rows, column)).selectExpr(f"label AS {column}", "usual_label")
+    matched = lookup(rows, usual, column, how="left")
+    return matched.withColumn(column, F.col("usual_label")).drop("usual_label")
+
+
+def daily_sales_usual_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart as it would be if variant spellings did not split its groups."""
+    exports = Exports(spark, source_dir)
+    customers = respelled(exports.read("customers"), "region")
+    products = respelled(exports.read("products"), "category")
+    return gold.daily_sales(silver.build_sales(exports.read("orders"), customers, products))
+
+
+def _labels(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.lit(column), column).toDF("column_name", "label")
 
 
 def _cell(name: str, sql_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Applying the log of late, corrected and deleted order rows.
 
 The latest change of an order and product replaces all their rows. Applying a log again changes
-nothing.
+nothing. A log is taken to be newer than what is stored, so it must hold each key's latest change.
 """
 
 from __future__ import annotations

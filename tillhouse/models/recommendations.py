@@ -13,6 +13,7 @@ scoring every customer against every product.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillhouse.models.store import ModelStore
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import with_place
 from tillhouse.plans.silver import sales_of
+from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import RECOMMENDATIONS
@@ -52,9 +54,8 @@ def recommend(lake: Lake, sales: DataFrame, cutoff: date, count: int = 10) -> Da
 
     discovered = purchases.where(~F.col("is_past")).join(owned, _PURCHASE, "left_anti")
     lists = {"model_hits": stored, "baseline_hits": _best_new(popular, owned, count)}
-    ModelStore(lake, MODEL).record_quality(
-        {name: _hits(offered, discovered) for name, offered in lists.items()}
-    )
+    hits = side_by_side(lake.spark, (partial(_hits, rows, discovered) for rows in lists.values()))
+    ModelStore(lake, MODEL).record_quality(dict(zip(lists, hits)))
     return stored
 
 

@@ -147,11 +147,7 @@ def load(
     with writing(lake):
         written = _write_days(lake, build_sales(orders, customers, products), keep_other_days)
         set_aside = faulty_orders(orders, customers, products)
-        if keep_other_days:
-            with staged_update(lake) as update:
-                requarantine_days(update, set_aside, written.partitions)
-        else:
-            lake.overwrite(ORDER_QUARANTINE, set_aside)
+        _write_quarantine(lake, set_aside, written.partitions if keep_other_days else None)
         return written
 
 
@@ -167,7 +163,12 @@ def load_strictly(
         enriched = enrich(orders, customers, products)
         inputs = {"orders": orders, "customers": customers, "products": products}
         gate(lake, "silver", {**inputs, DATASET: enriched}, RULES)
-        return _write_days(lake, narrowed(enriched), keep_other_days)
+        written = _write_days(lake, narrowed(enriched), keep_other_days)
+        if lake.exists(ORDER_QUARANTINE):
+            # Rows that an earlier load parked must not be recovered on top of the new days.
+            no_rows = small_frame(lake.spark, [], ORDER_QUARANTINE.columns)
+            _write_quarantine(lake, no_rows, written.partitions if keep_other_days else None)
+        return written
 
 
 def requarantine_days(update: Update, set_aside: DataFrame, days: Collection[str]) -> None:
@@ -244,3 +245,12 @@ def _write_days(lake: Lake, sales: DataFrame, keep_other_days: bool) -> Written:
     if not keep_other_days:
         lake.empty_partitions(SALES, set(lake.partitions(SALES)) - set(written.partitions))
     return written
+
+
+def _write_quarantine(lake: Lake, set_aside: DataFrame, days: Collection[str] | None) -> None:
+    """Replace the quarantined rows of the given days, or all of them."""
+    if days is None:
+        lake.overwrite(ORDER_QUARANTINE, set_aside)
+        return
+    with staged_update(lake) as update:
+        requarantine_days(update, set_aside, days)
