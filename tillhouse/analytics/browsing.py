@@ -13,7 +13,7 @@ from tillhouse.operators.previous import with_previous
 from tillhouse.operators.sessions import SESSION_GAP, activity_spans, number_sessions, session_slot
 from tillhouse.plans.bronze import accepted, valid_events
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.schemas import CART, PURCHASE, VIEW
+from tillhouse.sources.schemas import CART, PURCHASE, STEPS, VIEW
 
 
 def visits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
@@ -21,15 +21,21 @@ def visits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     spans = number_sessions(activity_spans(events, gap_seconds), gap_seconds)
     numbers = spans.select("customer_id", "slot", "session_number")
     placed = lookup(events.select("*", session_slot(gap_seconds)), numbers, "customer_id", "slot")
-    touch = F.when(F.isnotnull("product_id"), F.struct("event_time", "event_id", "product_id"))
-    return placed.groupBy("customer_id", "session_number").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
+    # Time and id as one number that sorts like the pair; unlike a struct, it aggregates unsorted.
+    moment = F.expr(f"CAST(unix_seconds(event_time) AS decimal(12)) * {2**64} + event_id")
+    by_product = placed.groupBy("customer_id", "session_number", "product_id").agg(
+        F.min("event_time").alias("start"),
+        F.max("event_time").alias("end"),
         F.count("*").alias("event_count"),
-        F.count_if(F.col("event_type") == VIEW).alias("views"),
-        F.count_if(F.col("event_type") == CART).alias("carts"),
-        F.count_if(F.col("event_type") == PURCHASE).alias("purchases"),
-        F.count_distinct("product_id").alias("products"),
+        *(F.count_if(F.col("event_type") == kind).alias(name) for name, kind in STEPS.items()),
+        F.min(moment).alias("first_seen"),
+    )
+    touch = F.when(F.isnotnull("product_id"), F.struct("first_seen", "product_id"))
+    return by_product.groupBy("customer_id", "session_number").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in ("event_count", *STEPS)),
+        F.count("product_id").alias("products"),
         F.min(touch)["product_id"].alias("entry_product_id"),
     )
 

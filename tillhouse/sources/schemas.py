@@ -48,5 +48,7 @@ PAID, CANCELLED, REFUNDED = "paid", "cancelled", "refunded"
 STATUS_MIX = {PAID: 88, CANCELLED: 8, REFUNDED: 4}
 
 VIEW, CART, PURCHASE = "view", "add_to_cart", "purchase"
+# The steps towards a sale, by the name of the column that counts them.
+STEPS = {"views": VIEW, "carts": CART, "purchases": PURCHASE}
 
 DELETE = "delete"
