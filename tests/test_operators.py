@@ -55,7 +55,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert sorted(found) == sorted(brute_force.components(links).items())
 
 
-def test_pagerank_with_a_hub_dead_ends_and_a_closed_loop(spark):
+@pytest.mark.parametrize("hub_links", [2, 1000])
+def test_pagerank_with_a_hub_dead_ends_and_a_closed_loop(spark, monkeypatch, hub_links):
+    monkeypatch.setattr("tillhouse.operators.pagerank.HUB_LINKS", hub_links)
     draw = random.Random(3)
     moves = [(draw.randrange(30), draw.choice([0, draw.randrange(40)])) for _ in range(150)]
     weights = Counter(moves)

@@ -10,6 +10,8 @@ from tillhouse.storage.scratch import Iterate, materialize
 
 # Steps within one plan share a single shuffle of the links.
 _STEPS_PER_PLAN = 6
+# A node with more outgoing links than this is a hub, too large to be left to one task.
+HUB_LINKS = 1_000_000
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -25,6 +27,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     links, state = materialize(links), Iterate()
     totals = {
         "nodes": F.count("*"),
+        "most_links": F.max("out_links"),
         "score": F.sum("score"),
         "passed_on": F.sum(F.when(F.col("out_weight") > 0, F.col("score") * damping)),
     }
@@ -33,12 +36,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return ranks
     outgoing = lookup(links.withColumnRenamed("source", "node"), ranks, "node")
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(outgoing.select("node", "target", share))
+    # A link to itself that carries nothing keeps a node without incoming links in every step.
+    stays = ranks.select("node", "node", F.lit(0.0))
+    shares = materialize(outgoing.select("node", "target", share).union(stays))
+    has_hubs = seen["most_links"] > HUB_LINKS
 
     movement = F.max(F.abs(F.col("score") - F.col("last_score")) / F.col("score"))
     while seen.get("movement", 1) > tolerance:
         constant = (seen["score"] - seen["passed_on"]) / seen["nodes"]
-        ranks, seen = state.advance(_steps(ranks, shares, constant), movement=movement, **totals)
+        stepped = _steps(ranks, shares, constant, has_hubs)
+        ranks, seen = state.advance(stepped, movement=movement, **totals)
     score = (F.col("score") / seen["score"]).alias("score")
     return ranks.select("node", "out_weight", "in_weight", score)
 
@@ -47,17 +54,19 @@ def _weights(links: DataFrame) -> DataFrame:
     ends = links.unpivot("weight", ["source", "target"], "end", "node")
     leaves = F.col("end") == "source"
     return ends.groupBy("node").agg(
+        F.count_if(leaves).alias("out_links"),
         F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("out_weight"),
         F.sum(F.when(leaves, 0).otherwise(F.col("weight"))).alias("in_weight"),
     )
 
 
-def _steps(ranks: DataFrame, shares: DataFrame, constant: float) -> DataFrame:
-    granted = ranks.select("node", F.lit(constant).alias("score"))
+def _steps(ranks: DataFrame, shares: DataFrame, constant: float, has_hubs: bool) -> DataFrame:
+    """A step joins the scores where they were summed. Splitting hubs costs a second shuffle."""
+    received = F.expr(f"sum(share * score) + {constant!r}D AS score")
     scores = ranks.select("node", "score")
     for _ in range(_STEPS_PER_PLAN):
-        last = scores
-        sent = lookup(shares, last, "node").selectExpr("target AS node", "share * score AS score")
-        scores = sent.union(granted).groupBy("node").agg(F.sum("score").alias("score"))
-    weights = ranks.select("node", "out_weight", "in_weight")
+        last = scores.hint("shuffle_hash")
+        sent = lookup(shares, last, "node") if has_hubs else shares.join(last, "node")
+        scores = sent.groupBy("target").agg(received).toDF("node", "score")
+    weights = ranks.select("node", "out_links", "out_weight", "in_weight")
     return scores.join(last.toDF("node", "last_score"), "node").join(weights, "node")
