@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import bag
 from tillhouse import cli
+from tillhouse.catalog import all_queries
 from tillhouse.models import forecast
 from tillhouse.models.store import ModelStore
 from tillhouse.storage.layout import BRONZE, CUSTOMER_SEGMENTS, DAILY_SALES, LIVE_SESSIONS, SALES
@@ -72,3 +73,8 @@ def test_queries_are_listed_and_run_by_name(spark, clean_exports, tmp_path, caps
     assert "top_products" in capsys.readouterr().out
     assert succeeds(f"query top_products --exports {clean_exports.folder} --output {tmp_path}/top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+
+
+def test_the_list_of_jobs_names_every_query(pytestconfig):
+    listed = (pytestconfig.rootpath / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in listed] == []

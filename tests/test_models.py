@@ -176,6 +176,12 @@ def test_lifetime_value_foresees_the_held_out_weeks(sales):
     assert all(row.lifetime_value >= row.spend_next_4_weeks >= 0 for row in values)
 
 
+def test_one_sale_in_the_far_future_does_not_make_everyone_count_as_gone(sales):
+    misdated = sales.limit(1).withColumn("order_date", F.lit(date.max))
+    values = lifetime_value.lifetime_values(sales.union(misdated))
+    assert values.agg(F.avg("p_active")).first()[0] > 0.3
+
+
 def test_lifetime_value_tells_who_has_left(spark):
     draw, purchases, stayed = random.Random(8), [], {}
     for customer in range(1500):

@@ -39,10 +39,9 @@ def lifetime_values(
     """Every buyer's chance of still being active, and their expected and discounted spending.
 
     It uses the year up to `as_of`, by default the last day with a sale. Someone who bought only
-    before that year counts as gone.
+    before that year counts as gone. A sale dated in the future cannot have happened and is ignored.
     """
-    if as_of:
-        sales = sales.where(F.col("order_date") <= as_of)
+    sales = sales.where(F.col("order_date") <= (as_of or F.current_date()))
     buyers = materialize(_histories(sales, as_of))
     recent = buyers.where(F.isnotnull("age")).groupBy(*_PATTERN)
     weekly = [F.sum(F.col(total) / F.col("weeks")) for total in ("spent", "orders")]
