@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillhouse
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("analytics", "audits", "maintenance", "models", "plans", "sources")
+
 
 def all_queries() -> dict[str, Query]:
-    """Every function of the library that takes `(spark, source_dir)`, by name."""
+    """Every function of the shop's packages that takes `(spark, source_dir)`, by name."""
     queries = {}
-    for found in pkgutil.walk_packages(tillhouse.__path__, f"{tillhouse.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
-                queries[name] = function
+    for package in (import_module(f"{__package__}.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
+                    queries[name] = function
     return queries

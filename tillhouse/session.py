@@ -49,9 +49,9 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply those of the `TUNING` settings on which the deployment has not decided."""
-    for key, value in TUNING.items():
+def tune(spark: SparkSession, further: Mapping[str, str] | None = None) -> None:
+    """Apply those of the `TUNING` and further settings on which the deployment has not decided."""
+    for key, value in {**TUNING, **(further or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_MEASURED_PARTITIONS

@@ -42,12 +42,13 @@ class Iterate:
     def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next state, and take aggregate measures of it in the same pass."""
         spark, seen = rows.sparkSession, Observation()
-        measured = rows.observe(seen, *(value.alias(name) for name, value in measures.items()))
+        if measures:
+            rows = rows.observe(seen, *(value.alias(name) for name, value in measures.items()))
         superseded, self._latest = self._latest, scratch_folder(spark, "step")
-        stored = save_and_reopen(measured, self._latest, spark)
+        stored = save_and_reopen(rows, self._latest, spark)
         if superseded:
             superseded.remove()
-        return stored, seen.get
+        return stored, seen.get if measures else {}
 
 
 def _shared_root(spark: SparkSession) -> str:
