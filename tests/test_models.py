@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import permutations
 from math import log1p
 
 import numpy as np
@@ -62,6 +63,14 @@ def test_churn(lake, exports, sales, past):
     assert risks(churn.predict_churn(lake, *known)) == expected
 
 
+def test_churn_features_reach_back_to_the_first_sale(spark, raw):
+    days = [(1, CUTOFF - timedelta(70)), (2, CUTOFF - timedelta(400)), (2, CUTOFF - timedelta(500))]
+    sales = small_frame(spark, days, {"customer_id": "bigint", "order_date": "date"})
+    features = churn.snapshots(sales, bronze.typed(raw("events")), CUTOFF).orderBy("customer_id")
+    found = rows_of(features.select("bought_last", "tenure"))
+    assert np.expm1(found).round().tolist() == [[70, 70], [400, 500]]
+
+
 def test_order_loss(lake, exports):
     orders, *known = exports.read_all(*silver.INPUTS).values()
     scored = order_loss.predict_losses(lake, orders, *known, CUTOFF)
@@ -145,12 +154,12 @@ def test_recommendations_equal_scoring_every_product(lake, odd_exports, scattere
     for customer, item, _ in set(rows_of(training.select("customer_id", "product_id", "order_id"))):
         orders[customer][item] += 1
     buyers = Counter(item for items in orders.values() for item in items)
-    signatures, votes = {}, defaultdict(Counter)
+    weights, votes = {}, defaultdict(Counter)
     for customer, items in orders.items():
-        telling = sorted((-n * log1p(len(orders) / buyers[key]), key) for key, n in items.items())
-        signatures[customer] = [item for _, item in telling[: recommendations.SIGNATURES]]
-        for shelf in signatures[customer]:
-            votes[shelf].update(set(items) - {shelf})
+        weights[customer] = {key: n * log1p(len(orders) / buyers[key]) for key, n in items.items()}
+        lined_up = [key for _, key in sorted((-w, key) for key, w in weights[customer].items())]
+        for (first, a), (second, b) in permutations(enumerate(lined_up), 2):
+            votes[a][b] += abs(first - second).bit_count() == 1
 
     def share(shelf: int, item: int) -> float:
         prior = recommendations.PRIOR_PURCHASES
@@ -160,7 +169,7 @@ def test_recommendations_equal_scoring_every_product(lake, odd_exports, scattere
     found = sorted(rows_of(recommendations.recommend(lake, sales, CUTOFF, count=3)))
     for customer, items in orders.items():
         new = set(buyers) - set(items)
-        scores = [max(share(shelf, item) for shelf in signatures[customer]) for item in new]
+        scores = [max(w * share(own, item) for own, w in weights[customer].items()) for item in new]
         listed = [score for key, _, _, score in found if key == customer]
         assert listed == pytest.approx(sorted(scores, reverse=True)[:3])
 
@@ -176,10 +185,21 @@ def test_lifetime_value_foresees_the_held_out_weeks(sales):
     assert all(row.lifetime_value >= row.spend_next_4_weeks >= 0 for row in values)
 
 
-def test_one_sale_in_the_far_future_does_not_make_everyone_count_as_gone(sales):
-    misdated = sales.limit(1).withColumn("order_date", F.lit(date.max))
-    values = lifetime_value.lifetime_values(sales.union(misdated))
-    assert values.agg(F.avg("p_active")).first()[0] > 0.3
+def test_a_misdated_sale_moves_no_value_and_an_old_one_counts(sales):
+    as_of = date(2024, 3, 31)
+
+    def with_sale(rows, customer: int, day: date):
+        extra = {"customer_id": F.lit(customer), "order_date": F.lit(day)}
+        return rows.union(sales.where("total_amount > 0").limit(1).withColumns(extra))
+
+    def values(rows) -> dict[int, float]:
+        found = lifetime_value.lifetime_values(rows, as_of).collect()
+        return {row.customer_id: float(row.lifetime_value) for row in found}
+
+    with_old = with_sale(sales, -1, as_of - timedelta(weeks=60))
+    expected = values(with_old)
+    assert expected[-1] > 0
+    assert values(with_sale(with_old, -2, date(2025, 6, 1))) == pytest.approx(expected, rel=1e-4)
 
 
 def test_lifetime_value_tells_who_has_left(spark):
@@ -191,7 +211,7 @@ def test_lifetime_value_tells_who_has_left(spark):
         stayed[customer] = leaves_after > 29
     columns = {"customer_id": "bigint", "order_date": "date", "total_amount": MONEY}
     sales = small_frame(spark, purchases, columns).withColumn("order_id", F.xxhash64(*columns))
-    values = lifetime_value.lifetime_values(sales).collect()
+    values = lifetime_value.lifetime_values(sales, CUTOFF + timedelta(weeks=29)).collect()
     assert sum(row.p_active for row in values) == pytest.approx(sum(stayed.values()), rel=0.05)
     assert brute_force.area_under_roc((stayed[r.customer_id], r.p_active) for r in values) > 0.95
 

@@ -18,10 +18,10 @@ from tillhouse.storage.scratch import materialize
 MODEL = "customer_churn"
 HORIZON_DAYS = 31
 
-# Features look back equally far from every cutoff, so that they mean the same at each.
+# Besides recency, tenure and the rate over the whole history, recent days are counted apart.
 _SPANS = (14, 30, 60)
 _SIGNALS = ("bought", "browsed")
-_FEATURES = [f"{signal}_{part}" for signal in _SIGNALS for part in ("last", *_SPANS)]
+_FEATURES = ["tenure", *(f"{s}_{part}" for s in _SIGNALS for part in ("last", "rate", *_SPANS))]
 
 
 def snapshots(sales: DataFrame, events: DataFrame, *cutoffs: date) -> DataFrame:
@@ -35,9 +35,11 @@ def snapshots(sales: DataFrame, events: DataFrame, *cutoffs: date) -> DataFrame:
     def age_of(signal: str) -> Column:
         return F.when((F.col("signal") == signal) & (age > 0), age)
 
-    features = {}
+    tenure = F.max(F.when(age > 0, age))
+    features = {"tenure": tenure}
     for signal in _SIGNALS:
-        features[f"{signal}_last"] = F.least(F.min(age_of(signal)), F.lit(max(_SPANS)))
+        features[f"{signal}_last"] = F.coalesce(F.min(age_of(signal)), tenure)
+        features[f"{signal}_rate"] = F.count(age_of(signal)) / (tenure / HORIZON_DAYS + 1)
         features |= {f"{signal}_{span}": F.count_if(age_of(signal) <= span) for span in _SPANS}
     returns = (F.col("signal") == "bought") & age.between(1 - HORIZON_DAYS, 0)
     customers = days.groupBy("cutoff", "customer_id").agg(

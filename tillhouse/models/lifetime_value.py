@@ -1,68 +1,68 @@
 """What each customer will still spend, from a buy-till-you-leave model in weekly steps.
 
 As in Fader, Hardie and Shang (Marketing Science, 2010), every customer has a fixed chance to buy in
-a week and a fixed chance to leave for good, unobserved. A history matters only through three small
-numbers, so Spark reduces any number of customers to a histogram of at most 22,152 patterns. The
-spread of both chances is fitted to that histogram, and the forecast per pattern is joined back.
+a week and a fixed chance to leave for good, unobserved. A history of any length matters only through
+three numbers, so Spark counts the customers of each such pattern. How the two chances are spread is
+then fitted by sums over those patterns, which stay on the executors.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import small_frame
 from tillhouse.functions.money import money_sum_or_zero, to_cents
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.running import with_place
 from tillhouse.plans.silver import sales_of
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.scratch import materialize
 
-HISTORY_WEEKS = 52
+# Tasks carry the helpers that they call, so executors need no copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Counted from a customer's first week: later weeks with a purchase, the last of them, and today.
-_PATTERN = {"repeats": "int", "last_week": "int", "age": "int"}
-_OUTLOOK = dict.fromkeys(("p_active", "weeks_soon", "weeks_ever", "orders_per_week"), "double")
+_PATTERN = ["repeats", "last_week", "age"]
+_OUTLOOK = ["p_active", "weeks_soon", "weeks_ever", "orders_per_week"]
 # The weekly chances of buying and of leaving that a customer may have.
 _BUYING = np.linspace(0.02, 0.98, 25)[:, None]
 _LEAVING = np.geomspace(0.002, 0.6, 12)[None, :]
-_FITTING_STEPS = 200
+_STAYING = 1 - _LEAVING
+# Each pass over the patterns tries these multiples of the last step, and goes on from the best.
+_STRIDES = np.array([1, 2, 4, 8, 16, 32, 64])[:, None, None]
+_FITTING_PASSES = 20
+_PATTERNS_AT_ONCE = 2000
 # Spending per week is drawn towards that of like customers as if by this many usual weeks.
 _PRIOR_WEEKS = 3
 
 
-def lifetime_values(
-    sales: DataFrame, as_of: date | None = None, yearly_discount: float = 0.1
-) -> DataFrame:
+def lifetime_values(sales: DataFrame, as_of: date, yearly_discount: float = 0.1) -> DataFrame:
     """Every buyer's chance of still being active, and their expected and discounted spending.
 
-    It uses the year up to `as_of`, by default the last day with a sale. Someone who bought only
-    before that year counts as gone. A sale dated in the future cannot have happened and is ignored.
+    All sales up to `as_of` count, however old, and none after it. Time passes only in weeks in which
+    the shop sold anything, so a closure or one absurdly early date is not taken for a long silence.
     """
-    sales = sales.where(F.col("order_date") <= (as_of or F.current_date()))
-    buyers = materialize(_histories(sales, as_of))
-    recent = buyers.where(F.isnotnull("age")).groupBy(*_PATTERN)
-    weekly = [F.sum(F.col(total) / F.col("weeks")) for total in ("spent", "orders")]
-    histogram = sorted(recent.agg(F.count("*"), *weekly).collect())
-    outlook, order_value, usual_orders = [], 0.0, 1.0
-    if histogram:
-        *patterns, customers, spends, orders = np.array(histogram, dtype=float).T
-        forecasts = _forecast(*patterns, customers, (1 + yearly_discount) ** (-1 / 52))
-        outlook = [(*row[:3], *values) for row, values in zip(histogram, forecasts.tolist())]
-        order_value = float(spends.sum() / (customers @ forecasts[:, -1]))
-        usual_orders = float(orders.sum() / customers.sum())
-    outlook = F.broadcast(small_frame(sales.sparkSession, outlook, _PATTERN | _OUTLOOK))
-
+    buyers = materialize(_histories(sales.where(F.col("order_date") <= as_of), as_of))
+    patterns = materialize(buyers.groupBy(_PATTERN).agg(F.count("*").alias("customers")))
+    outlook = _outlook(patterns, _fit_spread(patterns), (1 + yearly_discount) ** (-1 / 52))
+    valued = materialize(lookup(buyers, outlook, *_PATTERN))
+
+    order_value, usual_orders = valued.selectExpr(
+        "zeroifnull(sum(spent / weeks) / sum(orders_per_week))", "zeroifnull(avg(orders / weeks))"
+    ).first()
     # Evidence is counted in orders rather than weeks, so a heavy buyer is taken at their own level.
     trust = F.col("orders") / (F.col("orders") + _PRIOR_WEEKS * usual_orders)
-    own = F.zeroifnull(F.try_divide("spent", "weeks"))
-    spend = trust * own + (1 - trust) * order_value * F.col("orders_per_week")
-    valued = buyers.join(outlook, list(_PATTERN), "left").fillna(0, list(_OUTLOOK))
+    spend = trust * F.expr("spent / weeks") + (1 - trust) * order_value * F.col("orders_per_week")
     return valued.select(
         "customer_id",
-        F.col("weeks").alias("active_weeks"),
+        F.col("weeks").cast("int").alias("active_weeks"),
         "p_active",
         to_cents(spend).alias("spend_per_active_week"),
         to_cents(spend * F.col("weeks_soon")).alias("spend_next_4_weeks"),
@@ -70,68 +70,102 @@ def lifetime_values(
     )
 
 
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, source_dir: str, as_of: date = date(2024, 3, 31)
+) -> DataFrame:
     """Estimate each buyer's future spending, to steer acquisition and retention budgets."""
-    return lifetime_values(sales_of(Exports(spark, source_dir)))
+    return lifetime_values(sales_of(Exports(spark, source_dir)), as_of)
 
 
-def _histories(sales: DataFrame, as_of: date | None) -> DataFrame:
-    days = sales.groupBy("customer_id", "order_date").agg(
+def _histories(sales: DataFrame, as_of: date) -> DataFrame:
+    week = F.floor(F.datediff(F.lit(as_of), "order_date") / 7).alias("week")
+    weeks = sales.groupBy("customer_id", week).agg(
         money_sum_or_zero("total_amount").alias("spent"),
         F.count_distinct("order_id").alias("orders"),
     )
-    days = materialize(days)
-    today = F.lit(as_of) if as_of else days.agg(F.max("order_date")).scalar()
-    ago = F.floor(F.datediff(today, "order_date") / 7).cast("int")
-    dated = days.withColumn("ago", F.when(ago < HISTORY_WEEKS, ago))
-    # One bit per week of the year counts distinct weeks without another shuffle.
-    weeks = F.expr("bit_count(coalesce(bit_or(shiftleft(1L, ago)), 0L))")
-    return dated.groupBy("customer_id").agg(
-        weeks.alias("weeks"),
-        (weeks - 1).alias("repeats"),
-        (F.max("ago") - F.min("ago")).alias("last_week"),
-        F.max("ago").alias("age"),
-        money_sum_or_zero(F.when(F.isnotnull("ago"), F.col("spent"))).alias("spent"),
-        F.sum(F.when(F.isnotnull("ago"), F.col("orders")).otherwise(0)).alias("orders"),
+    weeks = materialize(weeks)
+    trading_weeks = with_place(weeks.select("week").distinct(), ["week"])
+    by_customer = lookup(weeks, trading_weeks, "week").groupBy("customer_id")
+    return by_customer.agg(
+        F.count("*").alias("weeks"),
+        (F.count("*") - 1).alias("repeats"),
+        (F.max("place") - F.min("place")).alias("last_week"),
+        (F.max("place") - 1).alias("age"),
+        F.sum("spent").cast("double").alias("spent"),
+        F.sum("orders").alias("orders"),
     )
 
 
-def _forecast(
-    repeats: np.ndarray,
-    last_week: np.ndarray,
-    age: np.ndarray,
-    customers: np.ndarray,
-    weekly_discount: float,
-) -> np.ndarray:
-    """The outlook columns for each pattern. Arrays run over pattern, buying and leaving chance."""
-    repeats, last_week, age = (column[:, None, None] for column in (repeats, last_week, age))
-    staying = 1 - _LEAVING
-    quiet_week = (1 - _BUYING) * staying
-    until_last = _BUYING**repeats * (1 - _BUYING) ** (last_week - repeats) * staying**last_week
-    still_here = quiet_week ** (age - last_week)
-    gone_since = _LEAVING * (1 - still_here) / (1 - quiet_week)
-    likelihood = until_last * (still_here + gone_since)
-
-    spread = _fit_spread(likelihood, customers / customers.sum())
-    weight = spread / np.tensordot(likelihood, spread)[:, None, None]
-    active = until_last * still_here * weight
-    kept = staying * weekly_discount
+def _fit_spread(patterns: DataFrame) -> np.ndarray:
+    """How the two independent chances are spread over customers, by expectation-maximisation."""
+    tried = np.full((1, _BUYING.size, _LEAVING.size), 1 / (_BUYING.size * _LEAVING.size))
+    for _ in range(_FITTING_PASSES):
+        totals = _assessed(patterns, tried)
+        if not totals.size:
+            break
+        best = totals[:, 0].argmax()
+        joint = np.maximum(totals[best, 1:].reshape(tried[0].shape), 1e-100)
+        improved = np.log(joint.sum(axis=1, keepdims=True)) + np.log(joint.sum(axis=0))
+        logs = np.log(tried[best]) + _STRIDES * (improved - np.log(tried[best]))
+        tried = np.exp(np.maximum(logs - logs.max(axis=(1, 2), keepdims=True), -200))
+        tried /= tried.sum(axis=(1, 2), keepdims=True)
+    return tried[0]
+
+
+def _assessed(patterns: DataFrame, spreads: np.ndarray) -> np.ndarray:
+    """For each spread, its log-likelihood and then the expected customers of each pair of chances."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_portions(batches):
+            likelihood = sum(_likelihoods(batch)).reshape(len(batch), -1)
+            flat, customers = spreads.reshape(len(spreads), -1), batch["customers"].to_numpy()
+            evidence = flat @ likelihood.T
+            expected = flat * (customers / evidence @ likelihood)
+            values = np.column_stack([np.log(evidence) @ customers, expected]).ravel()
+            yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+    partial_sums = patterns.mapInArrow(sums, "slot bigint, value double")
+    totals = partial_sums.groupBy("slot").agg(F.sum("value").alias("total")).toArrow()
+    return totals.sort_by("slot")["total"].to_numpy().reshape(len(spreads), -1)
+
+
+def _outlook(patterns: DataFrame, spread: np.ndarray, weekly_discount: float) -> DataFrame:
+    kept = _STAYING * weekly_discount
     per_active_customer = (
         np.ones_like(spread),
-        _BUYING * sum(staying**week for week in range(1, 5)),
+        _BUYING * sum(_STAYING**week for week in range(1, 5)),
         _BUYING * kept / (1 - kept),
     )
     # If orders come at random moments, whoever buys in most weeks often buys twice in one.
-    orders_per_week = (likelihood * weight).sum(axis=2) @ (-np.log1p(-_BUYING) / _BUYING)
-    ahead = [np.tensordot(active, value) for value in per_active_customer]
-    return np.column_stack([*ahead, orders_per_week])
+    orders_per_week = (-np.log1p(-_BUYING) / _BUYING).ravel()
 
+    def forecasts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_portions(batches):
+            active, gone = _likelihoods(batch)
+            weight = spread / np.tensordot(active + gone, spread)[:, None, None]
+            ahead = [np.tensordot(active * weight, value) for value in per_active_customer]
+            ahead.append(((active + gone) * weight).sum(axis=2) @ orders_per_week)
+            yield pa.record_batch([*batch.select(_PATTERN).columns, *ahead], _PATTERN + _OUTLOOK)
 
-def _fit_spread(likelihood: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How the two independent chances are spread over customers, by expectation-maximisation."""
-    spread = np.full(likelihood.shape[1:], 1 / likelihood[0].size)
-    for _ in range(_FITTING_STEPS):
-        weights = shares / np.tensordot(likelihood, spread)
-        joint = spread * np.tensordot(weights, likelihood, axes=1)
-        spread = joint.sum(axis=1, keepdims=True) * joint.sum(axis=0, keepdims=True)
-    return spread
+    columns = [f"{name} bigint" for name in _PATTERN] + [f"{name} double" for name in _OUTLOOK]
+    return patterns.mapInArrow(forecasts, ", ".join(columns))
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _PATTERNS_AT_ONCE):
+            yield batch.slice(start, _PATTERNS_AT_ONCE)
+
+
+def _likelihoods(patterns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """How likely each pattern is together with being active, and with being gone.
+
+    Arrays run over pattern, buying and leaving chance. Each pattern has a scale of its own, which
+    keeps long histories from underflowing and cancels out of every result.
+    """
+    repeats, last_week, age = (patterns[name].to_numpy()[:, None, None] for name in _PATTERN)
+    quiet_week = (1 - _BUYING) * _STAYING
+    until_last = repeats * np.log(_BUYING / (1 - _BUYING)) + last_week * np.log(quiet_week)
+    until_last = np.exp(until_last - until_last.max(axis=(1, 2), keepdims=True))
+    still_here = quiet_week ** (age - last_week)
+    return until_last * still_here, until_last * _LEAVING * (1 - still_here) / (1 - quiet_week)

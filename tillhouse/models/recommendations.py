@@ -1,13 +1,13 @@
 """Products that a customer has not bought yet and is likely to buy next.
 
-A customer's taste is described by their signature products: those they order most, relative to how
-common they are. Each signature has a shelf, which ranks everything that its customers buy, smoothed
-towards overall popularity. A product's score is its best share on one of the customer's shelves.
-Every purchase counts, and every product can be recommended.
-
-The work is linear in the purchases. Someone who owns b products finds their n best new ones among
-the first n + b places of these shelves and of the best sellers, so the lists are exact without
-scoring every customer against every product.
+Every product has a shelf, which ranks what its customers also buy, smoothed towards overall
+popularity. A purchase weighs more the more often it was ordered and the rarer the product is. A new
+product's score is its best weighted share on the shelf of any product that the customer owns.
+
+To fill the shelves, a customer's b purchases are lined up by weight, and those 1, 2, 4, ... places
+apart vote for each other. All take part, yet even a shared account casts only b log b votes. They
+find their n best new products among the first n + b places of their shelves and of the best sellers,
+so the lists are exact without scoring every customer against every product.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from tillhouse.storage.scratch import materialize
 
 MODEL = "product_recommendations"
 
-# The number of tastes by which the model describes a customer.
-SIGNATURES = 5
 # A shelf starts out as this many purchases, spread by overall popularity.
 PRIOR_PURCHASES = 100
 
@@ -80,27 +78,39 @@ def _shelf_offers(
     owned: DataFrame, depths: DataFrame, best_sellers: DataFrame, popular: DataFrame
 ) -> DataFrame:
     """Scored products for each customer, among which their best new ones are sure to be."""
-    telling = Window.partitionBy("customer_id")
-    telling = telling.orderBy((F.col("orders") * F.col("rarity")).desc(), "product_id")
-    ranked = lookup(owned, best_sellers, "product_id").withColumn("n", F.row_number().over(telling))
-    signatures = ranked.where(F.col("n") <= SIGNATURES)
-    signatures = materialize(signatures.selectExpr("customer_id", "product_id AS shelf"))
-
-    votes = lookup(owned, signatures, "customer_id").groupBy("shelf", "product_id")
-    votes = materialize(votes.agg(F.count_if(F.col("shelf") != F.col("product_id")).alias("votes")))
-    sizes = votes.groupBy("shelf").agg((F.sum("votes") + PRIOR_PURCHASES).alias("size"))
-    score = (F.col("votes") + PRIOR_PURCHASES * F.col("share")) / F.col("size")
+    weight = (F.col("orders") * F.col("rarity")).alias("weight")
+    weighed = lookup(owned, best_sellers, "product_id").select(*_PURCHASE, weight)
+    lined_up = materialize(with_place(weighed, [F.desc("weight"), "product_id"], ["customer_id"]))
+
+    votes = materialize(_votes(lined_up))
+    sizes = votes.groupBy("shelf").agg(F.sum("votes").alias("size"), F.count("*").alias("length"))
+    smoothed_size = F.zeroifnull("size") + PRIOR_PURCHASES
+    share = (F.col("votes") + PRIOR_PURCHASES * F.col("share")) / smoothed_size
     shelves = lookup(lookup(votes, sizes, "shelf"), best_sellers, "product_id")
-    shelves = shelves.select("shelf", "product_id", score.alias("score"))
-    shelves = with_place(shelves, [F.desc("score"), "product_id"], keys=["shelf"])
-    wanted = _places_down_to(signatures.join(depths, "customer_id"))
-    voted_for = lookup(wanted, shelves, "shelf", "place").select(*_PURCHASE, "score")
-
-    # A product without votes has only its prior share, which is largest on the smallest shelf.
-    smallest = lookup(signatures, sizes, "shelf").groupBy("customer_id")
-    prior = smallest.agg((PRIOR_PURCHASES / F.min("size")).alias("prior"))
-    others = lookup(popular, prior, "customer_id")
-    return voted_for.union(others.select(*_PURCHASE, F.col("score") * F.col("prior")))
+    shelves = shelves.select("shelf", "product_id", share.alias("share"))
+    shelves = with_place(shelves, [F.desc("share"), "product_id"], keys=["shelf"])
+
+    seeds = lined_up.selectExpr("customer_id", "product_id AS shelf", "weight")
+    seeds = lookup(seeds, sizes, "shelf", how="left")
+    reach = lookup(seeds.where("length > 0"), depths, "customer_id")
+    wanted = _places_down_to(reach.withColumn("depth", F.least("depth", "length")))
+    voted_for = lookup(wanted, shelves, "shelf", "place")
+
+    # A product without votes on a shelf has only its prior share there.
+    prior = F.max(F.col("weight") * PRIOR_PURCHASES / smoothed_size).alias("prior")
+    others = lookup(popular, seeds.groupBy("customer_id").agg(prior), "customer_id")
+    return voted_for.selectExpr(*_PURCHASE, "weight * share AS score").union(
+        others.selectExpr(*_PURCHASE, "score * prior")
+    )
+
+
+def _votes(lined_up: DataFrame) -> DataFrame:
+    """How many customers have a product a power of two places from that of the `shelf`."""
+    steps = "transform(sequence(0, int(log2(place))), power -> place - shiftleft(1L, power))"
+    earlier = lined_up.selectExpr("customer_id", "product_id AS later", f"explode({steps}) AS place")
+    pairs = earlier.join(lined_up, ["customer_id", "place"])
+    mutual = "stack(2, later, product_id, product_id, later) AS (shelf, product_id)"
+    return pairs.selectExpr(mutual).groupBy("shelf", "product_id").agg(F.count("*").alias("votes"))
 
 
 def _places_down_to(rows: DataFrame) -> DataFrame:
