@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from tests.compare import bag
 from tests.shops import data_files, local_path
 from tillhouse.functions.columns import small_frame
+from tillhouse.maintenance.compaction import compact
 from tillhouse.sources.sample import SampleShop
 from tillhouse.storage import lock, scratch, updates
 from tillhouse.storage.files import Location
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import DAILY_SALES, MIRROR_CUSTOMERS, MIRROR_PRODUCTS
-from tillhouse.storage.serving import CatalogServing, JdbcServing
+from tillhouse.storage.serving import CatalogServing, JdbcServing, ServingConflictError
 from tillhouse.storage.updates import staged_update, writing
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31", "2024-02-01", "2024-03-05"
@@ -91,6 +93,45 @@ def test_an_update_may_read_the_table_it_replaces(lake, mart):
     assert updates.leftovers(lake) == []
 
 
+def test_publishing_moves_the_very_files_that_were_checked(lake, mart):
+    lake.overwrite(DAILY_SALES, mart(1, JANUARY, FEBRUARY, MARCH))
+    untouched = data_files(lake, DAILY_SALES, JANUARY)
+    with staged_update(lake) as update:
+        (staged,) = update.replace(DAILY_SALES, mart(2, MARCH), [FEBRUARY, MARCH]).inputFiles()
+    (published,) = data_files(lake, DAILY_SALES) - untouched
+    assert staged.endswith(published.name)
+    assert turnover(lake.read(DAILY_SALES)) == [(JANUARY, 1), (MARCH, 2)]
+    assert lake.partitions(DAILY_SALES) == [JANUARY, MARCH]
+
+
+def test_a_merge_adds_a_revision_and_compaction_folds_it_in(lake, raw):
+    customers = {key: (key, "listed", "North", None) for key in range(500)}
+    lake.overwrite(MIRROR_CUSTOMERS, raw("customers", *customers.values()))
+    base = data_files(lake, MIRROR_CUSTOMERS)
+    for name, keys, gone in [("first", range(480, 530), {481, 520}), ("again", [481, 482], {482})]:
+        changed = {key: (key, name, "South", None) for key in keys}
+        rows = raw("customers", *changed.values())
+        staying = rows.where(~F.col("customer_id").isin(*gone))
+        with staged_update(lake) as update:
+            update.merge(MIRROR_CUSTOMERS, rows.select("customer_id"), lambda _: staying)
+        customers = {key: row for key, row in (customers | changed).items() if key not in gone}
+        assert bag(lake.read(MIRROR_CUSTOMERS)) == Counter(customers.values())
+    assert base < data_files(lake, MIRROR_CUSTOMERS)
+
+    compact(lake, MIRROR_CUSTOMERS)
+    assert lake.partitions(MIRROR_CUSTOMERS) == ["0"]
+    assert bag(lake.read(MIRROR_CUSTOMERS)) == Counter(customers.values())
+
+
+def test_a_writer_whose_claim_lapsed_does_not_publish(lake, mart):
+    lake.overwrite(DAILY_SALES, mart(1, JANUARY))
+    with pytest.raises(lock.LakeBusyError, match="lapsed"), staged_update(lake) as update:
+        update.replace(DAILY_SALES, mart(2, MARCH))
+        (heartbeat,) = local_path(lake, "_locks").glob("*/heartbeat")
+        os.utime(heartbeat, (time.time() - lock.LEASE_SECONDS - 5,) * 2)
+    assert turnover(lake.read(DAILY_SALES)) == [(JANUARY, 1)]
+
+
 def test_an_abandoned_update_changes_nothing(lake, mart):
     lake.overwrite(DAILY_SALES, mart(1, JANUARY))
     with pytest.raises(KeyboardInterrupt), staged_update(lake) as update:
@@ -100,23 +141,22 @@ def test_an_abandoned_update_changes_nothing(lake, mart):
     assert updates.leftovers(lake) == []
 
 
-def test_the_next_job_finishes_a_half_published_update(spark, lake, mart, raw, monkeypatch):
+@pytest.mark.parametrize("stop_at", [MARCH, MIRROR_PRODUCTS.folder])
+def test_the_next_job_finishes_a_half_published_update(
+    spark, lake, mart, raw, monkeypatch, stop_at
+):
     lake.overwrite(MIRROR_PRODUCTS, raw("products", (1, "old", "Home", 1.0)))
     new_products = raw("products", (2, "new", "Home", 1.0))
-    overwrite, move = Lake.overwrite, Location.move_to
-
-    def stop_when_emptied(self, table, rows, partitions):
-        overwrite(self, table, rows.limit(0))
-        raise KeyboardInterrupt
+    lake.overwrite(DAILY_SALES, mart(1))
+    move = Location.move_to
 
-    def stop_before_march(self, target):
-        if MARCH in target.path:
+    def stopping(self, target):
+        if stop_at in target.path:
             raise KeyboardInterrupt
         move(self, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Lake, "overwrite", stop_when_emptied)
-        patch.setattr(Location, "move_to", stop_before_march)
+        patch.setattr(Location, "move_to", stopping)
         with staged_update(lake) as update:
             update.replace(MIRROR_PRODUCTS, new_products)
             update.append(DAILY_SALES, mart(1, JANUARY, MARCH))
@@ -205,3 +245,27 @@ def test_served_files_are_monthly_sorted_and_found_by_a_new_catalog(lake, mart):
     assert len(keys) == 6 and keys == sorted(keys)
     second.create()
     assert bag(second.read(DAILY_SALES)) == bag(rows)
+
+
+def test_a_failed_load_leaves_the_old_rows_served(lake, mart):
+    serving = CatalogServing.private(lake)
+    serving.create()
+    serving.load(DAILY_SALES, mart(1, JANUARY))
+    failing = mart(2, MARCH).repartition(2).withColumn("gmv", F.raise_error("task lost"))
+    with pytest.raises(Exception, match="task lost"):
+        serving.load(DAILY_SALES, failing)
+    assert turnover(serving.read(DAILY_SALES)) == [(JANUARY, 1)]
+
+
+def test_only_a_scratch_lakes_tables_can_be_taken_over(spark, lake, mart, tmp_path):
+    trial = CatalogServing.private(Lake.scratch(spark))
+    owner = CatalogServing(lake, trial.database)
+    for gmv, serving in enumerate([trial, owner]):
+        serving.create()
+        serving.load(DAILY_SALES, mart(gmv, JANUARY))
+    for other in (trial, CatalogServing(Lake(spark, str(tmp_path / "other")), trial.database)):
+        with pytest.raises(ServingConflictError):
+            other.create()
+        with pytest.raises(ServingConflictError):
+            other.load(DAILY_SALES, mart(9, MARCH))
+    assert turnover(owner.read(DAILY_SALES)) == [(JANUARY, 1)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +19,7 @@ from tillhouse.storage.layout import (
     EVENT_WINDOWS,
     LIVE_EVENTS,
     LIVE_SESSIONS,
+    LONG_SESSIONS,
     ORDER_QUARANTINE,
     REJECTED_LIVE_EVENTS,
     SALES,
@@ -151,3 +152,34 @@ def test_a_view_added_later_catches_up_and_then_leaves_other_days_alone(
     run(orders[5:], ORDER_VIEWS)
     assert len(march) == 2 and march < shops.data_files(lake, DAILY_SALES)
     assert_views_match(lake, ORDER_VIEWS, silver.sales_of(clean_exports))
+
+
+def test_a_reset_checkpoint_is_refused_and_a_new_stream_takes_the_rows(
+    spark, lake, deliver, clean_exports, raw, tmp_path
+):
+    records, orders = clean_exports.read_all("customers", "products"), shops.CLEAN["orders"]
+    follow_orders(deliver("orders", orders[:3]), lake, **records).awaitTermination()
+    checkpoint = shops.local_path(lake, "_streams/orders/checkpoint")
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    raw("orders", *orders[3:]).write.parquet(str(tmp_path / "later"))
+    later = arrivals(spark, str(tmp_path / "later"), "orders")
+
+    with pytest.raises(StreamingQueryException, match="was reset after batch 0"):
+        follow_orders(later, lake, **records).awaitTermination()
+    follow_orders(later, lake, **records, name="later_orders").awaitTermination()
+    assert bag(lake.read(SALES)) == bag(silver.sales_of(clean_exports))
+
+
+def test_a_session_batch_opens_no_distant_day_but_finds_a_long_session(lake, deliver):
+    def views(customer: int, *times: datetime) -> list[tuple]:
+        return [(0, customer, str(time), "view", 10) for time in times]
+
+    endless = (datetime(2024, 3, 1) + timedelta(minutes=30 * step) for step in range(480))
+    first = views(1, *endless) + views(2, datetime(2024, 1, 5), datetime(2024, 6, 5))
+    follow_events(deliver("events", first), lake, [SessionsView()]).awaitTermination()
+    for file in shops.data_files(lake, LIVE_SESSIONS, "-05"):
+        file.write_bytes(b"made unreadable by the test")
+
+    late = views(1, datetime(2024, 3, 1, 0, 5)) + views(2, datetime(2001, 1, 1))
+    follow_events(deliver("events", late), lake, [SessionsView()]).awaitTermination()
+    assert [row.event_count for row in lake.read(LIVE_SESSIONS, [LONG_SESSIONS]).collect()] == [481]

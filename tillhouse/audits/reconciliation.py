@@ -44,8 +44,11 @@ def order_ledger(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 def reconcile(
     lake: Lake, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """The ledger of the raw orders. Fails if stored silver or gold disagrees on any day."""
-    ledger = materialize(order_ledger(orders, customers, products))
+    """The ledger of the raw orders. Fails if stored silver or gold disagrees on any day.
+
+    The orders of erased accounts are not expected anywhere.
+    """
+    ledger = materialize(order_ledger(lake.without_erased(orders), customers, products))
     balances = ("silver_rows", "silver_money", "gold_money")
     entries = [
         ledger.selectExpr("order_date", "-silver_rows", "-gmv", "-gmv"),

@@ -26,8 +26,9 @@ def backfill(
 ) -> None:
     """Make the orders the truth about exactly these days: a day that they lack ends up empty."""
     days = [day.isoformat() for day in days_through(first_day, last_day)]
-    corrected = (orders.where(F.col("order_date").isin(days)), customers, products)
     with staged_update(lake) as update:
+        orders = lake.without_erased(orders.where(F.col("order_date").isin(days)))
+        corrected = (orders, customers, products)
         sales = update.replace(SALES, silver.build_sales(*corrected), days)
         refresh_marts(update, days, sales, touched=lake.read(SALES, days).unionByName(sales))
         if lake.exists(ORDER_QUARANTINE):

@@ -31,15 +31,20 @@ def file_counts(lake: Lake, table: Table) -> DataFrame:
 def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions with more files than their size needs; return the earlier counts.
 
-    Each new file is written by its own task, so a busy day is not funnelled through one.
+    Each new file is written once, by its own task, and counted before it is published. The
+    revisions of a revised table are folded into a new full load.
     """
     with staged_update(lake) as update:
         before = materialize(file_counts(lake, table))
+        if table.revised_by:
+            if set(lake.partitions(table)) - {"0"}:
+                update.replace(table, lake.read(table))
+            return before
         sized = before.withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
         wasteful = sized.where(F.col("files") > F.col("needed"))
         needed = dict(wasteful.select("partition", "needed").collect())
         if needed:
-            stored = lake.read(table, needed)
+            stored = lake.read_files(table, needed)
             staged = update.replace(table, _with_file_slots(stored, table, needed), needed)
             _require_same_counts(table, stored, staged)
     return before
@@ -62,14 +67,15 @@ def compact_sales(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
 
 
 def _with_file_slots(rows: DataFrame, table: Table, files: dict[str, int]) -> DataFrame:
-    """Deals the rows out evenly, identical ones too. The slots are staged before any shuffle."""
+    """Deals the rows out evenly, identical ones too, by their place, which a retry finds again."""
 
     def of_own_partition(values: Iterable[int]) -> Column:
         return F.map_from_arrays(F.lit(list(files)), F.lit(list(values)))[table.partition_name()]
 
     count, end = of_own_partition(files.values()), of_own_partition(accumulate(files.values()))
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
-    return rows.withColumn(FILE_SLOT, end - count + dealt)
+    dealt = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), count)
+    slot = (end - count + dealt).alias(FILE_SLOT, metadata={"slots": sum(files.values())})
+    return rows.select("*", slot)
 
 
 def _require_same_counts(table: Table, stored: DataFrame, staged: DataFrame) -> None:

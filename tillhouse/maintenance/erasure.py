@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import union_all
 from tillhouse.maintenance.order_changes import mirror_orders
+from tillhouse.maintenance.revisions import refresh_marts
 from tillhouse.operators.changes import is_delete, latest_changes
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import gold, silver
@@ -18,9 +19,11 @@ from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import (
     CUSTOMER_SEGMENTS,
-    LIVE_CUSTOMERS,
+    DAILY_SALES,
+    ERASED_ACCOUNTS,
     MIRROR_CUSTOMERS,
     MIRROR_EVENTS,
+    PRODUCT_PERFORMANCE,
     SALES,
     TABLES,
 )
@@ -38,14 +41,19 @@ def closed_accounts(customer_changes: DataFrame) -> DataFrame:
 def erase(lake: Lake, accounts: DataFrame) -> DataFrame:
     """Remove the accounts' rows from every stored table that has a customer id, and report on it.
 
-    Only partitions that hold such a row are rewritten, and their old files go with that.
+    Only partitions that hold such a row are rewritten, once, and their old files go with that. The
+    marts lose the accounts' sales. Just the ids are kept, so that later loads can leave them out.
     """
     with staged_update(lake) as update:
         tables = [t for t in TABLES.values() if "customer_id" in t.columns and lake.exists(t)]
         if not tables:
             raise FileNotFoundError(f"{lake.root.path} holds no table with customers")
-        closed = update.keep(accounts.select("customer_id").distinct())
-        found = side_by_side(lake.spark, (partial(_stage, update, t, closed) for t in tables))
+        closed = update.keep(accounts.select("customer_id").dropna().distinct())
+        newly_closed = lake.without_erased(closed).toDF(*ERASED_ACCOUNTS.columns)
+        steps = [partial(_stage, update, table, closed) for table in tables]
+        *found, _ = side_by_side(
+            lake.spark, [*steps, partial(update.append, ERASED_ACCOUNTS, newly_closed)]
+        )
     for staging in leftovers(lake):
         log.warning("%s was left by a stopped job and may hold erased rows", staging.path)
     return union_all(
@@ -78,9 +86,10 @@ def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stage(update: Update, table: Table, closed: DataFrame) -> Row:
     """Stage a table without the closed accounts, and return what it held of them."""
-    marks = closed.withColumn("closed_id", F.col("customer_id"))
-    marked = lookup(update.lake.read(table), marks, "customer_id", how="left")
-    partition = table.partition_name() if table.partitioning else F.lit("")
+    lake, marks = update.lake, closed.withColumn("closed_id", F.col("customer_id"))
+    marked = lookup(lake.read(table), marks, "customer_id", how="left")
+    in_parts = table.partitioning and not table.revised_by
+    partition = table.partition_name() if in_parts else F.lit("")
     affected = F.when(F.isnotnull("closed_id"), partition).alias("partition")
     held = marked.groupBy("closed_id", affected).count()
     found = held.agg(
@@ -88,12 +97,15 @@ def _stage(update: Update, table: Table, closed: DataFrame) -> Row:
         F.count_distinct("closed_id").alias("accounts"),
         F.collect_set("partition").alias("partitions"),
     ).first()
-    if found.accounts:
-        partitions = found.partitions if table.partitioning else None
-        rows = update.lake.read(table, partitions)
-        kept = rows.join(closed, "customer_id", "left_anti")
-        if table is LIVE_CUSTOMERS:
-            # A delete marker holds only the id, and keeps a late change from reviving the account.
-            kept = kept.where(~is_delete()).unionByName(rows.where(is_delete()))
-        update.replace(table, kept, partitions)
+    if table.revised_by:
+        # A superseded revision may hold an account that the current rows do not.
+        if not lake.read_files(table).join(closed, "customer_id", "left_semi").isEmpty():
+            update.replace(table, lookup(lake.read(table), closed, "customer_id", how="anti"))
+    elif found.accounts:
+        partitions = found.partitions if in_parts else None
+        rows = lake.read(table, partitions)
+        kept = update.replace(table, lookup(rows, closed, "customer_id", how="anti"), partitions)
+        if table is SALES:
+            gone = lookup(rows, closed, "customer_id", how="semi")
+            refresh_marts(update, partitions, kept, gone, (DAILY_SALES, PRODUCT_PERFORMANCE))
     return found

@@ -33,18 +33,23 @@ def mirror_orders(lake: Lake, orders: DataFrame) -> None:
     lake.overwrite(MIRROR_ORDERS, orders.withColumn("change_id", F.lit(None)))
 
 
+def upserts(lake: Lake, latest: DataFrame) -> DataFrame:
+    """The rows that the latest changes bring into the lake."""
+    return lake.without_erased(latest.where(~is_delete()))
+
+
 def merge_orders(lake: Lake, changes: DataFrame) -> None:
     """Merge changes into the stored orders, rewriting only the weeks that lose or gain rows."""
     with staged_update(lake) as update:
         latest = update.keep(latest_changes(changes, *ORDER_KEY))
-        _supersede(update, MIRROR_ORDERS, latest, latest.where(~is_delete()))
+        supersede(update, MIRROR_ORDERS, latest, upserts(lake, latest))
 
 
 def revise_sales(lake: Lake, changes: DataFrame, customers: DataFrame, products: DataFrame) -> None:
     """Apply changes to silver and the stored marts, for the old and the new day of each row."""
     with staged_update(lake) as update:
         latest = update.keep(latest_changes(changes, *ORDER_KEY))
-        new_rows = (latest.where(~is_delete()), customers, products)
+        new_rows = (upserts(lake, latest), customers, products)
         stored = lake.read(SALES)
         coming = update.keep(silver.build_sales(*new_rows))
         touched = update.keep(_superseded(stored, latest).unionByName(coming).select(MART_KEYS))
@@ -54,7 +59,7 @@ def revise_sales(lake: Lake, changes: DataFrame, customers: DataFrame, products:
         day_sales = update.replace(SALES, coming.unionByName(staying), days)
         refresh_marts(update, days, day_sales, touched)
         if lake.exists(ORDER_QUARANTINE):
-            _supersede(update, ORDER_QUARANTINE, latest, silver.faulty_orders(*new_rows))
+            supersede(update, ORDER_QUARANTINE, latest, silver.faulty_orders(*new_rows))
 
 
 def orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def customer_segments_incremental(spark: SparkSession, source_dir: str) -> DataF
     return lake.read(SEGMENT_CHANGES)
 
 
-def _supersede(update: Update, table: Table, latest: DataFrame, coming: DataFrame) -> None:
+def supersede(update: Update, table: Table, latest: DataFrame, coming: DataFrame) -> None:
     """Stage the coming rows in place of all rows of the changed keys, in whichever partition."""
     lake, coming = update.lake, coming.select(*table.columns)
     weeks = table.partitions_of(_superseded(lake.read(table), latest).unionByName(coming))

@@ -48,7 +48,8 @@ def restate_products(
         merged = apply_changes(lake.read(MIRROR_PRODUCTS), changes, key)
         catalogue = update.replace(MIRROR_PRODUCTS, merged)
         changed = update.keep(changes.select(key).distinct())
-        sales = silver.build_sales(lookup(orders, changed, key), customers, catalogue)
+        reached = lookup(lake.without_erased(orders), changed, key)
+        sales = silver.build_sales(reached, customers, catalogue)
         after = update.keep(gold.product_performance(sales))
         update.merge(PRODUCT_PERFORMANCE, changed, lambda _: after)
 

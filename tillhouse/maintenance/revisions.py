@@ -21,16 +21,24 @@ MART_KEYS = [mart.key for mart in gold.MARTS.values()]
 
 
 def refresh_marts(
-    update: Update, days: Collection[str], day_sales: DataFrame, touched: DataFrame
+    update: Update,
+    days: Collection[str],
+    day_sales: DataFrame,
+    touched: DataFrame,
+    marts: Collection[Table] = tuple(gold.MARTS),
 ) -> None:
     """Stage what makes the stored marts equal a full rebuild, and check all the new rows.
 
     `day_sales` are all sales of the changed `days` as they will be. `touched` has the day, customer
     and product of every sale that comes or goes; only these are recomputed.
     """
-    marts = [mart for mart in gold.MARTS if update.lake.exists(mart)]
-    refreshes = (partial(_refresh, update, mart, days, day_sales, touched) for mart in marts)
-    new_rows = side_by_side(update.lake.spark, refreshes)
+
+    def refresh(mart: Table) -> DataFrame:
+        with gold.guarding_totals(mart):
+            return _refresh(update, mart, days, day_sales, touched)
+
+    marts = [mart for mart in marts if update.lake.exists(mart)]
+    new_rows = side_by_side(update.lake.spark, (partial(refresh, mart) for mart in marts))
     datasets = {silver.DATASET: day_sales} | {m.name: rows for m, rows in zip(marts, new_rows)}
     rules = [rule for rule in silver.RULES + gold.RULES if isinstance(rule, RowRule)]
     check(datasets, [rule for rule in rules if rule.dataset in datasets]).enforce()

@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import computed_once, union_all
 from tillhouse.functions.dates import real_time
 from tillhouse.quality.checks import QualityError, check, gate, gate_report
-from tillhouse.quality.rules import NotEmpty, faultless, faulty, no_nulls, positive, row_faults
+from tillhouse.quality.rules import (
+    NotEmpty,
+    faultless,
+    faulty,
+    if_faulty,
+    no_nulls,
+    positive,
+    row_faults,
+)
 from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import BRONZE, REJECTED
-from tillhouse.storage.updates import writing
+from tillhouse.storage.updates import SET_ASIDE, staged_update, writing
 
 RULES = [
     *(NotEmpty(dataset) for dataset in BRONZE),
@@ -48,24 +56,38 @@ def rejected(dataset: str, rows: DataFrame) -> DataFrame:
     return faulty(checked, row_faults(RULES, dataset)).select("delivered.*", "reasons")
 
 
+def classified(dataset: str, rows: DataFrame) -> DataFrame:
+    """All rows in bronze types, the rejected ones marked to be set aside."""
+    checked = typed(rows.withColumn("delivered", F.struct(*rows.columns)))
+    return checked.withColumn(SET_ASIDE, if_faulty(F.col("delivered"), row_faults(RULES, dataset)))
+
+
 def valid_events(events: DataFrame) -> DataFrame:
     """Accepted events, each once however often it was delivered."""
     return accepted("events", events).distinct()
 
 
 def load(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
-    """Store the given datasets, setting bad rows aside. Only an empty dataset stops the load."""
-    with writing(lake):
+    """Store the given datasets, setting bad rows aside. Only an empty dataset stops the load.
+
+    Each is read once. Rows of erased accounts are left out, here as in every other load.
+    """
+    with staged_update(lake) as update:
+
+        def stage(name: str) -> None:
+            rows = classified(name, lake.without_erased(raw[name]))
+            _, set_aside = update.sort_out(BRONZE[name], rows)
+            update.publish_as_replacement(BRONZE[name], None)
+            update.replace(REJECTED[name], set_aside)
+
         check(raw, [NotEmpty(dataset) for dataset in raw]).enforce()
-        outputs = {BRONZE[name]: accepted(name, rows) for name, rows in raw.items()}
-        outputs |= {REJECTED[name]: rejected(name, rows) for name, rows in raw.items()}
-        side_by_side(lake.spark, (partial(lake.overwrite, *output) for output in outputs.items()))
+        side_by_side(lake.spark, (partial(stage, name) for name in raw))
 
 
 def load_strictly(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
     """Store the given datasets whole if every rule holds; otherwise store none and fail."""
     with writing(lake):
-        datasets = {name: typed(rows) for name, rows in raw.items()}
+        datasets = {name: typed(lake.without_erased(rows)) for name, rows in raw.items()}
         gate(lake, "bronze", datasets, [rule for rule in RULES if rule.dataset in datasets])
         writes = (partial(lake.overwrite, BRONZE[name], rows) for name, rows in datasets.items())
         side_by_side(lake.spark, writes)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from contextlib import suppress
+from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, per_order
 from tillhouse.plans import silver
-from tillhouse.quality.checks import QualityError, gate, gate_report
-from tillhouse.quality.rules import NotEmpty, no_nulls, positive
+from tillhouse.quality.checks import QualityError, enforcing, gate, gate_report
+from tillhouse.quality.rules import FitsMoney, NotEmpty, no_nulls, positive
 from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
@@ -34,6 +34,7 @@ RULES = [
     *positive("product_performance", "revenue"),
 ]
 
+DAILY_GRAIN = ["order_date", "region", "category"]
 CUSTOMER_GRAIN = ["customer_id", "customer_name", "region"]
 
 
@@ -66,7 +67,7 @@ def summarise(sales: DataFrame, *grain: str) -> DataFrame:
 
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Orders, buyers, items and turnover by day, region and category."""
-    totals = summarise(sales, "order_date", "region", "category")
+    totals = summarise(sales, *DAILY_GRAIN)
     return totals.withColumnsRenamed({"customers": "active_customers", "amount": "gmv"})
 
 
@@ -109,13 +110,27 @@ MARTS = {
 }
 
 
+def guarding_totals(mart: Table) -> AbstractContextManager:
+    """Around the computation of a mart: stop with a named rule if its money overflows."""
+    return enforcing(FitsMoney(mart.name, MARTS[mart].money))
+
+
+def audit(lake: Lake, sales: DataFrame, marts: Mapping[Table, DataFrame]) -> None:
+    """Check the gold rules of the given marts, and stop if one is broken."""
+    datasets = {silver.DATASET: sales} | {mart.name: rows for mart, rows in marts.items()}
+    gate(lake, "gold", datasets, [rule for rule in RULES if rule.dataset in datasets])
+
+
 def publish(lake: Lake, sales: DataFrame, marts: Collection[Table] = tuple(MARTS)) -> None:
     """Compute each mart once, check them all, and write none to gold unless every rule holds."""
     with staged_update(lake) as update:
-        builds = (partial(update.replace, mart, MARTS[mart].build(sales)) for mart in marts)
-        staged = side_by_side(lake.spark, builds)
-        datasets = {silver.DATASET: sales} | {mart.name: rows for mart, rows in zip(marts, staged)}
-        gate(lake, "gold", datasets, [rule for rule in RULES if rule.dataset in datasets])
+
+        def stage(mart: Table) -> DataFrame:
+            with guarding_totals(mart):
+                return update.replace(mart, MARTS[mart].build(sales))
+
+        staged = side_by_side(lake.spark, (partial(stage, mart) for mart in marts))
+        audit(lake, sales, dict(zip(marts, staged)))
 
 
 def lake_with_marts(exports: Exports, *marts: Table) -> Lake:

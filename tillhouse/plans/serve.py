@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import union_all
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import money_sum
-from tillhouse.plans import gold
+from tillhouse.plans import gold, silver
 from tillhouse.session import side_by_side
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
@@ -51,9 +51,14 @@ def serving_refresh(
 ) -> DataFrame:
     """Build the marts, serve them, and describe what is served.
 
-    Creating and loading are repeated, so the totals also show that a repeat doubles nothing.
+    Creating and loading are repeated, so the totals also show that a repeat doubles nothing. The
+    marts are kept for as long as the catalog knows them: in the warehouse if it has a metastore.
     """
-    lake = gold.lake_with_marts(Exports(spark, source_dir), *gold.MARTS)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        lake = Lake.scratch(spark)
+    else:
+        lake = Lake(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}_lake")
+    gold.publish(lake, materialize(silver.sales_of(Exports(spark, source_dir))))
     serving = CatalogServing(lake, database)
     for _ in range(loads):
         serving.create()

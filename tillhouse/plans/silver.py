@@ -21,8 +21,10 @@ from tillhouse.quality.rules import (
     Faults,
     ForeignKey,
     NotEmpty,
+    any_fault,
     faultless,
     faulty,
+    if_faulty,
     no_nulls,
     nonpositive,
     positive,
@@ -32,7 +34,7 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDERS, PAID
 from tillhouse.storage.lake import Lake, Written
 from tillhouse.storage.layout import ORDER_QUARANTINE, SALES
-from tillhouse.storage.updates import Update, staged_update, writing
+from tillhouse.storage.updates import SET_ASIDE, Update, staged_update
 
 INPUTS = ("orders", "customers", "products")
 DATASET = "silver_orders"
@@ -132,6 +134,22 @@ def faulty_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     return faulty(marked, {**own_faults(), **match_faults()}).select(*ORDER_QUARANTINE.columns)
 
 
+def classified(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales and, marked to be set aside, the faulty rows, from one pass over the orders."""
+    buyers = typed_customers(bronze.accepted("customers", customers))
+    catalogue = typed_products(bronze.accepted("products", products))
+    rows = orders.select(*ORDERS)
+    rows = lookup(rows, buyers.withColumn("customer_known", F.lit(True)), "customer_id", how="left")
+    rows = lookup(rows, catalogue.withColumn("product_known", F.lit(True)), "product_id", how="left")
+    faults = {**own_faults(), **match_faults()}
+    typed = {
+        SET_ASIDE: if_faulty(F.struct(*ORDERS), faults),
+        "order_date": real_date("order_date"),
+        "total_amount": to_cents("total_amount"),
+    }
+    return narrowed(rows.where(f"status = '{PAID}' OR {any_fault(faults)}").withColumns(typed))
+
+
 def load(
     lake: Lake,
     orders: DataFrame,
@@ -144,11 +162,15 @@ def load(
     By default the orders are the shop's whole history, and a stored day that they lack is emptied.
     With `keep_other_days` they are a delivery of some days, and only those are replaced.
     """
-    with writing(lake):
-        written = _write_days(lake, build_sales(orders, customers, products), keep_other_days)
-        set_aside = faulty_orders(orders, customers, products)
-        _write_quarantine(lake, set_aside, written.partitions if keep_other_days else None)
-        return written
+    with staged_update(lake) as update:
+        rows = classified(lake.without_erased(orders), customers, products)
+        written, set_aside = update.sort_out(SALES, rows)
+        if not written.rows:
+            raise QualityError(NotEmpty(DATASET).message)
+        days = written.partitions if keep_other_days else None
+        update.publish_as_replacement(SALES, days)
+        requarantine_days(update, set_aside, days)
+    return written
 
 
 def load_strictly(
@@ -159,20 +181,28 @@ def load_strictly(
     keep_other_days: bool = False,
 ) -> Written:
     """Like `load`, but a single orphan or invalid row fails the job before anything is written."""
-    with writing(lake):
+    with staged_update(lake) as update:
+        orders = lake.without_erased(orders)
         enriched = enrich(orders, customers, products)
         inputs = {"orders": orders, "customers": customers, "products": products}
         gate(lake, "silver", {**inputs, DATASET: enriched}, RULES)
-        written = _write_days(lake, narrowed(enriched), keep_other_days)
+        written = update.write(SALES, narrowed(enriched))
+        days = written.partitions if keep_other_days else None
+        update.publish_as_replacement(SALES, days)
         if lake.exists(ORDER_QUARANTINE):
             # Rows that an earlier load parked must not be recovered on top of the new days.
-            no_rows = small_frame(lake.spark, [], ORDER_QUARANTINE.columns)
-            _write_quarantine(lake, no_rows, written.partitions if keep_other_days else None)
-        return written
+            requarantine_days(update, small_frame(lake.spark, [], ORDER_QUARANTINE.columns), days)
+    return written
+
 
+def requarantine_days(update: Update, set_aside: DataFrame, days: Collection[str] | None) -> None:
+    """Stage a delivery's faulty rows, in place of those of its days and of earlier copies.
 
-def requarantine_days(update: Update, set_aside: DataFrame, days: Collection[str]) -> None:
-    """Stage a delivery's faulty rows, in place of those of its days and of earlier copies."""
+    Without days, they replace the whole quarantine.
+    """
+    if days is None:
+        update.replace(ORDER_QUARANTINE, set_aside)
+        return
     new = update.keep(set_aside)
     listed = small_frame(update.lake.spark, [(day,) for day in days], {"order_date": "string"})
     weeks = ORDER_QUARANTINE.partitions_of(new.select("order_date").union(listed))
@@ -235,22 +265,3 @@ def _paid_rows(orders: DataFrame) -> DataFrame:
 def _with_records(paid: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     bought = lookup(paid, typed_customers(customers), "customer_id")
     return lookup(bought, typed_products(products), "product_id").select(*SALES.columns)
-
-
-def _write_days(lake: Lake, sales: DataFrame, keep_other_days: bool) -> Written:
-    """Writing no rows replaces no day, so the write doubles as the check for emptiness."""
-    written = lake.overwrite_present(SALES, sales)
-    if not written.rows:
-        raise QualityError(NotEmpty(DATASET).message)
-    if not keep_other_days:
-        lake.empty_partitions(SALES, set(lake.partitions(SALES)) - set(written.partitions))
-    return written
-
-
-def _write_quarantine(lake: Lake, set_aside: DataFrame, days: Collection[str] | None) -> None:
-    """Replace the quarantined rows of the given days, or all of them."""
-    if days is None:
-        lake.overwrite(ORDER_QUARANTINE, set_aside)
-        return
-    with staged_update(lake) as update:
-        requarantine_days(update, set_aside, days)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import small_frame, union_all
-from tillhouse.quality.rules import ForeignKey, NotEmpty, Rule
+from tillhouse.quality.rules import FitsMoney, ForeignKey, NotEmpty, Rule
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import FINDINGS, GATE_REPORTS
 
@@ -77,6 +80,17 @@ def gate(lake: Lake, stage: str, datasets: Mapping[str, DataFrame], rules: Seque
     report.enforce()
 
 
+@contextmanager
+def enforcing(rule: FitsMoney) -> Iterator[None]:
+    """Report an overflow in the block's actions as a breach of the rule."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if "NUMERIC_VALUE_OUT_OF_RANGE" in str(error):
+            raise QualityError(rule.message) from error
+        raise
+
+
 def gate_report(lake: Lake, stage: str) -> DataFrame:
     """What a stage's gate found when it last ran."""
     return lake.read(GATE_REPORTS[stage]).orderBy("position")

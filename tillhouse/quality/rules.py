@@ -10,9 +10,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import MONEY
+
 # By reason, a SQL condition that says a row has that fault. No condition is ever null.
 Faults = Mapping[str, str]
 
@@ -89,6 +91,18 @@ class ForeignKey:
         )
 
 
+@dataclass(frozen=True)
+class FitsMoney:
+    """Every total in the column fits the money type. This is checked while it is computed."""
+
+    dataset: str
+    column: str
+
+    @property
+    def message(self) -> str:
+        return f"{self.dataset}.{self.column} must fit {MONEY}"
+
+
 RowRule = NoNulls | Positive
 Rule = NotEmpty | RowRule | ForeignKey
 
@@ -126,5 +140,14 @@ def faultless(rows: DataFrame, faults: Faults) -> DataFrame:
 
 def faulty(rows: DataFrame, faults: Faults) -> DataFrame:
     """The other rows, with all their `reasons` in the given order, joined by commas."""
+    return rows.where(any_fault(faults)).withColumn("reasons", _reasons(faults))
+
+
+def if_faulty(delivered: Column, faults: Faults) -> Column:
+    """For a row with a fault, a struct of its values with the `reasons` added; otherwise null."""
+    return F.when(F.expr(any_fault(faults)), delivered.withField("reasons", _reasons(faults)))
+
+
+def _reasons(faults: Faults) -> Column:
     found = ", ".join(f"if({fault}, '{reason}', NULL)" for reason, fault in faults.items())
-    return rows.where(any_fault(faults)).withColumn("reasons", F.expr(f"concat_ws(',', {found})"))
+    return F.expr(f"concat_ws(',', {found})")

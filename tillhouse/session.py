@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 # Beyond this many shuffle partitions Spark reports average block sizes, which hide a hot key,
 # unless the following setting was made before the application started.
 _MOST_MEASURED_PARTITIONS = 2000
@@ -67,6 +69,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MOST_ACTIONS_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]

@@ -70,6 +70,10 @@ class Location:
         Nothing in the target is replaced. Each file is either still here or already there, so an
         interrupted move is finished by repeating it.
         """
+        if self.exists() and not target.exists():
+            self._file_system.mkdirs(_hadoop_path(target.path).getParent())
+            self.move_to(target)
+            return
         self._file_system.mkdirs(_hadoop_path(target.path))
         taken = set(target.names())
         for name in self.names():

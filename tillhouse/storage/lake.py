@@ -7,17 +7,20 @@ import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ddl, small_frame
-from tillhouse.session import tune
+from tillhouse.operators.lookup import lookup
+from tillhouse.session import side_by_side, tune
 from tillhouse.storage.files import Location
-from tillhouse.storage.lock import exclusive
+from tillhouse.storage.layout import ERASED_ACCOUNTS
+from tillhouse.storage.lock import Claim, exclusive
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import REMOVED, Table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,7 @@ class Lake:
         self.spark = spark
         self.root = Location.of(spark, root)
         self._writing_thread: int | None = None
+        self._claim: Claim | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -50,12 +54,17 @@ class Lake:
         if self._writing_thread == threading.get_ident():
             yield
             return
-        with exclusive(self.root / "_locks", wait_seconds):
-            self._writing_thread = threading.get_ident()
+        with exclusive(self.root / "_locks", wait_seconds) as claim:
+            self._writing_thread, self._claim = threading.get_ident(), claim
             try:
                 yield
             finally:
-                self._writing_thread = None
+                self._writing_thread, self._claim = None, None
+
+    def confirm_lock(self) -> None:
+        """Fail if this job took the lock but may since have lost it."""
+        if self._claim:
+            self._claim.renew()
 
     def location(self, table: Table) -> Location:
         return self.root / table.folder
@@ -70,15 +79,30 @@ class Lake:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. If partitions are named, no other partition is even listed."""
+        """The current rows. If partitions are named, no other partition is even listed."""
+        rows, key = self.read_files(table, partitions), table.revised_by
+        if key and set(self.partitions(table)) - {"0"}:
+            changed = rows.where("revision > 0").groupBy(key).agg(F.max("revision").alias("last"))
+            rows = lookup(rows, changed, key, how="left")
+            rows = rows.where(f"revision = coalesce(last, 0) AND NOT {REMOVED}")
+        return rows.select(*table.columns)
+
+    def read_files(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """All that the files hold: every stored column, and superseded revisions too."""
         folder = self.location(table)
         if partitions is None:
-            return self._scan(table, [folder]).select(*table.columns)
+            return self._scan(table, [folder])
         present = sorted(set(partitions) & set(self.partitions(table)))
         if not present:
-            return small_frame(self.spark, [], table.columns)
-        folders = [folder / f"{table.partitioning.column}={name}" for name in present]
-        return self._scan(table, folders).select(*table.columns)
+            return small_frame(self.spark, [], table.stored_columns)
+        return self._scan(table, [folder / f"{table.partitioning.column}={own}" for own in present])
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows, less those of the accounts that were erased from this lake."""
+        if "customer_id" not in rows.columns or not self.exists(ERASED_ACCOUNTS):
+            return rows
+        erased = self.read(ERASED_ACCOUNTS).toDF("customer_id")
+        return lookup(rows, erased, "customer_id", how="anti")
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
@@ -104,16 +128,14 @@ class Lake:
         stale = set(self.partitions(table))
         if partitions is not None:
             stale &= set(partitions)
-        written = self.overwrite_present(table, rows)
+        written = self._write(table, rows, "overwrite")
         self.empty_partitions(table, stale - set(written.partitions))
         return written
 
-    def overwrite_present(self, table: Table, rows: DataFrame) -> Written:
-        """Replace the partitions that occur in the rows and leave all others as they are.
-
-        The old rows stay until the new ones are complete.
-        """
-        return self._write(table, rows, "overwrite")
+    def empty(self, folder: Location) -> None:
+        """Overwrite a table's folder with no rows. A partitioned write leaves not even one file."""
+        nothing = small_frame(self.spark, [], {"value": "int", "part": "int"}).write
+        nothing.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", "part")
 
     def empty_partitions(self, table: Table, partitions: Collection[str]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
@@ -133,12 +155,28 @@ class Lake:
             self.spark.catalog.dropTempView(view)
         log.info("%s: emptied %s", table.folder, ", ".join(sorted(partitions)))
 
+    def make_room(
+        self, table: Table, replaced: Collection[str] | None, arriving: Collection[str]
+    ) -> None:
+        """Empty a table, or its `replaced` partitions, for the files of the `arriving` ones."""
+        folder = self.location(table)
+        if not folder.exists():
+            return
+        stored = set(self.partitions(table)) if table.partitioning else set()
+        if replaced is None or stored <= {*replaced, *arriving}:
+            self.empty(folder)
+            return
+        refilled = (folder / f"{table.partitioning.column}={own}" for own in stored & set(arriving))
+        side_by_side(self.spark, (partial(self.empty, partition) for partition in refilled))
+        self.empty_partitions(table, stored & set(replaced) - set(arriving))
+
     def _scan(self, table: Table, folders: list[Location]) -> DataFrame:
         reader = self.spark.read.schema(ddl(table.stored_columns))
         reader = reader.option("basePath", self.location(table).path)
         return reader.parquet(*(folder.path for folder in folders))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
+        self.confirm_lock()
         seen, measures, partition_columns = Observation(), [F.expr("count(*) AS rows")], []
         if table.partitioning:
             measures.append(table.partition_names())

@@ -3,46 +3,62 @@
 from __future__ import annotations
 
 from tillhouse.functions.columns import Columns
+from tillhouse.functions.dates import DAY
 from tillhouse.functions.money import MONEY
 from tillhouse.sources.schemas import CHANGE, CUSTOMERS, EVENTS, EXPORTS, ORDERS, PRODUCTS
-from tillhouse.storage.table import Partitioning, Table
+from tillhouse.storage.table import BY_REVISION, Partitioning, Table
 
 TABLES: dict[str, Table] = {}  # By folder.
 
-# Part of the stored layout: tables keyed by customer must be rebuilt if it changes.
-CUSTOMER_BUCKETS = 16
 
-
-def _table(layer: str, name: str, columns: Columns, split: Partitioning | None = None) -> Table:
-    table = Table(layer, name, columns, split)
+def _table(
+    layer: str,
+    name: str,
+    columns: Columns,
+    split: Partitioning | None = None,
+    revised_by: str | None = None,
+) -> Table:
+    table = Table(layer, name, columns, BY_REVISION if revised_by else split, revised_by)
     TABLES[table.folder] = table
     return table
 
 
+def _utc_day(time: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_seconds({time}) / {DAY}) AS int))"
+
+
 def _by_utc_day(time: str, stays_small: bool = False) -> Partitioning:
-    day = f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))"
-    return Partitioning("day", "date", day, stays_small)
+    return Partitioning("day", "date", _utc_day(time), stays_small)
 
 
-_BY_ORDER_DATE = Partitioning("order_date", "date")
-_SUMMARY_BY_ORDER_DATE = Partitioning("order_date", "date", stays_small=True)
-_BY_CUSTOMER = Partitioning("bucket", "int", f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS})")
-# Unvalidated orders go by the Monday of their week; unreadable dates share one partition.
-_BY_ORDER_WEEK = Partitioning(
-    "week",
+def _by_week(text: str) -> Partitioning:
+    """Unvalidated rows go by the Monday of their week; unreadable dates share one partition."""
+    monday = f"CAST(trunc(try_cast({text} AS date), 'WEEK') AS string)"
+    return Partitioning("week", "string", f"coalesce({monday}, 'undated')")
+
+
+# Sessions go by the day on which they end. Those of over a day, which could reach back to any other
+# day, share one partition.
+LONG_SESSIONS = "long"
+_BY_SESSION_END = Partitioning(
+    "day",
     "string",
-    "coalesce(CAST(trunc(try_cast(order_date AS date), 'WEEK') AS string), 'undated')",
+    f"if(unix_seconds(session_end) - unix_seconds(session_start) > {DAY}, "
+    f"'{LONG_SESSIONS}', CAST({_utc_day('session_end')} AS string))",
 )
+_BY_ORDER_DATE = Partitioning("order_date", "date")
+_SUMMARY_BY_ORDER_DATE = Partitioning("order_date", "date", stays_small=True)
+_BY_ORDER_WEEK = _by_week("order_date")
 _REASONS = {"reasons": "string"}
 _TYPED_EVENTS = EVENTS | {"event_time": "timestamp"}
 
 # Mirror: unvalidated copies of the shop's own tables, kept current from its change logs.
 
-MIRROR_CUSTOMERS = _table("mirror", "customers", CUSTOMERS, _BY_CUSTOMER)
+MIRROR_CUSTOMERS = _table("mirror", "customers", CUSTOMERS, revised_by="customer_id")
 MIRROR_PRODUCTS = _table("mirror", "products", PRODUCTS)
 MIRROR_ORDERS = _table("mirror", "orders", ORDERS | {"change_id": "bigint"}, _BY_ORDER_WEEK)
-MIRROR_EVENTS = _table("mirror", "events", EVENTS)
-LIVE_CUSTOMERS = _table("mirror", "live_customers", CUSTOMERS | CHANGE, _BY_CUSTOMER)
+MIRROR_EVENTS = _table("mirror", "events", EVENTS, _by_week("event_time"))
+LIVE_CUSTOMERS = _table("mirror", "live_customers", CUSTOMERS | CHANGE, revised_by="customer_id")
 
 # Bronze: rows that passed the intake rules. Quarantine: those that did not, with the reasons.
 
@@ -50,7 +66,7 @@ BRONZE = {
     "customers": _table("bronze", "customers", CUSTOMERS),
     "products": _table("bronze", "products", PRODUCTS),
     "orders": _table("bronze", "orders", ORDERS),
-    "events": _table("bronze", "events", _TYPED_EVENTS),
+    "events": _table("bronze", "events", _TYPED_EVENTS, _by_utc_day("event_time")),
 }
 REJECTED = {name: _table("quarantine", name, EXPORTS[name] | _REASONS) for name in BRONZE}
 LIVE_EVENTS = _table("bronze", "live_events", _TYPED_EVENTS, _by_utc_day("event_time"))
@@ -121,7 +137,7 @@ CUSTOMER_SEGMENTS = _table(
         "avg_order_value": MONEY,
         "segment": "string",
     },
-    _BY_CUSTOMER,
+    revised_by="customer_id",
 )
 PRODUCT_PERFORMANCE = _table(
     "gold",
@@ -214,7 +230,7 @@ LIVE_SESSIONS = _table(
         "event_count": "bigint",
         "converted": "boolean",
     },
-    _by_utc_day("session_end"),
+    _BY_SESSION_END,
 )
 CART_MATCHES = _table(
     "gold",
@@ -229,6 +245,18 @@ CART_MATCHES = _table(
     },
     _by_utc_day("purchase_time"),
 )
+EXPIRED_EVENTS = _table(
+    "gold",
+    "expired_events",
+    {
+        "event_date": "date",
+        "product_id": "bigint",
+        "event_type": "string",
+        "event_count": "bigint",
+        "customers": "bigint",
+    },
+    Partitioning("event_date", "date"),
+)
 RECOMMENDATIONS = _table(
     "gold",
     "product_recommendations",
@@ -240,8 +268,9 @@ GMV_FORECAST = _table(
     {"category": "string", "order_date": "date", "actual_gmv": MONEY, "forecast_gmv": "double"},
 )
 
-# Audit: what the checks found.
+# Audit: what the checks found, and the accounts that must never be loaded again.
 
+ERASED_ACCOUNTS = _table("audit", "erased_accounts", {"account_id": "bigint"})
 FINDINGS = {
     "position": "int",
     "dataset": "string",

@@ -2,7 +2,7 @@
 
 A writer files a claim and then looks for other live claims. Of two that race, at least one sees
 the other and stands back. A claim stays live through a heartbeat, so that of a killed process
-lapses by itself.
+lapses by itself. A writer therefore renews its claim once more before it publishes anything.
 """
 
 from __future__ import annotations
@@ -25,22 +25,42 @@ _HEARTBEAT = "heartbeat"
 
 
 class LakeBusyError(RuntimeError):
-    """Another job is writing to the same lake."""
+    """Another job is, or may be, writing to the same lake."""
+
+
+class Claim:
+    """A writer's hold on the lock. Once it has lapsed it is never renewed."""
+
+    def __init__(self, folder: Location) -> None:
+        self._heartbeat = folder / _HEARTBEAT
+        self._lapsed = False
+        self._renewing = threading.Lock()
+
+    def renew(self) -> None:
+        """Extend the claim, or fail if another writer could have started in the meantime."""
+        with self._renewing:
+            if not self._lapsed and self._heartbeat.exists():
+                last = self._heartbeat.modified_at()
+                self._heartbeat.write_text("")
+                if self._heartbeat.modified_at() - last < LEASE_SECONDS:
+                    return
+            self._lapsed = True
+            raise LakeBusyError(f"the claim {self._heartbeat.path} has lapsed")
 
 
 @contextmanager
-def exclusive(claims: Location, wait_seconds: float = 0) -> Iterator[None]:
+def exclusive(claims: Location, wait_seconds: float = 0) -> Iterator[Claim]:
     """Hold the only live claim in a folder, waiting for it up to the given time."""
-    claim = _acquire(claims, time.monotonic() + wait_seconds)
-    released = threading.Event()
+    folder = _acquire(claims, time.monotonic() + wait_seconds)
+    claim, released = Claim(folder), threading.Event()
     heart = threading.Thread(target=_keep_alive, args=(claim, released), daemon=True)
     heart.start()
     try:
-        yield
+        yield claim
     finally:
         released.set()
         heart.join()
-        claim.remove()
+        folder.remove()
 
 
 def _acquire(claims: Location, deadline: float) -> OwnFolder:
@@ -64,9 +84,9 @@ def _is_live(claim: Location, lapsed_before: float) -> bool:
         return (claim / _HEARTBEAT).exists()
 
 
-def _keep_alive(claim: Location, released: threading.Event) -> None:
+def _keep_alive(claim: Claim, released: threading.Event) -> None:
     while not released.wait(LEASE_SECONDS / 6):
         try:
-            (claim / _HEARTBEAT).write_text("")
-        except Py4JJavaError:
-            log.warning("could not renew the claim %s", claim.path, exc_info=True)
+            claim.renew()
+        except (Py4JJavaError, LakeBusyError) as error:
+            log.warning("could not renew the claim: %s", error)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from functools import cache
 
@@ -17,6 +18,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return _application_folder(spark, _shared_root(spark)).new_folder(purpose)
 
 
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a scratch folder of this or any other application."""
+    return bool(re.search("/tillhouse-[0-9a-f]{32}/", path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table.
 

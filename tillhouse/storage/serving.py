@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import conform, ddl, small_frame
 from tillhouse.functions.dates import month_key
+from tillhouse.storage.files import Location
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import CUSTOMER_SEGMENTS, DAILY_SALES, PRODUCT_PERFORMANCE
+from tillhouse.storage.scratch import is_scratch
 from tillhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,13 @@ SORT_KEYS = {
     PRODUCT_PERFORMANCE: ("category", "revenue", "product_id"),
 }
 
+_SLOTS = ("a", "b")
+_MONTH = "month_key"
+
+
+class ServingConflictError(RuntimeError):
+    """A serving table of that name belongs to another lake."""
+
 
 class Serving(Protocol):
     """A place from which the three marts are served."""
@@ -44,7 +55,12 @@ class Serving(Protocol):
 
 @dataclass(frozen=True)
 class CatalogServing:
-    """Sorted Parquet tables in Spark's catalog, stored in the lake's `serving` folder."""
+    """Sorted Parquet tables in Spark's catalog, stored in the lake's `serving` folder.
+
+    Each table has two folders. A load fills the idle one and then points the table at it, so the old
+    rows are served until the new ones are complete. Tables of another lake are never touched,
+    unless that was a scratch lake, which any lake may succeed.
+    """
 
     lake: Lake
     database: str = DEFAULT_DATABASE
@@ -55,30 +71,39 @@ class CatalogServing:
         return cls(lake, f"{DEFAULT_DATABASE}_{uuid4().hex}")
 
     def create(self) -> None:
-        spark, folder = self.lake.spark, self.lake.root / "serving"
-        spark.sql(
+        self.lake.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-            {"name": self.database, "path": folder.path},
+            {"name": self.database, "path": (self.lake.root / "serving").path},
         )
         for mart in SORT_KEYS:
-            by_month = "PARTITIONED BY (month_key int)" if mart is DAILY_SALES else ""
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(mart.columns)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') {by_month} LOCATION :path",
-                {"name": self._name(mart), "path": (folder / mart.name).path},
-            )
-            if not (folder / mart.name).exists():
-                (folder / mart.name / "_SUCCESS").write_text("")
-            elif by_month:
-                # The files may have outlived the catalog that knew their months.
-                spark.catalog.recoverPartitions(self._name(mart))
+            folder = self._home(mart) / self._current_slot(mart)
+            if not folder.exists():
+                (folder / "_SUCCESS").write_text("")
+            by_month = f"PARTITIONED BY ({_MONTH} int)" if mart is DAILY_SALES else ""
+            is_new = not self.lake.spark.catalog.tableExists(self._name(mart))
+            if is_new:
+                columns = f"({ddl(mart.columns)}) USING parquet {by_month}"
+                self._sql(mart, f"CREATE TABLE IDENTIFIER(:name) {columns} LOCATION :path", folder)
+            # The files may have outlived their catalog, or a load may have stopped while switching.
+            if is_new or self._own_location(mart) != folder.path:
+                self._point_at(mart, folder)
 
     def load(self, mart: Table, rows: DataFrame) -> None:
-        rows, order = conform(rows, mart.columns), SORT_KEYS[mart]
+        home, old = self._home(mart), self._current_slot(mart)
+        if self._own_location(mart) != (home / old).path:
+            self._point_at(mart, home / old)
+        (new,) = set(_SLOTS) - {old}
+        rows, months = conform(rows, mart.columns), []
         if mart is DAILY_SALES:
-            rows = rows.withColumn("month_key", month_key("order_date"))
-            order = ("month_key", *order)
-        rows.orderBy(*order).write.insertInto(self._name(mart), overwrite=True)
+            rows, months = rows.withColumn(_MONTH, month_key("order_date")), [_MONTH]
+        writer = rows.orderBy(*months, *SORT_KEYS[mart]).write.partitionBy(months)
+        writer.option("partitionOverwriteMode", "static").parquet((home / new).path, "overwrite")
+
+        self.lake.confirm_lock()
+        (home / "current").write_text(new)
+        self._point_at(mart, home / new)
+        if (home / old).names() != ["_SUCCESS"]:
+            self.lake.empty(home / old)
         log.info("loaded %s", self._name(mart))
 
     def read(self, mart: Table) -> DataFrame:
@@ -87,6 +112,39 @@ class CatalogServing:
     def _name(self, mart: Table) -> str:
         return f"{self.database}.{mart.name}"
 
+    def _home(self, mart: Table) -> Location:
+        return self.lake.root / "serving" / mart.name
+
+    def _current_slot(self, mart: Table) -> str:
+        pointer = self._home(mart) / "current"
+        return pointer.read_text() if pointer.exists() else _SLOTS[0]
+
+    def _sql(self, mart: Table, statement: str, folder: Location | None = None) -> DataFrame:
+        path = {"path": folder.path} if folder else {}
+        return self.lake.spark.sql(statement, {"name": self._name(mart), **path})
+
+    def _own_location(self, mart: Table) -> str:
+        """The folder that the table is served from, provided that this lake may change that."""
+        (described,) = self._sql(mart, "DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").first()
+        path = Location.of(self.lake.spark, unquote(json.loads(described)["location"])).path
+        if not path.startswith(f"{self._home(mart).path}/") and not is_scratch(path):
+            raise ServingConflictError(f"{self._name(mart)} serves {path}; use another database")
+        return path
+
+    def _point_at(self, mart: Table, folder: Location) -> None:
+        """Only the catalog changes. The table's own location comes last and marks the end."""
+        alter = "ALTER TABLE IDENTIFIER(:name)"
+        if mart is DAILY_SALES:
+            known = {own for (own,) in self._sql(mart, "SHOW PARTITIONS IDENTIFIER(:name)").collect()}
+            months = {name for name in folder.names() if name.startswith(f"{_MONTH}=")}
+            for month in months & known:
+                self._sql(mart, f"{alter} PARTITION ({month}) SET LOCATION :path", folder / month)
+            for month in months - known:
+                self._sql(mart, f"{alter} ADD PARTITION ({month}) LOCATION :path", folder / month)
+            for month in known - months:
+                self._sql(mart, f"{alter} DROP PARTITION ({month})")
+        self._sql(mart, f"{alter} SET LOCATION :path", folder)
+
 
 @dataclass(frozen=True)
 class JdbcServing:

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import Columns, conform
 
 # Rows that carry this column, numbered from 0, are grouped into files by it instead of by size.
+# Its metadata gives the number of `slots`.
 FILE_SLOT = "file_slot"
+# In a revised table, a row with this flag says that its key has no rows any more.
+REMOVED = "removed"
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, stored with the rows or derived from them by a SQL expression.
 
-    Its values are days, weeks or hash buckets: few, never null, and passed around as text.
+    Its values are days, weeks or revisions: few, never null, and passed around as text.
     """
 
     column: str
@@ -32,14 +35,22 @@ class Partitioning:
         return self.derived_by or self.column
 
 
+BY_REVISION = Partitioning("revision", "int")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table in the folder LAYER/NAME of a lake. It is always read and written as declared."""
+    """A table in the folder LAYER/NAME of a lake. It is always read and written as declared.
+
+    A table whose scattered keys change a few at a time is `revised_by` that key. Its full load is
+    revision 0, each change adds a revision, and a key has the rows of the last one that names it.
+    """
 
     layer: str
     name: str
     columns: Columns
     partitioning: Partitioning | None = None
+    revised_by: str | None = None
 
     @property
     def folder(self) -> str:
@@ -50,7 +61,8 @@ class Table:
         """The columns together with the partition column, which readers only see if declared."""
         if self.partitioning is None:
             return self.columns
-        return {**self.columns, self.partitioning.column: self.partitioning.sql_type}
+        flag = {REMOVED: "boolean"} if self.revised_by else {}
+        return {**self.columns, **flag, self.partitioning.column: self.partitioning.sql_type}
 
     def partition_name(self) -> Column:
         """The partition that a row belongs in, as text."""
@@ -79,12 +91,16 @@ class Table:
         if self.partitioning is None:
             return conform(rows, self.columns)
         column = self.partitioning.column
+        if self.revised_by:
+            if column not in rows.columns:
+                rows = rows.withColumns({column: F.lit(0), REMOVED: F.lit(False)})
+            return conform(rows, self.stored_columns)
         slot = {FILE_SLOT: "int"} if FILE_SLOT in rows.columns else {}
         placed = rows.withColumn(column, F.expr(self.partitioning.expression))
         placed = conform(placed, self.stored_columns | slot)
         if slot:
-            (last,) = rows.agg(F.max(FILE_SLOT)).first()
-            return placed.repartitionById((last or 0) + 1, FILE_SLOT).drop(FILE_SLOT)
+            slots = rows.schema[FILE_SLOT].metadata["slots"]
+            return placed.repartitionById(slots, FILE_SLOT).drop(FILE_SLOT)
         if self.partitioning.stays_small:
             return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
         # Rebalancing merges quiet partitions and splits a busy one over many tasks.

@@ -1,9 +1,10 @@
 """Write, audit, publish: changing stored tables so that a stop loses and doubles nothing.
 
-A job first writes all its new rows to a staging folder, reading the old tables as freely as it
-likes, and checks them there. It then writes down what is to be published. Before that note exists
-no table has been touched; once it exists, publishing can be repeated until it succeeds, by this
-job or by the next one.
+A job first writes all its new rows to a staging folder, as the very files that will be published,
+reading the old tables as freely as it likes, and checks them there. It then writes down what is to
+be published. Before that note exists no table has been touched; once it exists, publishing can be
+repeated until it succeeds, by this job or by the next one. Publishing copies no rows: it empties
+what is replaced and moves the staged files in.
 """
 
 from __future__ import annotations
@@ -14,21 +15,27 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import conform
 from tillhouse.session import side_by_side
 from tillhouse.storage.files import Location
 from tillhouse.storage.lake import Lake, Written
 from tillhouse.storage.layout import TABLES
 from tillhouse.storage.scratch import save_and_reopen
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import REMOVED, Table
 
 log = logging.getLogger(__name__)
 
 _STAGING = "_staging"
 _DECIDED = "decided.json"
+_EMPTIED = "emptied"
 _PUBLISHED = "published"
 
+# A struct column that holds what is to be kept of a row that does not belong in its table.
+SET_ASIDE = "set_aside"
+
 
 class Update:
     """The changes that a job has staged so far. Reading the lake still gives the old rows."""
@@ -36,7 +43,7 @@ class Update:
     def __init__(self, lake: Lake, staging: Location) -> None:
         self.lake = lake
         self._staging = staging
-        self._additions = Lake(lake.spark, staging.path)
+        self._staged = Lake(lake.spark, staging.path)
         self._plan: dict = {"replace": {}, "append": [], "markers": {}}
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -49,41 +56,74 @@ class Update:
         """Stage the new content of a table, or of some of its partitions, and return it."""
         if partitions is not None and not partitions:
             return rows.limit(0)
-        staged = save_and_reopen(rows, self._staging / table.folder, self.lake.spark)
-        self._plan["replace"][table.folder] = {
-            "schema": staged.schema.toDDL(),
-            "partitions": None if partitions is None else list(partitions),
-        }
-        return staged
+        self.write(table, rows)
+        self.publish_as_replacement(table, partitions)
+        return self.staged(table)
 
     def merge(
         self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Stage, in place of the stored rows with the given keys, what `revise` makes of them.
+        """Stage, in place of the stored rows with some distinct keys, what `revise` makes of them.
 
-        The table's partitioning, if any, must follow from the key columns. Only partitions that
-        hold one of the keys are rewritten.
+        A revised table gains one revision with just those keys. Any other table is rewritten.
         """
-        partitions = table.partitions_of(keys)
-        stored = self.lake.read(table, partitions)
+        stored = self.lake.read(table)
         revised = revise(stored.join(keys, keys.columns, "left_semi")).select(*table.columns)
-        others = stored.join(keys, keys.columns, "left_anti")
-        self.replace(table, others.unionByName(revised), partitions)
+        if not table.revised_by:
+            self.replace(table, stored.join(keys, keys.columns, "left_anti").unionByName(revised))
+            return
+        number = max(map(int, self.lake.partitions(table)), default=0) + 1
+        rows = keys.join(revised.withColumn(REMOVED, F.lit(False)), table.revised_by, "left")
+        self.append(table, rows.withColumns({"revision": F.lit(number), REMOVED: F.isnull(REMOVED)}))
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Stage additional rows as finished files, which publishing only has to move."""
-        written = self._additions.append(table, rows)
-        self._plan["append"].append(table.folder)
+        """Stage additional rows."""
+        written = self.write(table, rows)
+        self.publish_as_addition(table)
         return written
 
-    def appended(self, table: Table) -> DataFrame:
-        """The rows that `append` has staged for a table."""
-        return self._additions.read(table)
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        """Write a table's new files. The caller then says in which way they are to be published."""
+        return self._staged.append(table, rows)
+
+    def sort_out(self, table: Table, rows: DataFrame) -> tuple[Written, DataFrame]:
+        """`write` the rows without `SET_ASIDE`, and in the same pass keep that of the others."""
+        aside, folder, seen = rows.schema[SET_ASIDE], self._staging.new_folder("rows"), Observation()
+        wanted = table.stored_columns | {SET_ASIDE: aside.dataType.simpleString(), "kept": "boolean"}
+        rows, split = rows.withColumn("kept", F.isnull(SET_ASIDE)), ["kept"]
+        if table.partitioning:
+            split.append(table.partitioning.column)
+            partition = F.when(F.col("kept"), F.expr(table.partitioning.expression))
+            rows = conform(rows.withColumn(split[-1], partition), wanted).hint("rebalance", *split)
+        rows = conform(rows, wanted).observe(seen, F.count_if("kept").alias("rows"))
+        rows.write.parquet(folder.path, "append", split)
+
+        (folder / "kept=true").move_into(self._staged.location(table))
+        (folder / "kept=false").move_into(folder / "rest")
+        rest = self.lake.spark.read.schema(f"{SET_ASIDE} {wanted[SET_ASIDE]}")
+        rest = rest.option("recursiveFileLookup", True).parquet((folder / "rest").path)
+        log.info("%s: wrote %d rows", table.folder, seen.get["rows"])
+        return Written(seen.get["rows"], self._arriving(table)), rest.select(f"{SET_ASIDE}.*")
+
+    def publish_as_replacement(self, table: Table, partitions: Collection[str] | None) -> None:
+        """Have a table's staged files replace all of it, or their own and the named partitions."""
+        replaced = None if partitions is None else list(partitions)
+        self._plan["replace"][table.folder] = replaced, self._arriving(table)
+
+    def publish_as_addition(self, table: Table) -> None:
+        self._plan["append"].append(table.folder)
+
+    def staged(self, table: Table) -> DataFrame:
+        """The rows that have been staged for a table, read from the files to be published."""
+        return self._staged.read(table)
 
     def mark(self, name: str, text: str) -> None:
         """Have a small file in the lake written together with the tables."""
         self._plan["markers"][name] = text
 
+    def _arriving(self, table: Table) -> list[str]:
+        return self._staged.partitions(table) if table.partitioning else []
+
     def _decide(self) -> None:
         draft = self._staging / "draft.json"
         draft.write_text(json.dumps(self._plan))
@@ -98,6 +138,7 @@ def staged_update(lake: Lake, wait_seconds: float = 0) -> Iterator[Update]:
         update = Update(lake, staging)
         try:
             yield update
+            lake.confirm_lock()
         except BaseException:
             staging.remove()
             raise
@@ -124,16 +165,14 @@ def leftovers(lake: Lake) -> list[Location]:
 
 def _publish(lake: Lake, staging: Location) -> None:
     plan = json.loads((staging / _DECIDED).read_text())
-    copies = [partial(_copy, lake, staging, name, **how) for name, how in plan["replace"].items()]
-    moves = [partial((staging / name).move_into, lake.root / name) for name in plan["append"]]
-    side_by_side(lake.spark, copies + moves)
+    for name in plan["append"]:
+        (staging / name).move_into(lake.root / name)
+    if not (staging / _EMPTIED).exists():
+        rooms = (partial(lake.make_room, TABLES[name], *how) for name, how in plan["replace"].items())
+        side_by_side(lake.spark, rooms)
+        (staging / _EMPTIED).write_text("")
+    for name in plan["replace"]:
+        (staging / name).move_into(lake.root / name)
     for name, text in plan["markers"].items():
         (lake.root / name).write_text(text)
     (staging / _PUBLISHED).write_text("")
-
-
-def _copy(
-    lake: Lake, staging: Location, folder: str, schema: str, partitions: list[str] | None
-) -> None:
-    staged = lake.spark.read.schema(schema).parquet((staging / folder / "data").path)
-    lake.overwrite(TABLES[folder], staged, partitions)

@@ -15,7 +15,11 @@ from tillhouse.streaming.batches import follow
 
 
 def follow_customers(
-    changes: DataFrame, lake: Lake, listed: DataFrame, interval: str | None = None
+    changes: DataFrame,
+    lake: Lake,
+    listed: DataFrame,
+    interval: str | None = None,
+    name: str = "customer_changes",
 ) -> StreamingQuery:
     """Merge a stream of changes into the live customer table, which starts as the `listed` rows.
 
@@ -25,8 +29,8 @@ def follow_customers(
     if not lake.exists(LIVE_CUSTOMERS):
         unchanged = {name: F.lit(None).cast(sql_type) for name, sql_type in CHANGE.items()}
         with staged_update(lake) as update:
-            update.replace(LIVE_CUSTOMERS, listed.withColumns(unchanged))
-    return follow(changes, lake, "customers", _stage_batch, interval)
+            update.replace(LIVE_CUSTOMERS, lake.without_erased(listed).withColumns(unchanged))
+    return follow(changes, lake, name, _stage_batch, interval)
 
 
 def current_customers(lake: Lake) -> DataFrame:

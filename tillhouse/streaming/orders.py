@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.lookup import in_range_of
+from tillhouse.operators.lookup import in_range_of, lookup
 from tillhouse.plans import gold, silver
 from tillhouse.session import side_by_side
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import CUSTOMER_SEGMENTS, DAILY_SALES, ORDER_QUARANTINE, SALES
 from tillhouse.storage.updates import Update
-from tillhouse.streaming.batches import View, append_with_views, follow
+from tillhouse.streaming.batches import View, extend_views, follow
 
 
 def follow_orders(
@@ -26,22 +26,24 @@ def follow_orders(
     products: DataFrame,
     views: Sequence[View] = (),
     interval: str | None = None,
+    name: str = "orders",
 ) -> StreamingQuery:
     """Validate and enrich a stream of raw orders into silver, quarantining the faulty rows."""
 
     def stage_batch(update: Update, batch: DataFrame) -> None:
-        inputs = (batch, customers, products)
+        written, set_aside = update.sort_out(SALES, silver.classified(batch, customers, products))
+        update.publish_as_addition(SALES)
         steps = [
-            partial(update.append, ORDER_QUARANTINE, silver.faulty_orders(*inputs)),
-            partial(append_with_views, update, SALES, silver.build_sales(*inputs), views),
+            partial(update.append, ORDER_QUARANTINE, set_aside),
+            partial(extend_views, update, SALES, written.partitions, views),
         ]
         side_by_side(lake.spark, steps)
 
-    return follow(orders, lake, "orders", stage_batch, interval)
+    return follow(orders, lake, name, stage_batch, interval)
 
 
 class DailySalesView:
-    """The daily mart. The days of a batch are counted anew, which keeps distinct counts exact."""
+    """The daily mart. The groups of a batch are counted anew, which keeps distinct counts exact."""
 
     table = DAILY_SALES
 
@@ -49,8 +51,12 @@ class DailySalesView:
         return gold.daily_sales(rows)
 
     def extend(self, update: Update, new: DataFrame, days: Sequence[str]) -> None:
-        day_sales = update.lake.read(SALES, days).unionByName(new)
-        update.replace(self.table, self.build(day_sales), days)
+        lake, grain = update.lake, gold.DAILY_GRAIN
+        groups = new.select(grain).distinct()
+        recounted = lookup(lake.read(SALES, days), groups, *grain, how="semi").unionByName(new)
+        others = lookup(lake.read(self.table, days), groups, *grain, how="anti")
+        with gold.guarding_totals(self.table):
+            update.replace(self.table, self.build(recounted).unionByName(others), days)
 
 
 class CustomerSegmentsView:
@@ -77,4 +83,5 @@ class CustomerSegmentsView:
             )
             return gold.segmented(totals)
 
-        update.merge(self.table, new.select("customer_id").distinct(), with_gains)
+        with gold.guarding_totals(self.table):
+            update.merge(self.table, new.select("customer_id").distinct(), with_gains)
