@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import data_files
+from tillhouse.analytics import browsing
 from tillhouse.analytics.products import top_products
 from tillhouse.operators.lookup import in_range_of, lookup
 from tillhouse.plans import bronze, gold, reports, silver
@@ -50,6 +51,35 @@ def test_event_times_are_parsed_once(clean_exports):
     assert executed_plan(events.where("event_time > '2024-01-01'")).count("RLIKE") == 1
 
 
+@pytest.mark.parametrize(
+    ("dataset", "job"),
+    [
+        ("events", lambda rows, _, __: browsing.visits(bronze.valid_events(rows)).toArrow()),
+        (
+            "events",
+            lambda rows, _, known: browsing.carts_left_behind(
+                bronze.accepted("events", rows), known["products"]
+            ).toArrow(),
+        ),
+        ("events", lambda rows, lake, _: bronze.load(lake, {"events": rows})),
+        ("orders", lambda rows, lake, known: silver.load(lake, rows, **known)),
+    ],
+    ids=["visits", "abandoned carts", "bronze", "silver"],
+)
+def test_the_large_table_is_read_once(spark, lake, odd_exports, configure, dataset, job):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows, read = odd_exports.read(dataset), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    known = odd_exports.read_all("customers", "products")
+    job(rows.repartition(8).mapInArrow(counted, rows.schema), lake, known)
+    assert rows.count() <= read.value < 1.5 * rows.count()
+
+
 def test_records_are_broadcast_only_while_they_are_small(clean_exports, configure):
     assert executed_plan(silver.sales_of(clean_exports)).count("BroadcastHashJoin") == 2
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, seconds_between, utc_date
@@ -10,31 +10,42 @@ from tillhouse.functions.money import to_cents
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.previous import with_previous
-from tillhouse.operators.sessions import SESSION_GAP, activity_spans, number_sessions, session_slot
+from tillhouse.operators.sessions import SESSION_GAP, number_sessions, session_slot
 from tillhouse.plans.bronze import accepted, valid_events
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import CART, PURCHASE, STEPS, VIEW
+from tillhouse.storage.scratch import materialize
 
 
 def visits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """One row per session. Even one that never ends is summed up by many tasks."""
-    spans = number_sessions(activity_spans(events, gap_seconds), gap_seconds)
-    numbers = spans.select("customer_id", "slot", "session_number")
-    placed = lookup(events.select("*", session_slot(gap_seconds)), numbers, "customer_id", "slot")
+    """One row per session. Even one that never ends is summed up by many tasks.
+
+    The events are read once, into totals per customer, slot and product. Both the cuts between
+    sessions and their figures follow from those.
+    """
     # Time and id as one number that sorts like the pair; unlike a struct, it aggregates unsorted.
     moment = F.expr(f"CAST(unix_seconds(event_time) AS decimal(12)) * {2**64} + event_id")
-    by_product = placed.groupBy("customer_id", "session_number", "product_id").agg(
-        F.min("event_time").alias("start"),
-        F.max("event_time").alias("end"),
+    cells = events.groupBy("customer_id", session_slot(gap_seconds), "product_id").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
         F.count("*").alias("event_count"),
         *(F.count_if(F.col("event_type") == kind).alias(name) for name, kind in STEPS.items()),
         F.min(moment).alias("first_seen"),
     )
+    cells = materialize(cells)
+    extent = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    counts = [F.sum(name).alias(name) for name in ("event_count", *STEPS)]
+
+    spans = number_sessions(cells.groupBy("customer_id", "slot").agg(*extent), gap_seconds)
+    numbers = spans.select("customer_id", "slot", "session_number")
+    placed = lookup(cells, numbers, "customer_id", "slot")
+    by_product = placed.groupBy("customer_id", "session_number", "product_id").agg(
+        *extent, *counts, F.min("first_seen").alias("first_seen")
+    )
     touch = F.when(F.isnotnull("product_id"), F.struct("first_seen", "product_id"))
     return by_product.groupBy("customer_id", "session_number").agg(
-        F.min("start").alias("session_start"),
-        F.max("end").alias("session_end"),
-        *(F.sum(name).alias(name) for name in ("event_count", *STEPS)),
+        *extent,
+        *counts,
         F.count("product_id").alias("products"),
         F.min(touch)["product_id"].alias("entry_product_id"),
     )
@@ -86,11 +97,13 @@ def carts_left_behind(events: DataFrame, products: DataFrame) -> DataFrame:
     """Cart additions after which 24 hours passed without a purchase of the product.
 
     Each is compared with one summary row for its customer, product and day: that day's last
-    purchase, and the first purchase on any later day.
+    purchase, and the first purchase on any later day. The events, which may repeat, are read once.
     """
     item, kind, time = ["customer_id", "product_id"], F.col("event_type"), F.col("event_time")
+    seen = Observation()
+    events = events.observe(seen, F.max(F.unix_seconds(time)).alias("latest"))
     steps = events.where(kind.isin(CART, PURCHASE) & F.isnotnull("product_id"))
-    steps = steps.withColumn("day", utc_date(time))
+    steps = materialize(steps).withColumn("day", utc_date(time))
     bought = F.when(kind == PURCHASE, time)
     later_days = Window.partitionBy(item).orderBy(F.desc("day"))
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,8 +114,8 @@ def carts_left_behind(events: DataFrame, products: DataFrame) -> DataFrame:
 
     same_day = F.col("last_purchase") >= time
     next_day = seconds_between(time, "next_purchase_time") <= DAY
-    decided = seconds_between(time, events.agg(F.max(time)).scalar()) >= DAY
-    carts = lookup(steps.where((kind == CART) & decided), days, *item, "day")
+    decided = F.lit(seen.get["latest"]) - F.unix_seconds(time) >= DAY
+    carts = lookup(steps.where((kind == CART) & decided).distinct(), days, *item, "day")
     left = carts.where(~(same_day | next_day).eqNullSafe(True))
     prices = products.select("product_id", to_cents("base_price").alias("base_price"))
     return lookup(left, prices, "product_id", how="left").select(
@@ -113,7 +126,7 @@ def carts_left_behind(events: DataFrame, products: DataFrame) -> DataFrame:
 def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Abandoned cart additions, with the price at stake and any later purchase."""
     exports = Exports(spark, source_dir)
-    return carts_left_behind(valid_events(exports.read("events")), exports.read("products"))
+    return carts_left_behind(accepted("events", exports.read("events")), exports.read("products"))
 
 
 def browsing_links(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:

@@ -30,9 +30,12 @@ def pair_occurrences(
     """Every `basket` of each pair `item_a` < `item_b` that shares at least `min_baskets`.
 
     `members` are stored, distinct rows of `basket` and `item`. Rarer pairs may be returned too.
-    Rows that differ in the `scope` columns form separate problems.
+    Rows that differ in the `scope` columns form separate problems. An item in too few baskets can
+    be in no such pair, so it is dropped before any pairing.
     """
-    basket = [*scope, "basket"]
+    basket, item = [*scope, "basket"], [*scope, "item"]
+    frequent = members.groupBy(*item).count().where(F.col("count") >= min_baskets)
+    members = materialize(lookup(members, frequent, *item, how="semi"))
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > large_basket)
     if large.isEmpty():
