@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,13 +10,16 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import CLEAN
-from tillhouse.analytics import browsing, prices, retention
+from tillhouse.analytics import attribution, browsing, prices, retention
 from tillhouse.analytics.sales import sales_as_of
 from tillhouse.audits import deliveries, keys, lateness
+from tillhouse.audits import orders as order_audits
+from tillhouse.maintenance import backfill
 from tillhouse.operators.history import versions
-from tillhouse.plans import bronze, silver
+from tillhouse.plans import bronze, gold, silver
 
 LAMP, BALL = 10, 20
+MARCH = "2024-03-01"
 
 
 @pytest.fixture
@@ -96,6 +100,12 @@ def test_a_price_cut_is_no_discount(paid, records, raw):
     assert rows_of(prices.discounts(sales)) == [(202403, "Home", 3, 1, 500, 450, 0.1)]
 
 
+def test_a_price_with_a_third_decimal_is_no_discount(paid, records, raw):
+    products, orders = raw("products", (LAMP, "Lamp", "Home", 19.995)), paid((LAMP, MARCH, 2, 39.99))
+    sales = sales_as_of(orders, records[0], products, raw("customer_changes"), raw("product_changes"))
+    assert rows_of(prices.discounts(sales).select("discounted_rows", "discount_rate")) == [(0, 0)]
+
+
 def test_the_revenue_bridge_adds_up(paid, records):
     orders = paid(
         (LAMP, "2024-02-10", 2, 200.0),
@@ -104,21 +114,68 @@ def test_the_revenue_bridge_adds_up(paid, records):
     )
     sales, march = silver.build_sales(orders, *records), date(2024, 3, 1)
     assert sorted(rows_of(prices.revenue_changes(sales, march, march))) == [
-        (202403, "Home", 200, 0, 0, 100, 30, 330),
-        (202403, "Sports", 50, 0, -50, 0, 0, 0),
+        (202403, "Home", 200, 0, 0, 100, 30, 0, 330),
+        (202403, "Sports", 50, 0, -50, 0, 0, 0, 0),
+    ]
+
+
+def test_a_constant_price_has_no_effect_despite_missing_values(paid, records):
+    february = [(LAMP, "2024-02-10", 3, 100.0), (LAMP, "2024-02-11", 5, None)]
+    orders = paid(*february, (LAMP, MARCH, 300, 10_000.0), (LAMP, MARCH, None, 7.0))
+    sales, march = silver.build_sales(orders, *records), date(2024, 3, 1)
+    bridge = rows_of(prices.revenue_changes(sales, march, march))
+    assert bridge == [(202403, "Home", 100, 0, 0, 9900, 0, 7, 10_007)]
+
+
+def test_demand_is_compared_across_a_gap_without_a_price(paid, records, raw):
+    steps = [(2, "upsert", 100.001), (3, "upsert", 1.0), (3, "delete", None), (5, "upsert", 50.0)]
+    log = [(n, datetime(2024, 3, d), kind, LAMP, "L", "H", p) for n, (d, kind, p) in enumerate(steps)]
+    first, second, fifth = (date(2024, 3, day) for day in (1, 2, 5))
+    orders = paid((LAMP, MARCH, 1, 100.0), (LAMP, "2024-03-04", 9, 9.0), (LAMP, str(fifth), 2, None))
+    runs = prices.price_runs(records[1], raw("product_changes", *log), first, fifth)
+    assert sorted(rows_of(prices.demand_by_price(silver.build_sales(orders, *records), runs))) == [
+        (LAMP, first, second, 100, 1, 100, 0.5, None, None),
+        (LAMP, fifth, fifth, 50, 2, 0, 2, 0.5, 4),
     ]
 
 
-def test_a_redelivery_is_compared_copy_by_copy(raw):
+def test_a_view_serves_the_sales_of_seven_days(paid, records, raw):
+    seen = [(n, 1, f"{MARCH} 23:59:59", "view", item) for n, item in enumerate([LAMP, BALL, BALL])]
+    orders = paid((LAMP, "2024-02-29", 1, 1.0), (LAMP, "2024-03-07", 1, 90.0), (LAMP, "2024-03-08", 1, 4.0))
+    sales, events = silver.build_sales(orders, *records), bronze.valid_events(raw("events", *seen * 2))
+    credited = rows_of(attribution.credit_views(sales, events, days_before=6))
+    assert sorted(credited) == [(LAMP, 1, 30, 0, 5), (BALL, 2, 0, 60, 0)]
+
+
+def test_a_redelivery_is_compared_copy_by_copy(raw, records):
     kept, withdrawn = CLEAN["orders"][2], CLEAN["orders"][3]
-    old, new = raw("orders", kept, kept, withdrawn), raw("orders", kept)
-    first, last = date(2024, 3, 1), date(2024, 3, 2)
-    assert sorted(rows_of(deliveries.changes_by_day(old, new, first, last))) == [
-        (first, 1, 1, 0, Decimal("-0.01"), False),
-        (last, 0, 1, 0, Decimal("-100.00"), True),
+    orphan = (7, 99, LAMP, MARCH, 1, 500.0, "paid")
+    old, new = raw("orders", kept, kept, withdrawn), raw("orders", kept, orphan)
+    changes = deliveries.changes_by_day(*(silver.build_sales(own, *records) for own in (old, new)))
+    cent = Decimal("0.01")
+    assert sorted(rows_of(changes)) == [
+        (date(2024, 3, 1), 1, 1, 0, cent, cent, 0, -cent, False),
+        (date(2024, 3, 2), 0, 1, 0, 0, 100, 0, -100, True),
     ]
 
 
+def test_a_redelivery_moves_turnover_by_what_was_announced(spark, odd_shop):
+    moved = Counter()
+    for sign, query in ((1, backfill.backfill_days), (-1, gold.gold_daily_sales)):
+        for day, gmv in rows_of(query(spark, odd_shop).select("order_date", "gmv")):
+            moved[day] += sign * (gmv or 0)
+    announced = deliveries.redelivery_diff(spark, odd_shop).select("order_date", "gmv_change")
+    assert Counter(dict(rows_of(announced))) == moved != Counter()
+
+
+def test_one_lost_order_is_no_outlier_but_twelve_are(raw):
+    statuses = {1: ["refunded"], 2: ["cancelled"] * 12, 3: ["paid"] * 87}
+    rows = [(n, 1, key, MARCH, 1, 1.0, s) for key, own in statuses.items() for n, s in enumerate(own)]
+    products = raw("products", *((key, "Item", None, 1.0) for key in statuses))
+    found = order_audits.loss_outliers(raw("orders", *rows, *rows[:1] * 20), products, 0.1)
+    assert rows_of(found) == [(2, None, 12, 12, 0.13, pytest.approx(0.13**12, abs=0, rel=1e-9))]
+
+
 def test_only_another_customer_or_day_makes_an_order_id_conflict(raw):
     reused = (101, 2, LAMP, "2024-03-01", 1, 1.0, "paid")
     unreadable = (102, None, BALL, "soon", 1, 1.0, "paid")

@@ -16,8 +16,8 @@ with_product AS (
 compared AS (
     SELECT
         order_date, category, total_amount,
-        TRY_CAST(base_price::VARCHAR AS DECIMAL(18, 2))::DECIMAL(28, 2) AS price,
-        TRY_CAST(price * quantity AS DECIMAL(18, 2)) AS listed
+        try((base_price::VARCHAR::DECIMAL(38, 18) * quantity::DECIMAL(38, 0))::DECIMAL(18, 2))
+            AS listed
     FROM with_buyer AS c
     JOIN with_product AS p USING (line)
     WHERE c.change_type IS DISTINCT FROM 'delete' AND p.change_type IS DISTINCT FROM 'delete'

@@ -1,16 +1,24 @@
-"""What prices do to revenue: discounts from the list price, and monthly changes by cause."""
+"""What prices do: discounts, monthly changes in revenue by cause, and demand at each price."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import AS_OF_INPUTS, sales_as_of
 from tillhouse.functions.columns import computed_once
 from tillhouse.functions.dates import month_key
-from tillhouse.functions.money import MONEY, money_sum, money_sum_or_zero, to_cents
+from tillhouse.functions.money import (
+    MONEY,
+    decimal_parts,
+    line_amount,
+    money_sum,
+    money_sum_or_zero,
+    to_cents,
+)
+from tillhouse.operators.changes import is_delete, latest_changes
 from tillhouse.plans.silver import sales_of
 from tillhouse.sources.exports import Exports
 
@@ -18,10 +26,12 @@ from tillhouse.sources.exports import Exports
 def discounts(sales: DataFrame) -> DataFrame:
     """By month and category, what was charged against what the sales were listed at.
 
-    Sales without a price, a quantity or an amount cannot be compared and are left out.
+    Price and quantity are multiplied before rounding. Sales without a price, a quantity or an amount
+    cannot be compared and are left out.
     """
-    listed = (to_cents("base_price") * F.col("quantity")).try_cast(MONEY)
-    compared = computed_once(sales, listed=listed).dropna(subset=["listed", "total_amount"])
+    priced = computed_once(sales, price=decimal_parts("base_price"))
+    compared = computed_once(priced, listed=line_amount("price", "quantity"))
+    compared = compared.dropna(subset=["listed", "total_amount"])
     totals = compared.groupBy(month_key("order_date").alias("month_key"), "category").agg(
         F.count("*").alias("sale_rows"),
         F.count_if(F.col("total_amount") < F.col("listed")).alias("discounted_rows"),
@@ -38,14 +48,19 @@ def discount_depth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_changes(sales: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Split each category's change in revenue from the month before into four exact parts.
+    """Split each category's change in revenue from the month before into five exact parts.
 
-    Products sold in only one of the two months are `gained` or `lost`. For the others, `volume` is
-    the change in items at the earlier month's average price, and `price` is the rest.
+    Only sales with both an amount and a quantity tell a price; the change in all others is
+    `unpriced`. Products with such sales in only one of the two months are `gained` or `lost`. For
+    the rest, `volume` is the change in items at the earlier month's unrounded average price, and
+    `price` is what remains.
     """
     month = F.trunc("order_date", "month").alias("month")
+    has_both = F.isnotnull("total_amount") & F.isnotnull("quantity")
     sold = sales.groupBy("category", "product_id", month).agg(
-        money_sum_or_zero("total_amount").alias("amount"), F.sum("quantity").alias("items")
+        money_sum("total_amount").alias("total"),
+        money_sum(F.when(has_both, F.col("total_amount"))).alias("amount"),
+        F.sum(F.when(has_both, F.col("quantity"))).alias("items"),
     )
     # Each month enters twice: as itself, and as the month before the next.
     twice = sold.withColumn("ago", F.explode(F.lit([0, 1])))
@@ -55,22 +70,23 @@ def revenue_changes(sales: DataFrame, first_month: date, last_month: date) -> Da
         *(
             F.max(F.when(F.col("ago") == ago, F.col(measure))).alias(f"{side}_{measure}")
             for ago, side in enumerate(("new", "old"))
-            for measure in ("amount", "items")
+            for measure in ("total", "amount", "items")
         )
     )
-    old_price = F.try_divide("old_amount", "old_items").cast(MONEY)
+    volume = f"CAST((new_items - old_items) * old_amount / old_items AS {MONEY})"
+    unpriced = "(zeroifnull({0}_total) - zeroifnull({0}_amount))".format
     parts = {
-        "previous_revenue": F.col("old_amount"),
-        "gained": F.when(F.isnull("old_amount"), F.col("new_amount")),
-        "lost": F.when(F.isnull("new_amount"), -F.col("old_amount")),
-        "volume": (F.col("new_items") - F.col("old_items")) * old_price,
+        "previous_revenue": "old_total",
+        "gained": "if(old_amount IS NULL, new_amount, NULL)",
+        "lost": "if(new_amount IS NULL, -old_amount, NULL)",
+        "volume": volume,
+        "price": f"new_amount - old_amount - {volume}",
+        "unpriced": f"{unpriced('new')} - {unpriced('old')}",
+        "revenue": "new_total",
     }
-    totals = products.groupBy(month_key("month").alias("month_key"), "category").agg(
-        *(money_sum_or_zero(part).alias(name) for name, part in parts.items()),
-        money_sum_or_zero("new_amount").alias("revenue"),
+    return products.groupBy(month_key("month").alias("month_key"), "category").agg(
+        *(money_sum_or_zero(F.expr(part)).alias(name) for name, part in parts.items())
     )
-    price = (F.col("revenue") - sum(map(F.col, parts))).cast(MONEY).alias("price")
-    return totals.select("month_key", "category", *parts, price, "revenue")
 
 
 def revenue_bridge(
@@ -81,3 +97,60 @@ def revenue_bridge(
 ) -> DataFrame:
     """Why each category's revenue moved from month to month: range, volume or price."""
     return revenue_changes(sales_of(Exports(spark, source_dir)), first_month, last_month)
+
+
+def price_runs(
+    products: DataFrame, product_changes: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Each product's longest runs of days, within a range, at one positive list `price`.
+
+    A day has the price of its last change. So a product has one row per day of the range at most,
+    however often it changed.
+    """
+    log = product_changes.unionByName(products, allowMissingColumns=True)
+    log = log.withColumn("first_day", F.greatest(F.col("changed_at").cast("date"), F.lit(first_day)))
+    days = latest_changes(log.where(F.col("first_day") <= last_day), "product_id", "first_day")
+    days = days.withColumn("price", F.when(~is_delete(), to_cents("base_price")))
+
+    in_order = Window.partitionBy("product_id").orderBy("first_day")
+    turns = days.withColumn("before", F.lag("price").over(in_order)).where("NOT price <=> before")
+    end = F.coalesce(F.date_sub(F.lead("first_day").over(in_order), 1), F.lit(last_day))
+    return turns.select("product_id", "first_day", end.alias("last_day"), "price").where("price > 0")
+
+
+def demand_by_price(sales: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each product that ever sold did in each of its price runs, and against the run before."""
+    days = sales.groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("total_amount")
+    )
+    in_run = F.col("order_date").between(F.col("first_day"), F.col("last_day"))
+    by_run = runs.join(days, "product_id").groupBy(runs.columns)
+    totals = by_run.agg(
+        F.zeroifnull(F.sum(F.when(in_run, F.col("quantity")))).alias("items_sold"),
+        money_sum_or_zero(F.when(in_run, F.col("total_amount"))).alias("revenue"),
+    )
+
+    def against_previous(value: Column) -> Column:
+        previous = F.lag(value).over(Window.partitionBy("product_id").orderBy("first_day"))
+        return F.try_divide(value, previous)
+
+    per_day = F.col("items_sold") / (F.datediff("last_day", "first_day") + 1)
+    return totals.withColumns(
+        {
+            "items_per_day": per_day,
+            "price_ratio": against_previous(F.col("price").cast("double")),
+            "demand_ratio": against_previous(per_day),
+        }
+    )
+
+
+def price_response(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = date(2023, 12, 1),
+    last_day: date = date(2024, 3, 31),
+) -> DataFrame:
+    """How each product sold at each list price, and how its daily demand moved with each change."""
+    exports = Exports(spark, source_dir)
+    catalogue = exports.read("products"), exports.read("product_changes")
+    return demand_by_price(sales_of(exports), price_runs(*catalogue, first_day, last_day))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import union_all
 from tillhouse.functions.dates import days_through
-from tillhouse.functions.money import money_sum_or_zero, to_cents
-from tillhouse.plans import bronze
+from tillhouse.functions.money import money_sum_or_zero
+from tillhouse.plans import bronze, silver
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.schemas import ORDERS, PAID
+from tillhouse.sources.schemas import ORDERS
 from tillhouse.storage.layout import BRONZE
 
 
@@ -37,24 +37,23 @@ def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def changes_by_day(old: DataFrame, new: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """How two exports of orders differ on each day of a range that occurs in either.
+def changes_by_day(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each day with a sale on either side, the rows and money kept, dropped and added.
 
-    Rows are compared whole and copy by copy, so a corrected row counts as one gone and one new.
+    Sales are compared whole and copy by copy, so a corrected one is dropped once and added once.
+    `gmv_change` is what the day's turnover moves by, and a `withdrawn` day loses all its sales.
     """
-    days = [day.isoformat() for day in days_through(first_day, last_day)]
     both = old.select(*ORDERS, F.lit(False).alias("is_new")).union(new.select(*ORDERS, F.lit(True)))
-    distinct_rows = both.where(F.col("order_date").isin(days)).groupBy(*ORDERS)
-    copies = distinct_rows.agg(
+    copies = both.groupBy(*ORDERS).agg(
         F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
     )
-    before, after, unchanged = F.col("before"), F.col("after"), F.least("before", "after")
-    paid = F.when(F.col("status") == PAID, to_cents("total_amount"))
-    return copies.groupBy(F.col("order_date").cast("date").alias("order_date")).agg(
-        F.sum(unchanged).alias("unchanged_rows"),
-        F.sum(before - unchanged).alias("gone_rows"),
-        F.sum(after - unchanged).alias("new_rows"),
-        money_sum_or_zero(paid * (after - before)).alias("paid_amount_change"),
+    before, after, amount = F.col("before"), F.col("after"), F.col("total_amount")
+    kept = F.least(before, after)
+    fates = {"kept": kept, "dropped": before - kept, "added": after - kept}
+    return copies.groupBy("order_date").agg(
+        *(F.sum(rows).alias(f"{fate}_rows") for fate, rows in fates.items()),
+        *(money_sum_or_zero(amount * rows).alias(f"{fate}_gmv") for fate, rows in fates.items()),
+        money_sum_or_zero(amount * (after - before)).alias("gmv_change"),
         (F.sum(after) == 0).alias("withdrawn"),
     )
 
@@ -66,6 +65,10 @@ def redelivery_diff(
     last_day: date = date(2024, 4, 1),
 ) -> DataFrame:
     """What a backfill from the redelivered orders would change, to be read before running it."""
-    exports = Exports(spark, source_dir)
-    old, new = exports.read("orders"), exports.read("order_redelivery")
-    return changes_by_day(old, new, first_day, last_day)
+    exports, days = Exports(spark, source_dir), list(map(str, days_through(first_day, last_day)))
+    records = exports.read_all("customers", "products")
+    old, new = (
+        silver.build_sales(exports.read(dataset).where(F.col("order_date").isin(days)), **records)
+        for dataset in ("orders", "order_redelivery")
+    )
+    return changes_by_day(old, new)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.chances import binomial_tail
 from tillhouse.functions.columns import computed_once
 from tillhouse.functions.dates import month_key, real_date
 from tillhouse.functions.money import MONEY, decimal_parts, line_amount, to_cents
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.running import with_place
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.schemas import PAID, STATUS_MIX
+from tillhouse.sources.schemas import ORDER_KEY, PAID, STATUS_MIX
+from tillhouse.storage.scratch import materialize
 
 
 def mispriced_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,25 +63,32 @@ def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_mix(**Exports(spark, source_dir).read_all("orders", "products"))
 
 
-def loss_outliers(orders: DataFrame, products: DataFrame, min_z: float) -> DataFrame:
-    """Products cancelled or refunded more often than chance explains at their category's rate.
+def loss_outliers(orders: DataFrame, products: DataFrame, false_share: float) -> DataFrame:
+    """Products cancelled or refunded in more orders than chance explains at their category's rate.
 
-    `z_score` is by how many standard deviations the lost rows exceed that expectation.
+    An order counts once for a product, as lost if any of its rows is. `p_value` is the exact binomial
+    tail. Of the listed products, at most `false_share` are expected to be there by chance, however
+    many were tested (Benjamini and Hochberg, 1995). Products without a category form one.
     """
-    settled = orders.where(F.col("status").isin(*STATUS_MIX)).groupBy("product_id")
-    counted = settled.agg(
-        F.count("*").alias("order_rows"), F.count_if(F.col("status") != PAID).alias("lost_rows")
+    settled = orders.where(F.col("status").isin(*STATUS_MIX) & F.isnotnull("order_id"))
+    outcomes = settled.groupBy(ORDER_KEY).agg(F.bool_or(F.col("status") != PAID).alias("lost"))
+    counted = outcomes.groupBy("product_id").agg(
+        F.count("*").alias("orders_count"), F.count_if("lost").alias("lost_orders")
     )
-    counted = products.select("product_id", "category").join(counted, "product_id")
-    rate = (F.sum("lost_rows") / F.sum("order_rows")).alias("category_loss_rate")
-    compared = lookup(counted, counted.groupBy("category").agg(rate), "category")
+    peers = products.select("product_id", "category", F.struct("category").alias("peers"))
+    counted = materialize(peers.join(counted, "product_id"))
+    rate = (F.sum("lost_orders") / F.sum("orders_count")).alias("category_loss_rate")
+    compared = lookup(counted, counted.groupBy("peers").agg(rate), "peers").drop("peers")
 
-    expected = F.col("order_rows") * F.col("category_loss_rate")
-    deviation = F.sqrt(expected * (1 - F.col("category_loss_rate")))
-    scored = compared.withColumn("z_score", F.try_divide(F.col("lost_rows") - expected, deviation))
-    return scored.where(F.col("z_score") >= min_z)
+    p_value = binomial_tail("lost_orders", "orders_count", "category_loss_rate")
+    ranked = with_place(compared.withColumn("p_value", p_value), ["p_value", "product_id"])
+    passing = ranked.where(F.col("p_value") * counted.count() <= F.col("place") * false_share)
+    return ranked.where(F.col("p_value") <= passing.agg(F.max("p_value")).scalar()).drop("place")
 
 
-def product_loss_outliers(spark: SparkSession, source_dir: str, min_z: float = 2.5) -> DataFrame:
+def product_loss_outliers(
+    spark: SparkSession, source_dir: str, false_share: float = 0.1
+) -> DataFrame:
     """Products whose cancellations and refunds point to a fault in the product or its listing."""
-    return loss_outliers(**Exports(spark, source_dir).read_all("orders", "products"), min_z=min_z)
+    inputs = Exports(spark, source_dir).read_all("orders", "products")
+    return loss_outliers(**inputs, false_share=false_share)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import pyarrow as pa
@@ -52,6 +52,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stacked(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """All rows of differing frames with the name of their own, and null for columns that it lacks."""
+    named = (rows.withColumn(name_column, F.lit(name)) for name, rows in frames.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few literal rows as a DataFrame that the optimizer sees through and no task computes."""
     schema = StructType.fromDDL(ddl(columns))
