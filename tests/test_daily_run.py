@@ -128,6 +128,20 @@ def test_one_bad_mart_keeps_all_three_unpublished(finished):
     assert stored_files(finished.lake) == before
 
 
+def test_an_overflowing_total_names_its_rule(finished, raw):
+    huge = raw("orders", *((n, 1, 10, "2024-03-01", 1, 6e15, "paid") for n in range(2)))
+    sales = silver.build_sales(huge, **finished.exports.read_all("customers", "products"))
+    with pytest.raises(QualityError, match=r"^daily_sales.gmv must fit decimal\(18,2\)$"):
+        gold.publish(finished.lake, sales)
+
+
+def test_all_reports_come_in_order_and_total_the_same(finished):
+    rows = reports.all_reports(finished.serving).collect()
+    assert [row.position for row in rows] == [1, 2, 3, 4, 5, 1, 2, 3, 1, 2]
+    totals = {sum(row.revenue for row in rows if row.report == name) for name in reports.REPORTS}
+    assert totals == {Decimal("100400.45")}
+
+
 def test_a_second_run_cannot_start_beside_the_first(spark, finished):
     with Lake(spark, finished.lake.root.path).locked(), pytest.raises(LakeBusyError):
         finished.run()

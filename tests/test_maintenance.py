@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 from tests.compare import bag, rows_of
 from tests.shops import CLEAN, data_files, local_path
 from tillhouse.audits.reconciliation import reconcile
-from tillhouse.maintenance import backfill, compaction, erasure, order_changes, records, recovery
+from tillhouse.maintenance import (
+    backfill,
+    compaction,
+    erasure,
+    expiry,
+    incremental,
+    order_changes,
+    records,
+    recovery,
+)
 from tillhouse.operators.changes import apply_changes
 from tillhouse.plans import bronze, gold, silver
+from tillhouse.plans.daily_run import DailyRun
 from tillhouse.quality.checks import QualityError
 from tillhouse.sources.sample import SampleShop
 from tillhouse.sources.schemas import ORDER_KEY
+from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import (
     BRONZE,
     DAILY_SALES,
@@ -27,6 +38,7 @@ from tillhouse.storage.layout import (
     SALES,
     SEGMENT_CHANGES,
 )
+from tillhouse.storage.serving import CatalogServing
 from tillhouse.storage.updates import staged_update
 
 NOON = datetime(2024, 4, 5, 12)
@@ -162,6 +174,59 @@ def test_erasure_leaves_no_file_with_a_closed_account(spark, lake, odd_exports,
     assert erasure.erase(lake, closed).where("rows_removed > 0").isEmpty()
 
 
+def test_an_erasure_reaches_the_marts_and_outlasts_the_next_run(spark, lake, clean_exports, raw):
+    run = DailyRun(clean_exports, lake, CatalogServing.private(lake))
+    run.run()
+    bronze.load(lake, {"events": raw("events", *CLEAN["events"], (3, 2, str(NOON), "view", 10))})
+    other_days = data_files(lake, BRONZE["events"], "2024-03")
+    erasure.erase(lake, spark.range(2, 3).toDF("customer_id"))
+    assert other_days and data_files(lake, BRONZE["events"]) == other_days
+    assert_marts_follow_silver(lake)
+    reconcile(lake, **clean_exports.read_all(*silver.INPUTS))
+
+    erased = bag(lake.read(SALES))
+    run.run()
+    assert bag(lake.read(SALES)) == erased
+    assert lake.read(BRONZE["customers"]).where("customer_id = 2").isEmpty()
+
+
+def test_all_three_logs_together_equal_a_rebuild_and_can_be_repeated(lake, odd_exports, odd_inputs):
+    logs, serving = odd_exports.read_all(*incremental.LOGS), CatalogServing.private(lake)
+    keys = (ORDER_KEY, ["customer_id"], ["product_id"])
+    changed = [apply_changes(*pair, *key) for *pair, key in zip(odd_inputs, logs.values(), keys)]
+    fill(lake, *odd_inputs)
+    incremental.start_mirror(lake, *odd_inputs)
+    serving.create()
+
+    files = []
+    for _ in range(2):
+        incremental.catch_up(lake, serving, **logs)
+        assert_equals_rebuild(lake, *changed)
+        assert all(bag(serving.read(mart)) == bag(lake.read(mart)) for mart in gold.MARTS)
+        files.append([data_files(lake, table) for table in (SALES, *gold.MARTS)])
+    assert files[0] == files[1]
+
+
+def test_expiry_keeps_every_count_through_a_stop_and_a_reload(lake, odd_exports, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    bronze.load(lake, odd_exports.read_all("events"))
+    counts, cutoff = bag(expiry.daily_counts(lake.read(expiry.EVENTS))), date(2024, 3, 10)
+    later = data_files(lake, expiry.EVENTS, "2024-03-1")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Lake, "make_room", stop)
+        expiry.expire(lake, cutoff)
+    expiry.expire(lake, date(2000, 1, 1))
+    assert min(lake.partitions(expiry.EVENTS)) == str(cutoff)
+    assert later and data_files(lake, expiry.EVENTS, "2024-03-1") == later
+    assert bag(expiry.event_history(lake).drop("expired")) == counts
+
+    bronze.load(lake, odd_exports.read_all("events"))
+    expiry.expire(lake, cutoff)
+    assert bag(expiry.event_history(lake).drop("expired")) == counts
+
+
 def test_compaction_keeps_rows_and_rewrites_only_wasteful_days(lake, odd_inputs):
     sales = silver.build_sales(*odd_inputs)
     lake.overwrite(SALES, sales)

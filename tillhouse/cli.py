@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.customers import buyer_figures
 from tillhouse.audits import reconciliation
 from tillhouse.catalog import all_queries
-from tillhouse.maintenance import backfill, compaction, erasure, order_changes, recovery
+from tillhouse.maintenance import (
+    backfill,
+    compaction,
+    erasure,
+    expiry,
+    incremental,
+    order_changes,
+    recovery,
+)
 from tillhouse.models import churn, clusters, forecast, order_loss, recommendations
-from tillhouse.plans import bronze, reports, serve, silver
+from tillhouse.plans import bronze, gold, reports, serve, silver
 from tillhouse.plans.daily_run import STAGES, DailyRun
 from tillhouse.quality.checks import QualityError
 from tillhouse.session import open_session
@@ -25,16 +33,18 @@ from tillhouse.sources.sample import SampleShop
 from tillhouse.storage import layout
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.lock import LakeBusyError
-from tillhouse.storage.serving import DEFAULT_DATABASE, CatalogServing, JdbcServing, Serving
+from tillhouse.storage.serving import (
+    DEFAULT_DATABASE,
+    CatalogServing,
+    JdbcServing,
+    Serving,
+    ServingConflictError,
+)
 from tillhouse.streaming import customers, events, orders
 
 log = logging.getLogger(__name__)
 
-_REPORTS = {
-    "daily-sales": (layout.DAILY_SALES, reports.sales_listing),
-    "segments": (layout.CUSTOMER_SEGMENTS, reports.segment_totals),
-    "categories": (layout.PRODUCT_PERFORMANCE, reports.category_totals),
-}
+_REPORTS = {name.replace("_", "-"): report for name, report in reports.REPORTS.items()}
 _DAY = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "--exports": {"required": True, "help": "folder of the raw Parquet exports"},
@@ -65,13 +75,14 @@ _ARGUMENTS = {
     },
     "--target-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES},
     "--inbox": {"required": True, "help": "folder in which the Parquet files arrive"},
+    "--name": {"help": "name of the stream's checkpoint; by default that of its source"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int},
     "--customers": {"type": int, "default": SampleShop.customer_count},
     "--products": {"type": int, "default": SampleShop.product_count},
     "--orders": {"type": int, "default": SampleShop.order_count},
     "--seed": {"type": int, "default": SampleShop.seed},
-    "report": {"choices": list(_REPORTS)},
+    "report": {"choices": [*_REPORTS, "all"]},
     "source": {"choices": ["orders", "events", "customer_changes"]},
     "model": {"choices": ["churn", "order-loss", "clusters", "forecast", "recommendations"]},
     "saved_model": {"choices": ["churn", "order-loss", "clusters"]},
@@ -171,10 +182,13 @@ def _serve(job: Job) -> None:
 
 @_command("report", "report", *_SERVING, "--output", "--rows")
 def _report(job: Job) -> None:
-    """Give one of the standing reports from the serving tables."""
-    mart, report = _REPORTS[job.args.report]
+    """Give one or all of the standing reports from the serving tables."""
     job.serving.create()
-    job.deliver(report(job.serving.read(mart)))
+    if job.args.report == "all":
+        job.deliver(reports.all_reports(job.serving))
+    else:
+        mart, report = _REPORTS[job.args.report]
+        job.deliver(report(job.serving.read(mart)))
 
 
 @_command("reconcile", "--exports", "--lake", "--output", "--rows")
@@ -196,6 +210,21 @@ def _apply_changes(job: Job) -> None:
     order_changes.revise_sales(job.lake, job.exports.read("order_changes"), **job.records)
 
 
+@_command("catch-up", "--exports", *_SERVING)
+def _catch_up(job: Job) -> None:
+    """Carry the logs of order, customer and product changes through to the serving tables."""
+    if not job.lake.exists(layout.MIRROR_ORDERS):
+        incremental.start_mirror(job.lake, **job.exports.read_all(*silver.INPUTS))
+    job.serving.create()
+    incremental.catch_up(job.lake, job.serving, **job.exports.read_all(*incremental.LOGS))
+
+
+@_command("expire", "--lake", "--first-day")
+def _expire(job: Job) -> None:
+    """Fold the stored events before the first day to be kept into daily counts."""
+    expiry.expire(job.lake, job.args.first_day)
+
+
 @_command("retry-parked", "--exports", "--lake", "--output", "--rows")
 def _retry_parked(job: Job) -> None:
     """Recover parked order rows whose customer and product are in order in these exports."""
@@ -207,35 +236,36 @@ def _erase(job: Job) -> None:
     """Erase the accounts that the customer change log has closed, also from what is served."""
     closed = erasure.closed_accounts(job.exports.read("customer_changes"))
     removed = erasure.erase(job.lake, closed)
-    if job.lake.exists(layout.CUSTOMER_SEGMENTS):
+    if marts := [mart for mart in gold.MARTS if job.lake.exists(mart)]:
         job.serving.create()
-        serve.refresh(job.lake, job.serving, [layout.CUSTOMER_SEGMENTS])
+        serve.refresh(job.lake, job.serving, marts)
     job.deliver(removed)
 
 
 @_command("compact", "--lake", "--table", "--target-bytes")
 def _compact(job: Job) -> None:
-    """Merge the small files of a partitioned table."""
+    """Merge the small files of a partitioned table, or the revisions of a customer table."""
     compaction.compact(job.lake, layout.TABLES[job.args.table], job.args.target_bytes)
 
 
-@_command("stream", "source", "--inbox", "--exports", "--lake", "--interval", "--files-per-batch")
+@_command(
+    "stream", "source", "--inbox", "--exports", "--lake", "--name", "--interval", "--files-per-batch"
+)
 def _stream(job: Job) -> None:
     """Follow arriving files and keep all their tables current."""
     args, lake = job.args, job.lake
     arriving = arrivals(job.spark, args.inbox, args.source, args.files_per_batch)
+    options = {"interval": args.interval, "name": args.name or args.source}
     if args.source == "orders":
         views = [orders.DailySalesView(), orders.CustomerSegmentsView()]
-        stream = orders.follow_orders(
-            arriving, lake, **job.records, views=views, interval=args.interval
-        )
+        stream = orders.follow_orders(arriving, lake, **job.records, views=views, **options)
     elif args.source == "events":
         windows = events.WindowCountsView(job.exports.read("products"))
         views = [windows, events.SessionsView(), events.CartMatchesView()]
-        stream = events.follow_events(arriving, lake, views, args.interval)
+        stream = events.follow_events(arriving, lake, views, **options)
     else:
         listed = job.exports.read("customers")
-        stream = customers.follow_customers(arriving, lake, listed, args.interval)
+        stream = customers.follow_customers(arriving, lake, listed, **options)
     stream.awaitTermination()
 
 
@@ -304,7 +334,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, _ = _COMMANDS[args.command]
     try:
         command(Job(args))
-    except (QualityError, LakeBusyError, FileNotFoundError) as error:
+    except (QualityError, LakeBusyError, ServingConflictError, FileNotFoundError) as error:
         log.error("%s stopped: %s", args.command, error)
         return 1
     return 0

@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import stacked
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.running import sum_of, with_preceding
-from tillhouse.plans import gold, silver
+from tillhouse.plans import gold, serve, silver
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import CUSTOMER_SEGMENTS, DAILY_SALES, PRODUCT_PERFORMANCE, SALES
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.serving import CatalogServing, Serving
 from tillhouse.storage.table import Table
 
 
@@ -43,6 +46,36 @@ def category_totals(product_performance: DataFrame) -> DataFrame:
     return _ranked_by_revenue(totals, "category")
 
 
+# Each report by name, with the mart that it reads.
+REPORTS = {
+    "daily_sales": (DAILY_SALES, sales_listing),
+    "segments": (CUSTOMER_SEGMENTS, segment_totals),
+    "categories": (PRODUCT_PERFORMANCE, category_totals),
+}
+
+
+def all_reports(serving: Serving) -> DataFrame:
+    """The three reports, one after another, from the serving tables and nothing else."""
+    reports = {
+        name: report(serving.read(mart)).withColumnRenamed("gmv", "revenue")
+        for name, (mart, report) in REPORTS.items()
+    }
+    labels = ("position", "order_date", "region", "category", "segment")
+    figures = ("orders_count", "customers", "items_sold", "revenue", "avg_order_value")
+    rows = stacked(reports, "report").select("report", *labels, *figures)
+    return rows.orderBy(F.array_position(F.lit(list(REPORTS)), F.col("report")), *labels)
+
+
+def served_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the marts through the gold checks into serving tables, and give all reports from them."""
+    lake = Lake.scratch(spark)
+    gold.publish(lake, materialize(silver.sales_of(Exports(spark, source_dir))))
+    serving = CatalogServing.private(lake)
+    serving.create()
+    serve.refresh(lake, serving)
+    return all_reports(serving)
+
+
 def report_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the daily mart and list it in report order."""
     return sales_listing(_stored_mart(Exports(spark, source_dir), DAILY_SALES))
