@@ -29,8 +29,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """Per row: `doc_id`, `n_words`, the verified `spans`, their distinct `labels` and a `score`.
 
     A span has `start` and `end` (words from 0, the end exclusive), the position of its `template`
-    in the list, its `label`, and a `likeness` of one minus the relative edit distance. Spans may
-    overlap. The score is the best likeness, and 0 for a text without spans.
+    in the list, its `label`, and a `likeness` of one minus the relative edit distance. Spans are
+    sorted by those fields and may overlap. Where a notice's first or last words were changed, the
+    span keeps room for all of them. The score is the best likeness, and 0 for a text without spans.
     """
     texts = with_key(texts_of(docs))
     words = computed_once(texts, words=matches(ascii_lower("text"), WORD))
