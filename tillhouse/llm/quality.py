@@ -154,7 +154,8 @@ def _fitted(examples: pa.Table, penalty: float) -> OrdinalModel:
     if cuts < 1:
         return OrdinalModel(tuple(grades.tolist()) or (0,), (), weights)
     rows = rows_of(lengths_of(examples["features"])).astype(np.intp)
-    features = pc.list_flatten(examples["features"]).to_numpy().astype(np.intp)
+    encoded = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+    used, features = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
     values = pc.list_flatten(examples["values"]).to_numpy()
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
@@ -173,8 +174,9 @@ def _fitted(examples: pa.Table, penalty: float) -> OrdinalModel:
         by_weight = penalty * own - np.bincount(features, (below + above)[rows] * values, len(own))
         return penalty * own @ own / 2 - np.log(chances).sum(), np.append(by_step, by_weight)
 
-    best = _minimum(loss_and_gradient, np.append(np.zeros(cuts), weights))
-    return OrdinalModel(tuple(grades.tolist()), tuple(thresholds_of(best).tolist()), best[cuts:])
+    best = _minimum(loss_and_gradient, np.zeros(cuts + len(used)))
+    weights[used] = best[cuts:]
+    return OrdinalModel(tuple(grades.tolist()), tuple(thresholds_of(best).tolist()), weights)
 
 
 def _minimum(
