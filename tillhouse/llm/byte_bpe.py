@@ -19,17 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, concatenated, lengths_of, lists_of, strings_of
+from tillhouse.llm.batches import Words, bytes_of, concatenated, lengths_of, lists_of, strings_of
 from tillhouse.llm.expressions import let, matches
 from tillhouse.llm.frames import texts_of
 
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A part of a word is one number: the rank of its union with the next part, above its first byte.
-_START_BITS = 32
-_UNMERGEABLE = 1 << 62
-_LONG_WORD = 64
+# While a word is merged, its ids alternate with the priorities of the merges between them. A
+# priority is a rank shifted below zero, so the least number in the array is always the next merge.
+_RANK_SHIFT = 1 << 24
+_NO_MERGE = -1
+_LONG_WORD = 200
+_BUCKETS = 32_749
 
 
 @dataclass(frozen=True)
@@ -47,17 +49,27 @@ class Vocabulary:
         return Vocabulary([ranked.get(rank, b"") for rank in range(max(ranked) + 1)], pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 600_000) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    docs_per_task: int = 40_000,
+    remembered_words: int = 1_200_000,
+) -> DataFrame:
     """Per row: `doc_id` and the token `ids` of its text, none for an empty one.
 
-    A task that has met more than `remembered_words` distinct words forgets them and starts anew,
-    which bounds its memory and changes no result.
+    Small partitions are joined up to `docs_per_task`, while all cores stay busy, because a larger
+    task meets fewer new words per text. One that has met more than `remembered_words` forgets them
+    and starts anew, which bounds its memory. Neither number changes a result.
     """
-    unicode_pattern = f"(?U){vocabulary.pattern}"
-    split = texts_of(docs).select("doc_id", matches("text", unicode_pattern).alias("words"))
+    byte_ids = np.array([vocabulary.pieces.index(bytes([byte])) for byte in range(256)])
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // docs_per_task)
+    words = matches("text", f"(?U){vocabulary.pattern}").alias("words")
+    split = texts_of(docs).coalesce(tasks).select("doc_id", words)
     blocks = split.mapInArrow(
-        lambda batches: _numbered(batches, remembered_words),
-        "doc_ids array<bigint>, numbers array<array<int>>, known int, new_words array<binary>",
+        lambda batches: _numbered(batches, byte_ids, remembered_words),
+        "doc_ids array<bigint>, numbers array<array<int>>, known int, "
+        "new_words array<array<bigint>>",
     )
     new_ids = let(
         _rank_map(vocabulary.pieces),
@@ -72,92 +84,108 @@ def decode(ids: Column, pieces: Sequence[bytes]) -> Column:
 
     A piece may end inside a character. Spark joins strings byte by byte, so that does no harm.
     """
-    table = _literal([_base64(piece) for piece in pieces], "array<binary>").cast("array<string>")
+    encoded = [b64encode(piece).decode() for piece in pieces]
+    table = _literal(encoded, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
 
 
-def _base64(piece: bytes) -> str:
-    return b64encode(piece).decode()
-
-
 def _literal(value: list, sql_type: str) -> Column:
     """A large constant as one node of the plan: the optimizer folds the parsing away."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
 
 
 def _rank_map(pieces: Sequence[bytes]) -> Column:
-    """The ranks as a hash table of tiny maps, because Spark searches one map from end to end."""
-    buckets: list[list[dict]] = [[] for _ in range(len(pieces) // 2 + 1)]
-    for rank, piece in enumerate(pieces):
-        buckets[crc32(piece) % len(buckets)].append({"piece": _base64(piece), "rank": rank})
-    entries = _literal(buckets, "array<array<struct<piece: binary, rank: bigint>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+    """The priority of every two ids whose pieces together are a piece.
+
+    It is a hash table of tiny maps, because Spark searches a single map from end to end.
+    """
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
+    for piece, rank in ranks.items():
+        for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+            if left in ranks and right in ranks:
+                pair = ranks[left] * _RANK_SHIFT | ranks[right]
+                buckets[pair % _BUCKETS][pair] = rank - _RANK_SHIFT
+    return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+
+
+def _priority(left: Column, right: Column, ranks: Column) -> Column:
+    found = let(
+        F.shiftleft(left, _RANK_SHIFT.bit_length() - 1).bitwiseOR(right),
+        lambda pair: ranks[F.pmod(pair, _BUCKETS)][pair],
+    )
+    return F.coalesce(found, F.lit(_NO_MERGE))
 
 
 def _word_ids(word: Column, ranks: Column) -> Column:
     """Merge a word's lowest-ranked neighbours, leftmost first, until no pair is a piece."""
+    is_short = F.size(word) <= _LONG_WORD
+    return F.when(is_short, _merge_singly(word, ranks)).otherwise(_merge_by_rank(word, ranks))
 
-    def rank_of(piece: Column) -> Column:
-        return ranks[F.crc32(piece) % F.size(ranks)][piece]
 
-    def start_of(part: Column) -> Column:
-        return part.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+def _merge_singly(word: Column, ranks: Column) -> Column:
+    """Each step splices in one merged id, and looks up only the two priorities beside it."""
 
-    def rank_between(part: Column, later: Column) -> Column:
-        return rank_of(word.substr(start_of(part) + 1, start_of(later) - start_of(part)))
+    def merge(state: Column, lowest: Column) -> Column:
+        merged = lowest + _RANK_SHIFT
 
-    def with_rank(start: Column, rank: Column) -> Column:
-        return F.coalesce(F.shiftleft(rank, _START_BITS), F.lit(_UNMERGEABLE)).bitwiseOR(start)
+        def spliced(before: Column) -> Column:
+            left, right = state[before - 1], state[before + 5]
+            middle = F.array(_priority(left, merged, ranks), merged, _priority(merged, right, ranks))
+            return F.concat(F.slice(state, 1, before), middle, F.slice(state, before + 6, 1 << 30))
 
-    def reranked(parts: Column, ceiling: Column) -> Column:
-        """Look up the pairs again on both sides of each part that lies below the ceiling."""
-        return F.transform(
-            parts,
-            lambda part, at: F.when(
-                (part <= ceiling) | (F.get(parts, at + 1) <= ceiling),
-                with_rank(start_of(part), rank_between(part, F.get(parts, at + 2))),
-            ).otherwise(part),
-        )
-
-    def merge_lowest(parts: Column, _: Column) -> Column:
-        step = let(
-            F.array_min(parts).bitwiseOR((1 << _START_BITS) - 1),
-            lambda ceiling: let(_absorbed(parts, ceiling), lambda rest: reranked(rest, ceiling)),
-        )
-        return F.when(F.array_min(parts) < _UNMERGEABLE, step).otherwise(parts)
+        step = let((F.array_position(state, lowest) - 3).cast("int"), spliced)
+        return F.when(lowest < _NO_MERGE, step).otherwise(state)
 
-    def ids_of(parts: Column) -> Column:
-        ends = F.slice(parts, 2, F.size(parts))
-        return F.transform(ends, lambda end, at: rank_between(parts[at], end).cast("int"))
+    def with_priority(own: Column, at: Column) -> Column:
+        return F.array(own, _priority(own, F.get(word, at + 1), ranks))
 
-    size = F.octet_length(word)
-    single_bytes = F.transform(
-        F.sequence(F.lit(0), size),
-        lambda at: with_rank(at, F.when(at + 2 <= size, rank_of(word.substr(at + 1, F.lit(2))))),
+    edge = F.lit([_NO_MERGE] * 2).cast("array<bigint>")
+    return F.aggregate(
+        word,
+        F.concat(edge, F.flatten(F.transform(word, with_priority)), edge),
+        lambda state, _: let(F.array_min(state), lambda lowest: merge(state, lowest)),
+        lambda state: F.array_remove(state, _NO_MERGE),
     )
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, merge_lowest, ids_of)
-    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word).cast("int")))
 
 
-def _absorbed(parts: Column, ceiling: Column) -> Column:
-    """The parts without those that their left neighbour, of the lowest rank, takes in.
+def _merge_by_rank(word: Column, ranks: Column) -> Column:
+    """Each step merges all non-overlapping places of one rank, so the vocabulary bounds the steps.
 
-    A long word merges all non-overlapping places of that rank at once, so that its steps are
-    bounded by the vocabulary. A learned merge never opens one of lower rank, so the ids are equal.
+    A learned merge never opens one of lower rank, so this gives the same ids as merging singly.
     """
-    after_first = parts[F.array_position(parts, F.array_min(parts))]
-    flags = F.transform(parts, lambda part: F.when(part <= ceiling, "1").otherwise("0"))
-    leftmost = F.replace(F.array_join(flags, ""), F.lit("11"), F.lit("10"))
-    everywhere = let(
-        F.split(F.concat(F.lit("0"), leftmost), ""),
-        lambda taken: F.filter(parts, lambda _, at: taken[at] == "0"),
-    )
-    is_long = F.size(parts) > _LONG_WORD
-    return F.when(is_long, everywhere).otherwise(F.array_remove(parts, after_first))
+
+    def merge(ids: Column, priorities: Column, lowest: Column) -> Column:
+        flags = F.transform(priorities, lambda own: F.when(own == lowest, "1").otherwise("0"))
+        roles = F.split(F.replace(F.array_join(flags, ""), F.lit("11"), F.lit("10")), "")
+
+        def merged(taken: Column) -> Column:
+            def outcome(own: Column, at: Column) -> Column:
+                absorbed = F.get(taken, at - 1).eqNullSafe("1")
+                return F.when(taken[at] == "1", lowest + _RANK_SHIFT).when(~absorbed, own)
+
+            return F.array_compact(F.transform(ids, outcome))
+
+        return state(F.when(lowest < _NO_MERGE, let(roles, merged)).otherwise(ids), lowest)
+
+    def state(ids: Column, lowest: Column) -> Column:
+        return F.struct(ids.alias("ids"), (lowest < _NO_MERGE).alias("open"))
+
+    def step(current: Column, _: Column) -> Column:
+        ids = current["ids"]
+        following = let(
+            F.transform(ids, lambda own, at: _priority(own, F.get(ids, at + 1), ranks)),
+            lambda own: let(F.array_min(own), lambda lowest: merge(ids, own, lowest)),
+        )
+        return F.when(current["open"], following).otherwise(current)
+
+    return F.aggregate(word, state(word, F.lit(-_RANK_SHIFT)), step, lambda last: last["ids"])
 
 
-def _numbered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """One row per batch: its texts as word numbers, and the words that are new to this task."""
+def _numbered(
+    batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per batch: its texts as word numbers, and the bytes of words new to this task."""
     numbers: dict[str, int] = {}
     for batch in batches:
         if len(numbers) > limit:
@@ -165,7 +193,8 @@ def _numbered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         known, words = len(numbers), Words.of(batch["words"])
         assigned = (numbers.setdefault(word, len(numbers)) for word in strings_of(words.distinct))
         own = np.fromiter(assigned, np.int32, len(words.distinct))
-        new_words = words.distinct.filter(own >= known).cast(pa.binary())
+        data, offsets = bytes_of(words.distinct.filter(own >= known))
+        new_words = lists_of(byte_ids[data], np.diff(offsets))
         yield pa.record_batch(
             {
                 "doc_ids": lists_of(batch["doc_id"], [len(batch)]),

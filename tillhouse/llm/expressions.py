@@ -25,8 +25,11 @@ def matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for `body`. Inside lambdas Spark would compute it at every use."""
-    return F.transform(F.array(value), body)[0]
+    """Compute a value once for `body`. Inside lambdas Spark would compute it at every use.
+
+    A fold over nothing hands its start value straight to its last step, and copies no array.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def indexes(count: Column) -> Column:
