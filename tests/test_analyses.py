@@ -101,8 +101,12 @@ def test_a_price_cut_is_no_discount(paid, records, raw):
 
 
 def test_a_price_with_a_third_decimal_is_no_discount(paid, records, raw):
-    products, orders = raw("products", (LAMP, "Lamp", "Home", 19.995)), paid((LAMP, MARCH, 2, 39.99))
-    sales = sales_as_of(orders, records[0], products, raw("customer_changes"), raw("product_changes"))
+    products, orders = raw("products", (LAMP, "Lamp", "Home", 19.995)), paid(
+        (LAMP, MARCH, 2, 39.99)
+    )
+    sales = sales_as_of(
+        orders, records[0], products, raw("customer_changes"), raw("product_changes")
+    )
     assert rows_of(prices.discounts(sales).select("discounted_rows", "discount_rate")) == [(0, 0)]
 
 
@@ -129,9 +133,13 @@ def test_a_constant_price_has_no_effect_despite_missing_values(paid, records):
 
 def test_demand_is_compared_across_a_gap_without_a_price(paid, records, raw):
     steps = [(2, "upsert", 100.001), (3, "upsert", 1.0), (3, "delete", None), (5, "upsert", 50.0)]
-    log = [(n, datetime(2024, 3, d), kind, LAMP, "L", "H", p) for n, (d, kind, p) in enumerate(steps)]
+    log = [
+        (n, datetime(2024, 3, d), kind, LAMP, "L", "H", p) for n, (d, kind, p) in enumerate(steps)
+    ]
     first, second, fifth = (date(2024, 3, day) for day in (1, 2, 5))
-    orders = paid((LAMP, MARCH, 1, 100.0), (LAMP, "2024-03-04", 9, 9.0), (LAMP, str(fifth), 2, None))
+    orders = paid(
+        (LAMP, MARCH, 1, 100.0), (LAMP, "2024-03-04", 9, 9.0), (LAMP, str(fifth), 2, None)
+    )
     runs = prices.price_runs(records[1], raw("product_changes", *log), first, fifth)
     assert sorted(rows_of(prices.demand_by_price(silver.build_sales(orders, *records), runs))) == [
         (LAMP, first, second, 100, 1, 100, 0.5, None, None),
@@ -141,8 +149,12 @@ def test_demand_is_compared_across_a_gap_without_a_price(paid, records, raw):
 
 def test_a_view_serves_the_sales_of_seven_days(paid, records, raw):
     seen = [(n, 1, f"{MARCH} 23:59:59", "view", item) for n, item in enumerate([LAMP, BALL, BALL])]
-    orders = paid((LAMP, "2024-02-29", 1, 1.0), (LAMP, "2024-03-07", 1, 90.0), (LAMP, "2024-03-08", 1, 4.0))
-    sales, events = silver.build_sales(orders, *records), bronze.valid_events(raw("events", *seen * 2))
+    orders = paid(
+        (LAMP, "2024-02-29", 1, 1.0), (LAMP, "2024-03-07", 1, 90.0), (LAMP, "2024-03-08", 1, 4.0)
+    )
+    sales, events = silver.build_sales(orders, *records), bronze.valid_events(
+        raw("events", *seen * 2)
+    )
     credited = rows_of(attribution.credit_views(sales, events, days_before=6))
     assert sorted(credited) == [(LAMP, 1, 30, 0, 5), (BALL, 2, 0, 60, 0)]
 
@@ -170,7 +182,9 @@ def test_a_redelivery_moves_turnover_by_what_was_announced(spark, odd_shop):
 
 def test_one_lost_order_is_no_outlier_but_twelve_are(raw):
     statuses = {1: ["refunded"], 2: ["cancelled"] * 12, 3: ["paid"] * 87}
-    rows = [(n, 1, key, MARCH, 1, 1.0, s) for key, own in statuses.items() for n, s in enumerate(own)]
+    rows = [
+        (n, 1, key, MARCH, 1, 1.0, s) for key, own in statuses.items() for n, s in enumerate(own)
+    ]
     products = raw("products", *((key, "Item", None, 1.0) for key in statuses))
     found = order_audits.loss_outliers(raw("orders", *rows, *rows[:1] * 20), products, 0.1)
     assert rows_of(found) == [(2, None, 12, 12, 0.13, pytest.approx(0.13**12, abs=0, rel=1e-9))]

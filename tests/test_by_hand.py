@@ -96,8 +96,8 @@ def test_a_class_ends_once_its_share_is_reached(sold):
 def test_only_sales_and_views_within_the_period_count_for_idle_products(raw, sold, tracked):
     sales = sold((1, 1, LAMP, "03-01", 1), (1, 1, RUG, "03-02", 1), (1, 1, BALL, "04-01", 1))
     events = tracked((1, 1, "03-31 23:59:59", "view", BAT), (2, 1, "04-01 00:00:00", "view", BAT))
-    period = day("03-02"), day("03-31")
-    assert sorted(rows_of(products.unsold_products(raw("products", *PRODUCTS), sales, events, *period))) == [
+    catalogue, period = raw("products", *PRODUCTS), (day("03-02"), day("03-31"))
+    assert sorted(rows_of(products.unsold_products(catalogue, sales, events, *period))) == [
         (LAMP, "Home", day("03-01"), 30, 0),
         (BALL, "Sports", None, None, 0),
         (BAT, "Sports", None, None, 1),
@@ -163,7 +163,9 @@ def test_variants_merge_into_the_commonest_spelling_and_ties_into_the_first(raw)
     labels = ["décor ", "Décor", "Décor", "home", "Home", None]
     catalogue = raw("products", *((key, "Item", label, 1.0) for key, label in enumerate(labels)))
     paid = raw("orders", *((1, 1, key, "2024-03-01", 1, 1.0, "paid") for key in range(6)))
-    sales = silver.build_sales(paid, raw("customers", *CUSTOMERS), values.respelled(catalogue, "category"))
+    sales = silver.build_sales(
+        paid, raw("customers", *CUSTOMERS), values.respelled(catalogue, "category")
+    )
     merged = gold.daily_sales(sales).select("category", "orders_count", "gmv")
     assert sorted(rows_of(merged)) == [("Décor", 1, 3), ("Home", 1, 2)]
 
@@ -188,7 +190,9 @@ def test_only_exact_repeats_overstate_a_day(raw):
     amounts = [10.0, 10.0, 10.01, None, None]
     paid = raw("orders", *((1, 1, LAMP, "2024-03-01", 1, amount, "paid") for amount in amounts))
     inputs = paid, raw("customers", *CUSTOMERS), raw("products", *PRODUCTS)
-    (found,) = keys.overstatement(silver.build_sales(*inputs), keys.distinct_sales(*inputs)).collect()
+    (found,) = keys.overstatement(
+        silver.build_sales(*inputs), keys.distinct_sales(*inputs)
+    ).collect()
     assert (found.sale_rows, found.kept_rows, found.overstated) == (5, 3, 10)
 
 

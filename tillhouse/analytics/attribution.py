@@ -40,7 +40,9 @@ def credit_views(sales: DataFrame, events: DataFrame, days_before: int) -> DataF
     served = F.collect_list(sale_day).over(in_order.rangeBetween(0, days_before))
     placed = lookup(cells, days.select(*_DAY, "sharers", served.alias("served")), *_DAY)
 
-    claims = placed.where("views > 0").select("customer_id", "product_id", "views", F.inline("served"))
+    claims = placed.where("views > 0").select(
+        "customer_id", "product_id", "views", F.inline("served")
+    )
     own_sales = cells.where("amount > 0").select(*_CELL, F.col("amount").alias("own"))
     shares = lookup(claims, own_sales, *_CELL, how="left").selectExpr(
         "product_id",

@@ -33,7 +33,9 @@ def visits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
         F.min(moment).alias("first_seen"),
     )
     cells = materialize(cells)
-    extent = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    extent = [
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    ]
     counts = [F.sum(name).alias(name) for name in ("event_count", *STEPS)]
 
     spans = number_sessions(cells.groupBy("customer_id", "slot").agg(*extent), gap_seconds)

@@ -26,8 +26,8 @@ from tillhouse.sources.exports import Exports
 def discounts(sales: DataFrame) -> DataFrame:
     """By month and category, what was charged against what the sales were listed at.
 
-    Price and quantity are multiplied before rounding. Sales without a price, a quantity or an amount
-    cannot be compared and are left out.
+    Price and quantity are multiplied before rounding. Sales without a price, a quantity or an
+    amount cannot be compared and are left out.
     """
     priced = computed_once(sales, price=decimal_parts("base_price"))
     compared = computed_once(priced, listed=line_amount("price", "quantity"))
@@ -108,18 +108,21 @@ def price_runs(
     however often it changed.
     """
     log = product_changes.unionByName(products, allowMissingColumns=True)
-    log = log.withColumn("first_day", F.greatest(F.col("changed_at").cast("date"), F.lit(first_day)))
+    log = log.withColumn(
+        "first_day", F.greatest(F.col("changed_at").cast("date"), F.lit(first_day))
+    )
     days = latest_changes(log.where(F.col("first_day") <= last_day), "product_id", "first_day")
     days = days.withColumn("price", F.when(~is_delete(), to_cents("base_price")))
 
     in_order = Window.partitionBy("product_id").orderBy("first_day")
     turns = days.withColumn("before", F.lag("price").over(in_order)).where("NOT price <=> before")
     end = F.coalesce(F.date_sub(F.lead("first_day").over(in_order), 1), F.lit(last_day))
-    return turns.select("product_id", "first_day", end.alias("last_day"), "price").where("price > 0")
+    runs = turns.select("product_id", "first_day", end.alias("last_day"), "price")
+    return runs.where("price > 0")
 
 
 def demand_by_price(sales: DataFrame, runs: DataFrame) -> DataFrame:
-    """What each product that ever sold did in each of its price runs, and against the run before."""
+    """For each product that ever sold, the demand in each price run and against the one before."""
     days = sales.groupBy("product_id", "order_date").agg(
         F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("total_amount")
     )

@@ -66,9 +66,9 @@ def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def loss_outliers(orders: DataFrame, products: DataFrame, false_share: float) -> DataFrame:
     """Products cancelled or refunded in more orders than chance explains at their category's rate.
 
-    An order counts once for a product, as lost if any of its rows is. `p_value` is the exact binomial
-    tail. Of the listed products, at most `false_share` are expected to be there by chance, however
-    many were tested (Benjamini and Hochberg, 1995). Products without a category form one.
+    An order counts once for a product, as lost if any of its rows is. `p_value` is the exact
+    binomial tail. Of the listed products, at most `false_share` are expected to be there by chance,
+    however many were tested (Benjamini and Hochberg, 1995). Products without a category form one.
     """
     settled = orders.where(F.col("status").isin(*STATUS_MIX) & F.isnotnull("order_id"))
     outcomes = settled.groupBy(ORDER_KEY).agg(F.bool_or(F.col("status") != PAID).alias("lost"))

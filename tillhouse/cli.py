@@ -249,7 +249,14 @@ def _compact(job: Job) -> None:
 
 
 @_command(
-    "stream", "source", "--inbox", "--exports", "--lake", "--name", "--interval", "--files-per-batch"
+    "stream",
+    "source",
+    "--inbox",
+    "--exports",
+    "--lake",
+    "--name",
+    "--interval",
+    "--files-per-batch",
 )
 def _stream(job: Job) -> None:
     """Follow arriving files and keep all their tables current."""

@@ -53,7 +53,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def stacked(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """All rows of differing frames with the name of their own, and null for columns that it lacks."""
+    """All rows of differing frames, each with its frame's name and null for missing columns."""
     named = (rows.withColumn(name_column, F.lit(name)) for name, rows in frames.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 

@@ -23,7 +23,8 @@ EVENTS = BRONZE["events"]
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Rows, repeats included, and distinct customers per UTC day, product and event type."""
-    return events.groupBy(utc_date("event_time").alias("event_date"), "product_id", "event_type").agg(
+    day = utc_date("event_time").alias("event_date")
+    return events.groupBy(day, "product_id", "event_type").agg(
         F.count("*").alias("event_count"), F.count_distinct("customer_id").alias("customers")
     )
 

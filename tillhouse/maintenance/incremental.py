@@ -64,7 +64,9 @@ def catch_up(
     logs = dict(zip(silver.INPUTS, (order_changes, customer_changes, product_changes)))
     with writing(lake):
         with staged_update(lake) as update:
-            keeps = (partial(update.keep, latest_changes(logs[name], *_KEYS[name])) for name in logs)
+            keeps = (
+                partial(update.keep, latest_changes(logs[name], *_KEYS[name])) for name in logs
+            )
             latest = dict(zip(logs, side_by_side(lake.spark, keeps)))
             merges = (partial(_merge_mirror, update, name, latest[name]) for name in logs)
             side_by_side(lake.spark, [partial(_restate_sales, update, latest), *merges])
@@ -123,7 +125,9 @@ def _restate_sales(update: Update, latest: Mapping[str, DataFrame]) -> None:
 
     if days := SALES.partitions_of(touched):
         staying = reached(lake.read(SALES, days), wanted=False)
-        day_sales = update.replace(SALES, coming.where(SALES.within(days)).unionByName(staying), days)
+        day_sales = update.replace(
+            SALES, coming.where(SALES.within(days)).unionByName(staying), days
+        )
         refresh_marts(update, days, day_sales, touched)
     if lake.exists(ORDER_QUARANTINE):
         faulty = update.keep(silver.faulty_orders(*inputs))

@@ -1,9 +1,9 @@
 """What each customer will still spend, from a buy-till-you-leave model in weekly steps.
 
 As in Fader, Hardie and Shang (Marketing Science, 2010), every customer has a fixed chance to buy in
-a week and a fixed chance to leave for good, unobserved. A history of any length matters only through
-three numbers, so Spark counts the customers of each such pattern. How the two chances are spread is
-then fitted by sums over those patterns, which stay on the executors.
+a week and a fixed chance to leave for good, unobserved. A history of any length matters only
+through three numbers, so Spark counts the customers of each such pattern. How the two chances are
+spread is then fitted by sums over those patterns, which stay on the executors.
 """
 
 from __future__ import annotations
@@ -46,8 +46,9 @@ _PRIOR_WEEKS = 3
 def lifetime_values(sales: DataFrame, as_of: date, yearly_discount: float = 0.1) -> DataFrame:
     """Every buyer's chance of still being active, and their expected and discounted spending.
 
-    All sales up to `as_of` count, however old, and none after it. Time passes only in weeks in which
-    the shop sold anything, so a closure or one absurdly early date is not taken for a long silence.
+    All sales up to `as_of` count, however old, and none after it. Time passes only in weeks in
+    which the shop sold anything, so a closure or one absurdly early date is not taken for a long
+    silence.
     """
     buyers = materialize(_histories(sales.where(F.col("order_date") <= as_of), as_of))
     patterns = materialize(buyers.groupBy(_PATTERN).agg(F.count("*").alias("customers")))
@@ -113,7 +114,7 @@ def _fit_spread(patterns: DataFrame) -> np.ndarray:
 
 
 def _assessed(patterns: DataFrame, spreads: np.ndarray) -> np.ndarray:
-    """For each spread, its log-likelihood and then the expected customers of each pair of chances."""
+    """For each spread, its log-likelihood and then the expected customers per pair of chances."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(batches):

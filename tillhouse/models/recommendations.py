@@ -6,8 +6,8 @@ product's score is its best weighted share on the shelf of any product that the
 
 To fill the shelves, a customer's b purchases are lined up by weight, and those 1, 2, 4, ... places
 apart vote for each other. All take part, yet even a shared account casts only b log b votes. They
-find their n best new products among the first n + b places of their shelves and of the best sellers,
-so the lists are exact without scoring every customer against every product.
+find their n best new products among the first n + b places of their shelves and of the best
+sellers, so the lists are exact without scoring every customer against every product.
 """
 
 from __future__ import annotations
@@ -107,7 +107,9 @@ def _shelf_offers(
 def _votes(lined_up: DataFrame) -> DataFrame:
     """How many customers have a product a power of two places from that of the `shelf`."""
     steps = "transform(sequence(0, int(log2(place))), power -> place - shiftleft(1L, power))"
-    earlier = lined_up.selectExpr("customer_id", "product_id AS later", f"explode({steps}) AS place")
+    earlier = lined_up.selectExpr(
+        "customer_id", "product_id AS later", f"explode({steps}) AS place"
+    )
     pairs = earlier.join(lined_up, ["customer_id", "place"])
     mutual = "stack(2, later, product_id, product_id, later) AS (shelf, product_id)"
     return pairs.selectExpr(mutual).groupBy("shelf", "product_id").agg(F.count("*").alias("votes"))

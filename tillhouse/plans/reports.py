@@ -67,7 +67,7 @@ def all_reports(serving: Serving) -> DataFrame:
 
 
 def served_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Take the marts through the gold checks into serving tables, and give all reports from them."""
+    """Check and serve the marts, and give all three reports from the serving tables."""
     lake = Lake.scratch(spark)
     gold.publish(lake, materialize(silver.sales_of(Exports(spark, source_dir))))
     serving = CatalogServing.private(lake)

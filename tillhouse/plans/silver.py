@@ -140,7 +140,9 @@ def classified(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     catalogue = typed_products(bronze.accepted("products", products))
     rows = orders.select(*ORDERS)
     rows = lookup(rows, buyers.withColumn("customer_known", F.lit(True)), "customer_id", how="left")
-    rows = lookup(rows, catalogue.withColumn("product_known", F.lit(True)), "product_id", how="left")
+    rows = lookup(
+        rows, catalogue.withColumn("product_known", F.lit(True)), "product_id", how="left"
+    )
     faults = {**own_faults(), **match_faults()}
     typed = {
         SET_ASIDE: if_faulty(F.struct(*ORDERS), faults),

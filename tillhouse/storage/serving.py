@@ -57,8 +57,8 @@ class Serving(Protocol):
 class CatalogServing:
     """Sorted Parquet tables in Spark's catalog, stored in the lake's `serving` folder.
 
-    Each table has two folders. A load fills the idle one and then points the table at it, so the old
-    rows are served until the new ones are complete. Tables of another lake are never touched,
+    Each table has two folders. A load fills the idle one and then points the table at it, so the
+    old rows are served until the new ones are complete. Tables of another lake are never touched,
     unless that was a scratch lake, which any lake may succeed.
     """
 
@@ -135,7 +135,9 @@ class CatalogServing:
         """Only the catalog changes. The table's own location comes last and marks the end."""
         alter = "ALTER TABLE IDENTIFIER(:name)"
         if mart is DAILY_SALES:
-            known = {own for (own,) in self._sql(mart, "SHOW PARTITIONS IDENTIFIER(:name)").collect()}
+            known = {
+                own for (own,) in self._sql(mart, "SHOW PARTITIONS IDENTIFIER(:name)").collect()
+            }
             months = {name for name in folder.names() if name.startswith(f"{_MONTH}=")}
             for month in months & known:
                 self._sql(mart, f"{alter} PARTITION ({month}) SET LOCATION :path", folder / month)

@@ -74,7 +74,9 @@ class Update:
             return
         number = max(map(int, self.lake.partitions(table)), default=0) + 1
         rows = keys.join(revised.withColumn(REMOVED, F.lit(False)), table.revised_by, "left")
-        self.append(table, rows.withColumns({"revision": F.lit(number), REMOVED: F.isnull(REMOVED)}))
+        self.append(
+            table, rows.withColumns({"revision": F.lit(number), REMOVED: F.isnull(REMOVED)})
+        )
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Stage additional rows."""
@@ -88,8 +90,9 @@ class Update:
 
     def sort_out(self, table: Table, rows: DataFrame) -> tuple[Written, DataFrame]:
         """`write` the rows without `SET_ASIDE`, and in the same pass keep that of the others."""
-        aside, folder, seen = rows.schema[SET_ASIDE], self._staging.new_folder("rows"), Observation()
-        wanted = table.stored_columns | {SET_ASIDE: aside.dataType.simpleString(), "kept": "boolean"}
+        folder, seen = self._staging.new_folder("rows"), Observation()
+        aside_type = rows.schema[SET_ASIDE].dataType.simpleString()
+        wanted = table.stored_columns | {SET_ASIDE: aside_type, "kept": "boolean"}
         rows, split = rows.withColumn("kept", F.isnull(SET_ASIDE)), ["kept"]
         if table.partitioning:
             split.append(table.partitioning.column)
@@ -100,7 +103,7 @@ class Update:
 
         (folder / "kept=true").move_into(self._staged.location(table))
         (folder / "kept=false").move_into(folder / "rest")
-        rest = self.lake.spark.read.schema(f"{SET_ASIDE} {wanted[SET_ASIDE]}")
+        rest = self.lake.spark.read.schema(f"{SET_ASIDE} {aside_type}")
         rest = rest.option("recursiveFileLookup", True).parquet((folder / "rest").path)
         log.info("%s: wrote %d rows", table.folder, seen.get["rows"])
         return Written(seen.get["rows"], self._arriving(table)), rest.select(f"{SET_ASIDE}.*")
@@ -168,7 +171,9 @@ def _publish(lake: Lake, staging: Location) -> None:
     for name in plan["append"]:
         (staging / name).move_into(lake.root / name)
     if not (staging / _EMPTIED).exists():
-        rooms = (partial(lake.make_room, TABLES[name], *how) for name, how in plan["replace"].items())
+        rooms = (
+            partial(lake.make_room, TABLES[name], *how) for name, how in plan["replace"].items()
+        )
         side_by_side(lake.spark, rooms)
         (staging / _EMPTIED).write_text("")
     for name in plan["replace"]:
