@@ -7,17 +7,24 @@ They travel packed, seven bytes each, to the task that counts them, and only the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, hashes_of, lists_of, offsets_of, rows_of, scrambled
+from tillhouse.llm.batches import (
+    Words,
+    concatenated,
+    hashes_of,
+    lists_of,
+    offsets_of,
+    rows_of,
+    scrambled,
+)
 from tillhouse.llm.frames import texts_of, with_key
 from tillhouse.storage.scratch import materialize
 
@@ -26,6 +33,7 @@ TOKEN_BITS = 8 * TOKEN_BYTES
 
 _TOKENS_PER_BUCKET = 2_000_000
 _LOCALLY_COMMON = 8
+_PARCELS = "bucket int, set_ids binary, counts binary, tokens binary"
 
 
 @dataclass(frozen=True)
@@ -62,26 +70,30 @@ def shingle_sets(docs: DataFrame, width: int, max_hot_tokens: int = 200_000) ->
     total = members.agg(F.sum("size")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, total // _TOKENS_PER_BUCKET)
 
-    parcels = texts.select("text").mapInArrow(
-        lambda batches: (_parcels(batch["text"], width, buckets, hot) for batch in batches),
-        "bucket int, set_ids binary, counts binary, tokens binary",
-    )
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """To the buckets by token, but the hot tokens by set."""
+        runs = _Runs.of(batch["text"], width).without_copies()
+        keys = np.where(_hot_counts(runs.tokens, hot) > 0, runs.owners(), runs.tokens)
+        return runs.packed(keys, buckets, TOKEN_BYTES)
 
-    def shared_tokens(parcels: pa.Table) -> pa.Table:
-        return _shared_tokens(parcels, hot)
+    def count(parcels: pa.Table) -> pa.Table:
+        runs = _shared_tokens(_Runs.unpacked(parcels, TOKEN_BYTES).without_copies(), hot)
+        return pa.table(runs.packed(runs.owners(), buckets, TOKEN_BYTES + 1))
 
-    shared = (
-        parcels.repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(shared_tokens, "set_id bigint, tokens array<bigint>")
-    )
-    gathered = (
-        shared.repartition("set_id")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    )
-    sizes = members.groupBy("set_id").agg(F.max("size").alias("size"))
-    return ShingleSets(members, gathered.join(sizes.hint("shuffle_hash"), "set_id"))
+    def gather(parcels: pa.Table, sizes: pa.Table) -> pa.Table:
+        sets = _Runs.unpacked(parcels, TOKEN_BYTES + 1).by_set()
+        places = pc.index_in(sets["set_id"], sizes["set_id"])
+        return sets.add_column(1, "size", sizes["size"].take(places))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    dealt = texts.select("text").mapInArrow(lambda batches: map(deal, batches), _PARCELS)
+    shared = by_bucket(dealt).applyInArrow(count, _PARCELS)
+    sizes = members.selectExpr(f"int(pmod(set_id, {buckets})) AS bucket", "set_id", "size")
+    together = by_bucket(shared).cogroup(by_bucket(sizes.distinct()))
+    gathered = together.applyInArrow(gather, "set_id bigint, size bigint, tokens array<bigint>")
+    return ShingleSets(members, gathered.withColumn("tokens", F.sort_array("tokens")))
 
 
 def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,30 +118,76 @@ def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return tokens[first], np.bincount(rows[first], minlength=len(texts))
 
 
-def _set_ids(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    sums = np.cumsum(scrambled(scrambled(np.append(0, tokens).view(np.uint64))))
-    return np.diff(sums[offsets_of(sizes)]).view(np.int64)
+@dataclass(frozen=True)
+class _Runs:
+    """Tokens in consecutive runs, each of which belongs to one set."""
+
+    set_ids: np.ndarray
+    counts: np.ndarray
+    tokens: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.Array, width: int) -> _Runs:
+        tokens, counts = shingle_tokens(texts, width)
+        sums = np.cumsum(scrambled(scrambled(np.append(0, tokens).view(np.uint64))))
+        return _Runs(np.diff(sums[offsets_of(counts)]).view(np.int64), counts, tokens)
+
+    @staticmethod
+    def unpacked(parcels: pa.Table, token_bytes: int) -> _Runs:
+        def joined(column: str, dtype: str) -> np.ndarray:
+            return np.frombuffer(b"".join(parcels[column].to_numpy()), dtype)
+
+        padded = np.pad(joined("tokens", "u1").reshape(-1, token_bytes), ((0, 0), (0, 8 - token_bytes)))
+        return _Runs(joined("set_ids", "<i8"), joined("counts", "<i4"), padded.view("<i8").ravel())
+
+    def packed(self, keys: np.ndarray, buckets: int, token_bytes: int) -> pa.RecordBatch:
+        """One parcel for each bucket that the tokens' keys fall in."""
+        targets = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(targets, kind="stable")
+        targets, owners = targets[order].astype(np.int32), rows_of(self.counts)[order]
+        opens_parcel = np.diff(targets, prepend=-1, append=-2) != 0
+        parcels = np.flatnonzero(opens_parcel)
+        runs = np.flatnonzero(opens_parcel | (np.diff(owners, prepend=-1, append=-2) != 0))
+
+        def cut(values: np.ndarray, size: int, bounds: np.ndarray) -> pa.Array:
+            data = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+            buffers = [None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(data)]
+            return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+        first_runs = np.searchsorted(runs, parcels)
+        return pa.record_batch(
+            {
+                "bucket": targets[parcels[:-1]],
+                "set_ids": cut(self.set_ids[owners[runs[:-1]]], 8, first_runs),
+                "counts": cut(np.diff(runs), 4, first_runs),
+                "tokens": cut(self.tokens[order], token_bytes, parcels),
+            }
+        )
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(self.set_ids, self.counts)
 
+    def without_copies(self) -> _Runs:
+        first = np.zeros(len(self.set_ids), bool)
+        first[np.unique(self.set_ids, return_index=True)[1]] = True
+        return _Runs(self.set_ids[first], self.counts[first], self.tokens[first.repeat(self.counts)])
 
-def _without_copies(
-    set_ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first = np.zeros(len(set_ids), bool)
-    first[np.unique(set_ids, return_index=True)[1]] = True
-    return set_ids[first], sizes[first], tokens[np.repeat(first, sizes)]
+    def by_set(self) -> pa.Table:
+        order = np.argsort(self.set_ids)
+        set_ids, runs = np.unique(self.set_ids, return_counts=True)
+        tokens = concatenated(lists_of(self.tokens, self.counts), order, runs)
+        return pa.table({"set_id": set_ids, "tokens": tokens})
 
 
 def _outline(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Every row's set. The first row also carries the counts of the batch's common tokens."""
-    tokens, sizes = shingle_tokens(batch["text"], width)
-    set_ids = _set_ids(tokens, sizes)
-    distinct, sets = np.unique(_without_copies(set_ids, sizes, tokens)[2], return_counts=True)
+    runs = _Runs.of(batch["text"], width)
+    distinct, sets = np.unique(runs.without_copies().tokens, return_counts=True)
     is_common = sets >= _LOCALLY_COMMON
     common = pa.StructArray.from_arrays([distinct[is_common], sets[is_common]], ["token", "sets"])
-    carried = lists_of(common, (np.arange(len(sizes)) == 0) * len(common))
-    return pa.record_batch(
-        {"doc_key": batch["doc_key"], "set_id": set_ids, "size": sizes, "common": carried}
-    )
+    carried = lists_of(common, (np.arange(len(batch)) == 0) * len(common))
+    columns = [batch["doc_key"], runs.set_ids, runs.counts, carried]
+    return pa.record_batch(columns, ["doc_key", "set_id", "size", "common"])
 
 
 def _hot_tokens(outline: DataFrame, limit: int) -> pa.Table:
@@ -143,50 +201,14 @@ def _hot_counts(tokens: np.ndarray, hot: Broadcast) -> np.ndarray:
     return hot.value["sets"].take(places).fill_null(0).to_numpy()
 
 
-def _parcels(texts: pa.Array, width: int, buckets: int, hot: Broadcast) -> pa.RecordBatch:
-    """Deal a batch's tokens to the buckets: by token, but the hot ones by set."""
-    tokens, sizes = shingle_tokens(texts, width)
-    set_ids, sizes, tokens = _without_copies(_set_ids(tokens, sizes), sizes, tokens)
-    rows = rows_of(sizes)
-    keys = np.where(_hot_counts(tokens, hot) > 0, set_ids[rows], tokens)
-    targets = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    used, starts = np.unique(targets[order], return_index=True)
-
-    def packed() -> Iterator[tuple[bytes, bytes, bytes]]:
-        for chosen in np.split(order, starts)[1:]:
-            owners, counts = np.unique(rows[chosen], return_counts=True)
-            low_bytes = tokens[chosen].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES]
-            yield set_ids[owners].tobytes(), _by_byte(counts), low_bytes.tobytes()
-
-    columns = list(zip(*packed())) or [(), (), ()]
-    return pa.record_batch(
-        [pa.array(used, pa.int32()), *(pa.array(column, pa.binary()) for column in columns)],
-        ["bucket", "set_ids", "counts", "tokens"],
-    )
-
-
-def _by_byte(counts: np.ndarray) -> bytes:
-    """All lowest bytes, then all second ones and so on, which lets the shuffle drop the zeros."""
-    return counts.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _shared_tokens(parcels: pa.Table, hot: Broadcast) -> pa.Table:
-    """Count one bucket's tokens, and hand each set those that another set holds too."""
-    set_ids = np.frombuffer(b"".join(parcels["set_ids"].to_pylist()), np.int64)
-    planes = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in parcels["counts"].to_pylist()]
-    counts = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4")
-    low_bytes = np.frombuffer(b"".join(parcels["tokens"].to_pylist()), np.uint8)
-    padded = np.pad(low_bytes.reshape(-1, TOKEN_BYTES), ((0, 0), (0, 8 - TOKEN_BYTES)))
-    set_ids, counts, tokens = _without_copies(set_ids, counts, padded.view("<i8").ravel())
-
-    distinct, sets = np.unique(tokens, return_counts=True)
+def _shared_tokens(runs: _Runs, hot: Broadcast) -> _Runs:
+    """Count one bucket's tokens, and leave each set those that another set holds too, ranked."""
+    distinct, sets = np.unique(runs.tokens, return_counts=True)
     broadcast = _hot_counts(distinct, hot)
     sets = np.where(broadcast > 0, broadcast, sets)
     distinct, sets = distinct[sets > 1], sets[sets > 1]
     ranked = np.log2(sets).astype(np.int64) << TOKEN_BITS | distinct
 
-    places = pc.index_in(tokens, pa.array(distinct)).fill_null(-1).to_numpy()
-    kept = np.bincount(rows_of(counts)[places >= 0], minlength=len(set_ids))
-    lists = lists_of(ranked[places[places >= 0]], kept[kept > 0])
-    return pa.table({"set_id": set_ids[kept > 0], "tokens": lists})
+    places = pc.index_in(runs.tokens, pa.array(distinct)).fill_null(-1).to_numpy()
+    counts = np.bincount(rows_of(runs.counts)[places >= 0], minlength=len(runs.set_ids))
+    return _Runs(runs.set_ids, counts, ranked[places[places >= 0]])
