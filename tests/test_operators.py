@@ -81,13 +81,19 @@ def test_pair_counts_do_not_depend_on_what_counts_as_large(spark, minimum, large
 
 
 def test_a_basket_with_the_whole_catalogue_is_counted_but_never_paired_up(spark):
-    members = members_of(spark, [range(50_000), range(0, 50_000, 2), [1, 2, 4], [1, 2], [5, 7]])
-    occurrences = cooccurrence.pair_occurrences(members, 3)
+    baskets = [range(50_000), range(0, 50_000, 2), [1, 2, 4], [1, 2], [5, 7]]
+    singles = [[item] for item in range(50_000)] * 2
+    occurrences = cooccurrence.pair_occurrences(members_of(spark, baskets + singles), 3)
     assert occurrences.count() == 10
     pairs = cooccurrence.frequent_pairs(occurrences, 3).select("item_a", "item_b", "baskets")
     assert sorted(rows_of(pairs)) == [(1, 2, 3), (2, 4, 3)]
 
 
+def test_items_in_too_few_baskets_are_not_paired(spark):
+    occurrences = cooccurrence.pair_occurrences(members_of(spark, [[1, 2, 3], [1, 2, 4]]), 2)
+    assert rows_of(occurrences.select("item_a", "item_b")) == [(1, 2)] * 2
+
+
 def test_frequent_sets_with_large_baskets(spark):
     draw = random.Random(5)
     baskets = [range(70), range(80), *([0, item] for item in range(1, 70))]
