@@ -21,6 +21,8 @@ WORD_START = BOUNDARY * (ORDER - 1)
 
 # How many observations the shorter context's estimate is worth.
 _SMOOTHING = 2.0
+# The chance of any symbol in a foreign word. It keeps two unheard-of readings level.
+_FOREIGN = 1e-4
 _MOST_REMEMBERED = 500_000
 
 
@@ -44,7 +46,7 @@ class CharacterModel:
             for start in reversed(range(ORDER)):
                 seen, chances = self._grams[gram[start:]], self._contexts[gram[start:-1]]
                 chance = (seen + _SMOOTHING * chance) / (chances + _SMOOTHING)
-            cost = -math.log(chance)
+            cost = -math.log(chance + _FOREIGN)
             if len(self._costs) < _MOST_REMEMBERED:
                 self._costs[gram] = cost
         return cost

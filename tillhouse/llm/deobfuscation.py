@@ -36,9 +36,12 @@ LOOKALIKES = {
 # What is put between letters: spaces, signs, the soft hyphen and the zero-width characters.
 SPACERS = " .-_*\u00ad\u200b\u200c\u200d"
 
-# Minus the logarithm of the chance of each disguise. A letter written just twice is rarely one.
+# Minus the logarithm of the chance of each disguise. A letter written just twice is rarely one,
+# and a digit or sign among letters is less often meant as itself than as a letter.
 _LOOKALIKE_COST = 2.0
-_SPACER_COST = 0.7
+_STRAY_SIGN_COST = 4.0
+_SPACED_OUT_COST = 0.3
+_BROKEN_WORD_COST = 5.0
 _STRETCH_COST = 0.5
 _DOUBLING_COST = 9.0
 
@@ -111,15 +114,17 @@ class Restorer:
 
 def lattice(stretch: str) -> Iterator[list[Reading]]:
     """The readings of one character after another, and last the end of the word."""
-    previous = ""
+    previous, is_spaced_out = "", 3 * sum(map(SPACERS.__contains__, stretch)) > len(stretch)
     for at, character in enumerate(stretch):
         if character.isalpha():
             readings = [(character, character.lower()[0], 0.0)]
+        elif character in LOOKALIKES:
+            readings = [(character, BOUNDARY, 0.0 if character == previous else _STRAY_SIGN_COST)]
+            readings += [(letter, letter, _LOOKALIKE_COST) for letter in LOOKALIKES[character]]
         else:
             readings = [(character, BOUNDARY, 0.0)]
-            readings += [(like, like, _LOOKALIKE_COST) for like in LOOKALIKES.get(character, "")]
         if character in SPACERS:
-            readings.append(("", "", _SPACER_COST))
+            readings.append(("", "", _SPACED_OUT_COST if is_spaced_out else _BROKEN_WORD_COST))
         elif character == previous:
             stretched = character * 3 in stretch[max(at - 2, 0) : at + 2]
             readings.append(("", "", _STRETCH_COST if stretched else _DOUBLING_COST))

@@ -1,8 +1,9 @@
 """Toxicity of texts after their disguises have been undone.
 
-One abusive word makes a text toxic however long it is, so evidence is not averaged. Each cue, a word
-or its beginning, has its own chance of making a text toxic, and the score is the chance that any of
-the text's cues does (a noisy OR). Cues and chances are learned from labels; no word list is built in.
+A toxic text is modelled as an ordinary one into which some abusive words were mixed. Those words are
+recognised by cues, whole words or their beginnings, which are learned from labels; no list is built
+in. A cue that clean texts never use condemns a text by itself. One that they use now and then must
+come more often than the text's length explains.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, lengths_of, lists_of, rows_of, scrambled
+from tillhouse.llm.batches import Words, concatenated, lengths_of, lists_of, rows_of, scrambled
 from tillhouse.llm.character_model import fit_character_model
 from tillhouse.llm.deobfuscation import Restorer
 from tillhouse.llm.frames import broadcast_model, labelled_sample, texts_of, wrapped
@@ -24,35 +25,34 @@ from tillhouse.llm.shingles import shingle_tokens
 from tillhouse.storage.scratch import materialize
 
 THRESHOLD = 0.3
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _MINHASHES = 9
-# Before seeing labels: about this many cues are toxic, and their toxic share is Beta(3, 0.3).
+# Before seeing labels: about this many cues are toxic, and their toxic share is Beta(3, 0.5).
 _EXPECTED_CUES = 20
-_SHARE_PRIOR = (3.0, 0.3)
-_WEAKEST_CUE = 0.1
+_SHARE_PRIOR = (3.0, 0.5)
+_LEAST_BELIEF = 0.05
+# The mean numbers of abusive words that a toxic text may have.
+_DOSES = 2.0 ** np.arange(9)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`lexicon` has each `cue` and its `chance`; `base_rate` is the score of a text without any."""
+    """A word counts under the first of the `cues` that fits it.
+
+    A cue's strength is its share of all abusive words over its rate in clean text. `dose_odds` are
+    the prior odds of being toxic with each of the doses.
+    """
 
     restorer: Restorer
-    lexicon: pa.Table
-    base_rate: float
+    cues: pa.Array
+    strengths: np.ndarray
+    dose_odds: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        words = Words.between_spaces(self.restorer.restore_all(texts))
-        cues = _cues(words.distinct)
-        entries = pc.index_in(cues["cue"], self.lexicon["cue"]).fill_null(-1).to_numpy()
-        carriers, entries = cues["row"].to_numpy()[entries >= 0], entries[entries >= 0]
-        carried = np.bincount(carriers, minlength=len(words.distinct))
-        marked = carried[words.codes] > 0
-        found = lists_of(entries[np.argsort(carriers)], carried).take(words.codes[marked])
-        rows = np.repeat(words.rows[marked], lengths_of(found))
-        rows, entries = np.unique([rows, found.flatten().to_numpy()], axis=1)
-        harmless = np.log1p(-self.lexicon["chance"].to_numpy())
-        return 1 - (1 - self.base_rate) * np.exp(np.bincount(rows, harmless[entries], len(texts)))
+        found = _mentions(self.restorer.restore_all(texts), self.cues)
+        log_odds = np.log(self.dose_odds) + _log_ratios(found, self.strengths)
+        return 0.5 + 0.5 * np.tanh(np.logaddexp.reduce(log_odds, axis=1) / 2)
 
 
 def fit_toxicity(
@@ -60,29 +60,31 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count the character model over all `docs`, and learn cues from `labels` (`doc_id`, `toxic`).
 
-    Labels are taken from a sample of at most `max_rows` documents, and the lexicon has at most
-    `max_cues` entries. Without toxic examples it is empty, and no text reaches the threshold.
+    Labels are taken from a sample of at most `max_rows` documents, and the model has at most
+    `max_cues` cues. Without toxic examples it has none, and no text reaches the threshold.
     """
     restorer = Restorer(fit_character_model(docs))
     shared = broadcast_model(docs.sparkSession, restorer)
     examples = materialize(
         labelled_sample(docs, labels, "toxic", max_rows).mapInArrow(
             lambda batches: (_examples(batch, shared.value) for batch in batches),
-            "doc_id bigint, toxic boolean, minhashes array<bigint>, "
+            "doc_id bigint, toxic boolean, text string, minhashes array<bigint>, "
             "cues array<struct<cue: string, words: bigint>>",
         )
     )
-    weights = materialize(_independence(examples))
-    occurrences = examples.select("doc_id", F.inline("cues")).join(F.broadcast(weights), "doc_id")
-    candidates = _candidates(occurrences, max_cues)
-    named = F.broadcast(docs.sparkSession.createDataFrame(candidates.select(["cue"])))
-    places = occurrences.join(named, "cue").select("doc_id", "cue").distinct()
-    lexicon, base_rate = _noisy_or(
-        candidates,
-        weights.toArrow().sort_by("doc_id"),
-        places.toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")]),
+    shared.destroy()
+    examples = examples.join(F.broadcast(materialize(_independence(examples))), "doc_id")
+    cues, beliefs = _candidates(examples, max_cues)
+
+    def mentioned(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = _mentions(batch["text"], cues)
+        return found.append_column("toxic", batch["toxic"]).append_column("weight", batch["weight"])
+
+    found = examples.select("text", "toxic", "weight").mapInArrow(
+        lambda batches: map(mentioned, batches),
+        "length bigint, mentions array<int>, toxic boolean, weight double",
     )
-    return ToxicityModel(restorer, lexicon, base_rate)
+    return ToxicityModel(restorer, cues, *_fitted(found.toArrow(), beliefs))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,9 +132,34 @@ def _cues(texts: pa.Array) -> pa.Table:
     return pa.concat_tables(tables)
 
 
+def _mentions(texts: pa.Array, cues: pa.Array) -> pa.RecordBatch:
+    """Each text's `length` in words, and as `mentions` the cue of each distinct word that has one."""
+    chunks = Words.between_spaces(texts)
+    fitting = _cues(chunks.distinct)
+    fitting = fitting.append_column("entry", pc.index_in(fitting["cue"], cues)).drop_null()
+    best = fitting.group_by(["row", "word"], use_threads=False).aggregate([("entry", "min")])
+    best = best.sort_by("row").combine_chunks()
+
+    carried = np.bincount(best["row"].to_numpy(), minlength=len(chunks.distinct))
+    first_alike = lists_of(pc.index_in(best["word"], best["word"]).to_numpy(), carried)
+    found = concatenated(first_alike, chunks.codes, chunks.per_row)
+    rows, words = np.unique([rows_of(lengths_of(found)), found.flatten().to_numpy()], axis=1)
+    mentions = lists_of(best["entry_min"].to_numpy()[words], np.bincount(rows, minlength=len(texts)))
+    return pa.record_batch({"length": chunks.per_row, "mentions": mentions})
+
+
+def _log_ratios(found: pa.RecordBatch | pa.Table, strengths: np.ndarray) -> np.ndarray:
+    """By text and dose, how much likelier its mentions are with that dose than in a clean text."""
+    rows, entries = rows_of(lengths_of(found["mentions"])), pc.list_flatten(found["mentions"])
+    surprises = strengths[entries.to_numpy()] / found["length"].to_numpy()[rows]
+    ratios = [np.bincount(rows, np.log1p(dose * surprises), len(found)) - dose for dose in _DOSES]
+    return np.column_stack(ratios)
+
+
 def _examples(batch: pa.RecordBatch, restorer: Restorer) -> pa.RecordBatch:
-    """Each text's cues, with the number of distinct words that carry them, and its minhashes."""
-    found = _cues(restorer.restore_all(batch["text"])).group_by(["row", "cue"], use_threads=False)
+    """Each restored text, its minhashes, and its cues with the distinct words that carry them."""
+    restored = restorer.restore_all(batch["text"])
+    found = _cues(restored).group_by(["row", "cue"], use_threads=False)
     counted = found.aggregate([("word", "count_distinct")]).sort_by("row")
     fields = [counted[name].combine_chunks() for name in ("cue", "word_count_distinct")]
     per_row = np.bincount(counted["row"].to_numpy(), minlength=len(batch))
@@ -147,6 +174,7 @@ def _examples(batch: pa.RecordBatch, restorer: Restorer) -> pa.RecordBatch:
         {
             "doc_id": batch["doc_id"],
             "toxic": pc.greater(batch["label"], 0),
+            "text": restored,
             "minhashes": lists_of(least.T.ravel(), np.full(len(batch), _MINHASHES)),
             "cues": lists_of(pa.StructArray.from_arrays(fields, ["cue", "words"]), per_row),
         }
@@ -155,59 +183,58 @@ def _examples(batch: pa.RecordBatch, restorer: Restorer) -> pa.RecordBatch:
 
 def _independence(examples: DataFrame) -> DataFrame:
     """Weigh each example by one over its near copies, or all their words would look like cues."""
-    hashes = examples.select("doc_id", "toxic", F.posexplode("minhashes")).distinct()
+    hashes = examples.select("doc_id", F.posexplode("minhashes")).distinct()
     alike = hashes.withColumn("alike", F.count("*").over(Window.partitionBy("pos", "col")))
-    return alike.groupBy("doc_id", "toxic").agg((1 / F.median("alike")).alias("weight"))
+    return alike.groupBy("doc_id").agg((1 / F.median("alike")).alias("weight"))
 
 
-def _candidates(occurrences: DataFrame, limit: int) -> pa.Table:
-    """Cues found mostly in toxic texts, with the `belief` that this is no coincidence."""
-    evidence = F.col("weight") * F.sqrt("words")
+def _candidates(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """Cues that favour toxic texts, most significant first, and the belief that it is no chance."""
+    occurrences = examples.selectExpr("toxic", "weight", "inline(cues)")
+    # Several words of one text with the same stem are less telling than as many texts.
+    occurrences = occurrences.withColumn("evidence", F.expr("weight * pow(words, 0.75)"))
     tallies = materialize(
         occurrences.groupBy("cue").agg(
-            F.sum(F.when(F.col("toxic"), evidence).otherwise(0)).alias("toxic"),
-            F.sum(F.when(F.col("toxic"), 0).otherwise(evidence)).alias("clean"),
+            F.expr("sum(if(toxic, weight, 0)) AS toxic_texts"),
+            F.expr("sum(if(toxic, evidence, 0)) AS in_toxic"),
+            F.expr("sum(if(toxic, 0, evidence)) AS in_clean"),
         )
     )
-    cues, share = tallies.selectExpr(
-        "count(*)", "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)"
+    count, share = tallies.selectExpr(
+        "count(*)", "coalesce((sum(in_toxic) + 1) / (sum(in_toxic + in_clean) + 2), 0.5)"
     ).first()
-    odds = 6 * share / (1 - share)
-    telling = tallies.where((F.col("toxic") > 2) & (F.col("toxic") > odds * F.col("clean")))
-    best = telling.orderBy(F.desc("toxic"), "cue").limit(limit).toArrow().sort_by("cue")
+    telling = tallies.where(f"toxic_texts >= 2 AND in_toxic > {4 * share / (1 - share)} * in_clean")
+    best = telling.orderBy(F.desc("in_toxic"), "cue").limit(limit).collect()
 
     def log_beta(first: float, second: float) -> float:
         return math.lgamma(first) + math.lgamma(second) - math.lgamma(first + second)
 
-    def belief(toxic: float, clean: float) -> float:
+    def log_odds(toxic: float, clean: float) -> float:
         if_cue = log_beta(_SHARE_PRIOR[0] + toxic, _SHARE_PRIOR[1] + clean) - log_beta(*_SHARE_PRIOR)
         by_chance = toxic * math.log(share) + clean * math.log1p(-share)
-        return 0.5 + 0.5 * math.tanh((if_cue - by_chance + math.log(_EXPECTED_CUES / cues)) / 2)
-
-    beliefs = np.array(list(map(belief, best["toxic"].to_pylist(), best["clean"].to_pylist())))
-    return pa.table({"cue": best["cue"], "belief": beliefs}).filter(beliefs >= _WEAKEST_CUE)
-
-
-def _noisy_or(
-    candidates: pa.Table, examples: pa.Table, places: pa.Table, steps: int = 200
-) -> tuple[pa.Table, float]:
-    """Fit the cues' chances and the base rate by expectation maximisation.
-
-    The blame for a toxic text is shared among its cues. So a cue that also occurs in clean texts,
-    and otherwise only beside better cues, fades away.
-    """
-    rows = pc.index_in(places["doc_id"], examples["doc_id"]).to_numpy()
-    cues = pc.index_in(places["cue"], candidates["cue"]).to_numpy()
-    weights, beliefs = examples["weight"].to_numpy(), candidates["belief"].to_numpy()
-    toxic = weights * examples["toxic"].to_numpy()
-    seen = np.bincount(cues, weights[rows], len(beliefs))
-
-    chances, base_rate = 0.9 * beliefs, 0.01
-    for _ in range(steps):
-        spared = (1 - base_rate) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], len(weights)))
-        blame = toxic / (1 - spared)
-        blamed = chances * np.bincount(cues, blame[rows], len(beliefs))
-        chances = (blamed + 0.9 * beliefs) / (seen + 1)
-        base_rate = (base_rate * blame.sum() + 0.1) / (weights.sum() + 10)
-    lexicon = pa.table({"cue": candidates["cue"], "chance": chances * beliefs})
-    return lexicon.filter(chances * beliefs >= _WEAKEST_CUE), float(base_rate)
+        return round(if_cue - by_chance + math.log(_EXPECTED_CUES / count), 6)
+
+    ranked = sorted((-log_odds(row.in_toxic, row.in_clean), row.cue) for row in best)
+    beliefs = 0.5 - 0.5 * np.tanh([against / 2 for against, _ in ranked])
+    believed = beliefs[beliefs >= _LEAST_BELIEF]
+    return pa.array([cue for _, cue in ranked[: len(believed)]], pa.string()), believed
+
+
+def _fitted(found: pa.Table, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strengths from counts of the mentions, and the doses by expectation-maximisation."""
+    weights, lengths = found["weight"].to_numpy(), found["length"].to_numpy()
+    toxic = weights * found["toxic"].to_numpy()
+    clean = weights - toxic
+    rows, entries = rows_of(lengths_of(found["mentions"])), pc.list_flatten(found["mentions"])
+    in_toxic, in_clean = (np.bincount(entries, own[rows], len(beliefs)) for own in (toxic, clean))
+
+    # The longer a cue is seen only in toxic texts, the likelier it is that clean ones never use it.
+    clean_rates = (in_clean + np.exp(-((in_toxic / 10) ** 2)) + 0.003) / (clean @ lengths + 1)
+    abusive = beliefs * np.maximum(in_toxic - clean_rates * (toxic @ lengths), 0)
+    strengths = abusive / (abusive.sum() + 1) / clean_rates
+
+    ratios = _log_ratios(found, strengths)
+    ratios, texts = np.exp(ratios - ratios.max(axis=1, keepdims=True)), np.ones(len(_DOSES))
+    for _ in range(50):
+        texts = texts * (toxic / (ratios @ texts) @ ratios) + 1 / len(_DOSES)
+    return strengths, texts / (clean.sum() + 1)
