@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from array import array
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -17,7 +17,15 @@ from tillhouse.llm.batches import Words, bytes_of, concatenated, lists_of, strin
 # The word pattern of vocabularies that mark word ends. It drops white space, and no match of it
 # runs from a letter into punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": _WORD_PATTERN},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+_IDS = pa.list_(pa.int32())
+_WORDS_AT_ONCE = 500
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 
@@ -25,47 +33,72 @@ _IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 class WordTokenizer:
     """Encodes batches of texts without adding special tokens.
 
-    If the tokenizer splits by the word pattern, texts are cut at places that no token can span, and
-    the ids of up to `remembered_words` words are kept. Any other tokenizer is given whole texts.
+    If the tokenizer lower-cases, splits by the word pattern and marks word ends, texts are cut at
+    places that no token can span, and the ids of up to `remembered_words` words are kept. Any other
+    tokenizer is given whole texts.
     """
 
-    def __init__(self, path: str | Path, remembered_words: int = 700_000) -> None:
+    def __init__(self, path: str | Path, remembered_words: int = 1_000_000) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_words = _splits_into_words(json.loads(self._definition))
+        self._word_ends = _word_ends(json.loads(self._definition))
         self._limit = remembered_words
-        self._known: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_words:
-            return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
-        words = Words.of(pc.ascii_split_whitespace(_with_detached_stops(texts)))
-        return concatenated(self._word_ids(strings_of(words.distinct)), words.codes, words.per_row)
+        if not self._word_ends:
+            return self._one_by_one(strings_of(texts))
+        words = Words.between_spaces(_with_detached_stops(texts))
+        # Before a combining mark or inside a special token, case can matter.
+        is_plain = pc.utf8_is_alpha(words.distinct)
+        folded = pc.if_else(is_plain, pc.ascii_lower(words.distinct), words.distinct)
+        folded = folded.dictionary_encode()
+        codes = folded.indices.to_numpy()[words.codes]
+        return concatenated(self._remembered(folded.dictionary), codes, words.per_row)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        lots = (texts[at : at + 1000] for at in range(0, len(texts), 1000))
-        encode = self._tokenizer.encode_batch_fast
-        return [own.ids for lot in lots for own in encode(lot, add_special_tokens=False)]
-
-    def _word_ids(self, words: np.ndarray) -> pa.ListArray:
-        packed = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._ids(words[missing].tolist())):
-            packed[at] = array("i", ids).tobytes()
-        if len(self._known) < self._limit:
-            self._known.update((words[at], packed[at]) for at in missing)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return lists_of(np.frombuffer(b"".join(packed), np.int32), lengths)
-
-
-def _splits_into_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    first, *_ = splitter.get("pretokenizers") or [splitter]
-    wanted = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed"}
-    return first == wanted | {"invert": True}
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        places, found = np.full(len(words), -1), pc.index_in(self._words, words)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = (np.flatnonzero((places < 0) & own) for own in (is_plain, ~is_plain))
+
+        lots = np.array_split(strings_of(words.take(plain)), len(plain) // _WORDS_AT_ONCE + 1)
+        learned = [*map(self._in_one_go, lots), self._one_by_one(strings_of(words.take(others)))]
+        new, ids = np.append(plain, others), pa.concat_arrays([self._word_ids, *learned])
+        places[new] = len(self._words) + np.arange(len(new))
+        if len(self._words) < self._limit:
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        return ids.take(places)
+
+    def _one_by_one(self, texts: Sequence[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return pa.array([own.ids for own in encodings], _IDS)
+
+    def _in_one_go(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words of letters as one text, and part them again if each has just one end."""
+        ids = self._one_by_one([" ".join(words)]).flatten().to_numpy()
+        ends = np.flatnonzero(self._is_word_end[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return lists_of(ids, np.diff(ends, prepend=0))
+
+    @cached_property
+    def _is_word_end(self) -> np.ndarray:
+        return np.isin(np.arange(self._tokenizer.get_vocab_size()), self._word_ends)
+
+
+def _word_ends(definition: dict) -> list[int]:
+    """The ids that end a word, or none unless the tokenizer is known to work word by word."""
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    normalizers = (definition["normalizer"] or {}).get("normalizers", [])
+    suffix = definition["model"].get("end_of_word_suffix")
+    if splitters[:1] != [_WORD_SPLITTER] or {"type": "Lowercase"} not in normalizers or not suffix:
+        return []
+    return [own for piece, own in definition["model"]["vocab"].items() if piece.endswith(suffix)]
 
 
 def _with_detached_stops(texts: pa.Array) -> pa.Array:
