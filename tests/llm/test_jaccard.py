@@ -24,7 +24,9 @@ def all_links(rows: list[Doc], width: int, threshold: str) -> dict[tuple[int, in
     sets = [shingles(text, width) for _, text in rows]
     filled = [at for at, own in enumerate(sets) if own]
     overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(filled, 2)}
-    ratios = {(a, b): Fraction(n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in overlaps.items()}
+    ratios = {
+        (a, b): Fraction(n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in overlaps.items()
+    }
     return {pair: float(ratio) for pair, ratio in ratios.items() if ratio >= Fraction(threshold)}
 
 
@@ -37,14 +39,18 @@ def all_groups(rows: list[Doc], width: int, threshold: str) -> Counter:
         ids = (key for (key, _), other in zip(rows, group) if other == own and key is not None)
         return min(ids, default=None)
 
-    return Counter((key, len(shingles(text, width)), least_id(g)) for (key, text), g in zip(rows, group))
+    return Counter(
+        (key, len(shingles(text, width)), least_id(g)) for (key, text), g in zip(rows, group)
+    )
 
 
 def edited_families(seed: int) -> list[Doc]:
     """Chains and crowds of edits around the threshold, a third of them of one text."""
     draw, texts = random.Random(seed), []
     footer = prose(draw, 12)
-    for members, length in [(90, 60), *((draw.randint(1, 9), draw.randint(1, 90)) for _ in range(36))]:
+    for members, length in [
+        (90, 60), *((draw.randint(1, 9), draw.randint(1, 90)) for _ in range(36))
+    ]:
         family = [f"{prose(draw, length)} {footer * draw.randrange(2)}".split()]
         for _ in range(members):
             words = list(draw.choice([family[0], family[-1]]))
@@ -64,7 +70,9 @@ def test_groups_equal_comparing_all_pairs(docs, scattered, monkeypatch, width, t
     assert bag(found) == all_groups(rows, width, threshold)
 
 
-def test_no_link_between_different_texts_is_lost(docs):
+def test_no_link_between_different_texts_is_lost_over_several_sweeps(docs, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.shingles._TOKENS_PER_BUCKET", 200)
+    monkeypatch.setattr("tillhouse.llm.shingles._BUCKETS_PER_SWEEP", 2)
     rows = edited_families(5)
     first = {shingles(text, 5): key for key, text in reversed(rows)}
     class_of = [first[shingles(text, 5)] if text else key for key, text in rows]
@@ -84,12 +92,16 @@ def test_similar_sets_share_a_signature_that_passes_the_position_bound(threshold
         levels = draw.sample([1, 3, 4, 9, 10, 20], draw.randint(1, 3))
         overlap = draw.choice([1, 2, 3, 4, 5, 8, 13, 17, 30, 120])
         spare = int(overlap / bound) - overlap
-        pool = [draw.choice(levels) << TOKEN_BITS | draw.getrandbits(56) for _ in range(overlap + spare)]
+        pool = [
+            draw.choice(levels) << TOKEN_BITS | draw.getrandbits(56) for _ in range(overlap + spare)
+        ]
         pool.sort(key=draw.choice([int.__neg__, lambda _: draw.random()]))
         cut = overlap + draw.randint(0, spare)
         left, right = sorted(pool[:cut]), sorted(pool[:overlap] + pool[cut:])
         a, b = (prefixes.signatures(own, len(own), bound) for own in (left, right))
-        assert any(min(len(left) - a[key], len(right) - b[key]) >= overlap for key in a.keys() & b.keys())
+        assert any(
+            min(len(left) - a[key], len(right) - b[key]) >= overlap for key in a.keys() & b.keys()
+        )
 
 
 def test_frequent_tokens_are_never_indexed_alone():
@@ -101,7 +113,8 @@ def test_frequent_tokens_are_never_indexed_alone():
 
 def test_a_pair_exactly_at_the_threshold_loses_a_row_also_without_a_broadcast(docs, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
-    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "z y x w v u t"), (4, "z y x w v u t s")]
+    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i")]
+    rows += [(3, "z y x w v u t"), (4, "z y x w v u t s")]
     given = docs([*rows, (5, None), (6, None)])
     kept = jaccard.drop_near_copies(given)
     assert kept.columns == given.columns
@@ -113,4 +126,6 @@ def test_an_empty_table_has_no_groups(docs):
 
 
 def test_the_corpus_matches_its_statement(spark, corpus):
-    assert_matches_sql(queries.near_copy_components(spark, corpus), NEAR_COPY_COMPONENTS_SQL, corpus)
+    assert_matches_sql(
+        queries.near_copy_components(spark, corpus), NEAR_COPY_COMPONENTS_SQL, corpus
+    )

@@ -57,6 +57,12 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined[0].as_buffer(), np.uint8), offsets
 
 
+def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of an array, cut at the given offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def lengths_of(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import computed_once
@@ -15,13 +17,10 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.session import tune
 from tillhouse.storage.scratch import materialize
 
-# How Spark executes the operators. No result depends on these.
-TEXT_TUNING = {
-    # Long texts must not make the batches that Python workers hold large.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # Once a step's result is stored, its shuffle files only take up room.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Long texts must not make the batches that Python workers hold large. No result depends on this.
+TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BROADCAST_BYTES = 32 << 20
 
@@ -35,6 +34,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files at once, in a block that stores its results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object together with its code. Each Python worker loads it once and keeps it."""
 
@@ -83,10 +93,12 @@ def join_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> D
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` labelled documents, chosen by hash.
 
-    Labels with a null id or value are skipped. Of a document's several labels the highest counts.
+    Labels with a null id or value are skipped. Of an id's several labels the highest counts, and
+    of its several texts the greatest.
     """
     known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()
     single = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = single.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

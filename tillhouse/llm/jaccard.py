@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import join_findings, wrapped
+from tillhouse.llm.frames import join_findings, releasing_shuffles, wrapped
 from tillhouse.llm.prefixes import signatures
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.operators.components import connected_components
@@ -104,9 +104,10 @@ def _exact(threshold: float) -> Fraction:
 
 def _index(docs: DataFrame, width: int, bound: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set, the sets that share enough tokens to have a partner, and their signatures."""
-    shingled = shingle_sets(docs, width)
     enough = F.size("tokens").cast("bigint") * bound.denominator >= F.col("size") * bound.numerator
-    sets = materialize(shingled.ranked.where(enough).select("set_id", "size", "tokens"))
+    with releasing_shuffles(docs.sparkSession):
+        shingled = shingle_sets(docs, width)
+        sets = materialize(shingled.ranked.where(enough))
 
     @F.arrow_udf("map<bigint, int>")
     def signatures_of(tokens: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -129,9 +130,8 @@ def _components(sets: DataFrame, postings: DataFrame, bound: Fraction) -> DataFr
     Each set is first tried against one central set per signature, which already connects most of
     such a group. Any link still missing joins two components, and all those pairs are tried next.
     """
-    components = materialize(
-        connected_components(_verified(_with_centres(postings, bound), sets, bound).select("a", "b"))
-    )
+    spokes = _verified(_with_centres(postings, bound), sets, bound).select("a", "b")
+    components = materialize(connected_components(spokes))
     remaining = _across_components(_with_component(postings, components), bound)
     bridges = materialize(_verified(remaining, sets, bound).select("a", "b"))
     if bridges.isEmpty():

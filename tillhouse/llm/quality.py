@@ -79,8 +79,7 @@ def fit_quality(
         lambda batches: map(hashed, batches),
         "doc_id bigint, label int, features array<int>, values array<float>",
     )
-    one_each = examples.groupBy("doc_id").agg(F.max(F.struct("*")).alias("example"))
-    return _fitted(one_each.select("example.*").toArrow().sort_by("doc_id"), penalty)
+    return _fitted(examples.toArrow().sort_by("doc_id"), penalty)
 
 
 def score_quality(
@@ -113,7 +112,9 @@ def _position(docs: DataFrame, model: OrdinalModel) -> Column:
     @F.arrow_udf("double")
     def position(texts: pa.Array) -> pa.Array:
         rows, features, values = _features(texts)
-        return pa.array(np.bincount(rows, weights.value[features] * values, len(texts)), pa.float64())
+        return pa.array(
+            np.bincount(rows, weights.value[features] * values, len(texts)), pa.float64()
+        )
 
     return position("text")
 
@@ -140,7 +141,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slots(3, np.arange(2))[repeats.view(np.uint8)],
     )
     row_bits = words.rows.astype(np.int64) << FEATURE_BITS
-    keys, counts = np.unique(np.concatenate([row_bits | own for own in per_word]), return_counts=True)
+    keys, counts = np.unique(
+        np.concatenate([row_bits | own for own in per_word]), return_counts=True
+    )
     rows, all_rows = keys >> FEATURE_BITS, np.arange(len(texts))
     starts = np.searchsorted(rows, all_rows)
     features = np.insert(keys % (1 << FEATURE_BITS), starts, slots(4, np.log2(words.per_row + 1)))

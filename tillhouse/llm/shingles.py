@@ -8,6 +8,7 @@ They travel packed, seven bytes each, to the task that counts them, and only the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import union_all
 from tillhouse.llm.batches import (
     Words,
+    binaries_of,
     concatenated,
     hashes_of,
     lists_of,
@@ -32,6 +35,11 @@ TOKEN_BYTES = 7
 TOKEN_BITS = 8 * TOKEN_BYTES
 
 _TOKENS_PER_BUCKET = 2_000_000
+_BUCKETS_PER_TASK = 16
+# The more buckets, the fewer tokens of a set travel together and the more room each one takes. So a
+# large corpus is counted in a few sweeps, each for its own buckets, whose shuffles never coexist.
+_BUCKETS_PER_SWEEP = 1000
+_MOST_SWEEPS = 4
 _LOCALLY_COMMON = 8
 _PARCELS = "bucket int, set_ids binary, counts binary, tokens binary"
 
@@ -41,8 +49,8 @@ class ShingleSets:
     """`members` has `doc_key`, `set_id` and `size` of every row.
 
     `ranked` has `set_id`, `size` and `tokens` of every set that shares a token with another one.
-    Only the shared tokens are listed, rarest first: each carries, above its `TOKEN_BITS`, the binary
-    logarithm of the number of sets that hold it.
+    Only the shared tokens are listed, rarest first: each carries, above its `TOKEN_BITS`, the
+    binary logarithm of the number of sets that hold it.
     """
 
     members: DataFrame
@@ -69,12 +77,15 @@ def shingle_sets(docs: DataFrame, width: int, max_hot_tokens: int = 200_000) ->
     hot = spark.sparkContext.broadcast(_hot_tokens(outline, max_hot_tokens))
     total = members.agg(F.sum("size")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, total // _TOKENS_PER_BUCKET)
+    sweeps = min(ceil(buckets / _BUCKETS_PER_SWEEP), _MOST_SWEEPS)
+    tasks = max(min(buckets, _BUCKETS_PER_SWEEP * sweeps), buckets // _BUCKETS_PER_TASK)
 
-    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def deal(batch: pa.RecordBatch, sweep: int) -> pa.RecordBatch:
         """To the buckets by token, but the hot tokens by set."""
         runs = _Runs.of(batch["text"], width).without_copies()
         keys = np.where(_hot_counts(runs.tokens, hot) > 0, runs.owners(), runs.tokens)
-        return runs.packed(keys, buckets, TOKEN_BYTES)
+        parcels = runs.packed(keys, buckets, TOKEN_BYTES)
+        return parcels.filter(parcels["bucket"].to_numpy() * sweeps // buckets == sweep)
 
     def count(parcels: pa.Table) -> pa.Table:
         runs = _shared_tokens(_Runs.unpacked(parcels, TOKEN_BYTES).without_copies(), hot)
@@ -86,10 +97,14 @@ def shingle_sets(docs: DataFrame, width: int, max_hot_tokens: int = 200_000) ->
         return sets.add_column(1, "size", sizes["size"].take(places))
 
     def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
-    dealt = texts.select("text").mapInArrow(lambda batches: map(deal, batches), _PARCELS)
-    shared = by_bucket(dealt).applyInArrow(count, _PARCELS)
+    def counted(sweep: int) -> DataFrame:
+        dealt = texts.mapInArrow(lambda batches: (deal(own, sweep) for own in batches), _PARCELS)
+        parcels = by_bucket(dealt).applyInArrow(count, _PARCELS)
+        return materialize(parcels) if sweep else parcels
+
+    shared = union_all(map(counted, range(sweeps)))
     sizes = members.selectExpr(f"int(pmod(set_id, {buckets})) AS bucket", "set_id", "size")
     together = by_bucket(shared).cogroup(by_bucket(sizes.distinct()))
     gathered = together.applyInArrow(gather, "set_id bigint, size bigint, tokens array<bigint>")
@@ -137,7 +152,9 @@ class _Runs:
         def joined(column: str, dtype: str) -> np.ndarray:
             return np.frombuffer(b"".join(parcels[column].to_numpy()), dtype)
 
-        padded = np.pad(joined("tokens", "u1").reshape(-1, token_bytes), ((0, 0), (0, 8 - token_bytes)))
+        padded = np.pad(
+            joined("tokens", "u1").reshape(-1, token_bytes), ((0, 0), (0, 8 - token_bytes))
+        )
         return _Runs(joined("set_ids", "<i8"), joined("counts", "<i4"), padded.view("<i8").ravel())
 
     def packed(self, keys: np.ndarray, buckets: int, token_bytes: int) -> pa.RecordBatch:
@@ -150,9 +167,8 @@ class _Runs:
         runs = np.flatnonzero(opens_parcel | (np.diff(owners, prepend=-1, append=-2) != 0))
 
         def cut(values: np.ndarray, size: int, bounds: np.ndarray) -> pa.Array:
-            data = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
-            buffers = [None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(data)]
-            return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            low_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size]
+            return binaries_of(low_bytes, bounds * size)
 
         first_runs = np.searchsorted(runs, parcels)
         return pa.record_batch(
@@ -170,7 +186,9 @@ class _Runs:
     def without_copies(self) -> _Runs:
         first = np.zeros(len(self.set_ids), bool)
         first[np.unique(self.set_ids, return_index=True)[1]] = True
-        return _Runs(self.set_ids[first], self.counts[first], self.tokens[first.repeat(self.counts)])
+        return _Runs(
+            self.set_ids[first], self.counts[first], self.tokens[first.repeat(self.counts)]
+        )
 
     def by_set(self) -> pa.Table:
         order = np.argsort(self.set_ids)

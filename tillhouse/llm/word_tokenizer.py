@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Words, bytes_of, concatenated, lists_of, strings_of
+from tillhouse.llm.batches import Words, binaries_of, bytes_of, concatenated, lists_of, strings_of
 
 # The word pattern of vocabularies that mark word ends. It drops white space, and no match of it
 # runs from a letter into punctuation.
@@ -106,6 +106,5 @@ def _with_detached_stops(texts: pa.Array) -> pa.Array:
     data, offsets = bytes_of(texts)
     stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
     cuts = stops[_IS_LETTER[data[stops - 1]]]
-    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
-    spaced = np.insert(data, cuts, ord(" "))
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
+    spaced = binaries_of(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return spaced.view(pa.string())
