@@ -30,12 +30,15 @@ def greedy_pieces(rows, max_length: int):
 def test_every_id_lies_in_one_piece_with_a_sequence_of_its_own(spark, docs, tmp_path):
     path = tokenizer_file(queries.PACKING_TOKENIZER)
     packed = packing.pack(docs(ODD_DOCS), path, end_id=2, max_length=64, shards=3)
-    assert bag(packed.drop("shard", "sequence_id", "offset")) == Counter(greedy_pieces(ODD_DOCS, 64))
+    assert bag(packed.drop("shard", "sequence_id", "offset")) == Counter(
+        greedy_pieces(ODD_DOCS, 64)
+    )
     places = rows_of(packed.select("sequence_id", "offset"))
     assert len(set(places)) == len(places) and {offset for _, offset in places} == {0}
 
     packing.write_buckets(packed, str(tmp_path / "buckets"))
-    assert spark.read.parquet(str(tmp_path / "buckets")).where("size(ids) = length").count() == len(places)
+    stored = spark.read.parquet(str(tmp_path / "buckets"))
+    assert stored.where("size(ids) = length").count() == len(places)
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
@@ -50,7 +53,7 @@ def test_remembering_words_changes_no_id(name):
 
 
 def test_empty_input_and_odd_lengths(docs):
-    assert queries.packing_plan(docs([])).isEmpty()
+    assert queries.training_sequences(docs([])).isEmpty()
     with pytest.raises(ValueError, match="power of two"):
         packing.pack(docs([]), "unread", end_id=2, max_length=100)
 

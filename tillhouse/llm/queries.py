@@ -73,17 +73,17 @@ def byte_token_round_trip(
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Which piece of which document fills each sequence of up to 4,096 tokens, without the ids."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as sequences of up to 4,096 token `ids`, with where each one comes from."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     return packing.pack(docs, tokenizer, end_id=END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The packing plan of all documents."""
-    return packing_plan(read_table(spark, source_dir, "documents"))
+    """Which piece of which document fills each training sequence."""
+    return training_sequences(read_table(spark, source_dir, "documents")).drop("ids")
 
 
 def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the generic kinds."""
+    """Each document's secrets as `kind:start:end`, the generic kinds also counted and hashed."""
 
     def listed(spans: Column) -> Column:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
