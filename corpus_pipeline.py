@@ -7,14 +7,18 @@ as empty and stays null, repeated rows leave at the second stage, and an empty t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.jaccard import drop_near_copies
-from tillhouse.llm.queries import packing_plan, training_labels
+from tillhouse.llm.packing import write_buckets
+from tillhouse.llm.queries import training_labels, training_sequences
 from tillhouse.llm.secret_scan import redact_secrets
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tillhouse.session import open_session
 from tillhouse.storage.scratch import Iterate
 
 
@@ -40,7 +44,7 @@ def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into sequences whose lengths are powers of two."""
-    return packing_plan(docs)
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = latest.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, one subfolder per length")
+    args = parser.parse_args()
+    write_buckets(run(open_session("corpus-pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
