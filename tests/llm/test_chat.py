@@ -16,7 +16,9 @@ from tillhouse.llm.json_schema import violations
 
 TURN = {"conv_id": "bigint", "turn": "bigint"}
 MESSAGES = TURN | {"role": "string", "text": "string"}
-CALLS = TURN | dict.fromkeys(("call_id", "name", "arguments"), "string") | {"depends_on": "array<string>"}
+CALLS = TURN | dict.fromkeys(("call_id", "name", "arguments"), "string") | {
+    "depends_on": "array<string>"
+}
 RESULTS = {"conv_id": "bigint", "call_id": "string", "content": "string"}
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": "number"}}, "required": ["a"]}}
 ONE = '{"a": 1}'
@@ -50,7 +52,9 @@ def test_a_conversation_is_written_canonically(formatted):
         {"role": "tool", "tool_call_id": "c1", "content": "3"},
         {"role": "assistant", "content": "Three."},
     ]
-    text = json.dumps({"messages": expected}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(
+        {"messages": expected}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    )
     assert tuple(record) == (1, 0, 6, 2, [], True, text)
 
 
@@ -58,7 +62,9 @@ def test_calls_come_in_topological_order(formatted, scattered):
     draw, calls, expected = random.Random(11), [], {}
     for conversation in range(40):
         ids = [f"c{n}" for n in draw.sample(range(99), draw.randint(1, 12))]
-        needs = {own: draw.sample(ids[:at], draw.randint(0, min(at, 3))) for at, own in enumerate(ids)}
+        needs = {
+            own: draw.sample(ids[:at], draw.randint(0, min(at, 3))) for at, own in enumerate(ids)
+        }
         calls += [(conversation, 5, own, "add", ONE, earlier) for own, earlier in needs.items()]
         sorter, expected[conversation] = TopologicalSorter(needs), []
         sorter.prepare()
@@ -88,7 +94,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(formatted):
     results = [(key, "c", "done") for key in ids.values()] + [(None, "c", None), (50, None, "lost")]
     records = formatted([(51, 0, None, "who?"), (52, None, "user", "when?")], calls, results)
     others = {50: ["orphan_result"], 51: ["unknown_role"], 52: ["missing_turn"]}
-    assert {row.conv_id: row.problems for row in records} == {k: [n] for n, k in ids.items()} | others
+    assert {row.conv_id: row.problems for row in records} == {
+        k: [n] for n, k in ids.items()
+    } | others
     assert sum(row.n_calls for row in records) == len(calls)
 
 
@@ -96,7 +104,9 @@ def test_a_long_conversation_is_cut_into_records(formatted):
     texts = [str(turn) * (200_000 if turn == 7 else 1) for turn in range(25)]
     records = formatted([(1, n, "user", text) for n, text in enumerate(texts)], turns_per_record=10)
     assert [(row.part, row.n_messages) for row in sorted(records)] == [(0, 10), (1, 10), (2, 5)]
-    assert [m["content"] for row in sorted(records) for m in json.loads(row.json)["messages"]] == texts
+    assert [
+        m["content"] for row in sorted(records) for m in json.loads(row.json)["messages"]
+    ] == texts
 
 
 def test_empty_logs_give_no_record(formatted):
@@ -125,6 +135,8 @@ def test_schema_keywords(spark):
         '{"n": null, "list": {}}': ("$.n: type", "$.list: type"),
     }
     texts = small_frame(spark, zip(cases), {"text": "string"})
-    assert dict(rows_of(texts.withColumn("found", violations(F.parse_json("text"), schema)))) == cases
+    assert dict(
+        rows_of(texts.withColumn("found", violations(F.parse_json("text"), schema)))
+    ) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.parse_json("text"), {"oneOf": []})

@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_DOCS, ascii_lower
 from tillhouse.llm import exact_dedup, queries
 from tillhouse.llm.statements import EXACT_COPIES_SQL
 
-ROWS = ODD_DOCS + [(n, "Hot" if n % 3 == 0 else f"text {n // 4}") for n in range(300)] + [(297, "HOT")]
+ROWS = ODD_DOCS + [(n, "Hot" if n % 3 == 0 else f"text {n // 4}") for n in range(300)]
+ROWS.append((297, "HOT"))
 
 
 def groups() -> dict[str, tuple[int | None, int]]:

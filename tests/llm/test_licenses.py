@@ -30,8 +30,12 @@ def places(text: str | None, templates) -> tuple[tuple[int, str], ...]:
 
 
 def test_phrases_are_found_at_every_place(docs, scattered):
-    draw, templates = random.Random(1), (*KEY_PHRASES, Template("echo", "cc cc"), Template("one", "all"))
-    parts = ["cc", "CC-BY", "by", "general public", "License", "all\nrights", "reserved", "ccé", "_"]
+    draw, templates = random.Random(1), (
+        *KEY_PHRASES, Template("echo", "cc cc"), Template("one", "all")
+    )
+    parts = [
+        "cc", "CC-BY", "by", "general public", "License", "all\nrights", "reserved", "ccé", "_"
+    ]
     rows = ODD_DOCS + [(n // 2, " ".join(draw.choices(parts, k=n % 30))) for n in range(200)]
     rows += [(None, "cc by"), (500, "cc by " * 3000), (501, "cc by"), (501, "cc by")]
     found = Counter(
@@ -44,11 +48,15 @@ def test_phrases_are_found_at_every_place(docs, scattered):
 
 def test_an_edited_notice_is_one_span_and_a_fragment_is_none(docs):
     around, length = prose(random.Random(2), 20), len(words_of(MIT))
-    edited = MIT.replace("free of ", "at no ").replace("a copy of ", "").replace("any person", "any natural person")
+    edited = MIT.replace("free of ", "at no ").replace("a copy of ", "").replace(
+        "any person", "any natural person"
+    )
     texts = [f"{around} {edited} {around}", f"{MIT} {MIT}", f"{MIT[:70]} {around}", MIT[11:]]
     found = {row.doc_id: row for row in scan_licenses(docs(enumerate(texts))).collect()}
     spans = [[(span.start, span.end) for span in found[key].spans] for key in range(4)]
-    assert spans == [[(20, 18 + length)], [(0, length), (length, 2 * length)], [], [(0, length - 1)]]
+    assert spans == [
+        [(20, 18 + length)], [(0, length), (length, 2 * length)], [], [(0, length - 1)]
+    ]
     assert found[0].labels == ["mit"] and 0.8 <= found[0].score < found[1].score == 1
 
 
@@ -71,4 +79,6 @@ def test_the_corpus_matches_a_plain_search(spark, corpus, corpus_texts):
         starts = [start for start, _ in known] or [None]
         assert figures == [len(words_of(corpus_texts[key])), len(known), starts[0], starts[-1]]
         assert base_labels == ",".join(sorted({label for _, label in known}))
-        assert labels == ",".join(sorted({label for _, label in places(corpus_texts[key], TEMPLATES)}))
+        assert labels == ",".join(
+            sorted({label for _, label in places(corpus_texts[key], TEMPLATES)})
+        )

@@ -15,7 +15,9 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.license_mentions, queries.secret_spans])
+@pytest.mark.parametrize(
+    "query", [queries.exact_copies, queries.license_mentions, queries.secret_spans]
+)
 def test_scans_stay_in_the_jvm_and_join_by_key(spark, corpus, query):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(query(spark, corpus)))
 

@@ -40,7 +40,9 @@ def test_unseen_texts_get_their_grade(spark, docs):
 
 
 @pytest.mark.parametrize(
-    "ratings", [[], [(-4, 3)], [(-1, 0), (-4, 1), (-4, 0), (-6, 2), (-7, 1), (None, 2), (-8, None), (77, 1)]]
+    "ratings", [
+        [], [(-4, 3)], [(-1, 0), (-4, 1), (-4, 0), (-6, 2), (-7, 1), (None, 2), (-8, None), (77, 1)]
+    ]
 )
 def test_odd_rows_and_ratings_give_a_probability(spark, docs, ratings):
     model = quality.fit_quality(docs(ODD_DOCS), small_frame(spark, ratings, RATINGS))
@@ -52,5 +54,7 @@ def test_odd_rows_and_ratings_give_a_probability(spark, docs, ratings):
 
 def test_held_out_accuracy_on_the_corpus(spark, corpus):
     scored = queries.quality_grades(spark, corpus).where("held_out")
-    judged = rows_of(scored.join(read_table(spark, corpus, "labels"), "doc_id").select("keep", "quality"))
+    judged = rows_of(
+        scored.join(read_table(spark, corpus, "labels"), "doc_id").select("keep", "quality")
+    )
     assert np.mean([keep == label for keep, label in judged]) >= 0.95

@@ -18,7 +18,9 @@ from tillhouse.llm.secret_rules import FORMAT_RULES, RULES, Rule
 from tillhouse.llm.trigram_queries import trigram_query
 
 # The generic rules in their plainest form: match greedily, then drop what is too short.
-PLAIN_RULES = (RULES[0], Rule("access", "AKIA[A-Z0-9]+", 18), Rule("hex", "[0-9a-f]+", 16), *FORMAT_RULES)
+PLAIN_RULES = (
+    RULES[0], Rule("access", "AKIA[A-Z0-9]+", 18), Rule("hex", "[0-9a-f]+", 16), *FORMAT_RULES
+)
 
 SAMPLES = [
     "Authorization: BEARER " + "x" * 24,
@@ -33,7 +35,9 @@ SAMPLES = [
     "﻿😀 API_KEY' : '0123456789abcdef01'﻿",
     "0123456789abcdef " * 4000,
 ]
-PARTS = ["Token", "passwd", "apikey", "=", " : ", '"', "AKIA", "ABCDEFG", "01234567", "é😀", " ", "secret"]
+PARTS = [
+    "Token", "passwd", "apikey", "=", " : ", '"', "AKIA", "ABCDEFG", "01234567", "é😀", " ", "secret"
+]
 ROWS = ODD_DOCS + [(None, sample) for sample in SAMPLES] + [(7, SAMPLES[1])] * 2
 ROWS += [(n, "".join(random.Random(n).choices(PARTS, k=n % 40))) for n in range(600)]
 
@@ -58,7 +62,9 @@ def as_bag(found) -> Counter:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
-def test_spans_equal_scanning_every_text_with_every_rule(docs, scattered, monkeypatch, broadcast_bytes):
+def test_spans_equal_scanning_every_text_with_every_rule(
+    docs, scattered, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     expected = Counter((key, tuple(spans_of(text))) for key, text in ROWS)
     assert {span[3] for _, spans in expected for span in spans} == {rule.kind for rule in RULES}
@@ -79,7 +85,9 @@ def test_a_stored_index_decides_which_texts_are_verified(spark, docs, tmp_path):
     given = docs([(1, "token=0123456789abcdef"), (2, "token=0123456789abcdef")])
     secret_scan.trigram_index(given.where("doc_id = 1")).write.parquet(str(tmp_path / "index"))
     found = secret_scan.find_secrets(given, index=spark.read.parquet(str(tmp_path / "index")))
-    assert dict(rows_of(found.select("doc_id", "spans.kind"))) == {1: ("assign", "hex"), 2: ("hex",)}
+    assert dict(rows_of(found.select("doc_id", "spans.kind"))) == {
+        1: ("assign", "hex"), 2: ("hex",)
+    }
 
 
 @pytest.mark.parametrize(
@@ -106,7 +114,9 @@ def test_a_query_never_excludes_a_matching_text():
     def pattern(depth: int) -> str:
         if not depth:
             return draw.choice(["a", "b", "C", "ab", "bCa", "[ab]", "[^a]", ".", "é", r"\b"])
-        form = draw.choice(["{}{}", "{}{}", "({}|{})", "({})?{}", "{}({})+", "({}){{2,3}}{}", "{}({})*"])
+        form = draw.choice(
+            ["{}{}", "{}{}", "({}|{})", "({})?{}", "{}({})+", "({}){{2,3}}{}", "{}({})*"]
+        )
         return form.format(pattern(depth - 1), pattern(depth - 1))
 
     texts = ["".join(draw.choices("aabbCé ", k=12)) for _ in range(150)]

@@ -27,7 +27,7 @@ _MOST_REMEMBERED = 500_000
 
 
 class CharacterModel:
-    """The chance of a lower-case letter, or of the word's end, after the three symbols before it."""
+    """The chance of a lower-case letter, or of the word's end, given three earlier symbols."""
 
     def __init__(self, grams: Mapping[str, int]) -> None:
         self._grams: Counter[str] = Counter()
@@ -68,7 +68,9 @@ def fit_character_model(docs: DataFrame, max_grams: int = 300_000) -> CharacterM
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's counts. A gram is four UTF-16 units in one number, the earliest lowest."""
     boundary = ord(BOUNDARY)
-    symbol_of = np.array([unit if chr(unit).isalpha() else boundary for unit in range(1 << 16)], "<u2")
+    symbol_of = np.array(
+        [unit if chr(unit).isalpha() else boundary for unit in range(1 << 16)], "<u2"
+    )
     for batch in batches:
         text = BOUNDARY.join([WORD_START, *strings_of(pc.utf8_lower(batch["text"])), ""])
         symbols = symbol_of[np.frombuffer(text.encode("utf-16-le"), "<u2")]

@@ -8,7 +8,8 @@ Three logs come together:
 - `results`: `conv_id`, `call_id`, `content`
 
 Other columns are ignored, exact repeats count once, a null text is empty, and rows with a null
-`conv_id` form one conversation. Nothing faulty is dropped: it is written out and named in `problems`.
+`conv_id` form one conversation. Nothing faulty is dropped: it is written out and named in
+`problems`.
 """
 
 from __future__ import annotations
@@ -87,7 +88,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
     ).distinct()
     answers = results.selectExpr("conv_id", "call_id", "coalesce(content, '') AS content")
     answers = answers.groupBy(
-        _identifier("call_id").alias("answered"), F.expr("if(call_id IS NULL, content, '') AS apart")
+        _identifier("call_id").alias("answered"), F.expr(
+            "if(call_id IS NULL, content, '') AS apart"
+        )
     ).agg(
         F.min("content").alias("content"),
         (F.min(F.xxhash64("content")) != F.max(F.xxhash64("content"))).alias("conflicting"),
@@ -183,7 +186,9 @@ def _tool_turns(linked: DataFrame) -> DataFrame:
     asking = F.when(F.size(requests) > 0, _message(role=F.lit("assistant"), tool_calls=requests))
     answers = F.transform(
         F.filter(ordered, lambda own: own["content"].isNotNull()),
-        lambda own: _message(content=own["content"], role=F.lit("tool"), tool_call_id=own["call_id"]),
+        lambda own: _message(
+            content=own["content"], role=F.lit("tool"), tool_call_id=own["call_id"]
+        ),
     )
     cycle = _named(dependency_cycle=F.size("sorted.waiting") > 0)
     return turns.select(

@@ -97,7 +97,9 @@ def _hits(words: DataFrame, templates: Sequence[Template]) -> DataFrame:
     ]
     sizes = sorted({GRAM_WORDS, *(len(gram) for _, _, gram in places)})
     gram = F.col("gram")
-    own_hash = F.coalesce(*(F.when(F.size(gram) == n, _gram_hash(gram, F.lit(0), n)) for n in sizes))
+    own_hash = F.coalesce(
+        *(F.when(F.size(gram) == n, _gram_hash(gram, F.lit(0), n)) for n in sizes)
+    )
     columns = {"template": "int", "offset": "int", "gram": "array<string>"}
     known = small_frame(words.sparkSession, places, columns).withColumn("hash", own_hash)
 

@@ -35,7 +35,7 @@ def trigram_index(docs: DataFrame) -> DataFrame:
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Per row: `doc_id` and the `spans` of its secrets, by start and then in the order of the rules.
+    """Per row: `doc_id` and the `spans` of its secrets, by start and then by rule.
 
     A span has the `start` and `end` of a whole match (code points from 0, the end exclusive), and
     the position and `kind` of its `rule`. Spans of different rules may overlap. `index` is a stored

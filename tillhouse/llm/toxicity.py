@@ -1,9 +1,9 @@
 """Toxicity of texts after their disguises have been undone.
 
-A toxic text is modelled as an ordinary one into which some abusive words were mixed. Those words are
-recognised by cues, whole words or their beginnings, which are learned from labels; no list is built
-in. A cue that clean texts never use condemns a text by itself. One that they use now and then must
-come more often than the text's length explains.
+A toxic text is modelled as an ordinary one into which some abusive words were mixed. Those words
+are recognised by cues, whole words or their beginnings, which are learned from labels; no list is
+built in. A cue that clean texts never use condemns a text by itself. One that they use now and then
+must come more often than the text's length explains.
 """
 
 from __future__ import annotations
@@ -133,7 +133,7 @@ def _cues(texts: pa.Array) -> pa.Table:
 
 
 def _mentions(texts: pa.Array, cues: pa.Array) -> pa.RecordBatch:
-    """Each text's `length` in words, and as `mentions` the cue of each distinct word that has one."""
+    """Each text's `length` in words, and as `mentions` the cues of its distinct words."""
     chunks = Words.between_spaces(texts)
     fitting = _cues(chunks.distinct)
     fitting = fitting.append_column("entry", pc.index_in(fitting["cue"], cues)).drop_null()
@@ -144,7 +144,9 @@ def _mentions(texts: pa.Array, cues: pa.Array) -> pa.RecordBatch:
     first_alike = lists_of(pc.index_in(best["word"], best["word"]).to_numpy(), carried)
     found = concatenated(first_alike, chunks.codes, chunks.per_row)
     rows, words = np.unique([rows_of(lengths_of(found)), found.flatten().to_numpy()], axis=1)
-    mentions = lists_of(best["entry_min"].to_numpy()[words], np.bincount(rows, minlength=len(texts)))
+    mentions = lists_of(
+        best["entry_min"].to_numpy()[words], np.bincount(rows, minlength=len(texts))
+    )
     return pa.record_batch({"length": chunks.per_row, "mentions": mentions})
 
 
@@ -210,7 +212,8 @@ def _candidates(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
         return math.lgamma(first) + math.lgamma(second) - math.lgamma(first + second)
 
     def log_odds(toxic: float, clean: float) -> float:
-        if_cue = log_beta(_SHARE_PRIOR[0] + toxic, _SHARE_PRIOR[1] + clean) - log_beta(*_SHARE_PRIOR)
+        first, second = _SHARE_PRIOR
+        if_cue = log_beta(first + toxic, second + clean) - log_beta(first, second)
         by_chance = toxic * math.log(share) + clean * math.log1p(-share)
         return round(if_cue - by_chance + math.log(_EXPECTED_CUES / count), 6)
 
