@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import rows_of
+from tests.compare import bag, rows_of
+from tillhouse.analytics import browsing
 from tillhouse.functions.columns import small_frame
 from tillhouse.operators import cooccurrence, running
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.similar_texts import one_edit_links
+from tillhouse.plans import bronze
+from tillhouse.streaming.events import CartMatchesView
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -121,3 +124,11 @@ def test_one_edit_links_connect_what_comparing_all_pairs_connects(spark):
     links = set(rows_of(one_edit_links(small_frame(spark, rows, columns))))
     assert links <= similar
     assert brute_force.components(links) == brute_force.components(similar)
+
+
+def test_a_burst_is_split_without_changing_any_previous_row(odd_exports, scattered, monkeypatch):
+    events = bronze.valid_events(odd_exports.read("events"))
+    jobs = (browsing.browsing_links, CartMatchesView().build)
+    expected = [bag(job(events)) for job in jobs]
+    monkeypatch.setattr("tillhouse.operators.previous.BURST_ROWS", 1)
+    assert [bag(job(events)) for job in jobs] == expected

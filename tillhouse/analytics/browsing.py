@@ -134,7 +134,7 @@ def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
 def browsing_links(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """How often a view of the `source` product was directly followed by one of the `target`."""
     views = with_previous(
-        events.where((F.col("event_type") == VIEW) & F.isnotnull("product_id")),
+        materialize(events.where((F.col("event_type") == VIEW) & F.isnotnull("product_id"))),
         keys=["customer_id"],
         time="event_time",
         ties=["event_id", "product_id"],
