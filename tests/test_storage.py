@@ -21,7 +21,7 @@ from tillhouse.storage import lock, scratch, updates
 from tillhouse.storage.files import Location
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import DAILY_SALES, MIRROR_CUSTOMERS, MIRROR_PRODUCTS
-from tillhouse.storage.serving import CatalogServing, JdbcServing, ServingConflictError
+from tillhouse.storage.serving import SORT_KEYS, CatalogServing, JdbcServing, ServingConflictError
 from tillhouse.storage.updates import staged_update, writing
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31", "2024-02-01", "2024-03-05"
@@ -224,6 +224,15 @@ def test_an_external_table_is_read_whole_over_several_connections(lake, external
     assert bag(served) == bag(rows)
 
 
+def test_one_layout_gives_each_external_table_its_own_keys(lake):
+    layout = "PARTITION BY $month_key ORDER BY ($sort_key)"
+    serving = JdbcServing(lake, "unused", table_options={"customer_segments": "OWN"}, layout=layout)
+    daily, customers, products = map(serving.table_clause, SORT_KEYS)
+    assert daily.endswith("MONTH FROM order_date) ORDER BY (order_date, region, category)")
+    assert customers == "OWN"
+    assert products == "PARTITION BY 0 ORDER BY (category, revenue, product_id)"
+
+
 def test_a_serving_load_replaces_everything(serving, mart, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     serving.create()

@@ -1,3 +1,3 @@
 """Retail analytics on Spark: from a shop's raw exports to checked marts, reports and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -51,12 +51,16 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "folder of the stored layers"},
     "--database": {"default": DEFAULT_DATABASE, "help": "database of the serving tables"},
     "--jdbc-url": {"help": "serve from this external database instead of Spark's catalog"},
+    "--table-layout": {
+        "default": "",
+        "help": "end of CREATE TABLE in the external database, with $month_key and $sort_key",
+    },
     "--table-options": {
         "action": "append",
         "nargs": 2,
         "default": [],
         "metavar": ("MART", "SQL"),
-        "help": "what the external database needs at the end of a mart's CREATE TABLE",
+        "help": "another such ending for a single mart",
     },
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -88,7 +92,7 @@ _ARGUMENTS = {
     "saved_model": {"choices": ["churn", "order-loss", "clusters"]},
     "query": {"help": "a name listed by the queries command"},
 }
-_SERVING = ("--lake", "--database", "--jdbc-url", "--table-options")
+_SERVING = ("--lake", "--database", "--jdbc-url", "--table-layout", "--table-options")
 
 
 class Job:
@@ -119,8 +123,8 @@ class Job:
             return CatalogServing(self.lake, self.args.database)
         login = {key: os.getenv(f"TILLHOUSE_JDBC_{key.upper()}") for key in ("user", "password")}
         login = {key: value for key, value in login.items() if value}
-        clauses = dict(self.args.table_options)
-        return JdbcServing(self.lake, self.args.jdbc_url, self.args.database, login, clauses)
+        clauses = dict(self.args.table_options), self.args.table_layout
+        return JdbcServing(self.lake, self.args.jdbc_url, self.args.database, login, *clauses)
 
     def deliver(self, result: DataFrame) -> None:
         """Write the whole result if an output folder was given; otherwise show its first rows."""

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import Template
 from typing import Protocol
 from urllib.parse import unquote
 from uuid import uuid4
@@ -152,8 +153,9 @@ class CatalogServing:
 class JdbcServing:
     """Tables in an existing external database, loaded by the executors in parallel batches.
 
-    `options` are Spark's JDBC options. `table_options` holds, by mart name, whatever the database
-    needs at the end of CREATE TABLE, such as its storage engine or sort key.
+    `options` are Spark's JDBC options. `layout` is what the database needs at the end of CREATE
+    TABLE, where `$sort_key` stands for each mart's sort columns and `$month_key` for the month that
+    partitions it, a constant except in the daily mart. `table_options` replaces it, by mart name.
     """
 
     lake: Lake
@@ -161,6 +163,7 @@ class JdbcServing:
     database: str = DEFAULT_DATABASE
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_options: Mapping[str, str] = field(default_factory=dict)
+    layout: str = ""
     connections: int = 8
 
     def create(self) -> None:
@@ -179,6 +182,13 @@ class JdbcServing:
         reader = self.lake.spark.read.format("jdbc").options(**self._options(mart))
         return conform(reader.options(**self._split(mart)).load(), mart.columns)
 
+    def table_clause(self, mart: Table) -> str:
+        """The end of a mart's CREATE TABLE."""
+        month = "EXTRACT(YEAR FROM order_date) * 100 + EXTRACT(MONTH FROM order_date)"
+        return Template(self.table_options.get(mart.name, self.layout)).safe_substitute(
+            sort_key=", ".join(SORT_KEYS[mart]), month_key=month if mart is DAILY_SALES else "0"
+        )
+
     def _split(self, mart: Table) -> dict[str, object]:
         """Options that spread a read over the connections, by ranges of the mart's first column.
 
@@ -193,7 +203,7 @@ class JdbcServing:
 
     def _writer(self, mart: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(**self._options(mart))
-        return writer.option("createTableOptions", self.table_options.get(mart.name, ""))
+        return writer.option("createTableOptions", self.table_clause(mart))
 
     def _options(self, mart: Table) -> dict[str, str]:
         target = {"url": self.url, "dbtable": f"{self.database}.{mart.name}"}
