@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,18 @@ import pyarrow.compute as pc
 import xxhash
 
 
+def releasing_memory(function: Callable) -> Callable:
+    """Have Arrow give back its idle memory after each call, or reused workers keep their peak."""
+
+    @wraps(function)
+    def releasing(*arguments):
+        result = function(*arguments)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return releasing
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch in reading order, as `codes` into the batch's `distinct` words."""

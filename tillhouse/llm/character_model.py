@@ -23,7 +23,7 @@ WORD_START = BOUNDARY * (ORDER - 1)
 _SMOOTHING = 2.0
 # The chance of any symbol in a foreign word. It keeps two unheard-of readings level.
 _FOREIGN = 1e-4
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 100_000
 
 
 class CharacterModel:

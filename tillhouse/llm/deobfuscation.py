@@ -65,7 +65,7 @@ Reading = tuple[str, str, float]  # What is written, what the character model se
 class Restorer:
     """Restores texts, remembering the results for up to `remembered` short stretches."""
 
-    def __init__(self, model: CharacterModel, remembered: int = 300_000) -> None:
+    def __init__(self, model: CharacterModel, remembered: int = 150_000) -> None:
         self._model = model
         self._limit = remembered
         self._known: dict[str, str] = {}

@@ -18,7 +18,7 @@ from tillhouse.session import tune
 from tillhouse.storage.scratch import materialize
 
 # Long texts must not make the batches that Python workers hold large. No result depends on this.
-TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

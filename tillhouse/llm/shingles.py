@@ -25,6 +25,7 @@ from tillhouse.llm.batches import (
     hashes_of,
     lists_of,
     offsets_of,
+    releasing_memory,
     rows_of,
     scrambled,
 )
@@ -111,6 +112,7 @@ def shingle_sets(docs: DataFrame, width: int, max_hot_tokens: int = 200_000) ->
     return ShingleSets(members, gathered.withColumn("tokens", F.sort_array("tokens")))
 
 
+@releasing_memory
 def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct tokens of one text after another, and how many each text has."""
     words = Words.between_spaces(pc.ascii_lower(texts))
@@ -219,6 +221,7 @@ def _hot_counts(tokens: np.ndarray, hot: Broadcast) -> np.ndarray:
     return hot.value["sets"].take(places).fill_null(0).to_numpy()
 
 
+@releasing_memory
 def _shared_tokens(runs: _Runs, hot: Broadcast) -> _Runs:
     """Count one bucket's tokens, and leave each set those that another set holds too, ranked."""
     distinct, sets = np.unique(runs.tokens, return_counts=True)

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, concatenated, lengths_of, lists_of, rows_of, scrambled
+from tillhouse.llm.batches import (
+    Words,
+    concatenated,
+    lengths_of,
+    lists_of,
+    releasing_memory,
+    rows_of,
+    scrambled,
+)
 from tillhouse.llm.character_model import fit_character_model
 from tillhouse.llm.deobfuscation import Restorer
 from tillhouse.llm.frames import broadcast_model, labelled_sample, texts_of, wrapped
@@ -132,6 +140,7 @@ def _cues(texts: pa.Array) -> pa.Table:
     return pa.concat_tables(tables)
 
 
+@releasing_memory
 def _mentions(texts: pa.Array, cues: pa.Array) -> pa.RecordBatch:
     """Each text's `length` in words, and as `mentions` the cues of its distinct words."""
     chunks = Words.between_spaces(texts)
@@ -158,6 +167,7 @@ def _log_ratios(found: pa.RecordBatch | pa.Table, strengths: np.ndarray) -> np.n
     return np.column_stack(ratios)
 
 
+@releasing_memory
 def _examples(batch: pa.RecordBatch, restorer: Restorer) -> pa.RecordBatch:
     """Each restored text, its minhashes, and its cues with the distinct words that carry them."""
     restored = restorer.restore_all(batch["text"])

@@ -12,7 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Words, binaries_of, bytes_of, concatenated, lists_of, strings_of
+from tillhouse.llm.batches import (
+    Words,
+    binaries_of,
+    bytes_of,
+    concatenated,
+    lists_of,
+    releasing_memory,
+    strings_of,
+)
 
 # The word pattern of vocabularies that mark word ends. It drops white space, and no match of it
 # runs from a letter into punctuation.
@@ -44,6 +52,7 @@ class WordTokenizer:
         self._limit = remembered_words
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
+    @releasing_memory
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._word_ends:
             return self._one_by_one(strings_of(texts))
