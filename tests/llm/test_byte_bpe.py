@@ -23,17 +23,25 @@ def load(name: str) -> tuple[byte_bpe.Vocabulary, tiktoken.Encoding]:
     )
 
 
-@pytest.mark.parametrize(("name", "memory"), [(queries.BYTE_RANKS, 40), ("byte_bpe_50k.tiktoken", 10**6)])
+@pytest.mark.parametrize(
+    ("name", "memory"), [(queries.BYTE_RANKS, 40), ("byte_bpe_50k.tiktoken", 10**6)]
+)
 def test_ids_equal_tiktokens_and_decode_to_the_text(docs, configure, name, memory):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
     draw, (vocabulary, library) = random.Random(4), load(name)
     alphabets = ["ab", "aeinrst", "=-.", "01", " \n\t x", "'stdl ", "яёж漢字😀", "<|endoftext|>"]
     lengths = [1, 2, 7, 30, 199, 200, 201, 400]
-    rows = ODD_DOCS + [(n, "".join(draw.choices(own, k=n))) for own in alphabets * 3 for n in lengths]
+    rows = ODD_DOCS + [
+        (n, "".join(draw.choices(own, k=n))) for own in alphabets * 3 for n in lengths
+    ]
     encoded = byte_bpe.encode(docs(rows), vocabulary, remembered_words=memory)
-    found = encoded.withColumn("bytes", byte_bpe.decode(F.col("ids"), vocabulary.pieces))
+    found = encoded.drop("id_bytes").withColumn(
+        "bytes", byte_bpe.decode(F.col("ids"), vocabulary.pieces)
+    )
     texts = ((key, text or "") for key, text in rows)
-    assert bag(found) == Counter((key, tuple(library.encode_ordinary(t)), t.encode()) for key, t in texts)
+    assert bag(found) == Counter(
+        (key, tuple(library.encode_ordinary(t)), t.encode()) for key, t in texts
+    )
 
 
 def test_an_empty_table_stays_empty(docs):
@@ -54,5 +62,7 @@ def test_every_piece_that_is_text_encodes_like_tiktoken_alone_and_in_a_long_word
     vocabulary, library = load(queries.BYTE_RANKS)
     pieces = [piece.decode(errors="ignore") for piece in vocabulary.pieces]
     texts = ["\n".join(pieces), "".join(filter(str.isalpha, pieces[::40]))]
-    expected = Counter((key, tuple(library.encode_ordinary(text))) for key, text in enumerate(texts))
-    assert bag(byte_bpe.encode(docs(enumerate(texts)), vocabulary)) == expected
+    expected = Counter(
+        (key, tuple(library.encode_ordinary(text))) for key, text in enumerate(texts)
+    )
+    assert bag(byte_bpe.encode(docs(enumerate(texts)), vocabulary).drop("id_bytes")) == expected

@@ -11,15 +11,23 @@ import json
 from base64 import b64decode, b64encode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, bytes_of, concatenated, lengths_of, lists_of, strings_of
+from tillhouse.llm.batches import (
+    Words,
+    binaries_of,
+    bytes_of,
+    concatenated,
+    lengths_of,
+    lists_of,
+    strings_of,
+)
 from tillhouse.llm.expressions import let, matches
 from tillhouse.llm.frames import texts_of
 
@@ -58,25 +66,29 @@ def encode(
 ) -> DataFrame:
     """Per row: `doc_id` and the token `ids` of its text, none for an empty one.
 
-    Small partitions are joined up to `docs_per_task`, while all cores stay busy, because a larger
-    task meets fewer new words per text. One that has met more than `remembered_words` forgets them
-    and starts anew, which bounds its memory. Neither number changes a result.
+    `id_bytes` has the same ids as little-endian 32-bit numbers, the form in which trainers read
+    them. Small partitions are joined up to `docs_per_task`, while all cores stay busy, because a
+    larger task meets fewer new words per text. One that has met more than `remembered_words`
+    forgets them and starts anew, which bounds its memory. Neither number changes a result.
     """
     byte_ids = np.array([vocabulary.pieces.index(bytes([byte])) for byte in range(256)])
+    joinable = np.zeros((256, 256), bool)
+    for neighbours in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
+        joinable[neighbours] = True
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // docs_per_task)
     words = matches("text", f"(?U){vocabulary.pattern}").alias("words")
     split = texts_of(docs).coalesce(tasks).select("doc_id", words)
     blocks = split.mapInArrow(
-        lambda batches: _numbered(batches, byte_ids, remembered_words),
-        "doc_ids array<bigint>, numbers array<array<int>>, known int, "
+        lambda batches: _numbered(batches, byte_ids, joinable, remembered_words),
+        "doc_ids array<bigint>, lengths array<int>, numbers binary, known int, "
         "new_words array<array<bigint>>",
     )
     new_ids = let(
         _rank_map(vocabulary.pieces),
         lambda ranks: F.transform("new_words", lambda word: _word_ids(word, ranks)),
     )
-    merged = blocks.select("doc_ids", "numbers", "known", new_ids.alias("new_ids"))
-    return merged.mapInArrow(_strung_together, "doc_id bigint, ids array<int>")
+    merged = blocks.withColumn("new_ids", new_ids).drop("new_words")
+    return merged.mapInArrow(_strung_together, "doc_id bigint, ids array<int>, id_bytes binary")
 
 
 def decode(ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -130,11 +142,14 @@ def _merge_singly(word: Column, ranks: Column) -> Column:
         merged = lowest + _RANK_SHIFT
 
         def spliced(before: Column) -> Column:
-            left, right = state[before - 1], state[before + 5]
-            middle = F.array(_priority(left, merged, ranks), merged, _priority(merged, right, ranks))
-            return F.concat(F.slice(state, 1, before), middle, F.slice(state, before + 6, 1 << 30))
-
-        step = let((F.array_position(state, lowest) - 3).cast("int"), spliced)
+            left = _priority(state[before - 1], merged, ranks)
+            right = _priority(merged, state[before + 5], ranks)
+            rest = F.slice(state, before + 6, F.size(state))
+            return F.concat(F.slice(state, 1, before), F.array(left, merged, right), rest)
+
+        # Inside a lambda, `array_position` ends its search by an exception, which is slower.
+        place = F.array_min(F.transform(state, lambda own, at: F.when(own == lowest, at)))
+        step = let(place - 2, spliced)
         return F.when(lowest < _NO_MERGE, step).otherwise(state)
 
     def with_priority(own: Column, at: Column) -> Column:
@@ -183,33 +198,45 @@ def _merge_by_rank(word: Column, ranks: Column) -> Column:
 
 
 def _numbered(
-    batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray, limit: int
+    batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray, joinable: np.ndarray, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per batch: its texts as word numbers, and the bytes of words new to this task."""
-    numbers: dict[str, int] = {}
+    numbers: dict[bytes, int] = {}
     for batch in batches:
         if len(numbers) > limit:
             numbers.clear()
         known, words = len(numbers), Words.of(batch["words"])
-        assigned = (numbers.setdefault(word, len(numbers)) for word in strings_of(words.distinct))
-        own = np.fromiter(assigned, np.int32, len(words.distinct))
-        data, offsets = bytes_of(words.distinct.filter(own >= known))
+        parts = Words.of(_parted(words.distinct, joinable))
+        assigned = (numbers.setdefault(part, len(numbers)) for part in strings_of(parts.distinct))
+        own = np.fromiter(assigned, np.int32, len(parts.distinct))
+        texts = concatenated(lists_of(own[parts.codes], parts.per_row), words.codes, words.per_row)
+        data, offsets = bytes_of(parts.distinct.filter(own >= known))
         new_words = lists_of(byte_ids[data], np.diff(offsets))
         yield pa.record_batch(
             {
                 "doc_ids": lists_of(batch["doc_id"], [len(batch)]),
-                "numbers": lists_of(lists_of(own[words.codes], words.per_row), [len(batch)]),
+                "lengths": lists_of(lengths_of(texts), [len(batch)]),
+                "numbers": [texts.values.to_numpy().tobytes()],
                 "known": pa.array([known], pa.int32()),
                 "new_words": lists_of(new_words, [len(new_words)]),
             }
         )
 
 
+def _parted(words: pa.Array, joinable: np.ndarray) -> pa.ListArray:
+    """Cut words between bytes that stand together in no piece, since no merge can cross there."""
+    data, offsets = bytes_of(words)
+    cuts = np.union1d(offsets, np.flatnonzero(~joinable[data[:-1], data[1:]]) + 1)
+    return lists_of(binaries_of(data, cuts), np.diff(np.searchsorted(cuts, offsets)))
+
+
 def _strung_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Undo `_numbered`, whose rows arrive in their order as both run in the same task."""
     ids = pa.array([], pa.list_(pa.int32()))
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        new_ids, numbers = block["new_ids"].values.cast(ids.type), block["numbers"].values
+        new_ids = block["new_ids"].values.cast(ids.type)
         ids = pa.concat_arrays([ids[: block["known"].as_py()], new_ids])
-        texts = concatenated(ids, numbers.flatten(), lengths_of(numbers))
-        yield pa.record_batch({"doc_id": block["doc_ids"].values, "ids": texts})
+        numbers = np.frombuffer(block["numbers"].as_buffer(), np.int32)
+        texts = concatenated(ids, numbers, block["lengths"].values.to_numpy())
+        packed = binaries_of(texts.values.to_numpy().astype("<u4"), 4 * texts.offsets.to_numpy())
+        yield pa.record_batch({"doc_id": block["doc_ids"].values, "ids": texts, "id_bytes": packed})

@@ -64,11 +64,10 @@ def byte_token_round_trip(
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS, tokenizer_dir))
     encoded = byte_bpe.encode(read_table(spark, source_dir, "documents"), vocabulary)
-    little_endian = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.decode(F.col("ids"), little_endian), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), vocabulary.pieces), 256).alias("decoded_sha256"),
     )
 
