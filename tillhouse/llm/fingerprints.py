@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, computed_once
-from tillhouse.llm.expressions import indexes, let, matches
+from tillhouse.llm.expressions import let, matches
 from tillhouse.llm.frames import texts_of
 from tillhouse.operators.lookup import lookup
 
@@ -21,7 +21,7 @@ from tillhouse.operators.lookup import lookup
 WORDS = r"[^\s\u2e80-\u9fff]+|[\u2e80-\u9fff]"
 CHARACTERS = r"(?s)."
 
-_HASH_DIGITS = 12
+_HASH_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -45,30 +45,53 @@ class Syncmers:
         return let(F.transform(tokens, lambda token: F.xxhash64(token)), self._anchors)
 
     def _anchors(self, tokens: Column) -> Column:
-        def run_hash(start: Column, size: int | Column) -> Column:
-            return F.xxhash64(F.slice(tokens, start + 1, size))
+        last = self.k - self.s
 
-        def anchor(start: Column, size: int | Column) -> Column:
-            short = F.shiftrightunsigned(run_hash(start, size), 64 - 4 * _HASH_DIGITS)
+        def anchor(start: Column, *hashed: Column) -> Column:
+            short = F.shiftrightunsigned(F.xxhash64(*hashed), 64 - _HASH_BITS)
             return F.struct(start.alias("position"), short.alias("hash"))
 
         def closed(inner: Column) -> Column:
-            last = self.k - self.s
-            return F.filter(
-                indexes(F.size(inner) - last),
-                lambda at: F.least(inner[at], inner[at + last])
-                == F.array_min(F.slice(inner, at + 1, last + 1)),
-            )
-
-        inner = F.transform(indexes(F.size(tokens) - self.s + 1), lambda at: run_hash(at, self.s))
+            def at_an_edge(least: Column, at: Column) -> Column:
+                covering = (inner[at + offset] for offset in (*range(0, last, self.s), last))
+                is_closed = (inner[at] == least) | (inner[at + last] == least)
+                return F.when(is_closed, anchor(at, *covering))
+
+            whole_windows = F.greatest(F.size(inner) - last, F.lit(0))
+            minima = F.slice(_window_minima(inner, last + 1), 1, whole_windows)
+            return F.array_compact(F.transform(minima, at_an_edge))
+
+        whole_text = F.array(anchor(F.lit(0), tokens))
         return let(
-            let(inner, closed),
-            lambda starts: F.when(
-                F.size(starts) > 0, F.transform(starts, lambda start: anchor(start, self.k))
-            ).otherwise(F.array(anchor(F.lit(0), F.size(tokens)))),
+            let(_run_hashes(tokens, self.s), closed),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(whole_text),
         )
 
 
+def _from(values: Column, start: int) -> Column:
+    return F.slice(values, start + 1, F.size(values))
+
+
+def _run_hashes(tokens: Column, size: int) -> Column:
+    """A hash of every run of tokens, made by laying shifted copies of the array over each other."""
+    hashes = tokens
+    for shift in range(1, size):
+        hashes = F.zip_with(
+            hashes, _from(tokens, shift), lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b)
+        )
+    return F.slice(hashes, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))
+
+
+def _window_minima(values: Column, width: int) -> Column:
+    """The least of each value and the `width` - 1 after it, by doubling the window."""
+    if width == 1:
+        return values
+    return let(
+        _window_minima(values, width - width // 2),
+        lambda half: F.zip_with(half, _from(half, width // 2), lambda a, b: F.least(a, b)),
+    )
+
+
 def fingerprint(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
     """Per row: `doc_id` and its `anchors`."""
     return computed_once(texts_of(docs), anchors=scheme.anchors("text")).drop("text")
@@ -76,7 +99,9 @@ def fingerprint(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
 
 def as_text(anchors: Column) -> Column:
     """A fingerprint for storing or comparing as a string: `position:hash`, joined by commas."""
-    spelled = F.transform(anchors, lambda own: F.concat_ws(":", own["position"], F.hex(own["hash"])))
+    spelled = F.transform(
+        anchors, lambda own: F.concat_ws(":", own["position"], F.hex(own["hash"]))
+    )
     return F.array_join(spelled, ",")
 
 
