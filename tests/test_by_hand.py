@@ -10,7 +10,7 @@ import pytest
 from tests.compare import rows_of
 from tillhouse.analytics import customers, products, retention
 from tillhouse.analytics import sales as turnover
-from tillhouse.audits import keys, orders, reconciliation, values
+from tillhouse.audits import deliveries, keys, orders, reconciliation, values
 from tillhouse.plans import bronze, gold, silver
 
 CUSTOMERS = [
@@ -186,6 +186,15 @@ def test_repeats_are_told_from_conflicts_and_null_keys_are_neither(raw):
     assert sorted(rows_of(keys.repeated_keys(events, "event_id"))) == [(1, 2, 1), (2, 2, 2)]
 
 
+def test_a_row_with_two_faults_is_saved_by_fixing_neither_alone(raw):
+    rows = raw("customers", (1, None, "North", None), (2, None, None, None), (3, "", "", None))
+    set_aside = bronze.rejected("customers", rows).selectExpr("'customers' AS dataset", "reasons")
+    assert sorted(rows_of(deliveries.count_reasons(set_aside))) == [
+        ("customers", "null_customer_name", 2, 1),
+        ("customers", "null_region", 1, 0),
+    ]
+
+
 def test_only_exact_repeats_overstate_a_day(raw):
     amounts = [10.0, 10.0, 10.01, None, None]
     paid = raw("orders", *((1, 1, LAMP, "2024-03-01", 1, amount, "paid") for amount in amounts))
