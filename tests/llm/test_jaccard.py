@@ -62,9 +62,10 @@ def edited_families(seed: int) -> list[Doc]:
     return list(enumerate(draw.sample(texts, len(texts))))
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (1, "0.6")])
-def test_groups_equal_comparing_all_pairs(docs, scattered, monkeypatch, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "share"), [(4, "0.85", 20), (1, "0.6", 10**6)])
+def test_groups_equal_comparing_all_pairs(docs, scattered, monkeypatch, width, threshold, share):
     monkeypatch.setattr(jaccard, "_TILE", 7)
+    monkeypatch.setattr(jaccard, "_LINKS_PER_TASK", share)
     rows = edited_families(width) + ODD_DOCS
     found = jaccard.near_copy_groups(docs(rows), width, float(threshold))
     assert bag(found) == all_groups(rows, width, threshold)

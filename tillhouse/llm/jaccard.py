@@ -9,8 +9,10 @@ if they share a `doc_id`. A null `doc_id` never names a group that has any other
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from tillhouse.storage.scratch import materialize
 
 # A crowded signature is cut into tiles of about this many sets a side, each with its own join key.
 _TILE = 500
+_LINKS_PER_TASK = 500_000
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -131,12 +134,32 @@ def _components(sets: DataFrame, postings: DataFrame, bound: Fraction) -> DataFr
     such a group. Any link still missing joins two components, and all those pairs are tried next.
     """
     spokes = _verified(_with_centres(postings, bound), sets, bound).select("a", "b")
-    components = materialize(connected_components(spokes))
+    components = _connected(spokes)
     remaining = _across_components(_with_component(postings, components), bound)
     bridges = materialize(_verified(remaining, sets, bound).select("a", "b"))
     if bridges.isEmpty():
         return components
-    return materialize(connected_components(bridges.union(components)))
+    return _connected(bridges.union(components))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Each task reduces its share of the links to stars, and the stars of all tasks are merged."""
+    links = materialize(links)
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    stars = materialize(links.repartition(tasks).mapInArrow(_stars, "a bigint, b bigint"))
+    return stars if tasks == 1 else materialize(connected_components(stars))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every set to the least one that these links connect it with."""
+    pairs = [np.empty((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)]
+    nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"a": nodes, "b": nodes[roots]})
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
