@@ -34,10 +34,12 @@ from tillhouse.llm.frames import texts_of
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# While a word is merged, its ids alternate with the priorities of the merges between them. A
-# priority is a rank shifted below zero, so the least number in the array is always the next merge.
-_RANK_SHIFT = 1 << 24
-_NO_MERGE = -1
+# While a word is merged, each part is one number: the rank of its merge with the next part, above
+# its first byte's place, above its id. So the least number is always the next merge.
+_ID_BITS, _RANK_SHIFT = 24, 32
+_ID = (1 << _ID_BITS) - 1
+_PLACE = (1 << _RANK_SHIFT) - 1 - _ID
+_NO_MERGE = 1 << 62
 _LONG_WORD = 200
 _BUCKETS = 32_749
 
@@ -66,10 +68,11 @@ def encode(
 ) -> DataFrame:
     """Per row: `doc_id` and the token `ids` of its text, none for an empty one.
 
-    `id_bytes` has the same ids as little-endian 32-bit numbers, the form in which trainers read
-    them. Small partitions are joined up to `docs_per_task`, while all cores stay busy, because a
-    larger task meets fewer new words per text. One that has met more than `remembered_words`
-    forgets them and starts anew, which bounds its memory. Neither number changes a result.
+    `id_bytes` has the same ids as little-endian 32-bit numbers, as trainers read them.
+
+    Small partitions are joined up to `docs_per_task`, while all cores stay busy, because a larger
+    task meets fewer new words per text. One that has met more than `remembered_words` forgets them
+    and starts anew, which bounds its memory. Neither number changes a result.
     """
     byte_ids = np.array([vocabulary.pieces.index(bytes([byte])) for byte in range(256)])
     joinable = np.zeros((256, 256), bool)
@@ -107,7 +110,7 @@ def _literal(value: list, sql_type: str) -> Column:
 
 
 def _rank_map(pieces: Sequence[bytes]) -> Column:
-    """The priority of every two ids whose pieces together are a piece.
+    """The shifted rank of every two ids whose pieces together are a piece.
 
     It is a hash table of tiny maps, because Spark searches a single map from end to end.
     """
@@ -116,17 +119,19 @@ def _rank_map(pieces: Sequence[bytes]) -> Column:
     for piece, rank in ranks.items():
         for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
             if left in ranks and right in ranks:
-                pair = ranks[left] * _RANK_SHIFT | ranks[right]
-                buckets[pair % _BUCKETS][pair] = rank - _RANK_SHIFT
+                pair = ranks[left] << _ID_BITS | ranks[right]
+                buckets[pair % _BUCKETS][pair] = rank << _RANK_SHIFT
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
 def _priority(left: Column, right: Column, ranks: Column) -> Column:
-    found = let(
-        F.shiftleft(left, _RANK_SHIFT.bit_length() - 1).bitwiseOR(right),
-        lambda pair: ranks[F.pmod(pair, _BUCKETS)][pair],
-    )
-    return F.coalesce(found, F.lit(_NO_MERGE))
+    pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+    return F.coalesce(let(pair, lambda key: ranks[key % _BUCKETS][key]), F.lit(_NO_MERGE))
+
+
+def _either(condition: Column, value: Column, otherwise: Column) -> Column:
+    """Inside a lambda, `if` costs much less than `when`."""
+    return F.call_function("if", condition, value, otherwise)
 
 
 def _word_ids(word: Column, ranks: Column) -> Column:
@@ -136,31 +141,35 @@ def _word_ids(word: Column, ranks: Column) -> Column:
 
 
 def _merge_singly(word: Column, ranks: Column) -> Column:
-    """Each step splices in one merged id, and looks up only the two priorities beside it."""
+    """Each step splices in one merged part, and looks up only the two ranks beside it."""
 
-    def merge(state: Column, lowest: Column) -> Column:
-        merged = lowest + _RANK_SHIFT
+    def merge(parts: Column, lowest: Column) -> Column:
+        merged = F.shiftright(lowest, _RANK_SHIFT)
 
         def spliced(before: Column) -> Column:
-            left = _priority(state[before - 1], merged, ranks)
-            right = _priority(merged, state[before + 5], ranks)
-            rest = F.slice(state, before + 6, F.size(state))
-            return F.concat(F.slice(state, 1, before), F.array(left, merged, right), rest)
+            left = _priority(parts[before].bitwiseAND(_ID), merged, ranks)
+            own = _priority(merged, parts[before + 3].bitwiseAND(_ID), ranks)
+            changed = F.array(
+                left.bitwiseOR(parts[before].bitwiseAND(_PLACE | _ID)),
+                own.bitwiseOR(lowest.bitwiseAND(_PLACE)).bitwiseOR(merged),
+            )
+            rest = F.slice(parts, before + 4, _LONG_WORD)
+            return F.flatten(F.array(F.slice(parts, 1, before), changed, rest))
 
         # Inside a lambda, `array_position` ends its search by an exception, which is slower.
-        place = F.array_min(F.transform(state, lambda own, at: F.when(own == lowest, at)))
-        step = let(place - 2, spliced)
-        return F.when(lowest < _NO_MERGE, step).otherwise(state)
+        places = F.transform(parts, lambda part, at: _either(part == lowest, at, F.lit(None)))
+        return _either(lowest < _NO_MERGE, let(F.array_min(places) - 1, spliced), parts)
 
-    def with_priority(own: Column, at: Column) -> Column:
-        return F.array(own, _priority(own, F.get(word, at + 1), ranks))
+    def single_byte(own: Column, at: Column) -> Column:
+        place = F.shiftleft(at.cast("bigint"), _ID_BITS)
+        return _priority(own, F.get(word, at + 1), ranks).bitwiseOR(place).bitwiseOR(own)
 
-    edge = F.lit([_NO_MERGE] * 2).cast("array<bigint>")
+    edge = _NO_MERGE | _ID
     return F.aggregate(
         word,
-        F.concat(edge, F.flatten(F.transform(word, with_priority)), edge),
-        lambda state, _: let(F.array_min(state), lambda lowest: merge(state, lowest)),
-        lambda state: F.array_remove(state, _NO_MERGE),
+        F.flatten(F.array(F.lit([edge]), F.transform(word, single_byte), F.lit([edge]))),
+        lambda parts, _: let(F.array_min(parts), lambda lowest: merge(parts, lowest)),
+        lambda parts: F.transform(F.array_remove(parts, edge), lambda part: part.bitwiseAND(_ID)),
     )
 
 
@@ -177,7 +186,8 @@ def _merge_by_rank(word: Column, ranks: Column) -> Column:
         def merged(taken: Column) -> Column:
             def outcome(own: Column, at: Column) -> Column:
                 absorbed = F.get(taken, at - 1).eqNullSafe("1")
-                return F.when(taken[at] == "1", lowest + _RANK_SHIFT).when(~absorbed, own)
+                joined = F.shiftright(lowest, _RANK_SHIFT)
+                return F.when(taken[at] == "1", joined).when(~absorbed, own)
 
             return F.array_compact(F.transform(ids, outcome))
 
@@ -194,7 +204,7 @@ def _merge_by_rank(word: Column, ranks: Column) -> Column:
         )
         return F.when(current["open"], following).otherwise(current)
 
-    return F.aggregate(word, state(word, F.lit(-_RANK_SHIFT)), step, lambda last: last["ids"])
+    return F.aggregate(word, state(word, F.lit(0)), step, lambda last: last["ids"])
 
 
 def _numbered(
