@@ -69,6 +69,22 @@ def test_one_disguised_insult_rejects_even_a_long_text(docs, model):
     assert bag(kept) == bag(given.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 98"))
 
 
+def test_every_occurrence_of_a_cue_that_clean_texts_also_use_counts(spark, docs):
+    draw = random.Random(10)
+    endings = ["loser loser idiot" if n % 8 == 0 else "loser" * (n % 100 == 1) for n in range(800)]
+    texts = [f"{prose(draw, 40)} {ending}" for ending in endings]
+    labels = small_frame(spark, [(n, int(n % 8 == 0)) for n in range(800)], LABELS)
+    fitted = toxicity.fit_toxicity(docs(enumerate(texts)), labels)
+
+    def long_text(every: int, insult: str) -> str:
+        return " ".join(f"{prose(draw, every - 1)} {insult}" for _ in range(200_000 // every))
+
+    cases = [(40, "loser"), (200_000, ",".join(["loser"] * 5000)), (4000, "loser")]
+    spread, unspaced, clean = fitted.score(pa.array([long_text(*case) for case in cases]))
+    assert min(spread, unspaced) > 0.99
+    assert clean < toxicity.THRESHOLD
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert model.score(pa.array(["harmless quotation"]))[0] < toxicity.THRESHOLD
 

@@ -127,9 +127,10 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _cues(texts: pa.Array) -> pa.Table:
-    """`row`, `word` and `cue` for every run of letters: the word itself, and its stems with `*`."""
+    """`row`, `word`, `place` and `cue` for every run of letters: itself, and its stems with `*`."""
     split = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+")
     words = pa.table({"row": rows_of(lengths_of(split)), "word": split.flatten()})
+    words = words.append_column("place", pa.array(np.arange(len(words), dtype=np.int32)))
     lengths = pc.utf8_length(words["word"])
     whole = words.filter(pc.greater(lengths, 0))
     tables = [whole.append_column("cue", whole["word"])]
@@ -142,20 +143,16 @@ def _cues(texts: pa.Array) -> pa.Table:
 
 @releasing_memory
 def _mentions(texts: pa.Array, cues: pa.Array) -> pa.RecordBatch:
-    """Each text's `length` in words, and as `mentions` the cues of its distinct words."""
+    """Each text's `length` in words, and as `mentions` a word's cue each time that it occurs."""
     chunks = Words.between_spaces(texts)
     fitting = _cues(chunks.distinct)
     fitting = fitting.append_column("entry", pc.index_in(fitting["cue"], cues)).drop_null()
-    best = fitting.group_by(["row", "word"], use_threads=False).aggregate([("entry", "min")])
+    best = fitting.group_by(["row", "place"], use_threads=False).aggregate([("entry", "min")])
     best = best.sort_by("row").combine_chunks()
 
     carried = np.bincount(best["row"].to_numpy(), minlength=len(chunks.distinct))
-    first_alike = lists_of(pc.index_in(best["word"], best["word"]).to_numpy(), carried)
-    found = concatenated(first_alike, chunks.codes, chunks.per_row)
-    rows, words = np.unique([rows_of(lengths_of(found)), found.flatten().to_numpy()], axis=1)
-    mentions = lists_of(
-        best["entry_min"].to_numpy()[words], np.bincount(rows, minlength=len(texts))
-    )
+    entries = lists_of(best["entry_min"].to_numpy(), carried)
+    mentions = concatenated(entries, chunks.codes, chunks.per_row)
     return pa.record_batch({"length": chunks.per_row, "mentions": mentions})
 
 
