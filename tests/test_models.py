@@ -157,9 +157,8 @@ def test_recommendations_equal_scoring_every_product(lake, odd_exports, scattere
     weights, votes = {}, defaultdict(Counter)
     for customer, items in orders.items():
         weights[customer] = {key: n * log1p(len(orders) / buyers[key]) for key, n in items.items()}
-        lined_up = [key for _, key in sorted((-w, key) for key, w in weights[customer].items())]
-        for (first, a), (second, b) in permutations(enumerate(lined_up), 2):
-            votes[a][b] += abs(first - second).bit_count() == 1
+        for a, b in permutations(items, 2):
+            votes[a][b] += 1
 
     def share(shelf: int, item: int) -> float:
         prior = recommendations.PRIOR_PURCHASES
@@ -174,6 +173,21 @@ def test_recommendations_equal_scoring_every_product(lake, odd_exports, scattere
         assert listed == pytest.approx(sorted(scores, reverse=True)[:3])
 
 
+def test_recommendations_count_every_pair_of_a_large_basket(spark, lake):
+    baskets = {1: range(100), 2: [0], 3: [0, 99]}
+    rows = [(key, item, key, date(2024, 1, 1)) for key, items in baskets.items() for item in items]
+    ids = dict.fromkeys(["customer_id", "product_id", "order_id"], "bigint")
+    sales = small_frame(spark, rows, ids | {"order_date": "date"})
+    listed = recommendations.recommend(lake, sales, CUTOFF, count=4).where("customer_id = 2")
+
+    # Product 0 has all three buyers and 100 votes on its shelf; there are 103 purchases.
+    prior = recommendations.PRIOR_PURCHASES
+    once = log1p(1) * (1 + prior / 103) / (100 + prior)
+    assert dict(rows_of(listed.select("product_id", "score"))) == pytest.approx(
+        {99: 2 * once, 1: once, 2: once, 3: once}
+    )
+
+
 def test_lifetime_value_foresees_the_held_out_weeks(sales):
     values = lifetime_value.lifetime_values(sales, as_of=CUTOFF - timedelta(1)).collect()
     held_out = sales.where(F.col("order_date").between(CUTOFF, CUTOFF + timedelta(27)))

@@ -4,10 +4,13 @@ Every product has a shelf, which ranks what its customers also buy, smoothed tow
 popularity. A purchase weighs more the more often it was ordered and the rarer the product is. A new
 product's score is its best weighted share on the shelf of any product that the customer owns.
 
-To fill the shelves, a customer's b purchases are lined up by weight, and those 1, 2, 4, ... places
-apart vote for each other. All take part, yet even a shared account casts only b log b votes. They
-find their n best new products among the first n + b places of their shelves and of the best
-sellers, so the lists are exact without scoring every customer against every product.
+Every customer who bought two products gives each a vote on the other's shelf. A shelf's keeper is
+its customer with the most products. What only the keeper votes for has one vote each and so ranks
+by popularity: it is read from the keeper's basket, and a shared account is never paired up.
+
+A customer with b purchases finds their n best new products among the first n + b places of their
+shelves, of those shelves' keepers' baskets and of the best sellers, so the lists are exact without
+scoring every customer against every product.
 """
 
 from __future__ import annotations
@@ -79,40 +82,51 @@ def _shelf_offers(
 ) -> DataFrame:
     """Scored products for each customer, among which their best new ones are sure to be."""
     weight = (F.col("orders") * F.col("rarity")).alias("weight")
-    weighed = lookup(owned, best_sellers, "product_id").select(*_PURCHASE, weight)
-    lined_up = materialize(with_place(weighed, [F.desc("weight"), "product_id"], ["customer_id"]))
-
-    votes = materialize(_votes(lined_up))
-    sizes = votes.groupBy("shelf").agg(F.sum("votes").alias("size"), F.count("*").alias("length"))
-    smoothed_size = F.zeroifnull("size") + PRIOR_PURCHASES
+    weighed = lookup(owned, best_sellers, "product_id").select(*_PURCHASE, "share", weight)
+    baskets = materialize(with_place(weighed, [F.desc("share"), "product_id"], ["customer_id"]))
+    seeds = baskets.selectExpr("customer_id", "product_id AS shelf", "weight")
+    bought = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
+    voters = lookup(seeds, bought, "customer_id")
+    keeper = F.max_by("customer_id", F.struct("bought", "customer_id")).alias("keeper")
+    sizes = materialize(voters.groupBy("shelf").agg(F.expr("sum(bought - 1) AS size"), keeper))
+
+    votes = materialize(_votes(voters, sizes.drop("size"), baskets))
+    smoothed_size = F.col("size") + PRIOR_PURCHASES
     share = (F.col("votes") + PRIOR_PURCHASES * F.col("share")) / smoothed_size
     shelves = lookup(lookup(votes, sizes, "shelf"), best_sellers, "product_id")
     shelves = shelves.select("shelf", "product_id", share.alias("share"))
     shelves = with_place(shelves, [F.desc("share"), "product_id"], keys=["shelf"])
 
-    seeds = lined_up.selectExpr("customer_id", "product_id AS shelf", "weight")
-    seeds = lookup(seeds, sizes, "shelf", how="left")
-    reach = lookup(seeds.where("length > 0"), depths, "customer_id")
+    lengths = votes.groupBy("shelf").agg(F.count("*").alias("length"))
+    reach = lookup(lookup(seeds, lengths, "shelf"), depths, "customer_id")
     wanted = _places_down_to(reach.withColumn("depth", F.least("depth", "length")))
     voted_for = lookup(wanted, shelves, "shelf", "place")
 
+    # A product in the keeper's basket has at least that one vote.
+    seeds = lookup(seeds, sizes, "shelf")
+    per_vote = F.max(F.col("weight") / smoothed_size).alias("per_vote")
+    kept = seeds.where("keeper != customer_id").groupBy("customer_id", "keeper").agg(per_vote)
+    kept = _places_down_to(lookup(kept, depths, "customer_id"))
+    kept = lookup(kept, baskets.withColumnRenamed("customer_id", "keeper"), "keeper", "place")
+
     # A product without votes on a shelf has only its prior share there.
-    prior = F.max(F.col("weight") * PRIOR_PURCHASES / smoothed_size).alias("prior")
-    others = lookup(popular, seeds.groupBy("customer_id").agg(prior), "customer_id")
-    return voted_for.selectExpr(*_PURCHASE, "weight * share AS score").union(
-        others.selectExpr(*_PURCHASE, "score * prior")
+    others = lookup(popular, seeds.groupBy("customer_id").agg(per_vote), "customer_id")
+    return (
+        voted_for.selectExpr(*_PURCHASE, "weight * share AS score")
+        .union(kept.selectExpr(*_PURCHASE, f"per_vote * (1 + {PRIOR_PURCHASES} * share)"))
+        .union(others.selectExpr(*_PURCHASE, f"per_vote * {PRIOR_PURCHASES} * score"))
     )
 
 
-def _votes(lined_up: DataFrame) -> DataFrame:
-    """How many customers have a product a power of two places from that of the `shelf`."""
-    steps = "transform(sequence(0, int(log2(place))), power -> place - shiftleft(1L, power))"
-    earlier = lined_up.selectExpr(
-        "customer_id", "product_id AS later", f"explode({steps}) AS place"
-    )
-    pairs = earlier.join(lined_up, ["customer_id", "place"])
-    mutual = "stack(2, later, product_id, product_id, later) AS (shelf, product_id)"
-    return pairs.selectExpr(mutual).groupBy("shelf", "product_id").agg(F.count("*").alias("votes"))
+def _votes(voters: DataFrame, keepers: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How many customers bought a product and that of the `shelf`, unless only its keeper did."""
+    paired = lookup(voters, keepers, "shelf").where("customer_id != keeper")
+    places = _places_down_to(paired.selectExpr("customer_id", "shelf", "keeper", "bought AS depth"))
+    pairs = lookup(places, baskets, "customer_id", "place").where("product_id != shelf")
+    counted = pairs.groupBy("shelf", "keeper", "product_id").count()
+    in_basket = baskets.selectExpr("customer_id AS keeper", "product_id", "1 AS vote")
+    counted = lookup(counted, in_basket, "keeper", "product_id", how="left")
+    return counted.selectExpr("shelf", "product_id", "count + zeroifnull(vote) AS votes")
 
 
 def _places_down_to(rows: DataFrame) -> DataFrame:
