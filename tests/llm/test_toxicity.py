@@ -6,6 +6,7 @@ import math
 import random
 import shutil
 from itertools import product
+from string import ascii_lowercase
 from zlib import crc32
 
 import pyarrow as pa
@@ -114,6 +115,19 @@ def test_the_character_model_counts_every_word(docs):
     assert math.exp(-characters.cost(" ac ")) == pytest.approx(1, abs=0.001)
 
 
+def test_a_rare_script_keeps_its_counts_among_many_commoner_grams(docs):
+    common = " ".join(map("".join, product(ascii_lowercase, repeat=4)))
+    characters = fit_character_model(docs([(1, common), (2, common), (3, "жук 한국말")]))
+
+    chance, symbols = 0.01, 2 * 5 * 26**4 + 8
+    for context_total in (symbols, 1, 1, 1):
+        chance = (1 + 2 * chance) / (context_total + 2)
+    for gram in (" жук", " 한국말"):
+        assert math.exp(-characters.cost(gram)) == pytest.approx(chance + 1e-4)
+    for unseen in (" жуж", " жу\U00020000"):
+        assert math.exp(-characters.cost(unseen)) < 0.001
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCS], ids=["empty", "odd"])
 def test_odd_rows_and_labels_give_a_probability(spark, docs, rows):
     labels = [(-1, 1), (-2, 0), (-4, None), (None, 1), (-6, 1), (-6, 0), (-7, 0), (-8, 0)]

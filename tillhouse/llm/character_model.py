@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import strings_of
+from tillhouse.llm.batches import offsets_of, strings_of
 from tillhouse.llm.frames import texts_of
 
 ORDER = 4
@@ -24,45 +25,64 @@ _SMOOTHING = 2.0
 # The chance of any symbol in a foreign word. It keeps two unheard-of readings level.
 _FOREIGN = 1e-4
 _MOST_REMEMBERED = 100_000
+_UNIT_BITS = 16
+
+
+class _Tally:
+    """Counts of grams in 16 bytes each. Sorted as numbers, those that end alike are neighbours."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(grams)
+        distinct, starts = np.unique(grams[order], return_index=True)
+        self._grams = array("Q", distinct.tobytes())
+        self._below = array("q", offsets_of(np.add.reduceat(counts[order], starts)).tobytes())
+
+    def ending_in(self, symbols: str) -> int:
+        units = symbols.encode("utf-16-le")
+        if len(units) > 2 * len(symbols):
+            return 0
+        width = 1 << _UNIT_BITS * (ORDER - len(symbols))
+        least = int.from_bytes(units, "little") * width
+        first = bisect_left(self._grams, least)
+        return self._below[bisect_left(self._grams, least + width, first)] - self._below[first]
 
 
 class CharacterModel:
     """The chance of a lower-case letter, or of the word's end, given three earlier symbols."""
 
-    def __init__(self, grams: Mapping[str, int]) -> None:
-        self._grams: Counter[str] = Counter()
-        self._contexts: Counter[str] = Counter()
-        for gram, count in grams.items():
-            for start in range(ORDER):
-                self._grams[gram[start:]] += count
-                self._contexts[gram[start:-1]] += count
+    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        self._grams = _Tally(grams, counts)
+        self._contexts = _Tally(grams << np.uint64(_UNIT_BITS), counts)
         self._costs: dict[str, float] = {}
+        self._shorter = {"": 0.01}
 
     def cost(self, gram: str) -> float:
         """Minus the logarithm of the chance of the gram's last symbol."""
         cost = self._costs.get(gram)
         if cost is None:
-            chance = 0.01
-            for start in reversed(range(ORDER)):
-                seen, chances = self._grams[gram[start:]], self._contexts[gram[start:-1]]
-                chance = (seen + _SMOOTHING * chance) / (chances + _SMOOTHING)
-            cost = -math.log(chance + _FOREIGN)
+            cost = -math.log(self._chance(gram) + _FOREIGN)
             if len(self._costs) < _MOST_REMEMBERED:
                 self._costs[gram] = cost
         return cost
 
+    def _chance(self, gram: str) -> float:
+        shorter = self._shorter.get(gram[1:])
+        if shorter is None:
+            shorter = self._chance(gram[1:])
+            if len(self._shorter) < _MOST_REMEMBERED:
+                self._shorter[gram[1:]] = shorter
+        seen, chances = self._grams.ending_in(gram), self._contexts.ending_in(gram[:-1])
+        return (seen + _SMOOTHING * shorter) / (chances + _SMOOTHING)
+
 
-def fit_character_model(docs: DataFrame, max_grams: int = 300_000) -> CharacterModel:
-    """Count the grams of every word of every text. The model keeps the `max_grams` commonest.
+def fit_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the grams of every word of every text. The model keeps them all, however rare.
 
-    Any other gram is estimated from shorter ones. An empty corpus makes all letters equally likely.
+    An unseen gram is estimated from shorter ones. An empty corpus makes all letters equally likely.
     """
     counts = texts_of(docs).select("text").mapInArrow(_gram_counts, "gram bigint, count bigint")
-    totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-    kept = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    symbols = kept["gram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
-    grams = (symbols[at : at + ORDER] for at in range(0, len(symbols), ORDER))
-    return CharacterModel(dict(zip(grams, kept["count"].to_pylist())))
+    totals = counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    return CharacterModel(totals["gram"].to_numpy().view(np.uint64), totals["count"].to_numpy())
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
