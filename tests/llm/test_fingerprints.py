@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+from base64 import b64encode
 from collections import Counter
 from functools import reduce
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_DOCS, prose
@@ -72,5 +74,50 @@ def test_likeness_follows_the_shared_share(spark):
     assert [value for (value,) in rows_of(found)] == pytest.approx([1, 1 / 3, 0], abs=0.03)
 
 
+def likenesses(docs, pairs: list[tuple[str, str]]) -> list[float]:
+    left, right = (fingerprints.fingerprint(docs(enumerate(texts))) for texts in zip(*pairs))
+    both = left.join(right.toDF("doc_id", "others"), "doc_id")
+    found = both.select("doc_id", fingerprints.likeness(F.col("anchors"), F.col("others")))
+    return [value for _, value in sorted(rows_of(found))]
+
+
+def test_texts_of_few_or_very_long_words_resemble_their_edits(docs):
+    draw = random.Random(13)
+    # These encoded blobs are random bytes, made up for the test.
+    first, second, third = (b64encode(draw.randbytes(3000)).decode() for _ in range(3))
+    words = prose(draw, 47)
+    pairs = [
+        ("rain falls on green hills", "rain falls on a town"),
+        (first + second, third + first),
+        (f"{prose(draw, 60)} {first}{second}", f"{third}{first} {prose(draw, 60)}"),
+        ("rain falls on green hills", "we bake bread every day"),
+        (first, second),
+        (words, f"{words} more"),
+    ]
+    short, blob, embedded, other_short, other_blob, one_word_longer = likenesses(docs, pairs)
+    assert [short, blob, embedded] == pytest.approx([1 / 3] * 3, abs=0.03)
+    assert other_short == other_blob == 0
+    assert one_word_longer > 0.85
+
+
+def test_anchors_inside_words_follow_the_definition(docs):
+    scheme = fingerprints.LayeredSyncmers()
+
+    def layered(text: str | None) -> tuple:
+        words = re.findall(scheme.token, text or "", re.ASCII)
+        anchors = list(plain_anchors(text, scheme))
+        for at, word in enumerate(words):
+            if len(word) >= scheme.long_word or len(words) < scheme.few_words:
+                mark = (1 if len(word) >= scheme.long_word else 2) << 40
+                anchors += [(at, own + mark) for _, own in plain_anchors(word, scheme.spelling)]
+        return tuple(sorted(anchors))
+
+    rows = ODD_DOCS + [(n, f"{prose(random.Random(n), n)} {7**n}") for n in range(60)]
+    found = fingerprints.fingerprint(docs(rows)).collect()
+    assert Counter((key, tuple(map(tuple, anchors))) for key, anchors in found) == Counter(
+        (key, layered(text)) for key, text in rows
+    )
+
+
 def test_an_empty_table_stays_empty(docs):
     assert fingerprints.fingerprint(docs([])).isEmpty()

@@ -2,7 +2,8 @@
 
 A k-mer is a run of k tokens. It is an anchor if the least of its shorter s-mers stands at its very
 beginning or end. That depends on the k-mer alone, so a passage has the same anchors wherever it
-occurs, and any shared passage of 2k - s - 1 tokens holds at least one.
+occurs, and any shared passage of 2k - s - 1 tokens holds at least one. Words make the tokens,
+and characters take over where words are too few or too long to tell much.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ WORDS = r"[^\s\u2e80-\u9fff]+|[\u2e80-\u9fff]"
 CHARACTERS = r"(?s)."
 
 _HASH_BITS = 40
+# Added to the hash of an anchor inside a word, according to why that word was spelled out.
+_IN_LONG_WORD = 1 << _HASH_BITS
+_IN_SHORT_TEXT = 2 << _HASH_BITS
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,12 @@ class Syncmers:
 
         A text too short to have one, even an empty or null one, is a single anchor as a whole.
         """
-        tokens = matches(F.coalesce(text, F.lit("")), self.token)
+        return self.anchors_among(self.tokens(text))
+
+    def tokens(self, text: ColumnOrName) -> Column:
+        return matches(F.coalesce(text, F.lit("")), self.token)
+
+    def anchors_among(self, tokens: Column) -> Column:
         return let(F.transform(tokens, lambda token: F.xxhash64(token)), self._anchors)
 
     def _anchors(self, tokens: Column) -> Column:
@@ -68,6 +77,46 @@ class Syncmers:
         )
 
 
+@dataclass(frozen=True)
+class LayeredSyncmers(Syncmers):
+    """Syncmers of words, and of the characters inside those words that need them.
+
+    These are the words of `long_word` characters or more, such as base64, and all words of a text
+    that has fewer than `few_words`. A word too short for a syncmer is a single anchor as a whole.
+    An anchor inside a word has that word's position.
+    """
+
+    spelling: Syncmers = Syncmers(token=CHARACTERS)
+    long_word: int = 32
+    few_words: int = 48
+
+    def anchors_among(self, tokens: Column) -> Column:
+        return let(tokens, self._layers)
+
+    def _layers(self, words: Column) -> Column:
+        is_short_text = F.size(words) < self.few_words
+
+        def is_long(word: Column) -> Column:
+            return F.length(word) >= self.long_word
+
+        def inside(word: Column, at: Column) -> Column:
+            def marked(mark: Column) -> Column:
+                return F.transform(
+                    self.spelling.anchors(word)["hash"],
+                    lambda own: F.struct(at.alias("position"), (own + mark).alias("hash")),
+                )
+
+            mark = F.when(is_long(word), _IN_LONG_WORD).otherwise(_IN_SHORT_TEXT)
+            return F.when(is_short_text | is_long(word), let(mark, marked))
+
+        spelled = F.flatten(F.array_compact(F.transform(words, inside)))
+        needed = is_short_text | F.exists(words, is_long)
+        return let(
+            super().anchors_among(words),
+            lambda plain: F.when(needed, F.sort_array(F.concat(plain, spelled))).otherwise(plain),
+        )
+
+
 def _from(values: Column, start: int) -> Column:
     return F.slice(values, start + 1, F.size(values))
 
@@ -92,7 +141,7 @@ def _window_minima(values: Column, width: int) -> Column:
     )
 
 
-def fingerprint(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
+def fingerprint(docs: DataFrame, scheme: Syncmers = LayeredSyncmers()) -> DataFrame:
     """Per row: `doc_id` and its `anchors`."""
     return computed_once(texts_of(docs), anchors=scheme.anchors("text")).drop("text")
 
@@ -106,9 +155,18 @@ def as_text(anchors: Column) -> Column:
 
 
 def likeness(anchors: Column, others: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes, from 0 to 1."""
-    left, right = anchors["hash"], others["hash"]
-    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    """The Jaccard similarity of two fingerprints' hashes, from 0 to 1.
+
+    Anchors that only short texts have are left out if just one of the two texts is short.
+    """
+
+    def jaccard(left: Column, right: Column) -> Column:
+        return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+
+    hashes = anchors["hash"], others["hash"]
+    is_short, other_is_short = (F.array_max(own) >= _IN_SHORT_TEXT for own in hashes)
+    comparable = (F.filter(own, lambda value: value < _IN_SHORT_TEXT) for own in hashes)
+    return F.when(is_short == other_is_short, jaccard(*hashes)).otherwise(jaccard(*comparable))
 
 
 def shared_passages(
@@ -119,8 +177,10 @@ def shared_passages(
     Per passage: `a`, `b`, `start_a`, `start_b`, `length` in tokens, and its number of `anchors`. A
     passage is an unbroken chain of equal anchors at one shift. An anchor that a text repeats is
     matched occurrence by occurrence, so the work stays linear. Unknown and null ids match nothing.
+    Passages are runs of whole tokens; to locate one inside a word, use a scheme of `CHARACTERS`.
     """
-    anchors = fingerprints.select("doc_id", F.inline("anchors")).distinct()
+    anchors = fingerprints.select("doc_id", F.inline("anchors"))
+    anchors = anchors.where(F.col("hash") < _IN_LONG_WORD).distinct()
     nth = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("position"))
     numbered = anchors.select("doc_id", "position", "hash", nth.alias("nth"))
     left = pairs.select("a", "b").distinct().join(numbered.toDF("a", "start_a", "hash", "nth"), "a")
