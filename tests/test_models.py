@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import permutations
 from math import log1p
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -188,6 +189,29 @@ def test_recommendations_count_every_pair_of_a_large_basket(spark, lake):
     )
 
 
+def test_offers_that_cannot_reach_a_list_are_not_ranked(spark, lake, monkeypatch):
+    baskets = {1: [0, 100], 2: range(5), 3: range(100, 900)}
+    rows = [(key, item, key, date(2024, 1, 1)) for key, items in baskets.items() for item in items]
+    ids = dict.fromkeys(["customer_id", "product_id", "order_id"], "bigint")
+    sales = small_frame(spark, rows, ids | {"order_date": "date"})
+    ranking = Mock(wraps=recommendations._best_new)
+    monkeypatch.setattr(recommendations, "_best_new", ranking)
+    listed = recommendations.recommend(lake, sales, CUTOFF, count=2).where("customer_id = 1")
+
+    # One vote among product 0's five outweighs one among product 100's eight hundred.
+    offers = ranking.call_args_list[0].args[0].where("customer_id = 1")
+    assert offers.where("product_id > 100").isEmpty()
+    assert sorted(rows_of(listed.select("position", "product_id"))) == [(1, 1), (2, 2)]
+
+
+def test_crowded_shelves_are_split_without_changing_any_list(lake, odd_exports, monkeypatch):
+    sales = silver.sales_of(odd_exports)
+    expected = sorted(rows_of(recommendations.recommend(lake, sales, CUTOFF, count=3)))
+    monkeypatch.setattr(recommendations, "CROWDED_SHELF", 5)
+    monkeypatch.setattr(recommendations, "_PLACES_PER_KEY", 2)
+    assert sorted(rows_of(recommendations.recommend(lake, sales, CUTOFF, count=3))) == expected
+
+
 def test_lifetime_value_foresees_the_held_out_weeks(sales):
     values = lifetime_value.lifetime_values(sales, as_of=CUTOFF - timedelta(1)).collect()
     held_out = sales.where(F.col("order_date").between(CUTOFF, CUTOFF + timedelta(27)))

@@ -10,7 +10,8 @@ by popularity: it is read from the keeper's basket, and a shared account is neve
 
 A customer with b purchases finds their n best new products among the first n + b places of their
 shelves, of those shelves' keepers' baskets and of the best sellers, so the lists are exact without
-scoring every customer against every product.
+scoring every customer against every product. If one of those keepers bought n + b products, n new
+ones score more than a single vote on that shelf. Offers below this floor are dropped as they arise.
 """
 
 from __future__ import annotations
@@ -35,9 +36,13 @@ MODEL = "product_recommendations"
 
 # A shelf starts out as this many purchases, spread by overall popularity.
 PRIOR_PURCHASES = 100
+# A shelf with more votes than this is counted and ranked by many tasks. Results don't depend on it.
+CROWDED_SHELF = 1_000_000
 
 _PURCHASE = ["customer_id", "product_id"]
 _PLACES_PER_ROW = 4096
+_PLACES_PER_KEY = 32
+_VOTES_PER_TASK = 500_000
 
 
 def recommend(lake: Lake, sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -45,7 +50,8 @@ def recommend(lake: Lake, sales: DataFrame, cutoff: date, count: int = 10) -> Da
     by_side = sales.groupBy(*_PURCHASE, (F.col("order_date") < cutoff).alias("is_past"))
     purchases = materialize(by_side.agg(F.count_distinct("order_id").alias("orders")))
     owned = purchases.where("is_past")
-    depths = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    bought = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
+    depths = bought.withColumn("depth", F.col("bought") + count)
 
     best_sellers = _best_sellers(owned)
     popular = lookup(_places_down_to(depths), best_sellers, "place")
@@ -85,48 +91,85 @@ def _shelf_offers(
     weighed = lookup(owned, best_sellers, "product_id").select(*_PURCHASE, "share", weight)
     baskets = materialize(with_place(weighed, [F.desc("share"), "product_id"], ["customer_id"]))
     seeds = baskets.selectExpr("customer_id", "product_id AS shelf", "weight")
-    bought = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    voters = lookup(seeds, bought, "customer_id")
+    voters = materialize(lookup(seeds, depths, "customer_id"))
     keeper = F.max_by("customer_id", F.struct("bought", "customer_id")).alias("keeper")
-    sizes = materialize(voters.groupBy("shelf").agg(F.expr("sum(bought - 1) AS size"), keeper))
-
-    votes = materialize(_votes(voters, sizes.drop("size"), baskets))
-    smoothed_size = F.col("size") + PRIOR_PURCHASES
-    share = (F.col("votes") + PRIOR_PURCHASES * F.col("share")) / smoothed_size
-    shelves = lookup(lookup(votes, sizes, "shelf"), best_sellers, "product_id")
-    shelves = shelves.select("shelf", "product_id", share.alias("share"))
-    shelves = with_place(shelves, [F.desc("share"), "product_id"], keys=["shelf"])
+    sizes = voters.groupBy("shelf").agg(
+        F.expr("sum(bought - 1) AS size"), F.max("bought").alias("keeper_bought"), keeper
+    )
+    sizes = sizes.withColumn("paired_votes", F.expr("size - (keeper_bought - 1)"))
+    voters = materialize(lookup(voters, sizes, "shelf"))
+    (paired,) = voters.where("customer_id != keeper").agg(F.expr("sum(bought - 1)")).first()
+    shelves = _shelves(_votes(voters, baskets), paired or 0)
+
+    one_vote = F.col("weight") / (F.col("size") + PRIOR_PURCHASES)
+    fills_list = F.col("keeper_bought") >= F.col("depth")
+    by_keeper = voters.groupBy("customer_id", "depth", "keeper").agg(
+        F.max(one_vote).alias("per_vote"),
+        F.max(F.when(fills_list, one_vote).otherwise(0)).alias("floor"),
+    )
+    by_keeper = materialize(by_keeper)
+    by_customer = by_keeper.groupBy("customer_id").agg(
+        F.max("per_vote").alias("per_vote"), F.max("floor").alias("floor")
+    )
+    floors = by_customer.drop("per_vote")
 
-    lengths = votes.groupBy("shelf").agg(F.count("*").alias("length"))
-    reach = lookup(lookup(seeds, lengths, "shelf"), depths, "customer_id")
-    wanted = _places_down_to(reach.withColumn("depth", F.least("depth", "length")))
-    voted_for = lookup(wanted, shelves, "shelf", "place")
+    wanted = voters.where("paired_votes > 0").withColumn("depth", F.least("depth", "paired_votes"))
+    voted_for = _entries_down_to(lookup(wanted, floors, "customer_id"), shelves, "shelf")
 
     # A product in the keeper's basket has at least that one vote.
-    seeds = lookup(seeds, sizes, "shelf")
-    per_vote = F.max(F.col("weight") / smoothed_size).alias("per_vote")
-    kept = seeds.where("keeper != customer_id").groupBy("customer_id", "keeper").agg(per_vote)
-    kept = _places_down_to(lookup(kept, depths, "customer_id"))
+    kept = by_keeper.where("keeper != customer_id").drop("floor")
+    kept = _places_down_to(lookup(kept, floors, "customer_id"))
     kept = lookup(kept, baskets.withColumnRenamed("customer_id", "keeper"), "keeper", "place")
 
     # A product without votes on a shelf has only its prior share there.
-    others = lookup(popular, seeds.groupBy("customer_id").agg(per_vote), "customer_id")
-    return (
-        voted_for.selectExpr(*_PURCHASE, "weight * share AS score")
-        .union(kept.selectExpr(*_PURCHASE, f"per_vote * (1 + {PRIOR_PURCHASES} * share)"))
-        .union(others.selectExpr(*_PURCHASE, f"per_vote * {PRIOR_PURCHASES} * score"))
+    others = lookup(popular, by_customer, "customer_id")
+    offer = [*_PURCHASE, "floor"]
+    offers = (
+        voted_for.selectExpr(*offer, "weight * share AS score")
+        .union(kept.selectExpr(*offer, f"per_vote * (1 + {PRIOR_PURCHASES} * share)"))
+        .union(others.selectExpr(*offer, f"per_vote * {PRIOR_PURCHASES} * score"))
     )
+    return offers.where("score >= floor").drop("floor")
 
 
-def _votes(voters: DataFrame, keepers: DataFrame, baskets: DataFrame) -> DataFrame:
-    """How many customers bought a product and that of the `shelf`, unless only its keeper did."""
-    paired = lookup(voters, keepers, "shelf").where("customer_id != keeper")
-    places = _places_down_to(paired.selectExpr("customer_id", "shelf", "keeper", "bought AS depth"))
-    pairs = lookup(places, baskets, "customer_id", "place").where("product_id != shelf")
-    counted = pairs.groupBy("shelf", "keeper", "product_id").count()
+def _votes(voters: DataFrame, baskets: DataFrame) -> DataFrame:
+    """A row per vote on a `shelf`. The keeper's is only noted, as 0 or 1, beside the others'."""
+    parts, shelf = F.ceil(F.col("paired_votes") / CROWDED_SHELF), ["shelf", "size", "parts"]
+    paired = voters.where("customer_id != keeper AND bought > 1").withColumn("parts", parts)
+    paired = paired.selectExpr("customer_id", "keeper", "bought AS depth", *shelf)
+    compared = _entries_down_to(paired.drop(*shelf).distinct(), baskets, "customer_id")
     in_basket = baskets.selectExpr("customer_id AS keeper", "product_id", "1 AS vote")
-    counted = lookup(counted, in_basket, "keeper", "product_id", how="left")
-    return counted.selectExpr("shelf", "product_id", "count + zeroifnull(vote) AS votes")
+    compared = lookup(compared, in_basket, "keeper", "product_id", how="left")
+    pairs = _entries_down_to(paired, compared, "customer_id", "keeper").where("product_id != shelf")
+    return pairs.selectExpr(*shelf, "product_id", "share", "zeroifnull(vote) AS keepers")
+
+
+def _shelves(votes: DataFrame, vote_count: int) -> DataFrame:
+    """Each product's `share` and `place` on a `shelf`. One shuffle serves to count and to rank."""
+    part = F.pmod(F.xxhash64("product_id"), F.col("parts"))
+    tasks = max(votes.sparkSession.sparkContext.defaultParallelism, vote_count // _VOTES_PER_TASK)
+    dealt = votes.withColumn("part", part).repartition(tasks, "shelf", "part")
+    smoothed = F.col("count") + F.col("keepers") + PRIOR_PURCHASES * F.col("share")
+    counted = dealt.groupBy(dealt.columns).count()
+    counted = counted.withColumn("share", smoothed / (F.col("size") + PRIOR_PURCHASES))
+
+    entry, order = ["shelf", "product_id", "share"], [F.desc("share"), "product_id"]
+    place = F.row_number().over(Window.partitionBy("shelf", "part").orderBy(*order)).alias("place")
+    is_crowded = (F.col("parts") > 1).alias("is_crowded")
+    ranked = materialize(counted.select(*entry, place, is_crowded))
+    ordinary = ranked.where("NOT is_crowded").drop("is_crowded")
+    crowded = ranked.where("is_crowded").select(entry)
+    if crowded.isEmpty():
+        return ordinary
+    return ordinary.unionByName(with_place(crowded, order, keys=["shelf"]))
+
+
+def _entries_down_to(rows: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
+    """Join each row to the first `depth` places of its list, a stretch of places at a time."""
+    reached = F.expr(f"explode(sequence(0L, (depth - 1) div {_PLACES_PER_KEY}))")
+    entries = lists.withColumn("stretch", F.expr(f"(place - 1) div {_PLACES_PER_KEY}"))
+    joined = lookup(rows.withColumn("stretch", reached), entries, *keys, "stretch")
+    return joined.where("place <= depth").drop("stretch", "depth")
 
 
 def _places_down_to(rows: DataFrame) -> DataFrame:
