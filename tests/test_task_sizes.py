@@ -7,6 +7,7 @@ import shutil
 import pytest
 
 from tests.shops import write_exports
+from tillhouse.plans import bronze
 from tillhouse.sources.exports import Exports
 
 
@@ -24,3 +25,14 @@ def many_files(spark, tmp_path):
 def test_a_task_reads_a_bounded_part_of_an_export(spark, many_files):
     events = Exports(spark.newSession(), str(many_files.parent)).read("events")
     assert events.rdd.getNumPartitions() == len(events.inputFiles()) / 4
+
+
+def test_shuffles_widen_with_the_export_and_never_narrow(spark, many_files, monkeypatch):
+    size = sum(file.stat().st_size for file in many_files.iterdir())
+    monkeypatch.setattr("tillhouse.session.EXPORT_BYTES_PER_PARTITION", size // 8)
+    for deployed, expected in [(2, 8), (11, 11)]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", deployed)
+        events = bronze.valid_events(Exports(session, str(many_files.parent)).read("events"))
+        plan = events._jdf.queryExecution().executedPlan().toString()
+        assert f", {expected}), ENSURE_REQUIREMENTS" in plan
