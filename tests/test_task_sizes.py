@@ -8,7 +8,9 @@ import pytest
 
 from tests.shops import write_exports
 from tillhouse.plans import bronze
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import Exports, arrivals
+from tillhouse.storage.lake import Lake
+from tillhouse.streaming.batches import follow
 
 
 @pytest.fixture
@@ -36,3 +38,14 @@ def test_shuffles_widen_with_the_export_and_never_narrow(spark, many_files, monk
         events = bronze.valid_events(Exports(session, str(many_files.parent)).read("events"))
         plan = events._jdf.queryExecution().executedPlan().toString()
         assert f", {expected}), ENSURE_REQUIREMENTS" in plan
+
+
+def test_a_task_reads_a_bounded_part_of_a_streams_backlog(spark, many_files, tmp_path):
+    session, tasks = spark.newSession(), []
+
+    def stage_batch(_, batch):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    lake, backlog = Lake(session, str(tmp_path / "lake")), str(many_files)
+    follow(arrivals(session, backlog, "events"), lake, "events", stage_batch).awaitTermination()
+    assert tasks == [len(list(many_files.iterdir())) / 4]
