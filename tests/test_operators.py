@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillhouse.analytics import browsing
 from tillhouse.functions.columns import small_frame
 from tillhouse.operators import cooccurrence, running
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.pagerank import pagerank
+from tillhouse.operators.pagerank import _step, pagerank
 from tillhouse.operators.similar_texts import one_edit_links
 from tillhouse.plans import bronze
 from tillhouse.streaming.events import CartMatchesView
@@ -71,6 +72,22 @@ def test_pagerank_with_a_hub_dead_ends_and_a_closed_loop(spark, monkeypatch, hub
     assert scores == pytest.approx(brute_force.pagerank(weights, damping=0.5), rel=1e-8)
 
 
+def test_pagerank_steps_work_on_packed_links(spark, monkeypatch):
+    step = Mock(wraps=_step)
+    monkeypatch.setattr("tillhouse.operators.pagerank._step", step)
+    monkeypatch.setattr("tillhouse.operators.pagerank.HUB_LINKS", 2000)
+    monkeypatch.setattr("tillhouse.operators.pagerank._LINKS_PER_ROW", 500)
+    weights = {(a, b): 1 + a * b % 7 for a, b in combinations(range(100), 2)}
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = numbers(spark, rows, "source", "target", "weight")
+    scores = dict(rows_of(pagerank(links, damping=0.1).select("node", "score")))
+
+    assert scores == pytest.approx(brute_force.pagerank(weights, damping=0.1), rel=1e-8)
+    tiles = step.call_args.args[1]
+    assert tiles.select("source_block", "target_block").distinct().count() == 4
+    assert 10 <= tiles.count() <= 13
+
+
 @pytest.mark.parametrize(("minimum", "large_basket"), [(1, 4), (2, 1), (3, 4), (3, 64)])
 def test_pair_counts_do_not_depend_on_what_counts_as_large(spark, minimum, large_basket):
     draw = random.Random(4)

@@ -1,8 +1,17 @@
-"""Weighted PageRank, iterated until the scores stand still."""
+"""Weighted PageRank, iterated until the scores stand still.
+
+The nodes are dealt into blocks, and the links from one block to another are packed once into a tile
+of arrays. A step multiplies every tile by its source block's scores and adds up the results per
+target block, so it moves arrays of scores instead of a row for every link.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
@@ -10,8 +19,12 @@ from tillhouse.storage.scratch import Iterate, materialize
 
 # Steps within one plan share a single shuffle of the links.
 _STEPS_PER_PLAN = 6
-# A node with more outgoing links than this is a hub, too large to be left to one task.
+# A tile has about this many links at most, so a hub with more is shared by several tasks.
 HUB_LINKS = 1_000_000
+_LINKS_PER_ROW = 65_536
+
+_TILE = ["source_block", "target_block"]
+_PACKED = {"source_index": "int32", "target_index": "int32", "share": "float64"}
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -27,24 +40,20 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     links, state = materialize(links), Iterate()
     totals = {
         "nodes": F.count("*"),
-        "most_links": F.max("out_links"),
         "score": F.sum("score"),
         "passed_on": F.sum(F.when(F.col("out_weight") > 0, F.col("score") * damping)),
     }
-    ranks, seen = state.advance(_weights(links).withColumn("score", F.lit(1.0)), **totals)
+    blocks = max(1, ceil(sqrt(links.count() / HUB_LINKS)))
+    nodes = _numbered(_weights(links), blocks)
+    ranks, seen = state.advance(nodes.withColumn("score", F.lit(1.0)), **totals)
     if not seen["nodes"]:
-        return ranks
-    outgoing = lookup(links.withColumnRenamed("source", "node"), ranks, "node")
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    # A link to itself that carries nothing keeps a node without incoming links in every step.
-    stays = ranks.select("node", "node", F.lit(0.0))
-    shares = materialize(outgoing.select("node", "target", share).union(stays))
-    has_hubs = seen["most_links"] > HUB_LINKS
+        return ranks.drop("block", "index")
+    tiles = materialize(_tiles(links, ranks, damping))
 
     movement = F.max(F.abs(F.col("score") - F.col("last_score")) / F.col("score"))
     while seen.get("movement", 1) > tolerance:
         constant = (seen["score"] - seen["passed_on"]) / seen["nodes"]
-        stepped = _steps(ranks, shares, constant, has_hubs)
+        stepped = _steps(ranks, tiles, constant, blocks)
         ranks, seen = state.advance(stepped, movement=movement, **totals)
     score = (F.col("score") / seen["score"]).alias("score")
     return ranks.select("node", "out_weight", "in_weight", score)
@@ -54,19 +63,75 @@ def _weights(links: DataFrame) -> DataFrame:
     ends = links.unpivot("weight", ["source", "target"], "end", "node")
     leaves = F.col("end") == "source"
     return ends.groupBy("node").agg(
-        F.count_if(leaves).alias("out_links"),
         F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("out_weight"),
         F.sum(F.when(leaves, 0).otherwise(F.col("weight"))).alias("in_weight"),
     )
 
 
-def _steps(ranks: DataFrame, shares: DataFrame, constant: float, has_hubs: bool) -> DataFrame:
-    """A step joins the scores where they were summed. Splitting hubs costs a second shuffle."""
-    received = F.expr(f"sum(share * score) + {constant!r}D AS score")
-    scores = ranks.select("node", "score")
+def _numbered(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Add each node's `block`, and its `index` in that block's array of scores."""
+    dealt = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+    in_order = Window.partitionBy("block").orderBy("node")
+    return dealt.withColumn("index", F.row_number().over(in_order) - 1)
+
+
+def _tiles(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The links as packed arrays: both ends' indexes, and the `share` of a score that they pass."""
+
+    def pack(tile: pa.Table) -> pa.Table:
+        starts = np.arange(0, len(tile), _LINKS_PER_ROW)
+        rows = {name: tile[name].take(starts) for name in _TILE}
+        for name, kind in _PACKED.items():
+            parts = np.split(tile[name].to_numpy().astype(kind), starts[1:])
+            rows[name] = [part.tobytes() for part in parts]
+        return pa.table(rows)
+
+    def end(name: str, *more: str) -> DataFrame:
+        placed = nodes.select("node", "block", "index", *more)
+        return placed.toDF(name, f"{name}_block", f"{name}_index", *more)
+
+    placed = lookup(lookup(links, end("source", "out_weight"), "source"), end("target"), "target")
+    placed = placed.withColumn("share", damping * F.col("weight") / F.col("out_weight"))
+    schema = ", ".join([f"{name} int" for name in _TILE] + [f"{name} binary" for name in _PACKED])
+    return placed.select(*_TILE, *_PACKED).groupBy(_TILE).applyInArrow(pack, schema)
+
+
+def _steps(ranks: DataFrame, tiles: DataFrame, constant: float, blocks: int) -> DataFrame:
+    """The ranks some steps later, each with its `last_score` from the step before."""
+    in_order = F.sort_array(F.collect_list(F.struct("index", "score")))["score"]
+    scores = ranks.groupBy("block").agg(in_order.alias("scores"))
     for _ in range(_STEPS_PER_PLAN):
-        last = scores.hint("shuffle_hash")
-        sent = lookup(shares, last, "node") if has_hubs else shares.join(last, "node")
-        scores = sent.groupBy("target").agg(received).toDF("node", "score")
-    weights = ranks.select("node", "out_links", "out_weight", "in_weight")
-    return scores.join(last.toDF("node", "last_score"), "node").join(weights, "node")
+        last, scores = scores, _step(scores, tiles, constant, blocks)
+    ranks = ranks.drop("score", "last_score")
+    for name, arrays in {"score": scores, "last_score": last}.items():
+        single = arrays.select("block", F.posexplode("scores").alias("index", name))
+        # The optimizer takes the few rows of arrays for a table that is small enough to broadcast.
+        ranks = ranks.join(single.hint("merge"), ["block", "index"])
+    return ranks
+
+
+def _step(scores: DataFrame, tiles: DataFrame, constant: float, blocks: int) -> DataFrame:
+    """Each block's next `scores`: the constant plus what its nodes receive through all tiles."""
+
+    def multiply(key: tuple, tile: pa.Table, source: pa.Table) -> pa.Table:
+        sources, targets, shares = (
+            np.frombuffer(b"".join(tile[name].to_pylist()), kind) for name, kind in _PACKED.items()
+        )
+        held = source["scores"][0].values.to_numpy()
+        # A block's own tile answers for all its nodes, even those without incoming links.
+        sent = np.bincount(targets, shares * held[sources], len(held) if key[0] == key[1] else 0)
+        values = pa.ListArray.from_arrays([0, len(sent)], sent.astype("float64"))
+        return pa.table({"block": source["target_block"], "scores": values})
+
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    copies = scores.select("block", everywhere, "scores").toDF(*_TILE, "scores")
+    by_tile = tiles.groupBy(_TILE).cogroup(copies.groupBy(_TILE))
+    received = F.reduce(
+        F.collect_list("scores"),
+        F.array().cast("array<double>"),
+        lambda sums, more: F.zip_with(
+            sums, more, lambda total, part: F.coalesce(total, F.lit(constant)) + F.zeroifnull(part)
+        ),
+    )
+    sent = by_tile.applyInArrow(multiply, "block int, scores array<double>")
+    return sent.groupBy("block").agg(received.alias("scores"))
