@@ -8,6 +8,7 @@ import pytest
 
 from tests.shops import write_exports
 from tillhouse.plans import bronze
+from tillhouse.session import tune
 from tillhouse.sources.exports import Exports, arrivals
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.batches import follow
@@ -49,3 +50,12 @@ def test_a_task_reads_a_bounded_part_of_a_streams_backlog(spark, many_files, tmp
     lake, backlog = Lake(session, str(tmp_path / "lake")), str(many_files)
     follow(arrivals(session, backlog, "events"), lake, "events", stage_batch).awaitTermination()
     assert tasks == [len(list(many_files.iterdir())) / 4]
+
+
+def test_a_task_counts_a_bounded_part_of_the_distinct_values(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    tune(session)
+    # About 50 MB that do not compress.
+    values = session.range(700_000).selectExpr("unhex(sha2(string(id), 512)) AS value")
+    assert values.groupBy("value").count().rdd.getNumPartitions() > 1
