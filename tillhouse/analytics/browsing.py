@@ -10,47 +10,49 @@ from tillhouse.functions.money import to_cents
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.previous import with_previous
-from tillhouse.operators.sessions import SESSION_GAP, number_sessions, session_slot
+from tillhouse.operators.sessions import SESSION_GAP, activity_spans, number_sessions, session_slot
 from tillhouse.plans.bronze import accepted, valid_events
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import CART, PURCHASE, STEPS, VIEW
 from tillhouse.storage.scratch import materialize
 
+_SLOT = ["customer_id", "slot"]
+_SESSION = ["customer_id", "session_number"]
+
 
 def visits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """One row per session. Even one that never ends is summed up by many tasks.
 
-    The events are read once, into totals per customer, slot and product. Both the cuts between
-    sessions and their figures follow from those.
+    The events are read once, into totals per customer and slot. Both the cuts between sessions and
+    their figures follow from those. Only a session of several slots has its products counted anew.
     """
-    # Time and id as one number that sorts like the pair; unlike a struct, it aggregates unsorted.
-    moment = F.expr(f"CAST(unix_seconds(event_time) AS decimal(12)) * {2**64} + event_id")
-    cells = events.groupBy("customer_id", session_slot(gap_seconds), "product_id").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
+    # Brought together first, a slot's events are summed up before the wider totals are shuffled.
+    gathered = events.select("*", session_slot(gap_seconds)).hint("rebalance", *_SLOT).drop("slot")
+    touch = F.when(F.isnotnull("product_id"), F.struct("event_time", "event_id", "product_id"))
+    spans = activity_spans(
+        gathered,
+        gap_seconds,
         F.count("*").alias("event_count"),
         *(F.count_if(F.col("event_type") == kind).alias(name) for name, kind in STEPS.items()),
-        F.min(moment).alias("first_seen"),
-    )
-    cells = materialize(cells)
-    extent = [
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
-    ]
-    counts = [F.sum(name).alias(name) for name in ("event_count", *STEPS)]
-
-    spans = number_sessions(cells.groupBy("customer_id", "slot").agg(*extent), gap_seconds)
-    numbers = spans.select("customer_id", "slot", "session_number")
-    placed = lookup(cells, numbers, "customer_id", "slot")
-    by_product = placed.groupBy("customer_id", "session_number", "product_id").agg(
-        *extent, *counts, F.min("first_seen").alias("first_seen")
-    )
-    touch = F.when(F.isnotnull("product_id"), F.struct("first_seen", "product_id"))
-    return by_product.groupBy("customer_id", "session_number").agg(
-        *extent,
-        *counts,
-        F.count("product_id").alias("products"),
+        F.collect_set("product_id").alias("product_ids"),
         F.min(touch)["product_id"].alias("entry_product_id"),
     )
+    spans = materialize(spans.withColumn("products", F.size("product_ids")))
+
+    numbered = number_sessions(spans.drop("product_ids"), gap_seconds)
+    touched = F.when(F.isnotnull("entry_product_id"), F.col("slot"))
+    sessions = numbered.groupBy(_SESSION).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in ("event_count", *STEPS, "products")),
+        F.min_by("entry_product_id", touched).alias("entry_product_id"),
+    )
+    slots = F.count("*").over(Window.partitionBy(_SESSION)).alias("slots")
+    longer = numbered.select(*_SESSION, "slot", slots).where(F.col("slots") > 1)
+    seen = lookup(spans, longer, *_SLOT).select(*_SESSION, F.explode("product_ids").alias("id"))
+    recounted = seen.groupBy(_SESSION).agg(F.count_distinct("id").alias("recounted"))
+    sessions = sessions.join(recounted, _SESSION, "left")
+    return sessions.withColumn("products", F.coalesce("recounted", "products")).drop("recounted")
 
 
 def event_sessions(
