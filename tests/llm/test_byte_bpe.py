@@ -5,6 +5,7 @@ import struct
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -66,3 +67,16 @@ def test_every_piece_that_is_text_encodes_like_tiktoken_alone_and_in_a_long_word
         (key, tuple(library.encode_ordinary(text))) for key, text in enumerate(texts)
     )
     assert bag(byte_bpe.encode(docs(enumerate(texts)), vocabulary).drop("id_bytes")) == expected
+
+
+def test_words_reach_the_fold_once_and_with_their_first_ranks():
+    alphabet = byte_bpe._Alphabet.of([*(bytes([byte]) for byte in range(256)), b"ab"])
+    texts = [["ab", "c", "abc"], [], ["c", "ab"]]
+    schema = pa.schema({"doc_id": pa.int64(), "words": pa.list_(pa.string())})
+    batches = (pa.record_batch([[key], [words]], schema) for key, words in enumerate(texts))
+    blocks = pa.Table.from_batches(byte_bpe._numbered(batches, alphabet, limit=10)).to_pydict()
+
+    last = byte_bpe._NO_MERGE
+    first_seen = [[256 << 32 | ord("a"), last | 1 << 24 | ord("b")], [last | ord("c")]]
+    assert blocks["new_words"] == [first_seen, [], []]
+    assert blocks["numbers"] == [struct.pack("4i", 0, 1, 0, 1), b"", struct.pack("2i", 1, 0)]

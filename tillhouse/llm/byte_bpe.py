@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 from base64 import b64decode, b64encode
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
-    Words,
     binaries_of,
     bytes_of,
-    concatenated,
     lengths_of,
     lists_of,
+    offsets_of,
     strings_of,
 )
 from tillhouse.llm.expressions import let, matches
@@ -59,6 +59,26 @@ class Vocabulary:
         return Vocabulary([ranked.get(rank, b"") for rank in range(max(ranked) + 1)], pattern)
 
 
+@dataclass(frozen=True)
+class _Alphabet:
+    """Each byte's id, and for two bytes whether any piece holds them and the rank of their own."""
+
+    ids: np.ndarray
+    joinable: np.ndarray
+    priorities: np.ndarray
+
+    @staticmethod
+    def of(pieces: Sequence[bytes]) -> _Alphabet:
+        joinable, priorities = np.zeros((256, 256), bool), np.full((256, 256), _NO_MERGE)
+        for neighbours in {pair for piece in pieces for pair in pairwise(piece)}:
+            joinable[neighbours] = True
+        for rank, piece in enumerate(pieces):
+            if len(piece) == 2:
+                priorities[tuple(piece)] = rank << _RANK_SHIFT
+        ids = np.array([pieces.index(bytes([byte])) for byte in range(256)])
+        return _Alphabet(ids, joinable, priorities)
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -74,15 +94,12 @@ def encode(
     task meets fewer new words per text. One that has met more than `remembered_words` forgets them
     and starts anew, which bounds its memory. Neither number changes a result.
     """
-    byte_ids = np.array([vocabulary.pieces.index(bytes([byte])) for byte in range(256)])
-    joinable = np.zeros((256, 256), bool)
-    for neighbours in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
-        joinable[neighbours] = True
+    alphabet = _Alphabet.of(vocabulary.pieces)
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // docs_per_task)
     words = matches("text", f"(?U){vocabulary.pattern}").alias("words")
     split = texts_of(docs).coalesce(tasks).select("doc_id", words)
     blocks = split.mapInArrow(
-        lambda batches: _numbered(batches, byte_ids, joinable, remembered_words),
+        lambda batches: _numbered(batches, alphabet, remembered_words),
         "doc_ids array<bigint>, lengths array<int>, numbers binary, known int, "
         "new_words array<array<bigint>>",
     )
@@ -137,7 +154,12 @@ def _either(condition: Column, value: Column, otherwise: Column) -> Column:
 def _word_ids(word: Column, ranks: Column) -> Column:
     """Merge a word's lowest-ranked neighbours, leftmost first, until no pair is a piece."""
     is_short = F.size(word) <= _LONG_WORD
-    return F.when(is_short, _merge_singly(word, ranks)).otherwise(_merge_by_rank(word, ranks))
+    by_rank = _merge_by_rank(_ids_of(word), ranks)
+    return F.when(is_short, _merge_singly(word, ranks)).otherwise(by_rank)
+
+
+def _ids_of(parts: Column) -> Column:
+    return F.transform(parts, lambda part: part.bitwiseAND(_ID))
 
 
 def _merge_singly(word: Column, ranks: Column) -> Column:
@@ -160,16 +182,12 @@ def _merge_singly(word: Column, ranks: Column) -> Column:
         places = F.transform(parts, lambda part, at: _either(part == lowest, at, F.lit(None)))
         return _either(lowest < _NO_MERGE, let(F.array_min(places) - 1, spliced), parts)
 
-    def single_byte(own: Column, at: Column) -> Column:
-        place = F.shiftleft(at.cast("bigint"), _ID_BITS)
-        return _priority(own, F.get(word, at + 1), ranks).bitwiseOR(place).bitwiseOR(own)
-
     edge = _NO_MERGE | _ID
     return F.aggregate(
         word,
-        F.flatten(F.array(F.lit([edge]), F.transform(word, single_byte), F.lit([edge]))),
+        F.flatten(F.array(F.lit([edge]), word, F.lit([edge]))),
         lambda parts, _: let(F.array_min(parts), lambda lowest: merge(parts, lowest)),
-        lambda parts: F.transform(F.array_remove(parts, edge), lambda part: part.bitwiseAND(_ID)),
+        lambda parts: _ids_of(F.array_remove(parts, edge)),
     )
 
 
@@ -208,20 +226,21 @@ def _merge_by_rank(word: Column, ranks: Column) -> Column:
 
 
 def _numbered(
-    batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray, joinable: np.ndarray, limit: int
+    batches: Iterator[pa.RecordBatch], alphabet: _Alphabet, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per batch: its texts as word numbers, and the bytes of words new to this task."""
-    numbers: dict[bytes, int] = {}
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
     for batch in batches:
         if len(numbers) > limit:
-            numbers.clear()
-        known, words = len(numbers), Words.of(batch["words"])
-        parts = Words.of(_parted(words.distinct, joinable))
-        assigned = (numbers.setdefault(part, len(numbers)) for part in strings_of(parts.distinct))
-        own = np.fromiter(assigned, np.int32, len(parts.distinct))
-        texts = concatenated(lists_of(own[parts.codes], parts.per_row), words.codes, words.per_row)
-        data, offsets = bytes_of(parts.distinct.filter(own >= known))
-        new_words = lists_of(byte_ids[data], np.diff(offsets))
+            numbers = defaultdict(count().__next__)
+        known, words = len(numbers), batch["words"].flatten().dictionary_encode()
+        parts = _parted(words.dictionary, alphabet.joinable)
+        own = np.fromiter(map(numbers.__getitem__, strings_of(parts.values)), np.int32)
+        by_word = lists_of(own, lengths_of(parts))
+        texts = _joined(by_word, words.indices.to_numpy(), lengths_of(batch["words"]))
+        # Numbers are handed out in order, so a word is new where the highest so far rises.
+        is_new = np.diff(np.maximum.accumulate(np.append(known - 1, own))) > 0
+        new_words = _single_bytes(parts.values.filter(is_new), alphabet)
         yield pa.record_batch(
             {
                 "doc_ids": lists_of(batch["doc_id"], [len(batch)]),
@@ -236,10 +255,33 @@ def _numbered(
 def _parted(words: pa.Array, joinable: np.ndarray) -> pa.ListArray:
     """Cut words between bytes that stand together in no piece, since no merge can cross there."""
     data, offsets = bytes_of(words)
-    cuts = np.union1d(offsets, np.flatnonzero(~joinable[data[:-1], data[1:]]) + 1)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
     return lists_of(binaries_of(data, cuts), np.diff(np.searchsorted(cuts, offsets)))
 
 
+def _single_bytes(words: pa.Array, alphabet: _Alphabet) -> pa.ListArray:
+    """Each word before its first merge: a part for every byte, with its rank, place and id."""
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    priorities = alphabet.priorities[data, np.roll(data, -1)]
+    priorities[offsets[1:] - 1] = _NO_MERGE
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    return lists_of(priorities | ((places << _ID_BITS) & _PLACE) | alphabet.ids[data], lengths)
+
+
+def _joined(words: pa.ListArray, codes: np.ndarray, per_text: np.ndarray) -> pa.ListArray:
+    """Each text's words in one list. Arrow takes single values much faster than such tiny lists."""
+    bounds = words.offsets.to_numpy()
+    starts = bounds.take(codes)
+    lengths = bounds[1:].take(codes) - starts
+    offsets = offsets_of(lengths)
+    places = np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    return lists_of(words.values.take(places), np.diff(offsets[offsets_of(per_text)]))
+
+
 def _strung_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Undo `_numbered`, whose rows arrive in their order as both run in the same task."""
     ids = pa.array([], pa.list_(pa.int32()))
@@ -247,6 +289,6 @@ def _strung_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         new_ids = block["new_ids"].values.cast(ids.type)
         ids = pa.concat_arrays([ids[: block["known"].as_py()], new_ids])
         numbers = np.frombuffer(block["numbers"].as_buffer(), np.int32)
-        texts = concatenated(ids, numbers, block["lengths"].values.to_numpy())
+        texts = _joined(ids, numbers, block["lengths"].values.to_numpy())
         packed = binaries_of(texts.values.to_numpy().astype("<u4"), 4 * texts.offsets.to_numpy())
         yield pa.record_batch({"doc_id": block["doc_ids"].values, "ids": texts, "id_bytes": packed})
