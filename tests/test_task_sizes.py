@@ -5,12 +5,16 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import bag
 from tests.shops import write_exports
 from tillhouse.plans import bronze
 from tillhouse.session import tune
 from tillhouse.sources.exports import Exports, arrivals
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.layout import LIVE_EVENTS
+from tillhouse.streaming import events as live
 from tillhouse.streaming.batches import follow
 
 
@@ -25,6 +29,14 @@ def many_files(spark, tmp_path):
     return folder
 
 
+def views(ids) -> list[tuple]:
+    return [(key, 1, "2024-03-01 10:00:00", "view", key % 2 or None) for key in ids]
+
+
+def most_rows_in_a_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_a_task_reads_a_bounded_part_of_an_export(spark, many_files):
     events = Exports(spark.newSession(), str(many_files.parent)).read("events")
     assert events.rdd.getNumPartitions() == len(events.inputFiles()) / 4
@@ -59,3 +71,56 @@ def test_a_task_counts_a_bounded_part_of_the_distinct_values(spark):
     # About 50 MB that do not compress.
     values = session.range(700_000).selectExpr("unhex(sha2(string(id), 512)) AS value")
     assert values.groupBy("value").count().rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("stored", [0, 20])
+def test_a_task_does_not_hold_the_events_that_it_reads(lake, raw, stored):
+    if stored:
+        lake.append(LIVE_EVENTS, bronze.typed(raw("events", *views(range(stored)))))
+    new = live._not_yet_stored(lake, raw("events", *views(range(30)) * 2))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    _, reading = plan.split("Exchange", 1)
+    assert "Aggregate" not in reading and "Sort" not in reading
+    assert bag(new) == bag(bronze.typed(raw("events", *views(range(stored, 30)))))
+
+
+def test_repeats_are_dropped_in_more_tasks_as_batch_and_history_grow(spark, lake, raw, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.spread.TASK_ROWS", 10)
+    monkeypatch.setattr(live, "LATE_EVENTS", 0)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    first = live._not_yet_stored(lake, raw("events", *views(range(10 * tasks))))
+    assert first.rdd.getNumPartitions() == tasks
+
+    lake.append(LIVE_EVENTS, first)
+    second = live._not_yet_stored(lake, raw("events", *views([0, 10 * tasks])))
+    assert second.rdd.getNumPartitions() == tasks + 1
+    assert [row.event_id for row in second.collect()] == [10 * tasks]
+
+
+@pytest.mark.parametrize("stored", [0, 1])
+def test_the_copies_of_a_flood_do_not_meet_in_one_task(lake, raw, monkeypatch, stored):
+    spread, largest = live.spread, []
+
+    def watched(*arguments):
+        largest.append(most_rows_in_a_task(spread(*arguments)))
+        return spread(*arguments)
+
+    monkeypatch.setattr(live, "spread", watched)
+    monkeypatch.setattr(live, "FLOOD_COPIES", 100)
+    if stored:
+        lake.append(LIVE_EVENTS, bronze.typed(raw("events", *views(range(stored)))))
+    new = live._not_yet_stored(lake, raw("events", *views([0, 1] * 500), *views(range(30))))
+    assert bag(new) == bag(bronze.typed(raw("events", *views(range(stored, 30)))))
+    assert max(largest) <= 30 + stored
+
+
+def test_late_events_bring_only_their_originals_into_the_shuffle(lake, raw, monkeypatch):
+    monkeypatch.setattr(live, "LATE_EVENTS", 3)
+    old = [(key, 1, "2024-02-01 10:00:00", "view", None) for key in range(20)]
+    lake.append(LIVE_EVENTS, bronze.typed(raw("events", *old, *views(range(20, 30)))))
+    unseen = [(0, 1, "2024-02-01 10:00:00", "view", 7), *views(range(30, 35))]
+    batch = raw("events", old[0], old[9], *views(range(25, 30)), *unseen)
+
+    originals, _ = live._possible_originals(lake, bronze.typed(batch))
+    assert sorted(row.event_id for row in originals.collect()) == [0, 9, *range(20, 30)]
+    assert bag(live._not_yet_stored(lake, batch)) == bag(bronze.typed(raw("events", *unseen)))
