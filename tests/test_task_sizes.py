@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.shops import write_exports
+from tillhouse.operators.spread import tally
 from tillhouse.plans import bronze
 from tillhouse.session import tune
 from tillhouse.sources.exports import Exports, arrivals
@@ -124,3 +125,24 @@ def test_late_events_bring_only_their_originals_into_the_shuffle(lake, raw, monk
     originals, _ = live._possible_originals(lake, bronze.typed(batch))
     assert sorted(row.event_id for row in originals.collect()) == [0, 9, *range(20, 30)]
     assert bag(live._not_yet_stored(lake, batch)) == bag(bronze.typed(raw("events", *unseen)))
+
+
+def test_carts_are_matched_in_more_tasks_as_the_events_grow(spark, raw, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.spread.TASK_ROWS", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    buyers = range(1, 5 * tasks + 1)
+    carts = [(-key, key, "2024-03-01 10:00:00", "add_to_cart", 1) for key in buyers]
+    purchases = [(key, key, "2024-03-01 10:01:00", "purchase", 1) for key in buyers]
+    matches = live.CartMatchesView().build(bronze.typed(raw("events", *carts, *purchases)))
+    assert matches.rdd.getNumPartitions() == tasks
+    found = matches.select("event_id", "cart_event_id", "seconds_to_purchase").collect()
+    assert sorted(found) == [(key, -key, 60) for key in buyers]
+
+
+def test_a_burst_is_told_from_many_small_keys(spark):
+    steady = spark.range(1_000_000)
+    assert tally(steady, "id", most=200) == (1_000_000, None)
+    rows = steady.union(spark.range(500).selectExpr("7L AS id"))
+    count, crowded = tally(rows, "id", most=200)
+    assert count == 1_000_500
+    assert rows.where(crowded).where("id = 7").count() == 501 and rows.where(crowded).count() < 1000
